@@ -1,0 +1,45 @@
+"""Stored rows as a stream that arrives in chosen instalments."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+
+from kerbflow.sources.tables import stream_parquet
+from kerbflow.workspace import SharedPath, scratch_folder
+
+
+class Replay:
+    """Each instalment is a folder of many files, written and read by many tasks.
+
+    ``release`` moves the next one into the watched folder in one step, so a running query sees
+    all of it or none of it.
+    """
+
+    def __init__(self, rows: DataFrame, instalment: Column, folder: str):
+        spark = rows.sparkSession
+        numbered = rows.withColumn("instalment", instalment.cast("bigint"))
+        numbered.write.partitionBy("instalment").parquet(f"{folder}/waiting")
+        names = SharedPath(spark, f"{folder}/waiting").children()
+        self.waiting = sorted(int(name.split("=")[1]) for name in names if "=" in name)
+        self._folder = SharedPath(spark, folder)
+        self._folder.make_folder("released")
+        self.path = f"{folder}/released/*"
+        self.stream = stream_parquet(spark, self.path, rows.schema, batch_bytes=None)
+
+    def release(self) -> None:
+        number = self.waiting.pop(0)
+        self._folder.move(f"waiting/instalment={number}", f"released/{number}")
+
+    def play(self, after_each: Callable[[], object] = lambda: None) -> None:
+        """Release all that is left. With a job's ``catch_up``, each instalment is one batch."""
+        while self.waiting:
+            self.release()
+            after_each()
+
+
+@contextmanager
+def replayed(rows: DataFrame, instalment: Column) -> Iterator[Replay]:
+    """Offer ``rows`` in ascending order of ``instalment``, a whole number that is never null."""
+    with scratch_folder(rows.sparkSession, "replay") as folder:
+        yield Replay(rows, instalment, folder)

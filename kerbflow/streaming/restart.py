@@ -1,0 +1,51 @@
+"""A rehearsal of the worst moment for a monitor to die, on stored messages."""
+
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbflow.sources.replay import replayed
+from kerbflow.sources.topics import FolderTopic, Topic
+from kerbflow.streaming.jobs import AS_ROWS_ARRIVE, StreamJob
+from kerbflow.streaming.monitors import MonitorOptions
+
+
+class PlannedStop(Exception):
+    """Ends a rehearsed monitor; Spark logs it like any failure of a batch."""
+
+
+def rehearse_restart(
+    messages: DataFrame, start: Callable[[Topic, MonitorOptions], StreamJob]
+) -> StreamJob:
+    """Run a monitor over ``messages`` with a crash in the middle, and return the ended job.
+
+    The messages arrive in thirds. The monitor finishes the first, and dies after it has written
+    the second to its tables but before Spark has recorded that. Started again in the same folder,
+    it takes up its open windows, writes the second third once more and goes on with the last.
+    """
+    cuts = messages.agg(F.percentile_approx(F.unix_micros("ingest_time"), [1 / 3, 2 / 3], 100))
+    third = F.lit(0)
+    for cut in cuts.first()[0] or ():
+        third += (F.unix_micros("ingest_time") > cut).cast("int")
+
+    with replayed(messages, third) as replay:
+        topic = FolderTopic(replay.path, batch_bytes=None)
+        fatal_batch = max(len(replay.waiting) - 2, 0)
+        stopped = False
+
+        def die(table: str, rows: DataFrame, batch_id: int) -> None:
+            nonlocal stopped
+            if batch_id == fatal_batch:
+                stopped = True
+                raise PlannedStop(f"batch {batch_id} is written but not recorded")
+
+        try:
+            with start(topic, MonitorOptions(AS_ROWS_ARRIVE, listeners=[die])) as doomed:
+                replay.play(doomed.catch_up)
+        except StreamingQueryException:
+            if not stopped:
+                raise
+        replay.play()
+        return start(topic, MonitorOptions()).wait()
