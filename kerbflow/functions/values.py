@@ -1,14 +1,12 @@
 """Strict readings of numbers and times. What cannot be read becomes null, never an error."""
 
 import math
-import operator
-from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's casts alone are too lenient: they take "5d", "0x1p3" or a date without a time.
-_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_NOT_OF_A_DECIMAL = "[^-+.0-9eE ]"
 _DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -25,8 +23,9 @@ def is_finite(value: Column | str) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
-def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), as_column(value))
+def finite_or_null(expression: str) -> Column:
+    """The value of a column or SQL expression, unless it is NaN or infinite."""
+    return F.expr(f"CASE WHEN abs({expression}) < double('inf') THEN {expression} END")
 
 
 def clipped(value: Column | str, low: float, high: float) -> Column:
@@ -35,16 +34,21 @@ def clipped(value: Column | str, low: float, high: float) -> Column:
 
 
 def all_present(*names: str) -> Column:
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
+def first_missing(*names: str) -> Column:
+    """The name of the first of these columns that is null."""
+    cases = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in names)
+    return F.expr(f"CASE {cases} END")
 
 
 def number_from_text(text: Column) -> Column:
-    """A finite decimal with optional sign, fraction, exponent and surrounding spaces."""
-    number = text.try_cast("double")
-    # Only an exponent or hundreds of digits can overflow; other texts are converted just once.
-    may_overflow = text.contains("e") | text.contains("E") | (F.octet_length(text) > 300)
-    finite = F.when(may_overflow, finite_or_null(number)).otherwise(number)
-    return F.when(text.rlike(_DECIMAL), finite)
+    """A decimal with optional sign, fraction, exponent and surrounding spaces.
+
+    Like a JSON number, one that is too large for a double gives an infinity.
+    """
+    return F.when(~text.rlike(_NOT_OF_A_DECIMAL), text.try_cast("double"))
 
 
 def whole_number_from_text(text: Column) -> Column:
@@ -60,10 +64,11 @@ def time_from_text(text: Column | str) -> Column:
     return F.when(text.rlike(_DATE_AND_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def evaluated_once(*columns: Column) -> Column:
-    """Select named ``columns`` so that later filters use their values instead of repeating them.
+def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add new ``columns`` so that later filters use their values instead of computing them again.
 
     Spark pushes a filter below a projection by copying the projection's expressions into it,
     which parses a text again for every field that is tested. Filters stay above a generator.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    together = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.withColumn("costly", together).select("*", F.inline(F.array("costly"))).drop("costly")

@@ -1,12 +1,12 @@
 """PageRank of locations, with the vehicles' moves as weighted links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import fine_location
 from kerbflow.operators.filters import has_position
 from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.operators.tracks import close_steps, track_points
+from kerbflow.operators.tracks import track_points, with_close_previous
 from kerbflow.schema import LOCATION
 from kerbflow.workspace import checkpointed
 
@@ -16,15 +16,16 @@ _ORIGIN = ("previous_latitude", "previous_longitude")
 def observed_moves(readings: DataFrame, max_gap_seconds: int = 10) -> DataFrame:
     """The number of ``moves`` from each fine location, ``previous_*``, to each other one."""
     rounded = readings.where(has_position()).withColumns(fine_location())
-    steps = close_steps(track_points(rounded, LOCATION), LOCATION, max_gap_seconds)
-    moved = steps.where(F.struct(*_ORIGIN) != F.struct(*LOCATION))
-    return moved.groupBy(*_ORIGIN, *LOCATION).agg(F.count("*").alias("moves"))
+    steps = with_close_previous(track_points(rounded, LOCATION), LOCATION, max_gap_seconds)
+    north, east = (F.col(before) != F.col(now) for before, now in zip(_ORIGIN, LOCATION))
+    return steps.where(north | east).groupBy(*_ORIGIN, *LOCATION).agg(F.count("*").alias("moves"))
 
 
 def rank_locations(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each location's ``moves_in``, ``moves_out`` and ``score``; the scores add up to 1.
 
-    A location without moves out passes its score on to all locations alike.
+    A location without moves out passes its score on to all locations alike. So whatever does not
+    arrive along a link in an iteration is what all share, and only arrivals need to be stored.
     """
     moves = checkpointed(moves)
     zero = F.lit(0)
@@ -34,21 +35,23 @@ def rank_locations(moves: DataFrame, iterations: int = 20, damping: float = 0.85
         .groupBy(*LOCATION)
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
     )
-    count = locations.count()
-    scores = locations.withColumn("score", F.lit(1.0 / max(count, 1)))
-    for _ in range(iterations if count else 0):
-        stranded = scores.where(F.col("moves_out") == 0).agg(F.sum("score")).scalar()
-        for_all = (1 - damping + damping * F.coalesce(stranded, F.lit(0.0))) / count
-        per_move = scores.select(*LOCATION, F.try_divide("score", "moves_out")).toDF(*_ORIGIN, "per_move")
-        received = moves.join(broadcast_if_small(per_move, count), list(_ORIGIN)).select(
-            *LOCATION, (F.col("moves") * F.col("per_move")).alias("received")
-        )
-        totals = (
-            locations.withColumn("received", F.lit(0.0))
-            .unionByName(received, allowMissingColumns=True)
-            .groupBy(*LOCATION)
-            .agg(*(F.sum(name).alias(name) for name in ("moves_in", "moves_out", "received")))
-        )
-        score = for_all + damping * F.col("received")
-        scores = checkpointed(totals.withColumn("score", score).drop("received"))
-    return scores
+    count = max(locations.count(), 1)
+
+    def at_origin(rows: DataFrame, per_location: DataFrame, value: str) -> DataFrame:
+        origins = per_location.select(*LOCATION, value).toDF(*_ORIGIN, value)
+        return rows.join(broadcast_if_small(origins, count), list(_ORIGIN))
+
+    share = (damping * F.col("moves") / F.col("moves_out")).alias("share")
+    weighted = at_origin(moves, locations, "moves_out").select(*_ORIGIN, *LOCATION, share)
+    # An empty link to itself keeps a location that nothing flows into.
+    links = checkpointed(weighted.union(locations.select(*LOCATION, *LOCATION, zero)))
+
+    def score(arrivals: DataFrame) -> Column:
+        return F.col("arrived") + (1 - arrivals.agg(F.sum("arrived")).scalar()) / count
+
+    arrivals = locations.select(*LOCATION, F.lit(0.0).alias("arrived"))
+    for _ in range(iterations):
+        passed_on = F.sum(score(arrivals) * F.col("share")).alias("arrived")
+        arrivals = checkpointed(at_origin(links, arrivals, "arrived").groupBy(*LOCATION).agg(passed_on))
+    scores = arrivals.select(*LOCATION, score(arrivals).alias("score"))
+    return locations.join(scores, list(LOCATION))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import COARSE_DECIMALS, coarse_location, grid_steps
+from kerbflow.functions.speeds import mean_speed, merged_summary, speed_summary
 from kerbflow.functions.times import HOUR
 from kerbflow.operators.filters import has_plausible_speed, has_position
-from kerbflow.operators.tracks import close_steps, track_points
+from kerbflow.operators.tracks import track_points, with_close_previous
 from kerbflow.schema import LOCATION
 from kerbflow.workspace import checkpointed
 
@@ -31,20 +32,23 @@ def observed_links(readings: DataFrame, max_gap_seconds: int = 10) -> DataFrame:
     """One-way links from a location to a neighbour, with the ``seconds`` to cross the former."""
     usable = readings.where(has_position() & has_plausible_speed()).withColumns(coarse_location())
     points = track_points(usable, [*LOCATION, "speed_kmh"])
-    pace = HOUR * LOCATION_KILOMETRES / F.greatest(F.avg("speed_kmh"), F.lit(SLOWEST_KMH))
-    crossings = points.groupBy(*LOCATION).agg(pace.alias("seconds"))
+    steps = checkpointed(
+        with_close_previous(points, LOCATION, max_gap_seconds)
+        .groupBy("previous_latitude", "previous_longitude", *LOCATION)
+        .agg(*speed_summary())
+    )
+    pace = HOUR * LOCATION_KILOMETRES / F.greatest(mean_speed(), F.lit(SLOWEST_KMH))
+    speeds = steps.groupBy(*LOCATION).agg(*merged_summary())
     apart = [
         F.abs(grid_steps(name, COARSE_DECIMALS) - grid_steps(f"previous_{name}", COARSE_DECIMALS))
         for name in LOCATION
     ]
     moves = (
-        close_steps(points, LOCATION, max_gap_seconds)
-        .where(F.greatest(*apart) == 1)
+        steps.where(F.greatest(*apart) == 1)
         .select("previous_latitude", "previous_longitude", *LOCATION)
         .toDF(*LOCATION, "to_latitude", "to_longitude")
-        .distinct()
     )
-    return moves.join(crossings, list(LOCATION))
+    return moves.join(speeds.select(*LOCATION, pace.alias("seconds")), list(LOCATION))
 
 
 def shortest_times(links: DataFrame, latitude: float, longitude: float) -> DataFrame:

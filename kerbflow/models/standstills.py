@@ -62,14 +62,14 @@ def _with_nearest(positions: DataFrame, centres: list[Position], longitude_scale
     """Add the nearest centre's ``cluster_id``, the lower on ties, and the ``square`` distance."""
     squares = {}
     for number, (latitude, longitude) in enumerate(centres, start=1):
-        north = F.col("latitude") - latitude
-        east = (F.col("longitude") - longitude) * longitude_scale
-        squares[f"square_{number}"] = north * north + east * east
-    matches = (F.when(F.col(name) == F.col("square"), at) for at, name in enumerate(squares, 1))
+        north = f"(latitude - {latitude}D)"
+        east = f"((longitude - {longitude}D) * {longitude_scale}D)"
+        squares[f"square_{number}"] = F.expr(f"{north} * {north} + {east} * {east}")
+    cases = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(squares, start=1))
     return (
         positions.withColumns(squares)
         .withColumn("square", F.least(*squares, F.lit(math.inf)))
-        .withColumn("cluster_id", F.coalesce(*matches))
+        .withColumn("cluster_id", F.expr(f"CASE square {cases} END"))
     )
 
 

@@ -7,10 +7,11 @@ combines on the map side, and ordering happens within ten-minute *slices* of the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MICROS, MINUTE, add_seconds, floor_time, micros_between
+from kerbflow.functions.values import all_present
 from kerbflow.operators.filters import has_vehicle_and_time
 
 SLICE_SECONDS = 10 * MINUTE
@@ -36,8 +37,8 @@ def track_points(readings: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def close_steps(points: DataFrame, values: Sequence[str], max_gap_seconds: int) -> DataFrame:
-    """The points that follow another within the gap, with its ``previous_<value>`` columns.
+def with_close_previous(points: DataFrame, values: Sequence[str], max_gap_seconds: int) -> DataFrame:
+    """Add ``previous_time`` and ``previous_<value>`` from the point before, if it is within the gap.
 
     Points near the end of a slice are lent to the next one, so a single pass finds every step.
     """
@@ -45,9 +46,11 @@ def close_steps(points: DataFrame, values: Sequence[str], max_gap_seconds: int)
         raise ValueError(f"the gap must be from 0 to {SLICE_SECONDS} s, not {max_gap_seconds}")
     own, reached = slice_start(), slice_start(add_seconds("event_time", max_gap_seconds))
     slices = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
-    stepped = _with_lagged(points.withColumn("slice_start", F.explode(slices)), values)
-    close = micros_between("previous_time", "event_time") <= max_gap_seconds * MICROS
-    return stepped.where((F.col("slice_start") == own) & close).drop("slice_start")
+    sliced = points.withColumn("slice_start", F.explode(slices))
+    order = Window.partitionBy("vehicle_id", "slice_start").orderBy("event_time")
+    close = micros_between(F.lag("event_time").over(order), "event_time") <= max_gap_seconds * MICROS
+    stepped = sliced.withColumns(_previous(values, order, close))
+    return stepped.where(F.col("slice_start") == own).drop("slice_start")
 
 
 def with_previous(points: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -55,29 +58,28 @@ def with_previous(points: DataFrame, values: Sequence[str]) -> DataFrame:
 
     Points with a null value are passed over as predecessors and get none themselves. The last
     point of each slice is lent to the vehicle's next occupied slice; finding that one orders a
-    single row per slice.
+    single row per slice. Lent points keep all columns, so Spark computes ``points`` only once.
     """
-    complete = F.lit(True)
-    for name in values:
-        complete &= F.col(name).isNotNull()
-    sliced = points.withColumns({"slice_start": slice_start(), "chained": complete})
+    sliced = points.withColumns({"slice_start": slice_start(), "chained": all_present(*values)})
     carried = [name for name in points.columns if name != "vehicle_id"]
     following = F.lead("slice_start").over(Window.partitionBy("vehicle_id").orderBy("slice_start"))
     lent = (
         sliced.where("chained")
         .groupBy("vehicle_id", "slice_start", "chained")
         .agg(*(F.max_by(name, "event_time").alias(name) for name in carried))
-        .withColumn("slice_start", following)
+        .withColumns({"slice_start": following, "lent": F.lit(True)})
         .where(F.col("slice_start").isNotNull())
     )
-    stepped = _with_lagged(sliced.unionByName(lent), values, "chained")
-    previous = ["previous_time", *(f"previous_{name}" for name in values)]
-    return stepped.where(F.col("slice_start") == slice_start()).select(
-        *points.columns, *(F.when(F.col("chained"), F.col(name)).alias(name) for name in previous)
+    order = Window.partitionBy("vehicle_id", "slice_start", "chained").orderBy("event_time")
+    return (
+        sliced.withColumn("lent", F.lit(False))
+        .unionByName(lent)
+        .withColumns(_previous(values, order, F.col("chained")))
+        .where(~F.col("lent"))
+        .drop("slice_start", "chained", "lent")
     )
 
 
-def _with_lagged(sliced: DataFrame, values: Sequence[str], *apart: str) -> DataFrame:
-    order = Window.partitionBy("vehicle_id", "slice_start", *apart).orderBy("event_time")
-    lagged = {f"previous_{name}": F.lag(name).over(order) for name in values}
-    return sliced.withColumns({"previous_time": F.lag("event_time").over(order), **lagged})
+def _previous(values: Sequence[str], order: WindowSpec, counts: Column) -> dict[str, Column]:
+    sources = {"previous_time": "event_time", **{f"previous_{name}": name for name in values}}
+    return {name: F.when(counts, F.lag(source).over(order)) for name, source in sources.items()}

@@ -1,5 +1,6 @@
-"""The named queries: functions of ``(spark, data_dir)`` that return a DataFrame.
+"""The named queries: the public functions of this package's modules that take a data folder.
 
-``data_dir`` holds the four input tables. Queries that write tables do so in a new folder below
-``spark.checkpoint.dir`` and return what they wrote.
+Each is called as ``query(spark, data_dir)`` and returns a DataFrame; ``data_dir`` holds the four
+input tables. Queries that write tables do so in a new folder below ``spark.checkpoint.dir`` and
+return what they wrote.
 """

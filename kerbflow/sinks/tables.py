@@ -210,8 +210,7 @@ class KeyedTable(AppendTable):
     def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that have the keys of ``rows``."""
         segments = self.segments(before)
-        nearby = self._scan(segments).where(self._same_periods(rows))
-        versions = with_keys_of(nearby, rows, self.key)
+        versions = self._versions(rows, segments)
         current = self._newest(versions) if len(segments) > 1 else versions
         return current.select(*self.schema.names)
 
@@ -221,12 +220,19 @@ class KeyedTable(AppendTable):
         ``rows`` must already be combined among themselves. They meet what the table held before
         this batch, so merging a batch again gives the same table.
         """
-        rows = rows.select(*self.schema.names)
-        if self.last_batch(before=batch_id) is None:
+        rows, segments = rows.select(*self.schema.names), self.segments(before=batch_id)
+        if not segments:
             self.write(rows, batch_id)
             return
         with cached(rows):
-            self.write(combine(self.lookup(rows, before=batch_id).unionByName(rows)), batch_id)
+            # One shuffle by key serves both the choice of the stored version and ``combine``.
+            both = self._versions(rows, segments).unionByName(rows, allowMissingColumns=True)
+            newest = F.max("_batch").over(Window.partitionBy(*self.key))
+            current = both.withColumn("_newest", newest).where("_batch IS NULL OR _batch = _newest")
+            self.write(combine(current.select(*self.schema.names)), batch_id)
+
+    def _versions(self, rows: DataFrame, segments: list[Segment]) -> DataFrame:
+        return with_keys_of(self._scan(segments).where(self._same_periods(rows)), rows, self.key)
 
     def _current(self, segments: list[Segment]) -> DataFrame:
         if len(segments) < 2:

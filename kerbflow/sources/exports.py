@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.values import all_present, evaluated_once, number_from_text, time_from_text
+from kerbflow.functions.values import (
+    all_present,
+    finite_or_null,
+    first_missing,
+    number_from_text,
+    time_from_text,
+    with_costly_columns,
+)
 from kerbflow.operators.joins import join_lookup
 from kerbflow.schema import NUMBER_FIELDS, RECORD_FIELDS, TEXT_FIELDS
 from kerbflow.sources.messages import encode_record
@@ -14,6 +21,7 @@ HEADER_LINE = 1
 # while an empty id is an id. So fields are cut by pattern, which keeps the two apart.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_IN_QUOTES}"?)?[^,]*+)'
+_QUOTED_AND_REST = rf'"({_IN_QUOTES})"?([^,]*+)'
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -42,15 +50,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Texts are unquoted and otherwise unchanged. Fields that a line lacks and numbers that are not
     finite decimals are null. Fields after the tenth are ignored.
     """
-    fields = F.col("fields")
-    columns = []
-    for position, (name, column) in enumerate(RECORD_FIELDS.items()):
-        text = F.get(fields, position)
-        columns.append((text if name in TEXT_FIELDS else number_from_text(text)).alias(column))
-    field_count = F.least(F.size(fields), F.lit(len(RECORD_FIELDS))).alias("field_count")
-    return lines.withColumn("fields", _fields(F.col("line_text"))).select(
-        *lines.columns, evaluated_once(field_count, *columns)
+    spelled = (F.get("fields", at) for at in range(len(TEXT_FIELDS), len(RECORD_FIELDS)))
+    cut = lines.withColumn("fields", _fields(F.col("line_text"))).withColumn(
+        "numbers", F.array(*map(number_from_text, spelled))
     )
+    added = {
+        "field_count": F.least(F.size("fields"), F.lit(len(RECORD_FIELDS))),
+        **{name: F.get("fields", at) for at, name in enumerate(TEXT_FIELDS.values())},
+        **{name: finite_or_null(f"numbers[{at}]") for at, name in enumerate(NUMBER_FIELDS)},
+    }
+    return with_costly_columns(cut, added).drop("fields", "numbers")
 
 
 def after_header(lines: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("field_count") < len(RECORD_FIELDS), "too_few_fields")
         .otherwise("bad_number")
     )
-    bad_field = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in NUMBER_FIELDS))
+    bad_field = first_missing(*NUMBER_FIELDS)
     rejected = parse_lines(after_header(lines)).where(~all_present(*NUMBER_FIELDS))
     return rejected.select(*lines.columns, reason.alias("reason"), bad_field.alias("field_name"))
 
@@ -92,14 +101,14 @@ def lines_to_messages(lines: DataFrame) -> DataFrame:
 
 def on_own_clock(records: DataFrame) -> DataFrame:
     """The records whose ``time_text`` is a valid time, with that time as ``event_time``."""
-    dated = records.select("*", evaluated_once(time_from_text("time_text").alias("event_time")))
+    dated = with_costly_columns(records, {"event_time": time_from_text("time_text")})
     return dated.where(F.col("event_time").isNotNull())
 
 
 def _fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")
-        plain = F.replace(inner, F.lit('""'), F.lit('"'))
+        inner, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+        plain = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
         return F.when(field.startswith('"'), plain).otherwise(field)
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.values import (
     all_present,
-    evaluated_once,
     finite_or_null,
+    first_missing,
     number_from_text,
     whole_number_from_text,
+    with_costly_columns,
 )
 from kerbflow.schema import NUMBER_FIELDS, RECORD_FIELDS, SEND_TIME_FIELD, TEXT_FIELDS
 
@@ -31,24 +32,24 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(RECORD_FIE
     Payloads are parsed straight into numbers. Only those that fail, for instance on a quoted
     number, are parsed again as text. Fields that are not asked for are skipped unconverted.
     """
+    numbers = [name for name in fields if name in NUMBER_FIELDS]
     text = F.col("payload").cast("string")
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit(_FRAME_START), text, F.lit(_FRAME_END)))
-    typed, as_text = F.col("typed"), F.col("as_text")
-    attempts = messages.withColumn(
-        "typed", _parse_frame(framed, {name: _json_type(name) for name in fields})
-    ).withColumn("as_text", _parse_frame(typed["refused"], dict.fromkeys(fields, "string")))
-    objects = attempts.withColumns({"typed": _object(typed), "as_text": _object(as_text)})
-
-    readable = typed.isNotNull() | as_text.isNotNull()
-    missing = [F.when(typed[name].isNull() & as_text[name].isNull(), name) for name in fields]
-    return objects.select(
-        *messages.columns,
-        evaluated_once(
-            readable.alias("readable"),
-            F.when(readable, F.coalesce(*missing)).alias("missing_field"),
-            *(_value(name, typed[name], as_text[name]) for name in fields),
-        ),
+    framed = F.concat(F.lit(_FRAME_START), text, F.lit(_FRAME_END))
+    spelled = F.expr(f"array({', '.join(f'texts.{name}' for name in numbers)})")
+    converted = F.when(F.isnotnull("texts"), F.transform(spelled, number_from_text))
+    objects = (
+        messages.withColumn("is_utf8", F.is_valid_utf8(text))
+        .withColumn("typed", _parse(framed, {name: _json_type(name) for name in fields}))
+        .withColumn("texts", _parse(F.col("typed.refused"), dict.fromkeys(fields, "string")))
+        .withColumns({"typed": _object("typed"), "texts": _object("texts")})
+        .withColumn("converted", converted)
     )
+    readable = F.expr("typed IS NOT NULL OR texts IS NOT NULL")
+    lacks = "WHEN typed.{0} IS NULL AND texts.{0} IS NULL THEN '{0}'"
+    missing = F.expr(f"CASE {' '.join(map(lacks.format, fields))} END")
+    values = {RECORD_FIELDS.get(name, name): _value(name, numbers) for name in fields}
+    added = {"readable": readable, "missing_field": F.when(readable, missing), **values}
+    return with_costly_columns(objects, added).drop("is_utf8", "typed", "texts", "converted")
 
 
 def is_complete() -> Column:
@@ -65,7 +66,7 @@ def complete_records(messages: DataFrame) -> DataFrame:
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that ``complete_records`` drops, with the first reason that applies."""
     size = F.octet_length("payload").cast("bigint")
-    bad_number = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in NUMBER_FIELDS))
+    bad_number = first_missing(*NUMBER_FIELDS)
     reason = (
         F.when(size.isNull() | (size == 0), "empty")
         .when(~F.col("readable"), "not_object")
@@ -94,21 +95,23 @@ def _json_type(name: str) -> str:
     return "bigint" if name == SEND_TIME_FIELD else "double"
 
 
-def _parse_frame(framed: Column, types: dict[str, str]) -> Column:
+def _parse(framed: Column, types: dict[str, str]) -> Column:
+    """The list in the frame, and the whole text in ``refused`` if it did not fit the types."""
     members = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
     layout = f"kerbflow_frame array<struct<{members}, kerbflow_marker boolean>>, refused string"
     return F.from_json(framed, layout, _JSON_OPTIONS)
 
 
-def _object(attempt: Column) -> Column:
-    values = attempt["kerbflow_frame"]
-    clean = attempt["refused"].isNull() & (F.size(values) == 2)
-    return F.when(clean & F.get(values, 1)["kerbflow_marker"], F.get(values, 0))
+def _object(attempt: str) -> Column:
+    frame = f"{attempt}.kerbflow_frame"
+    clean = f"{attempt}.refused IS NULL AND size({frame}) = 2 AND get({frame}, 1).kerbflow_marker"
+    return F.expr(f"CASE WHEN is_utf8 AND {clean} THEN get({frame}, 0) END")
 
 
-def _value(name: str, typed: Column, text: Column) -> Column:
+def _value(name: str, numbers: list[str]) -> Column:
+    typed, text = f"typed.{name}", f"texts.{name}"
     if name in TEXT_FIELDS:
-        return F.coalesce(typed, text).alias(TEXT_FIELDS[name])
+        return F.coalesce(typed, text)
     if name == SEND_TIME_FIELD:
-        return F.coalesce(typed, whole_number_from_text(text)).alias(name)
-    return F.coalesce(finite_or_null(typed), number_from_text(text)).alias(name)
+        return F.coalesce(typed, whole_number_from_text(F.col(text)))
+    return finite_or_null(f"coalesce({typed}, converted[{numbers.index(name)}])")

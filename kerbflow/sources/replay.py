@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from kerbflow.sources.tables import stream_parquet
 from kerbflow.workspace import SharedPath, scratch_folder
 
+# Input in time order puts an instalment into few files; small row groups let many tasks read them.
+ROW_GROUP_ROWS = 50_000
+
 
 class Replay:
     """Each instalment is a folder of many files, written and read by many tasks.
@@ -19,7 +22,8 @@ class Replay:
     def __init__(self, rows: DataFrame, instalment: Column, folder: str):
         spark = rows.sparkSession
         numbered = rows.withColumn("instalment", instalment.cast("bigint"))
-        numbered.write.partitionBy("instalment").parquet(f"{folder}/waiting")
+        writer = numbered.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+        writer.partitionBy("instalment").parquet(f"{folder}/waiting")
         names = SharedPath(spark, f"{folder}/waiting").children()
         self.waiting = sorted(int(name.split("=")[1]) for name in names if "=" in name)
         self._folder = SharedPath(spark, folder)

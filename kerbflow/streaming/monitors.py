@@ -11,10 +11,12 @@ from kerbflow.box import Bounds, Box
 from kerbflow.operators.filters import SPEED_CEILING_KMH, has_position, within_ceiling
 from kerbflow.schema import LOCATION
 from kerbflow.sinks.listeners import Listener
+from kerbflow.sinks.tables import AppendTable
 from kerbflow.sources.messages import complete_records, parse_messages
 from kerbflow.sources.topics import Topic
 from kerbflow.streaming.jobs import StreamJob, start_batches
 from kerbflow.streaming.results import (
+    MERGE_COLUMNS,
     BusiestLocations,
     Result,
     SpeedStatistics,
@@ -63,7 +65,7 @@ def area_records(messages: DataFrame, ceiling: float = SPEED_CEILING_KMH) -> Dat
     return parse_messages(messages, AREA_FIELDS).where(has_position() & within_ceiling(ceiling))
 
 
-def area_results(box: Box) -> list[Result]:
+def area_results(box: Box | None = None) -> list[Result]:
     """Speeds inside ``box`` per 10 seconds, and the five busiest locations anywhere."""
     return [SpeedStatistics(box=box), BusiestLocations()]
 
@@ -110,10 +112,7 @@ def start_results(
     The stream position and the open windows of all results are saved together in ``folder``,
     so after a restart the tables go on from the same message.
     """
-    spark = records.sparkSession
-    tables = {each.name: each.open_table(spark, f"{folder}/{each.name}") for each in results}
-    if len(tables) < len(results):
-        raise ValueError("every result needs a name of its own")
+    tables = _open_tables(records.sparkSession, results, folder)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed) if len(results) > 1 else nullcontext():
@@ -121,7 +120,7 @@ def start_results(
                 result.store(tables[result.name], groups, batch_id)
         for listener in options.listeners:
             for name, table in tables.items():
-                listener(name, table.read_batch(batch_id), batch_id)
+                listener(name, table.read_batch(batch_id).drop(*MERGE_COLUMNS), batch_id)
 
     clock = F.current_timestamp() if options.wall_clock else F.col("ingest_time")
     timed = records.withColumn("clock_time", clock)
@@ -129,3 +128,20 @@ def start_results(
     mode = "append" if options.closed_windows_only else "update"
     query = start_batches(groups, store, folder, options.interval, mode)
     return StreamJob([query], {name: table.read for name, table in tables.items()})
+
+
+def read_results(
+    spark: SparkSession, results: Sequence[Result], folder: str
+) -> dict[str, DataFrame]:
+    """What the tables of the monitor in ``folder`` hold, whether or not it is running."""
+    tables = _open_tables(spark, results, folder)
+    return {name: table.read().drop(*MERGE_COLUMNS) for name, table in tables.items()}
+
+
+def _open_tables(
+    spark: SparkSession, results: Sequence[Result], folder: str
+) -> dict[str, AppendTable]:
+    tables = {each.name: each.open_table(spark, f"{folder}/{each.name}") for each in results}
+    if len(tables) < len(results):
+        raise ValueError("every result needs a name of its own")
+    return tables

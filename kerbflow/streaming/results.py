@@ -20,6 +20,9 @@ from kerbflow.operators.locations import busiest, listed_leaders
 from kerbflow.schema import LOCATION, WINDOW
 from kerbflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 
+# Stored so that rows can be merged; people and other databases are not shown them.
+MERGE_COLUMNS = ("sum_speed", "leaders")
+
 # What a result may group by beside the window. Those it does not use are null in its rows.
 _GROUP_TYPES = {"vehicle_id": "string", "latitude": "double", "longitude": "double"}
 
