@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from kerbflow.box import Box
+from kerbflow.loads.landing import import_exports
 from kerbflow.plans.catalogue import QUERIES
 from kerbflow.schema import EXPORT_LINES
 from kerbflow.session import build_session
 from kerbflow.sinks.listeners import CassandraCopy, print_batch
-from kerbflow.sources.exports import read_export_files
 from kerbflow.sources.tables import BATCH_BYTES, stream_parquet
 from kerbflow.sources.topics import DEFAULT_TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from kerbflow.streaming.feed import start_feed
@@ -25,6 +25,7 @@ from kerbflow.streaming.monitors import (
 )
 
 _MONITOR_RESULTS = {"area-monitor": area_results, "vehicle-monitor": vehicle_results}
+_REPEATED = {"action": "append", "default": []}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -56,11 +57,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    read_export_files(spark, args.files).write.mode("append").parquet(args.lines)
+    import_exports(spark, args.files, args.lines)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = stream_parquet(spark, args.lines, EXPORT_LINES, args.batch_bytes)
+    path = args.lines or f"{args.folder}/lines"
+    if args.csv:
+        import_exports(spark, args.csv, path)
+    lines = stream_parquet(spark, path, EXPORT_LINES, args.batch_bytes)
     start_feed(lines, _topic(args), args.folder, args.interval).wait()
 
 
@@ -76,14 +80,16 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _topic(args: argparse.Namespace) -> Topic:
     if args.kafka:
-        return KafkaTopic(args.kafka, args.topic)
+        return KafkaTopic(args.kafka, args.topic, dict(args.kafka_option))
     return FolderTopic(args.topic_folder, args.batch_bytes)
 
 
 def _monitor_options(args: argparse.Namespace) -> MonitorOptions:
     listeners = [print_batch] if args.print else []
     if args.cassandra_keyspace:
-        listeners.append(CassandraCopy(args.cassandra_keyspace))
+        columns = {result: chosen for result, *chosen in args.cassandra_columns}
+        tables = dict(args.cassandra_table)
+        listeners.append(CassandraCopy(args.cassandra_keyspace, tables, columns))
     return MonitorOptions(
         interval=args.interval,
         only_new=args.only_new,
@@ -110,8 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("--lines", required=True, help="the table of lines")
     importer.set_defaults(run=_import_csv)
 
-    feed = commands.add_parser("feed", help="publish a table of lines as JSON messages")
-    feed.add_argument("--lines", required=True, help="the table of lines")
+    feed = commands.add_parser("feed", help="publish CSV exports as JSON messages")
+    exports = feed.add_mutually_exclusive_group(required=True)
+    exports.add_argument("--csv", help="a CSV file, a folder of them or a pattern")
+    exports.add_argument("--lines", help="a table of lines, to which import-csv may go on adding")
     _add_stream_arguments(feed)
     feed.set_defaults(run=_feed)
 
@@ -138,6 +146,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     topic.add_argument("--topic-folder", help="a folder of messages that stands in for Kafka")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     add("--topic", default=DEFAULT_TOPIC_NAME, help="the Kafka topic (default: %(default)s)")
+    add("--kafka-option", nargs=2, metavar=("NAME", "VALUE"), **_REPEATED, help="for the connector")
     add("--interval", help="keep running with this time between batches, such as '5 seconds'")
     add("--batch-bytes", type=int, default=BATCH_BYTES, help="the most to read from files at once")
 
@@ -152,3 +161,11 @@ def _add_monitor_arguments(command: argparse.ArgumentParser, needs_box: bool) ->
     add("--closed-windows-only", action="store_true", help="write a window once, when it closes")
     add("--print", action="store_true", help="show each batch's results")
     add("--cassandra-keyspace", metavar="KEYSPACE", help="also copy the results to Cassandra")
+    add("--cassandra-table", nargs=2, metavar=("RESULT", "TABLE"), **_REPEATED, help="rename it")
+    add(
+        "--cassandra-columns",
+        nargs="+",
+        metavar=("RESULT", "COLUMN"),
+        **_REPEATED,
+        help="write only these columns, each a name or 'NAME AS OTHER'",
+    )

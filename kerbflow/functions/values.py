@@ -43,12 +43,17 @@ def first_missing(*names: str) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
+def is_safe_to_cast(text: Column) -> Column:
+    """Whether a cast to double gives either the decimal that ``text`` spells or null."""
+    return ~text.rlike(_NOT_OF_A_DECIMAL)
+
+
 def number_from_text(text: Column) -> Column:
     """A decimal with optional sign, fraction, exponent and surrounding spaces.
 
     Like a JSON number, one that is too large for a double gives an infinity.
     """
-    return F.when(~text.rlike(_NOT_OF_A_DECIMAL), text.try_cast("double"))
+    return F.when(is_safe_to_cast(text), text.try_cast("double"))
 
 
 def whole_number_from_text(text: Column) -> Column:
@@ -71,4 +76,5 @@ def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFram
     which parses a text again for every field that is tested. Filters stay above a generator.
     """
     together = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.withColumn("costly", together).select("*", F.inline(F.array("costly"))).drop("costly")
+    computed = rows.withColumn("costly", together)
+    return computed.select("*", F.inline(F.array("costly"))).drop("costly")

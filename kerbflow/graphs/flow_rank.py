@@ -1,6 +1,18 @@
-"""PageRank of locations, with the vehicles' moves as weighted links."""
+"""PageRank of locations, with the vehicles' moves as weighted links.
 
-from pyspark.sql import Column, DataFrame
+In every iteration, the score that travels along no link is shared by all locations alike. That
+share depends on a sum over all locations, which would stop the job once per iteration. But scores
+are linear in the shares: a location's *reach* after k steps is what arrives there over k links if
+every location starts with 1, and its score is its reaches weighted by the shares. So reaches are
+computed first, in an unbroken chain of joins, and the shares afterwards from their sums.
+"""
+
+import functools
+import itertools
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import fine_location
@@ -10,6 +22,8 @@ from kerbflow.operators.tracks import track_points, with_close_previous
 from kerbflow.schema import LOCATION
 from kerbflow.workspace import checkpointed
 
+STEPS_PER_CHECKPOINT = 5
+
 _ORIGIN = ("previous_latitude", "previous_longitude")
 
 
@@ -24,34 +38,60 @@ def observed_moves(readings: DataFrame, max_gap_seconds: int = 10) -> DataFrame:
 def rank_locations(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each location's ``moves_in``, ``moves_out`` and ``score``; the scores add up to 1.
 
-    A location without moves out passes its score on to all locations alike. So whatever does not
-    arrive along a link in an iteration is what all share, and only arrivals need to be stored.
+    A location without moves out passes its score on to all locations alike.
     """
     moves = checkpointed(moves)
     zero = F.lit(0)
     ends = moves.select(*LOCATION, "moves", zero).union(moves.select(*_ORIGIN, zero, "moves"))
+    counts = [F.sum(name).alias(name) for name in ("moves_in", "moves_out")]
     locations = checkpointed(
-        ends.toDF(*LOCATION, "moves_in", "moves_out")
-        .groupBy(*LOCATION)
-        .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
+        ends.toDF(*LOCATION, "moves_in", "moves_out").groupBy(*LOCATION).agg(*counts)
+    )
+    links = _links(moves, locations, damping)
+
+    names = [f"reach_{steps}" for steps in range(iterations + 1)]
+    tables = [locations.withColumn(names[0], F.lit(1.0))]
+    for steps in itertools.batched(itertools.pairwise(names), STEPS_PER_CHECKPOINT):
+        tables.append(checkpointed(_follow_links(tables[-1], links, steps)))
+    reaches = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+    shares = _even_shares(reaches.agg(*(F.zeroifnull(F.sum(name)) for name in names)).first())
+    # What was shared out first has travelled farthest.
+    score = " + ".join(f"sum({name}) * {share}D" for name, share in zip(names, reversed(shares)))
+    return reaches.groupBy(*LOCATION).agg(*counts, F.expr(score).alias("score"))
+
+
+def _links(moves: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
+    """The ``weight`` that each link passes on, and a link without one from each location to itself.
+
+    Those keep a location that nothing flows into, and carry its earlier reaches along.
+    """
+    origins = locations.select(*LOCATION, "moves_out").toDF(*_ORIGIN, "moves_out")
+    weighted = moves.join(broadcast_if_small(origins, origins.count()), list(_ORIGIN)).select(
+        *_ORIGIN, *LOCATION, (damping * F.col("moves") / F.col("moves_out")).alias("weight")
     )
-    count = max(locations.count(), 1)
-
-    def at_origin(rows: DataFrame, per_location: DataFrame, value: str) -> DataFrame:
-        origins = per_location.select(*LOCATION, value).toDF(*_ORIGIN, value)
-        return rows.join(broadcast_if_small(origins, count), list(_ORIGIN))
-
-    share = (damping * F.col("moves") / F.col("moves_out")).alias("share")
-    weighted = at_origin(moves, locations, "moves_out").select(*_ORIGIN, *LOCATION, share)
-    # An empty link to itself keeps a location that nothing flows into.
-    links = checkpointed(weighted.union(locations.select(*LOCATION, *LOCATION, zero)))
-
-    def score(arrivals: DataFrame) -> Column:
-        return F.col("arrived") + (1 - arrivals.agg(F.sum("arrived")).scalar()) / count
-
-    arrivals = locations.select(*LOCATION, F.lit(0.0).alias("arrived"))
-    for _ in range(iterations):
-        passed_on = F.sum(score(arrivals) * F.col("share")).alias("arrived")
-        arrivals = checkpointed(at_origin(links, arrivals, "arrived").groupBy(*LOCATION).agg(passed_on))
-    scores = arrivals.select(*LOCATION, score(arrivals).alias("score"))
-    return locations.join(scores, list(LOCATION))
+    links = checkpointed(weighted.union(locations.select(*LOCATION, *LOCATION, F.lit(None))))
+    return broadcast_if_small(links, links.count())
+
+
+def _follow_links(reach: DataFrame, links: DataFrame, steps: Sequence[Sequence[str]]) -> DataFrame:
+    """For each pair of column names in ``steps``, the second reach from the first."""
+    carried = []
+    for before, after in steps:
+        reach = (
+            reach.withColumnsRenamed(dict(zip(LOCATION, _ORIGIN)))
+            .join(links, list(_ORIGIN))
+            .groupBy(*LOCATION)
+            .agg(*carried, F.expr(f"coalesce(sum({before} * weight), 0) AS {after}"))
+        )
+        carried.append(F.expr(f"max({after}) FILTER (WHERE weight IS NULL) AS {after}"))
+    return reach
+
+
+def _even_shares(total_reach: Sequence[float]) -> list[float]:
+    """What every location is given at the start and in each iteration, so that scores add to 1."""
+    locations, shares = total_reach[0] or 1, []
+    for iteration in range(len(total_reach)):
+        along_links = math.sumprod(reversed(shares), total_reach[1 : iteration + 1])
+        shares.append((1 - along_links) / locations)
+    return shares

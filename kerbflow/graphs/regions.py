@@ -22,6 +22,7 @@ TILE_GROWTH = 15
 
 _REGION = ("region_latitude", "region_longitude")
 _OTHER = ("other_latitude", "other_longitude")
+_MERGES = "old_latitude double, old_longitude double, new_latitude double, new_longitude double"
 
 
 def dense_locations(
@@ -44,7 +45,8 @@ def with_regions(locations: DataFrame, decimals: int = FINE_DECIMALS) -> DataFra
         merges = checkpointed(_merge_within_tiles(links, tile_degrees))
         labelled = _follow(labelled, _REGION, merges)
         crossing = links.where(_tile(LOCATION, tile_degrees) != _tile(_OTHER, tile_degrees))
-        links = checkpointed(_follow(_follow(crossing, LOCATION, merges), _OTHER, merges).distinct())
+        carried_over = _follow(_follow(crossing, LOCATION, merges), _OTHER, merges)
+        links = checkpointed(carried_over.distinct())
         tile_degrees *= TILE_GROWTH
     labelled = checkpointed(labelled)
     regions = labelled.groupBy(*_REGION).agg(
@@ -92,14 +94,12 @@ def _merge_within_tiles(links: DataFrame, degrees: float) -> DataFrame:
 
     tiled = links.withColumn("tile", _tile(LOCATION, degrees))
     inner = tiled.where(F.col("tile") == _tile(_OTHER, degrees)).select("tile.*", *links.columns)
-    return inner.groupBy("row", "column").applyInPandas(
-        least_members, "old_latitude double, old_longitude double, new_latitude double, new_longitude double"
-    )
+    return inner.groupBy("row", "column").applyInPandas(least_members, _MERGES)
 
 
 def _follow(rows: DataFrame, names: tuple[str, str], merges: DataFrame) -> DataFrame:
     """Replace the location in the columns ``names`` by the one it was merged into, if any."""
     pairs = list(zip(names, LOCATION))
-    joined = rows.join(merges, [F.col(name) == F.col(f"old_{axis}") for name, axis in pairs], "left")
+    same = [F.col(name) == F.col(f"old_{axis}") for name, axis in pairs]
     moved = {name: F.coalesce(f"new_{axis}", name) for name, axis in pairs}
-    return joined.withColumns(moved).select(*rows.columns)
+    return rows.join(merges, same, "left").withColumns(moved).select(*rows.columns)

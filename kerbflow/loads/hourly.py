@@ -10,7 +10,9 @@ from kerbflow.operators.speeds import speed_statistics, with_end_and_mean
 from kerbflow.sinks.tables import KeyedTable
 
 _KEY = ["vehicle_id", "window_start"]
-_COLUMNS = f"vehicle_id string, window_start timestamp, {SUMMARY}, loads bigint, last_load timestamp"
+_COLUMNS = (
+    f"vehicle_id string, window_start timestamp, {SUMMARY}, loads bigint, last_load timestamp"
+)
 
 
 class HourlyStatistics:

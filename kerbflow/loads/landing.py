@@ -1,11 +1,12 @@
 """Raw input into typed tables. A bad value becomes null and never stops a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.values import all_present, time_from_text
 from kerbflow.schema import (
     ENVELOPE,
+    EXPORT_LINES,
     MESSAGE_KEY,
     NUMBER_FIELDS,
     RECORD_FIELDS,
@@ -13,8 +14,22 @@ from kerbflow.schema import (
     TYPED_RECORD,
 )
 from kerbflow.sinks.tables import AppendTable, BulkKeyedTable
-from kerbflow.sources.exports import HEADER_LINE, parse_lines
+from kerbflow.sources.exports import HEADER_LINE, parse_lines, read_export_files
 from kerbflow.sources.messages import parse_messages
+from kerbflow.workspace import SharedPath
+
+
+def import_exports(spark: SparkSession, files: str, path: str) -> None:
+    """Add the lines of the CSV ``files`` to the plain Parquet table at ``path``, for the feed.
+
+    Lines that the table has are left out, so the feed sends a file only once, and of a file that
+    has grown only the new end.
+    """
+    lines = read_export_files(spark, files)
+    if SharedPath(spark, path).children():
+        stored = spark.read.schema(EXPORT_LINES).parquet(path)
+        lines = lines.join(stored, ["file_id", "line_no"], "left_anti")
+    lines.write.mode("append").parquet(path)
 
 
 def land_messages(messages: DataFrame, path: str) -> DataFrame:

@@ -47,7 +47,7 @@ class SpeedForecast:
 
 
 def forecast_speeds(readings: DataFrame, cut: datetime) -> SpeedForecast:
-    """Train on the minutes that end by ``cut``. A forecast sees only its own and earlier minutes."""
+    """Train on the minutes that end by ``cut``. A forecast sees nothing after its own one."""
     minutes = checkpointed(_with_history(_minutes(readings)))
     trains = (add_seconds("window_start", 2 * MINUTE) <= cut) & F.col("next_mean_speed").isNotNull()
     pairs, overall_speed = minutes.where(trains).agg(F.count("*"), F.avg("mean_speed")).first()

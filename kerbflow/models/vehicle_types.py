@@ -93,10 +93,11 @@ def _movement_features() -> dict[str, Column]:
 
 
 def _scores(predicted: DataFrame) -> tuple[float | None, float | None]:
+    right = F.col("prediction") == F.col("label")
     per_label = (
         predicted.where(F.col("label").isNotNull())
         .groupBy("label")
-        .agg(F.count("*").alias("all"), F.count_if(F.col("prediction") == F.col("label")).alias("hits"))
+        .agg(F.count("*").alias("all"), F.count_if(right).alias("hits"))
         .collect()
     )
     labelled = sum(row.all for row in per_label)

@@ -37,8 +37,10 @@ def track_points(readings: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def with_close_previous(points: DataFrame, values: Sequence[str], max_gap_seconds: int) -> DataFrame:
-    """Add ``previous_time`` and ``previous_<value>`` from the point before, if it is within the gap.
+def with_close_previous(
+    points: DataFrame, values: Sequence[str], max_gap_seconds: int
+) -> DataFrame:
+    """Add ``previous_time`` and ``previous_<value>`` from the point before, if within the gap.
 
     Points near the end of a slice are lent to the next one, so a single pass finds every step.
     """
@@ -48,8 +50,8 @@ def with_close_previous(points: DataFrame, values: Sequence[str], max_gap_second
     slices = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
     sliced = points.withColumn("slice_start", F.explode(slices))
     order = Window.partitionBy("vehicle_id", "slice_start").orderBy("event_time")
-    close = micros_between(F.lag("event_time").over(order), "event_time") <= max_gap_seconds * MICROS
-    stepped = sliced.withColumns(_previous(values, order, close))
+    gap = micros_between(F.lag("event_time").over(order), "event_time")
+    stepped = sliced.withColumns(_previous(values, order, gap <= max_gap_seconds * MICROS))
     return stepped.where(F.col("slice_start") == own).drop("slice_start")
 
 

@@ -18,11 +18,12 @@ from kerbflow.plans import (
     tracks,
 )
 
-_MODULES = (ingest, quality, monitors, speeds, locations, areas, late_data, tracks, network, learning)
+_FEED = (ingest, quality, monitors)
+_ANALYSES = (speeds, locations, areas, late_data, tracks, network, learning)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_FEED, *_ANALYSES)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }

@@ -12,7 +12,7 @@ from kerbflow.plans import sql_terms as sql
 from kerbflow.plans.city import HUB, HUB_BOUNDS
 from kerbflow.sources.messages import complete_records
 from kerbflow.sources.replay import replayed
-from kerbflow.sources.tables import read_export_lines, read_messages
+from kerbflow.sources.tables import read_export_lines
 from kerbflow.sources.topics import FolderTopic, stored_topic
 from kerbflow.streaming.deployment import start_deployment
 from kerbflow.streaming.monitors import (
@@ -87,7 +87,8 @@ def area_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the area monitor mid-stream and resume it; its tables end as if it had run through."""
     folder = new_folder(spark, "area-monitor")
     job = rehearse_restart(
-        read_messages(spark, data_dir),
+        spark,
+        stored_topic(data_dir),
         lambda topic, options: start_area_monitor(spark, topic, folder, HUB_BOUNDS, options),
     )
     return _area_tables(job.read)
@@ -124,7 +125,8 @@ def vehicle_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the vehicle monitor with windows open and resume it; none is lost, split or doubled."""
     folder = new_folder(spark, "vehicle-monitor")
     job = rehearse_restart(
-        read_messages(spark, data_dir),
+        spark,
+        stored_topic(data_dir),
         lambda topic, options: start_vehicle_monitor(spark, topic, folder, options=options),
     )
     return _vehicle_tables(job.read)

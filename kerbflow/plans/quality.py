@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.offsets import audit_offsets
 from kerbflow.operators.quality import delay_profile, number_field_report
+from kerbflow.operators.units import clock_offsets, shared_ids
 from kerbflow.plans import sql_terms as sql
 from kerbflow.sources.exports import rejected_lines
 from kerbflow.sources.tables import read_export_lines, read_messages, read_readings
@@ -133,3 +134,42 @@ SELECT window_start, window_end, count(*) AS readings, count(*) - count(delay) A
        min(delay) FILTER (reached * 100 >= timed * 99) AS p99_delay, max(delay) AS max_delay
 FROM counted GROUP BY ALL
 """
+
+
+def vehicle_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and hour, whether its own clock can be trusted to place readings in windows."""
+    return clock_offsets(read_readings(spark, data_dir))
+
+
+CLOCK_OFFSETS_SQL = f"""
+WITH delays AS (
+    SELECT vehicle_id, {sql.start(3600)} AS window_start, count(*) AS readings,
+           min({sql.elapsed("event_time", "ingest_time")}) AS least_delay,
+           max({sql.elapsed("event_time", "ingest_time")}) AS greatest_delay
+    FROM vehicle_readings WHERE {sql.HAS_VEHICLE} AND event_time IS NOT NULL GROUP BY ALL
+)
+SELECT *, CASE WHEN abs(least_delay) <= 5 THEN 'right'
+               WHEN least_delay < 0 THEN 'ahead'
+               ELSE 'behind_or_late' END AS clock
+FROM delays
+"""
+
+
+def shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that several units report at once, whose per-vehicle results mix their traffic."""
+    return shared_ids(read_readings(spark, data_dir))
+
+
+_DIAGONAL = sql.metres("min(latitude)", "min(longitude)", "max(latitude)", "max(longitude)")
+
+SHARED_IDS_SQL = f"""
+WITH instants AS (
+    SELECT vehicle_id, event_time, {_DIAGONAL} > 200 AS apart
+    FROM vehicle_readings WHERE {sql.HAS_VEHICLE} AND event_time IS NOT NULL AND {sql.ON_THE_GLOBE}
+    GROUP BY vehicle_id, event_time
+)
+SELECT vehicle_id, count(*) AS instants, count(*) FILTER (apart) AS conflicts,
+       min(event_time) FILTER (apart) AS first_conflict,
+       max(event_time) FILTER (apart) AS last_conflict
+FROM instants GROUP BY ALL HAVING conflicts > 0
+"""

@@ -13,6 +13,7 @@ COMPLETE = (
 )
 
 HAS_POSITION = "isfinite(latitude) AND isfinite(longitude)"
+ON_THE_GLOBE = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 HAS_SPEED = "isfinite(speed_kmh)"
 HAS_VEHICLE = "vehicle_id IS NOT NULL"
 WITHIN_CEILING = "isfinite(speed_kmh) AND speed_kmh <= 120"
@@ -48,6 +49,13 @@ def coarse(value: str) -> str:
     return f"floor({value} * 100 + 0.5) / 100"
 
 
+def metres(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> str:
+    north = f"pow(sin(radians({to_lat} - {from_lat}) / 2), 2)"
+    east = f"pow(sin(radians({to_lon} - {from_lon}) / 2), 2)"
+    haversine = f"{north} + cos(radians({from_lat})) * cos(radians({to_lat})) * {east}"
+    return f"2 * 6371000 * asin(sqrt(least({haversine}, 1)))"
+
+
 def speeds(condition: str = "true") -> str:
     return ", ".join(
         f"{function}(speed_kmh) FILTER ({condition}) AS {function}_speed"

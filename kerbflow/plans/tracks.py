@@ -150,13 +150,11 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 POSITION_JUMPS_SQL = f"""
 WITH steps AS (
     SELECT vehicle_id, event_time, lag(event_time) OVER along AS previous_time, latitude, longitude,
-           pow(sin(radians(latitude - lag(latitude) OVER along) / 2), 2)
-           + cos(radians(latitude)) * cos(radians(lag(latitude) OVER along))
-           * pow(sin(radians(longitude - lag(longitude) OVER along) / 2), 2) AS haversine
-    FROM {sql.track("abs(latitude) <= 90 AND abs(longitude) <= 180")}
+           lag(latitude) OVER along AS north, lag(longitude) OVER along AS east
+    FROM {sql.track(sql.ON_THE_GLOBE)}
     WINDOW along AS {sql.ALONG_TRACK}
 )
-SELECT * EXCLUDE (haversine), 2 * 6371000 * asin(sqrt(least(haversine, 1))) AS metres,
+SELECT * EXCLUDE (north, east), {sql.metres("north", "east", "latitude", "longitude")} AS metres,
        metres / {sql.elapsed("previous_time", "event_time")} * 3.6 AS implied_kmh
 FROM steps WHERE implied_kmh > 300
 """

@@ -1,6 +1,6 @@
 """Further destinations for the rows that a monitor has just written to one of its tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -21,12 +21,16 @@ def print_batch(table: str, rows: DataFrame, batch_id: int) -> None:
 class CassandraCopy:
     """Copy each batch to the table of the same name; needs the ``spark-cassandra-connector``.
 
-    Cassandra's inserts are upserts, so a batch may be copied twice. ``tables`` renames tables.
+    Cassandra's inserts are upserts, so a batch may be copied twice. To fit tables that exist
+    already, ``tables`` renames a table and ``columns`` lists what to write to it, as SQL
+    expressions such as ``window_start AS start``. Both go by the monitor's name for the table.
     """
 
     keyspace: str
     tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __call__(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.write.format(CASSANDRA_FORMAT).mode("append")
+        chosen = rows.selectExpr(*self.columns.get(table) or ["*"])
+        writer = chosen.write.format(CASSANDRA_FORMAT).mode("append")
         writer.options(keyspace=self.keyspace, table=self.tables.get(table, table)).save()

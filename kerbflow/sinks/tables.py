@@ -95,11 +95,12 @@ class AppendTable:
         return segments[-1].last if segments else None
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
-        """The ``rows`` whose ``key`` the table lacks. The key must determine the time column."""
+        """The ``rows`` whose ``key`` the table lacks. A key is never null and has one time."""
         segments = self.segments(before)
         if not segments:
             return rows
-        return without_keys_of(rows, self._scan(segments).where(self._same_periods(rows)), key)
+        stored = self._scan(segments).where(self._same_periods(rows))
+        return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
     def segments(self, before: int | None = None) -> list[Segment]:
         """The complete segments that no other supersedes, oldest first."""
@@ -110,6 +111,18 @@ class AppendTable:
                 chosen.append(segment)
         return chosen[::-1]
 
+    def obsolete_folders(self) -> list[str]:
+        """The subfolders of superseded and failed writes, for clearing away while no job runs.
+
+        A running job removes those that it wrote itself, but never those of an earlier run.
+        """
+        obsolete = sorted(set(self._listed()) - self._needed())
+        return [f"{self.path}/{segment.name}" for segment in obsolete]
+
+    def _needed(self) -> set[Segment]:
+        # The last batch may be written again, and then needs what the table held before it.
+        return {*self.segments(), *self.segments(before=self.last_batch())}
+
     def _current(self, segments: list[Segment]) -> DataFrame:
         return self._scan(segments)
 
@@ -161,9 +174,7 @@ class AppendTable:
     def _remove_own_superseded(self) -> None:
         """Remove superseded segments, but only those that this very object wrote."""
         now = time.monotonic()
-        # The last batch may be written again, and then needs what the table held before it.
-        needed = {*self.segments(), *self.segments(before=self.last_batch())}
-        for segment in self._written_here - needed:
+        for segment in self._written_here - self._needed():
             if now - self._superseded_at.setdefault(segment, now) >= READER_GRACE_SECONDS:
                 self._folder.remove(segment.name)
                 self._written_here.remove(segment)
@@ -264,3 +275,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.write(rows)
     return table.read()
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The content of the snapshot table at ``path``, for readers that do not know its columns."""
+    segments = SnapshotTable(spark, path, StructType()).segments()
+    if not segments:
+        raise FileNotFoundError(f"nothing has been written to {path}")
+    return spark.read.parquet(f"{path}/{segments[0].name}").drop("_batch")

@@ -7,18 +7,23 @@ from kerbflow.functions.values import (
     all_present,
     finite_or_null,
     first_missing,
-    number_from_text,
+    is_safe_to_cast,
     time_from_text,
     with_costly_columns,
 )
 from kerbflow.operators.joins import join_lookup
 from kerbflow.schema import NUMBER_FIELDS, RECORD_FIELDS, TEXT_FIELDS
 from kerbflow.sources.messages import encode_record
+from kerbflow.workspace import checkpointed
 
 HEADER_LINE = 1
 
+# Nearly every line is three unquoted texts and seven simple decimals. Such a line is split at its
+# commas and needs no further checks; the bound on the digits keeps its numbers finite.
+_PLAIN_LINE = r'\A[^",]*,[^",]*,[^",]*' + r",-?\d{1,20}+\.?+\d*" * len(NUMBER_FIELDS) + r"\z"
+
 # Spark's CSV reader gives null both for an empty field and for one that a short line lacks,
-# while an empty id is an id. So fields are cut by pattern, which keeps the two apart.
+# while an empty id is an id. So other lines are cut by pattern, which keeps the two apart.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_IN_QUOTES}"?)?[^,]*+)'
 _QUOTED_AND_REST = rf'"({_IN_QUOTES})"?([^,]*+)'
@@ -27,21 +32,24 @@ _QUOTED_AND_REST = rf'"({_IN_QUOTES})"?([^,]*+)'
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of the CSV files at ``path``, giving rows of ``schema.EXPORT_LINES``.
 
-    ``file_id`` is a hash of the file's path. Large files stay split among tasks: a first pass
-    counts the lines of each split, which tells every split the number of its first line.
+    ``file_id`` is a hash of the file's path. Large files stay split among tasks: counting the
+    lines of each split tells every split the number of its first line.
     """
     split = ["file_id", "split_start"]
-    lines = spark.read.text(path).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    # Saved, because a second scan may be split differently once executors have come or gone.
+    lines = checkpointed(
+        spark.read.text(path).select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
     )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("position").alias("first"))
     so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
     shifts = sizes.select(*split, (so_far - F.col("lines") - F.col("first")).alias("shift"))
-    line_no = F.col("position") + F.col("shift") + HEADER_LINE
-    return join_lookup(lines, shifts, split).select("file_id", line_no.alias("line_no"), "line_text")
+    line_no = (F.col("position") + F.col("shift") + HEADER_LINE).alias("line_no")
+    return join_lookup(lines, shifts, split).select("file_id", line_no, "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -50,16 +58,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Texts are unquoted and otherwise unchanged. Fields that a line lacks and numbers that are not
     finite decimals are null. Fields after the tenth are ignored.
     """
-    spelled = (F.get("fields", at) for at in range(len(TEXT_FIELDS), len(RECORD_FIELDS)))
-    cut = lines.withColumn("fields", _fields(F.col("line_text"))).withColumn(
-        "numbers", F.array(*map(number_from_text, spelled))
-    )
-    added = {
-        "field_count": F.least(F.size("fields"), F.lit(len(RECORD_FIELDS))),
-        **{name: F.get("fields", at) for at, name in enumerate(TEXT_FIELDS.values())},
-        **{name: finite_or_null(f"numbers[{at}]") for at, name in enumerate(NUMBER_FIELDS)},
-    }
-    return with_costly_columns(cut, added).drop("fields", "numbers")
+    line = F.col("line_text")
+    fields = F.when(line.rlike(_PLAIN_LINE), F.split(line, ",")).otherwise(_checked_fields(line))
+    cut = with_costly_columns(lines, {"fields": fields})
+    added = {"field_count": F.least(F.size("fields"), F.lit(len(RECORD_FIELDS)))}
+    for at, name in enumerate(RECORD_FIELDS.values()):
+        kind = "double" if name in NUMBER_FIELDS else "string"
+        added[name] = F.expr(f"try_cast(get(fields, {at}) AS {kind})")
+    typed = with_costly_columns(cut, added).drop("fields")
+    return typed.withColumns({name: finite_or_null(name) for name in NUMBER_FIELDS})
 
 
 def after_header(lines: DataFrame) -> DataFrame:
@@ -80,7 +87,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_number")
     )
     bad_field = first_missing(*NUMBER_FIELDS)
-    rejected = parse_lines(after_header(lines)).where(~all_present(*NUMBER_FIELDS))
+    doubtful = after_header(lines).where(~F.col("line_text").rlike(_PLAIN_LINE))
+    rejected = parse_lines(doubtful).where(~all_present(*NUMBER_FIELDS))
     return rejected.select(*lines.columns, reason.alias("reason"), bad_field.alias("field_name"))
 
 
@@ -105,12 +113,16 @@ def on_own_clock(records: DataFrame) -> DataFrame:
     return dated.where(F.col("event_time").isNotNull())
 
 
-def _fields(line: Column) -> Column:
+def _checked_fields(line: Column) -> Column:
+    """Any line's unquoted fields, with null for a number that a cast would read too leniently."""
+
     def unquoted(field: Column) -> Column:
         inner, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
         plain = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
         return F.when(field.startswith('"'), plain).otherwise(field)
 
+    def checked(field: Column, at: Column) -> Column:
+        return F.when((at < len(TEXT_FIELDS)) | is_safe_to_cast(field), field)
+
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    without_quotes = F.split(line, ",", len(RECORD_FIELDS) + 1)
-    return F.when(line.contains('"'), F.transform(raw, unquoted)).otherwise(without_quotes)
+    return F.transform(F.transform(raw, unquoted), checked)

@@ -9,7 +9,7 @@ from kerbflow.sources.tables import stream_parquet
 from kerbflow.workspace import SharedPath, scratch_folder
 
 # Input in time order puts an instalment into few files; small row groups let many tasks read them.
-ROW_GROUP_ROWS = 50_000
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 50_000}
 
 
 class Replay:
@@ -22,7 +22,7 @@ class Replay:
     def __init__(self, rows: DataFrame, instalment: Column, folder: str):
         spark = rows.sparkSession
         numbered = rows.withColumn("instalment", instalment.cast("bigint"))
-        writer = numbered.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+        writer = numbered.write.options(**SMALL_ROW_GROUPS)
         writer.partitionBy("instalment").parquet(f"{folder}/waiting")
         names = SharedPath(spark, f"{folder}/waiting").children()
         self.waiting = sorted(int(name.split("=")[1]) for name in names if "=" in name)

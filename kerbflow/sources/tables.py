@@ -11,6 +11,9 @@ from kerbflow.workspace import SharedPath
 # A backlog is taken in batches of at most this size, so that a restart repeats only one of them.
 BATCH_BYTES = 512 * 2**30
 
+# A single file of up to this size per core has too few row groups to keep the cores parsing.
+SMALL_FILE_BYTES_PER_CORE = 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -21,11 +24,13 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(schema.MESSAGES).parquet(table_path(data_dir, "vehicle_messages"))
+    path = table_path(data_dir, "vehicle_messages")
+    return spread_if_small(spark.read.schema(schema.MESSAGES).parquet(path), path, "topic_offset")
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(schema.EXPORT_LINES).parquet(table_path(data_dir, "vehicle_csv_lines"))
+    path = table_path(data_dir, "vehicle_csv_lines")
+    return spread_if_small(spark.read.schema(schema.EXPORT_LINES).parquet(path), path, "line_no")
 
 
 def read_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,17 @@ def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, "vehicle_csv_lines"), schema.EXPORT_LINES)
+    path = table_path(data_dir, "vehicle_csv_lines")
+    return spread_if_small(stream_parquet(spark, path, schema.EXPORT_LINES), path, "line_no")
+
+
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` over all cores if ``path``, their source, is one small file."""
+    spark = rows.sparkSession
+    size, cores = SharedPath(spark, path).file_bytes(), spark.sparkContext.defaultParallelism
+    if size is None or size > cores * SMALL_FILE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, key)
 
 
 def stream_parquet(
@@ -45,18 +60,21 @@ def stream_parquet(
     path: str,
     columns: StructType | str,
     batch_bytes: int | None = BATCH_BYTES,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file, or a folder and the files that are added to it later.
 
-    A batch has at least one file and otherwise at most ``batch_bytes``; with ``None`` it has
-    all files that are there.
+    A batch has at most ``batch_files``, if that is given. Else it has at least one file and
+    otherwise at most ``batch_bytes``; with ``None`` it has all files that are there.
     """
-    if SharedPath(spark, path).is_file():
+    if SharedPath(spark, path).file_bytes() is not None:
         # The file source takes folders and patterns only: give it a pattern with one match.
         folder, slash, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(columns)
-    if batch_bytes is not None:
+    if batch_files is not None:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    elif batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # By default, files a week older than the newest one seen would be passed over in silence.
     return reader.option("maxFileAge", "36500d").parquet(path)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.schema import MESSAGES
-from kerbflow.sources.tables import BATCH_BYTES, stream_parquet, table_path
+from kerbflow.sources.tables import BATCH_BYTES, spread_if_small, stream_parquet, table_path
 from kerbflow.workspace import SharedPath
 
+KAFKA_FORMAT = "kafka"
 DEFAULT_TOPIC_NAME = "vehicles_topic"
 
 
@@ -28,20 +29,21 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. Publishing to it is exactly-once."""
+    """Messages in Parquet files, batched as by ``stream_parquet``. Publishing is exactly-once."""
 
     path: str
     batch_bytes: int | None = BATCH_BYTES
+    batch_files: int | None = None
 
     def subscribe(self, spark: SparkSession, job_folder: str, only_new: bool = False) -> DataFrame:
-        messages = stream_parquet(spark, self.path, MESSAGES, self.batch_bytes)
-        if not only_new:
-            return messages
-        # The marker dates the first start, so a restart does not skip what came in between.
-        folder = SharedPath(spark, job_folder)
-        folder.make_marker("subscribed")
-        since = F.timestamp_millis(F.lit(folder.modified_millis("subscribed")))
-        return messages.where(F.col("_metadata.file_modification_time") >= since)
+        messages = stream_parquet(spark, self.path, MESSAGES, self.batch_bytes, self.batch_files)
+        if only_new:
+            # The marker dates the first start, so a restart does not skip what came in between.
+            folder = SharedPath(spark, job_folder)
+            folder.make_marker("subscribed")
+            since = F.timestamp_millis(F.lit(folder.modified_millis("subscribed")))
+            messages = messages.where(F.col("_metadata.file_modification_time") >= since)
+        return spread_if_small(messages, self.path, "topic_offset")
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format("parquet").option("path", self.path)
@@ -65,7 +67,7 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession, job_folder: str, only_new: bool = False) -> DataFrame:
         records = (
-            spark.readStream.format("kafka")
+            spark.readStream.format(KAFKA_FORMAT)
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", self.name)
             .option("startingOffsets", "latest" if only_new else "earliest")
@@ -82,7 +84,7 @@ class KafkaTopic:
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return (
             messages.select(F.col("payload").alias("value"))
-            .writeStream.format("kafka")
+            .writeStream.format(KAFKA_FORMAT)
             .option("kafka.bootstrap.servers", self.servers)
             .option("topic", self.name)
             .options(**self.options)

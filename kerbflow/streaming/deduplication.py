@@ -26,7 +26,7 @@ def start_deduplication(
     records = KeyedTable(spark, f"{folder}/records", columns, RECORD, "event_time")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = seen.unseen(batch, ["reading_id"], before=batch_id).distinct()
+        new = seen.unseen(batch.distinct(), ["reading_id"], before=batch_id)
         counted = _first_deliveries(new.withColumn("deliveries", F.lit(1)))
         records.merge(counted, batch_id, _first_deliveries)
         seen.write(batch, batch_id)
@@ -35,6 +35,14 @@ def start_deduplication(
 
 
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    first = F.min(F.struct("ingest_time", "reading_id")).alias("first")
-    records = deliveries.groupBy(*RECORD).agg(first, F.sum("deliveries").alias("deliveries"))
-    return records.select("first.*", *RECORD, "deliveries")
+    # Time and id as one number, not a struct, which keeps the aggregation hashed instead of sorted.
+    arrival = F.expr(f"unix_micros(ingest_time) * {2**64}BD + reading_id")
+    return (
+        deliveries.withColumn("arrival", arrival)
+        .groupBy(*RECORD)
+        .agg(
+            F.min_by("reading_id", "arrival").alias("reading_id"),
+            F.min("ingest_time").alias("ingest_time"),
+            F.sum("deliveries").alias("deliveries"),
+        )
+    )

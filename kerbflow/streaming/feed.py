@@ -1,4 +1,4 @@
-"""The feed, which publishes CSV exports to the topic, and the jobs that sort the topic's messages."""
+"""The feed, which publishes CSV exports to the topic, and the jobs that sort its messages."""
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from kerbflow.streaming.jobs import (
 def start_feed(
     lines: DataFrame, topic: Topic, folder: str, interval: str | None = None
 ) -> StreamJob:
-    """Publish a stream of export lines as messages; bad lines go to the table ``rejected_lines``."""
+    """Publish a stream of export lines; bad ones go to the table ``rejected_lines`` instead."""
 
     def publishing() -> StreamJob:
         writer = topic.publisher(lines_to_messages(lines))

@@ -90,7 +90,7 @@ def start_appending(stream: DataFrame, folder: str, name: str, interval: str | N
 def start_upserting(
     aggregated: DataFrame, key: Sequence[str], folder: str, name: str, interval: str | None
 ) -> StreamJob:
-    """Upsert the changed groups of a streaming aggregation into the table ``name`` in ``folder``."""
+    """Upsert a streaming aggregation's changed groups into the table ``name`` in ``folder``."""
     table = KeyedTable(aggregated.sparkSession, f"{folder}/{name}", aggregated.schema, key)
     return StreamJob([start_batches(aggregated, table.write, folder, interval)], {name: table.read})
 

@@ -43,7 +43,8 @@ def start_area_deadline(
     used = within_ceiling() & box.holds()
     values = [F.when(used, F.col(name)).alias(name) for name in AREA_FIELDS]
     parsed = parse_messages(messages, AREA_FIELDS).select(*MESSAGE_KEY, "ingest_time", *values)
-    statistics = KeyedTable(spark, f"{folder}/statistics", _TOTALS, ["window_start"], "window_start")
+    key = ["window_start"]
+    statistics = KeyedTable(spark, f"{folder}/statistics", _TOTALS, key, "window_start")
     late = AppendTable(spark, f"{folder}/late", parsed.schema)
     progress = SnapshotTable(spark, f"{folder}/progress", ENVELOPE)
     start = floor_time("ingest_time", seconds)

@@ -1,15 +1,20 @@
 """A rehearsal of the worst moment for a monitor to die, on stored messages."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.sources.replay import replayed
+from kerbflow.sources.replay import SMALL_ROW_GROUPS
 from kerbflow.sources.topics import FolderTopic, Topic
-from kerbflow.streaming.jobs import AS_ROWS_ARRIVE, StreamJob
+from kerbflow.streaming.jobs import StreamJob
 from kerbflow.streaming.monitors import MonitorOptions
+from kerbflow.workspace import scratch_folder
+
+# One batch that is finished, one that is written twice and one that is unread at the crash.
+BATCHES = 3
 
 
 class PlannedStop(Exception):
@@ -17,22 +22,18 @@ class PlannedStop(Exception):
 
 
 def rehearse_restart(
-    messages: DataFrame, start: Callable[[Topic, MonitorOptions], StreamJob]
+    spark: SparkSession, topic: FolderTopic, start: Callable[[Topic, MonitorOptions], StreamJob]
 ) -> StreamJob:
-    """Run a monitor over ``messages`` with a crash in the middle, and return the ended job.
+    """Run a monitor over ``topic`` with a crash in the middle, and return the ended job.
 
-    The messages arrive in thirds. The monitor finishes the first, and dies after it has written
+    The files are read in thirds. The monitor finishes the first, and dies after it has written
     the second to its tables but before Spark has recorded that. Started again in the same folder,
-    it takes up its open windows, writes the second third once more and goes on with the last.
+    it takes up its open windows, writes the second third once more and goes on with the rest.
     """
-    cuts = messages.agg(F.percentile_approx(F.unix_micros("ingest_time"), [1 / 3, 2 / 3], 100))
-    third = F.lit(0)
-    for cut in cuts.first()[0] or ():
-        third += (F.unix_micros("ingest_time") > cut).cast("int")
-
-    with replayed(messages, third) as replay:
-        topic = FolderTopic(replay.path, batch_bytes=None)
-        fatal_batch = max(len(replay.waiting) - 2, 0)
+    with _in_several_files(spark, topic) as stored:
+        files = len(stored.read(spark).inputFiles())
+        thirds = FolderTopic(stored.path, batch_files=max(round(files / BATCHES), 1))
+        fatal_batch = 1 if files >= BATCHES else 0
         stopped = False
 
         def die(table: str, rows: DataFrame, batch_id: int) -> None:
@@ -42,10 +43,22 @@ def rehearse_restart(
                 raise PlannedStop(f"batch {batch_id} is written but not recorded")
 
         try:
-            with start(topic, MonitorOptions(AS_ROWS_ARRIVE, listeners=[die])) as doomed:
-                replay.play(doomed.catch_up)
+            start(thirds, MonitorOptions(listeners=[die])).wait()
         except StreamingQueryException:
             if not stopped:
                 raise
-        replay.play()
-        return start(topic, MonitorOptions()).wait()
+        return start(thirds, MonitorOptions()).wait()
+
+
+@contextmanager
+def _in_several_files(spark: SparkSession, topic: FolderTopic) -> Iterator[FolderTopic]:
+    """A batch takes whole files, so a topic with too few of them is copied into more."""
+    messages = topic.read(spark)
+    if len(messages.inputFiles()) >= BATCHES:
+        yield topic
+        return
+    with scratch_folder(spark, "topic") as folder:
+        file_rows = max(math.ceil(messages.count() / BATCHES), 1)
+        writer = messages.write.options(maxRecordsPerFile=file_rows, **SMALL_ROW_GROUPS)
+        writer.parquet(f"{folder}/messages")
+        yield FolderTopic(f"{folder}/messages")

@@ -175,7 +175,8 @@ def summarize_groups(
         counted = F.lit(True) if result.box is None else result.box.holds()
         for start in result.windows.starts(time):
             end = result.windows.end(start).alias("window_end")
-            memberships.append(F.when(counted, F.struct(F.lit(number).alias("result"), end, *columns)))
+            membership = F.struct(F.lit(number).alias("result"), end, *columns)
+            memberships.append(F.when(counted, membership))
     members = records.select("speed_kmh", F.inline(F.array(*memberships)))
     members = members.where(F.col("window_end").isNotNull())
     if lateness_seconds is not None:

@@ -1,6 +1,8 @@
 """Folders that every executor can reach, for checkpoints and intermediate tables."""
 
 import atexit
+import functools
+import logging
 import shutil
 import tempfile
 import uuid
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.session import runs_on_one_machine
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,15 +22,19 @@ class SharedPath:
     """A path on any file system that Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = functools.partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def scheme(self) -> str:
         return self._files.getUri().getScheme()
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
+    def file_bytes(self) -> int | None:
+        """The size of the file at this path; None for a folder, a pattern or nothing."""
+        if not self._files.isFile(self._path):
+            return None
+        return self._files.getFileStatus(self._path).getLen()
 
     def has(self, child: str) -> bool:
         return self._files.exists(self._child(child))
@@ -35,7 +43,11 @@ class SharedPath:
         """The names in this folder; none if it does not exist yet."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Fetched as one text: a call into the JVM per entry would soon outlast a stream's batch.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in listed.mkString("\n").splitlines()]
 
     def modified_millis(self, child: str) -> int:
         return self._files.getFileStatus(self._child(child)).getModificationTime()
@@ -78,7 +90,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{_unique_name(label)}"
+    folder = f"{shared_folder(spark)}/{_unique_name(label)}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 @contextmanager

@@ -71,7 +71,8 @@ def export(file_id: int, *texts: str) -> list[dict]:
 
 def arrow_table(rows: list[dict], columns: str) -> pa.Table:
     fields = (column.split() for column in columns.split(", "))
-    return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))
+    layout = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    return pa.Table.from_pylist(rows, layout)
 
 
 def frame(spark, rows: list[dict], columns: str = schema.READINGS) -> DataFrame:

@@ -24,8 +24,8 @@ def test_from_csv_files_to_both_monitors(spark, tmp_path, capsys):
 
     (tmp_path / "export.csv").write_text(EXPORT)
     lines, topic = ["--lines", tmp_path / "lines"], ["--topic-folder", tmp_path / "topic"]
-    run("import-csv", tmp_path / "export.csv", *lines)
     for _ in range(2):
+        run("import-csv", tmp_path / "export.csv", *lines)
         run("feed", *lines, *topic, "--folder", tmp_path / "feed")
     rejected = spark.read.parquet(str(tmp_path / "feed" / "rejected_lines"))
     assert tuples(rejected, "line_no", "reason", "field_name") == [(3, "bad_number", "speed_kmh")]
@@ -39,6 +39,14 @@ def test_from_csv_files_to_both_monitors(spark, tmp_path, capsys):
     assert "[(39.75 -104.97,2)]" in run("show", "vehicle-monitor", "--folder", tmp_path / "fleet")
 
 
+def test_the_feed_sends_only_the_new_end_of_a_file_that_has_grown(spark, tmp_path, folder):
+    export, topic = tmp_path / "export.csv", str(tmp_path / "topic")
+    for text in (EXPORT, EXPORT + EXPORT.splitlines()[1]):
+        export.write_text(text)
+        main(["feed", "--csv", str(export), "--topic-folder", topic, "--folder", folder], spark)
+    assert tuples(spark.read.parquet(topic), "topic_offset") == [(2,), (4,), (5,)]
+
+
 @pytest.mark.parametrize(
     "words",
     [

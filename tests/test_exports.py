@@ -57,7 +57,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, with_settin
     for name, lines in contents.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"packed 1\npacked 2"))
-    with with_settings({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1}
+    with with_settings(tiny_splits):
         lines = read_export_files(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 10
         files = {}

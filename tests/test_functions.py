@@ -43,7 +43,8 @@ def test_the_two_grids_differ_on_ties(spark):
 
 @pytest.mark.parametrize("decimals", [0, 1, 2, 3, 6])
 def test_rounding_away_from_zero_on_and_beside_every_tie(spark, decimals):
-    halves = (10 * step + 5 for start in (-105_500, -500, 39_500) for step in range(start, start + 999))
+    starts = (-105_500, -500, 39_500)
+    halves = (10 * step + 5 for start in starts for step in range(start, start + 999))
     ties = [float(Decimal(half).scaleb(-decimals - 1)) for half in halves]
     values = ties + [math.nextafter(tie, side) for tie in ties for side in (-math.inf, math.inf)]
     expected = [decimal_rounding(value, decimals) for value in values]
@@ -80,13 +81,15 @@ def test_finite_values(spark):
 
 def test_numbers_in_text(spark):
     numbers = {" 7.5 ": 7.5, "+.5": 0.5, "5.": 5.0, "-1E2": -100.0, "007": 7.0}
-    others = ["", " ", ".", "e5", "1e", "--", "1 2", "12,5", "7.1.3", "5d", "0x10", "nan", "5\n", "٣"]
+    others = ["", " ", ".", "e5", "1e", "--", "1 2", "12,5", "7.1.3"]
+    others += ["5d", "0x10", "nan", "5\n", "٣"]
     parsed = evaluate(spark, number_from_text(F.col("x")), [*numbers, *others], "string")
     assert parsed == [*numbers.values(), *[None] * len(others)]
 
 
 def test_whole_numbers_in_text(spark):
-    cases = {"12": 12, "12.0": 12, "1e3": 1000, str(2**62 + 1): 2**62 + 1, "1.5": None, "1e30": None}
+    cases = {"12": 12, "12.0": 12, "1e3": 1000, str(2**62 + 1): 2**62 + 1}
+    cases |= {"1.5": None, "1e30": None}
     parsed = evaluate(spark, whole_number_from_text(F.col("x")), cases, "string")
     assert parsed == list(cases.values())
 
@@ -124,8 +127,10 @@ def test_impossible_windows_are_refused(seconds, slide):
 
 
 def test_great_circle_distances(spark):
-    pairs = [(0, 0, 0, 1), (0, 179.5, 0, -179.5), (39.752, -104.97, -39.752, 75.03), (None, 0, 0, 0)]
-    rows = frame(spark, [dict(zip("abcd", pair)) for pair in pairs], "a double, b double, c double, d double")
+    pairs = [(0, 0, 0, 1), (0, 179.5, 0, -179.5), (39.752, -104.97, -39.752, 75.03)]
+    pairs.append((None, 0, 0, 0))
+    columns = "a double, b double, c double, d double"
+    rows = frame(spark, [dict(zip("abcd", pair)) for pair in pairs], columns)
     metres = [row[0] for row in rows.select(great_circle_metres(*"abcd")).collect()]
     degree = 6_371_000 * math.pi / 180
     assert metres == pytest.approx([degree, degree, 180 * degree, None])

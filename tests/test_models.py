@@ -77,7 +77,8 @@ def test_standstill_clusters_of_few_positions(spark, tmp_path, latitudes):
 
 @pytest.mark.parametrize("data, margin", [("city_data", 0.0), ("large_city_data", 0.15)])
 def test_the_classifier_beats_the_commonest_label(spark, request, data, margin):
-    result = predict_vehicle_types(read_readings(spark, request.getfixturevalue(data)), TRAINING_CUT)
+    readings = read_readings(spark, request.getfixturevalue(data))
+    result = predict_vehicle_types(readings, TRAINING_CUT)
     pairs = tuples(result.vehicles, "reported_type", "predicted_type")
     assert {predicted for _, predicted in pairs} <= set(VEHICLE_TYPES)
     labels = Counter(reported for reported, _ in pairs if reported)
@@ -100,7 +101,9 @@ def test_predictions_ignore_the_ids_and_types_of_scored_rows(spark, city_data):
 @pytest.mark.parametrize("training", [[], [reading(-5, vehicle_type="passenger")]])
 def test_labels_need_exactly_one_known_spelling(spark, training):
     reports = {"one": ["bus", "Truck", None], "two": ["bus", "truck"], "none": ["bus "]}
-    rows = [reading(vehicle_id=name, vehicle_type=kind) for name in reports for kind in reports[name]]
+    rows = [
+        reading(vehicle_id=name, vehicle_type=kind) for name in reports for kind in reports[name]
+    ]
     rows.append(reading(vehicle_id="one", vehicle_type="truck", acceleration=math.nan))
     vehicles = predict_vehicle_types(frame(spark, training + rows), TRAINING_CUT).vehicles
     assert tuples(vehicles) == [
@@ -134,4 +137,5 @@ def test_a_forecast_knows_nothing_of_later_minutes(spark, city_data):
     readings = read_readings(spark, city_data)
     with_hindsight = early_forecasts(readings)
     assert with_hindsight
-    assert_same_rows(early_forecasts(readings.where(F.col("ingest_time") < at(1800))), with_hindsight)
+    early_readings = readings.where(F.col("ingest_time") < at(1800))
+    assert_same_rows(early_forecasts(early_readings), with_hindsight)

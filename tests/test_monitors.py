@@ -6,16 +6,14 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import Windows
 from kerbflow.plans import ingest, monitors
 from kerbflow.plans.city import HUB_BOUNDS
 from kerbflow.schema import MESSAGES
-from kerbflow.sinks import listeners
 from kerbflow.sources.tables import read_messages
-from kerbflow.sources.topics import FolderTopic
+from kerbflow.sources.topics import FolderTopic, stored_topic
 from kerbflow.streaming.jobs import AS_ROWS_ARRIVE, start_together
 from kerbflow.streaming.monitors import (
     MonitorOptions,
@@ -140,24 +138,13 @@ def test_a_restart_repeats_only_the_unrecorded_batch(spark, city_data, folder):
         return start_area_monitor(spark, topic, folder, HUB_BOUNDS, noting)
 
     messages = read_messages(spark, city_data)
-    resumed = rehearse_restart(messages, start).queries[0]
+    resumed = rehearse_restart(spark, stored_topic(city_data), start).queries[0]
     assert [batch_id for batch_id, _ in written] == [0, 1, 1, 2]
     assert written[1] == written[2]
     read_again = sum(progress.numInputRows for progress in resumed.recentProgress)
     assert read_again == pytest.approx(messages.count() * 2 / 3, rel=0.05)
 
 
-def test_batches_are_copied_through_the_connector(spark, topic, folder, monkeypatch):
-    saved = []
-    monkeypatch.setattr(listeners, "CASSANDRA_FORMAT", "noop")
-    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **given: saved.append(given) or self)
-    copy = listeners.CassandraCopy("traffic", tables={"statistics": "speeds"})
-    publish(topic, message(payload()))
-    start_area_monitor(spark, topic, folder, HUB_BOUNDS, MonitorOptions(listeners=[copy])).wait()
-    targets = [{"keyspace": "traffic", "table": name} for name in ("speeds", "top_locations")]
-    assert [options for options in saved if options] == targets
-
-
 def test_one_failing_query_ends_the_whole_job(spark, topic, folder):
     def refuse(table, rows, batch_id):
         raise OSError("no room")

@@ -33,6 +33,8 @@ STATEMENTS = {
     quality.feed_health: quality.MESSAGE_HEALTH_SQL,
     quality.topic_offset_audit: quality.OFFSET_AUDIT_SQL,
     quality.ingest_delay_profile: quality.DELAY_PROFILE_SQL,
+    quality.vehicle_clock_offsets: quality.CLOCK_OFFSETS_SQL,
+    quality.shared_vehicle_ids: quality.SHARED_IDS_SQL,
     monitors.area_monitor_job: monitors.AREA_MONITOR_TABLES_SQL,
     monitors.area_monitor_restart: monitors.AREA_MONITOR_TABLES_SQL,
     monitors.area_speed_stats_stream: monitors.AREA_STATISTICS_SQL,
@@ -61,6 +63,7 @@ STATEMENTS = {
     areas.area_extract: areas.HUB_READINGS_SQL,
     areas.area_speed_stats_sliding: areas.SLIDING_AREA_STATISTICS_SQL,
     areas.multi_area_speed_stats: areas.BOX_STATISTICS_SQL,
+    areas.multi_area_speed_stats_stream: areas.STREAMED_BOX_STATISTICS_SQL,
     areas.multi_area_top_locations: areas.BOX_TOP_LOCATIONS_SQL,
     late_data.area_stats_revisions: late_data.AREA_REVISIONS_SQL,
     late_data.top_locations_history: late_data.LEADER_HISTORY_SQL,

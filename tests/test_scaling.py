@@ -52,11 +52,13 @@ def test_filters_do_not_multiply_the_parsing(spark, city_data, explain):
     assert explain(lines_to_messages(read_export_lines(spark, city_data))).count("split(") == 1
 
 
-def test_the_parsers_generate_code_that_the_jvm_compiles(spark, city_data, explain):
+def test_the_parsers_generate_code_that_the_jvm_compiles(spark, city_data, explain, with_settings):
     messages, lines = read_messages(spark, city_data), read_export_lines(spark, city_data)
     everything = parse_messages(messages, [*RECORD_FIELDS, "ts"])
     for rows in (complete_records(messages), everything, lines_to_messages(lines)):
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
+        # An adaptive plan has no code to show before it has run.
+        with with_settings({"spark.sql.adaptive.enabled": False}):
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert 0 < max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
@@ -127,7 +129,10 @@ def test_a_hot_key_is_split_when_the_lookup_is_shuffled(
 
 def test_one_vehicles_track_is_spread_over_all_tasks(spark, with_settings):
     readings = spark.range(200_000).selectExpr(
-        "id AS reading_id", "'veh0' AS vehicle_id", "timestamp_seconds(id) AS event_time", "1d AS pos"
+        "id AS reading_id",
+        "'veh0' AS vehicle_id",
+        "timestamp_seconds(id) AS event_time",
+        "1d AS pos",
     )
     with with_settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
         stepped = with_previous(track_points(readings, ["pos"]), ["pos"])

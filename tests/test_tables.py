@@ -50,7 +50,7 @@ def test_a_write_that_dies_is_never_seen(spark, folder, rows):
     with pytest.raises(PySparkException):
         table.write(dying)
     # What a killed process leaves behind: files without the mark of completion.
-    unmarked = rows((9, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = rows((9, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{folder}/{tables.Segment(1, 1, 0, 7).name}")
     assert tuples(table.read()) == [(1, 1)]
     table.write(rows((2, 2)))
@@ -78,10 +78,12 @@ def test_merging_a_batch_again_changes_nothing(spark, folder, rows):
 @pytest.mark.parametrize("listed_periods", [2, 100])
 def test_lookups_by_period_miss_nothing(spark, folder, monkeypatch, listed_periods):
     monkeypatch.setattr(tables, "MAX_LISTED_PERIODS", listed_periods)
-    columns, times = "key timestamp, value bigint", [None, at(-2e9), at(0), at(599), at(600), at(1e6)]
+    columns = "key timestamp, value bigint"
+    times = [None, at(-2e9), at(0), at(599), at(600), at(1e6)]
     table = KeyedTable(spark, folder, columns, ["key"], "key")
+    ones = frame(spark, [{"key": time, "value": 1} for time in times], columns)
     for batch_id in range(2):
-        table.merge(frame(spark, [{"key": t, "value": 1} for t in times], columns), batch_id, summed)
+        table.merge(ones, batch_id, summed)
     assert tuples(table.read()) == [(time, 2) for time in times]
 
 
@@ -109,6 +111,7 @@ def test_only_segments_of_this_run_are_ever_removed(spark, folder, rows, monkeyp
         table.write(rows((number, number)))
     assert found < set(os.listdir(folder)) and len(os.listdir(folder)) == len(found) + 2
     assert (tuples(table.read()), tuples(table.read(before=4))) == ([(4, 4)], [(3, 3)])
+    assert table.obsolete_folders() == [f"{folder}/{name}" for name in found - {"notes"}]
 
 
 def test_readers_keep_their_snapshot(spark, folder, rows):
@@ -118,3 +121,11 @@ def test_readers_keep_their_snapshot(spark, folder, rows):
     for _ in range(2):
         table.write(rows((2, 2)))
     assert tuples(earlier) == [(1, 1)]
+
+
+def test_a_snapshot_can_be_read_without_knowing_its_columns(spark, folder, rows):
+    with pytest.raises(FileNotFoundError):
+        tables.read_snapshot(spark, folder)
+    for number in (1, 2):
+        tables.replace_table(rows((number, number)), folder)
+    assert tuples(tables.read_snapshot(spark, folder)) == [(2, 2)]

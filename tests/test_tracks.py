@@ -15,7 +15,8 @@ from tests.comparing import assert_same_rows, run_sql, tuples
 
 
 def test_the_last_delivery_of_an_instant_wins_with_its_nulls(spark):
-    rows = [reading(0, odometer=1.0), reading(0, odometer=None, speed_kmh=9.0), reading(vehicle_id=None)]
+    rows = [reading(0, odometer=1.0), reading(0, odometer=None, speed_kmh=9.0)]
+    rows.append(reading(vehicle_id=None))
     points = track_points(frame(spark, rows + rows), ["odometer", "speed_kmh"])
     assert tuples(points, "odometer", "speed_kmh") == [(None, 9.0)]
 
@@ -71,7 +72,8 @@ def test_the_offset_audit_does_not_depend_on_the_block_size(
 def test_exact_percentiles_equal_those_of_the_sorted_values(spark):
     draw, percents = random.Random(3), [0, 1, 50, 99, 100]
     histogram, expected = [], []
-    for group, (size, bits) in enumerate([(1, 5), (2, 63), (100, 3), (300, 22), (300, 42), (300, 63)]):
+    shapes = [(1, 5), (2, 63), (100, 3), (300, 22), (300, 42), (300, 63)]
+    for group, (size, bits) in enumerate(shapes):
         counts = {draw.randrange(-(2**bits), 2**bits): draw.choice([1, 1, 50]) for _ in range(size)}
         histogram += [{"id": group, "value": value, "count": n} for value, n in counts.items()]
         values = sorted(value for value, n in counts.items() for _ in range(n))
