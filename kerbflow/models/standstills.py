@@ -15,7 +15,7 @@ from kerbflow.functions.grid import fine_location
 from kerbflow.operators.filters import STANDSTILL_KMH
 from kerbflow.operators.locations import most_frequent_first
 from kerbflow.schema import LOCATION
-from kerbflow.workspace import checkpointed
+from kerbflow.workspace import cached, checkpointed
 
 Position = tuple[float, float]
 
@@ -37,11 +37,22 @@ def cluster_positions(
     Distance is planar in degrees of latitude; ``longitude_scale`` is the length of a degree of
     longitude in those. Every centre ends within ``tolerance`` of the mean of its points.
     """
-    positions = checkpointed(positions)
-    cells = positions.withColumns(fine_location(START_DECIMALS)).groupBy(*LOCATION)
-    busiest = cells.agg(F.sum("freq").alias("freq")).orderBy(*most_frequent_first())
-    # Without positions any centre will do: it gets no points and so no row.
-    centres = sorted(tuple(cell[:2]) for cell in busiest.take(clusters)) or [(0.0, 0.0)]
+    with cached(positions):
+        cells = positions.withColumns(fine_location(START_DECIMALS)).groupBy(*LOCATION)
+        busiest = cells.agg(F.sum("freq").alias("freq")).orderBy(*most_frequent_first())
+        # Without positions any centre will do: it gets no points and so no row.
+        start = sorted(tuple(cell[:2]) for cell in busiest.take(clusters)) or [(0.0, 0.0)]
+        return checkpointed(_settle(positions, start, longitude_scale, clusters, tolerance))
+
+
+def _settle(
+    positions: DataFrame,
+    centres: list[Position],
+    longitude_scale: float,
+    clusters: int,
+    tolerance: float,
+) -> DataFrame:
+    """Move the centres to their means until they stay; add missing ones at the farthest points."""
     while True:
         assigned = _with_nearest(positions, centres, longitude_scale)
         summary = _per_centre(assigned, centres)
@@ -58,7 +69,9 @@ def cluster_positions(
         centres = sorted(moved)
 
 
-def _with_nearest(positions: DataFrame, centres: list[Position], longitude_scale: float):
+def _with_nearest(
+    positions: DataFrame, centres: list[Position], longitude_scale: float
+) -> DataFrame:
     """Add the nearest centre's ``cluster_id``, the lower on ties, and the ``square`` distance."""
     squares = {}
     for number, (latitude, longitude) in enumerate(centres, start=1):

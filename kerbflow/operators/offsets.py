@@ -1,9 +1,9 @@
 """Messages in the order of their offsets, without ordering a whole topic partition in one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import seconds_between
+from kerbflow.functions.times import add_seconds, floor_time, seconds_between
 from kerbflow.operators.joins import join_lookup
 
 # Messages are ordered within blocks of 2**16 consecutive offsets.
@@ -12,21 +12,15 @@ BLOCK_BITS = 16
 _BLOCK = ["topic_partition", "block"]
 
 
-def with_earlier_messages(messages: DataFrame, consumed: DataFrame | None = None) -> DataFrame:
+def with_earlier_messages(messages: DataFrame) -> DataFrame:
     """Add what precedes each message in its partition; both columns are null for the first.
 
     ``previous_offset`` is the next smaller offset and ``newest_earlier`` the greatest
-    ``ingest_time`` at any smaller offset. ``consumed`` stands for messages of earlier batches,
-    in the form that ``partition_progress`` gives.
-
-    A first pass, which reads only the three envelope columns, finds what precedes each block.
+    ``ingest_time`` at any smaller offset. A first pass, which reads only the three envelope
+    columns, finds what precedes each block.
     """
-    block = F.shiftright("topic_offset", BLOCK_BITS)
-    blocked = messages.withColumn("block", block)
+    blocked = messages.withColumn("block", F.shiftright("topic_offset", BLOCK_BITS))
     ends = blocked.groupBy(*_BLOCK).agg(*_greatest())
-    if consumed is not None:
-        # Their block is null, which sorts first and joins with no message.
-        ends = ends.unionByName(consumed, allowMissingColumns=True)
     earlier_blocks = _all_before(Window.partitionBy("topic_partition").orderBy("block"))
     carried = ends.select(
         *_BLOCK,
@@ -41,6 +35,28 @@ def with_earlier_messages(messages: DataFrame, consumed: DataFrame | None = None
     return join_lookup(blocked, carried, _BLOCK).withColumns(preceding).drop("block")
 
 
+def closing_offsets(messages: DataFrame, seconds: int, grace_seconds: int) -> DataFrame:
+    """The ``closing_offset`` of every ``topic_partition`` and ``window_start`` that has messages.
+
+    It is the partition's first offset that was stamped ``grace_seconds`` or more after the end of
+    the window, and null while there is none. Only a row per partition and window is shuffled.
+    """
+    own_window = floor_time("ingest_time", seconds)
+    last_closed = floor_time(add_seconds("ingest_time", -seconds - grace_seconds), seconds)
+    firsts = messages.groupBy(
+        "topic_partition", own_window.alias("own_window"), last_closed.alias("last_closed")
+    ).agg(F.min("topic_offset").alias("first_offset"))
+    # A message closes one window and all before it; its own is only listed, without an offset.
+    both = "stack(2, own_window, NULL, last_closed, first_offset) AS (window_start, first_offset)"
+    this_and_later = Window.partitionBy("topic_partition").orderBy(F.desc("window_start"))
+    return (
+        firsts.selectExpr("topic_partition", both)
+        .withColumn("closing_offset", F.min("first_offset").over(this_and_later))
+        .drop("first_offset")
+        .distinct()
+    )
+
+
 def partition_progress(messages: DataFrame) -> DataFrame:
     """The greatest ``topic_offset`` and ``ingest_time`` of each partition."""
     return messages.groupBy("topic_partition").agg(*_greatest())
@@ -62,9 +78,9 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
-def _greatest():
+def _greatest() -> list[Column]:
     return [F.max(name).alias(name) for name in ("topic_offset", "ingest_time")]
 
 
-def _all_before(order):
+def _all_before(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,8 @@
 
 One id can stand for a large part of the fleet, and a track grows for as long as the vehicle
 drives. So a track is never ordered as a whole: repeats are removed by an aggregation that
-combines on the map side, and ordering happens within ten-minute *slices* of the track.
+combines on the map side, and ordering happens within ten-minute *slices* of the track. Clocks
+tick in whole seconds, so a slice has at most 600 points however many readings the id has.
 """
 
 from collections.abc import Sequence

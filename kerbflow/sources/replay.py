@@ -9,7 +9,7 @@ from kerbflow.sources.tables import stream_parquet
 from kerbflow.workspace import SharedPath, scratch_folder
 
 # Input in time order puts an instalment into few files; small row groups let many tasks read them.
-SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 50_000}
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 10_000}
 
 
 class Replay:

@@ -16,6 +16,8 @@ from kerbflow.sources.tables import BATCH_BYTES, spread_if_small, stream_parquet
 from kerbflow.workspace import SharedPath
 
 KAFKA_FORMAT = "kafka"
+
+# The topic that the feed and the monitors use unless they are given another.
 DEFAULT_TOPIC_NAME = "vehicles_topic"
 
 

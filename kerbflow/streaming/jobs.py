@@ -120,6 +120,8 @@ def start_query(
     if runs_on_one_machine(spark):
         # State is never repartitioned, and Spark's default would open 200 stores on a few cores.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Local files are cheap to open, and smaller splits let all cores share a small batch.
+        defaults["spark.sql.files.openCostInBytes"] = "256k"
     if SharedPath(spark, checkpoint).scheme() == "file":
         # On a mounted folder the default manager starts shell commands for every file it renames.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -13,7 +13,8 @@ from kerbflow.box import Box
 from kerbflow.functions.speeds import SUMMARY, merged_summary, speed_summary
 from kerbflow.functions.times import Windows, add_seconds, floor_time
 from kerbflow.operators.filters import has_speed, has_vehicle_and_time, within_ceiling
-from kerbflow.operators.offsets import partition_progress, with_earlier_messages
+from kerbflow.operators.joins import join_lookup
+from kerbflow.operators.offsets import closing_offsets, partition_progress
 from kerbflow.operators.speeds import with_end_and_mean
 from kerbflow.schema import ENVELOPE, MESSAGE_KEY
 from kerbflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
@@ -47,19 +48,23 @@ def start_area_deadline(
     statistics = KeyedTable(spark, f"{folder}/statistics", _TOTALS, key, "window_start")
     late = AppendTable(spark, f"{folder}/late", parsed.schema)
     progress = SnapshotTable(spark, f"{folder}/progress", ENVELOPE)
-    start = floor_time("ingest_time", seconds)
-    overtaken = F.col("newest_earlier") >= add_seconds(start, seconds + grace_seconds)
-    is_late = F.coalesce(overtaken, F.lit(False))
+    is_late = F.coalesce(F.col("topic_offset") > F.col("closing_offset"), F.lit(False))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        # One row per partition stands for all its messages in earlier batches.
         consumed = progress.read(before=batch_id)
         with cached(batch):
             if progress.last_batch(before=batch_id) is not None:
                 _require_rising_offsets(batch, consumed)
-            ordered = with_earlier_messages(batch, consumed)
-            with cached(ordered.where(F.col("speed_kmh").isNotNull())) as inside:
-                late.write(inside.where(is_late), batch_id)
-                _add_to(statistics, inside.withColumn("window_start", start), is_late, batch_id)
+            so_far = batch.unionByName(consumed, allowMissingColumns=True)
+            inside = batch.where(F.col("speed_kmh").isNotNull())
+            judged = join_lookup(
+                inside.withColumn("window_start", floor_time("ingest_time", seconds)),
+                closing_offsets(so_far, seconds, grace_seconds),
+                ["topic_partition", "window_start"],
+            )
+            late.write(judged.where(is_late), batch_id)
+            _add_to(statistics, judged, is_late, batch_id)
             progress.merge(partition_progress(batch), batch_id, partition_progress)
 
     results = {

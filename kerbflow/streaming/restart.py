@@ -32,7 +32,9 @@ def rehearse_restart(
     """
     with _in_several_files(spark, topic) as stored:
         files = len(stored.read(spark).inputFiles())
-        thirds = FolderTopic(stored.path, batch_files=max(round(files / BATCHES), 1))
+        # A third, rounded up unless that would leave nothing for the last batch.
+        batch_files = min(math.ceil(files / BATCHES), (files - 1) // (BATCHES - 1))
+        thirds = FolderTopic(stored.path, batch_files=max(batch_files, 1))
         fatal_batch = 1 if files >= BATCHES else 0
         stopped = False
 

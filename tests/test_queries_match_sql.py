@@ -1,6 +1,8 @@
 """Each named query against the SQL beside it, on a city's traffic and on awkward rows."""
 
+import functools
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -82,11 +84,34 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def started_cases(spark, request):
+    """Run all selected cases of a test side by side, since one small query leaves cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    @functools.cache
+    def start(test, data_dir):
+        cases = (item for item in request.session.items if item.function is test)
+        queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
+        return {query: pool.submit(run, query, data_dir) for query in queries}
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_on(started_cases, request, query):
+    return lambda data_dir: started_cases(request.function, data_dir)[query].result()
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_sql(spark, any_data, query):
+def test_query_equals_its_sql(any_data, query, result_on):
     expected = run_sql(STATEMENTS[query], any_data)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, any_data), expected)
+    assert_same_rows(result_on(any_data), expected)
 
 
 def test_published_messages_carry_their_lines_values(spark, any_data):
@@ -110,6 +135,6 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("query", QUERIES.values())
-def test_query_copes_with_empty_tables(spark, empty_data, query):
+def test_query_copes_with_empty_tables(empty_data, query, result_on):
     only_the_start = query is network.travel_time_from_area
-    assert len(query(spark, empty_data).collect()) == (1 if only_the_start else 0)
+    assert result_on(empty_data).num_rows == (1 if only_the_start else 0)
