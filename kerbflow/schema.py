@@ -16,6 +16,13 @@ RECORD_FIELDS = {**TEXT_FIELDS, **{name: name for name in NUMBER_FIELDS}}
 # The field in which the feed states when it sent a message, in epoch seconds.
 SEND_TIME_FIELD = "ts"
 
+# The declared schema of a message's JSON payload.
+MESSAGE_TYPES = {
+    **dict.fromkeys(TEXT_FIELDS, "string"),
+    **dict.fromkeys(NUMBER_FIELDS, "double"),
+    SEND_TIME_FIELD: "bigint",
+}
+
 LOCATION = ("latitude", "longitude")
 MESSAGE_KEY = ("topic_partition", "topic_offset")
 

@@ -1,6 +1,7 @@
 """A session for the command line. The library itself works with any session it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``defaults`` that the session does not set itself, for the length of a block."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

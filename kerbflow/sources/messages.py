@@ -13,7 +13,13 @@ from kerbflow.functions.values import (
     whole_number_from_text,
     with_costly_columns,
 )
-from kerbflow.schema import NUMBER_FIELDS, RECORD_FIELDS, SEND_TIME_FIELD, TEXT_FIELDS
+from kerbflow.schema import (
+    MESSAGE_TYPES,
+    NUMBER_FIELDS,
+    RECORD_FIELDS,
+    SEND_TIME_FIELD,
+    TEXT_FIELDS,
+)
 
 # ``from_json`` stops after the first value and would accept ``{...} junk``. So the payload is put
 # into a list in front of a marker, which comes out second only after exactly one clean value.
@@ -39,7 +45,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(RECORD_FIE
     converted = F.when(F.isnotnull("texts"), F.transform(spelled, number_from_text))
     objects = (
         messages.withColumn("is_utf8", F.is_valid_utf8(text))
-        .withColumn("typed", _parse(framed, {name: _json_type(name) for name in fields}))
+        .withColumn("typed", _parse(framed, {name: MESSAGE_TYPES[name] for name in fields}))
         .withColumn("texts", _parse(F.col("typed.refused"), dict.fromkeys(fields, "string")))
         .withColumns({"typed": _object("typed"), "texts": _object("texts")})
         .withColumn("converted", converted)
@@ -89,12 +95,6 @@ def encode_record(send_time: Column) -> Column:
     return F.to_json(F.struct(*members, sent)).cast("binary")
 
 
-def _json_type(name: str) -> str:
-    if name in TEXT_FIELDS:
-        return "string"
-    return "bigint" if name == SEND_TIME_FIELD else "double"
-
-
 def _parse(framed: Column, types: dict[str, str]) -> Column:
     """The list in the frame, and the whole text in ``refused`` if it did not fit the types."""
     members = ", ".join(f"`{name}` {kind}" for name, kind in types.items())

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import schema
@@ -14,6 +15,10 @@ BATCH_BYTES = 512 * 2**30
 # A single file of up to this size per core has too few row groups to keep the cores parsing.
 SMALL_FILE_BYTES_PER_CORE = 2**20
 
+# Such a file is spread in blocks of neighbouring rows, which tasks can still aggregate well.
+MESSAGE_BLOCK = "unix_seconds(ingest_time) DIV 30"
+LINE_BLOCK = "hash(file_id, line_no DIV 128)"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -25,12 +30,12 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "vehicle_messages")
-    return spread_if_small(spark.read.schema(schema.MESSAGES).parquet(path), path, "topic_offset")
+    return spread_if_small(spark.read.schema(schema.MESSAGES).parquet(path), path, MESSAGE_BLOCK)
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "vehicle_csv_lines")
-    return spread_if_small(spark.read.schema(schema.EXPORT_LINES).parquet(path), path, "line_no")
+    return spread_if_small(spark.read.schema(schema.EXPORT_LINES).parquet(path), path, LINE_BLOCK)
 
 
 def read_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +48,16 @@ def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "vehicle_csv_lines")
-    return spread_if_small(stream_parquet(spark, path, schema.EXPORT_LINES), path, "line_no")
+    return spread_if_small(stream_parquet(spark, path, schema.EXPORT_LINES), path, LINE_BLOCK)
 
 
-def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Shuffle ``rows`` by ``key`` over all cores if ``path``, their source, is one small file."""
+def spread_if_small(rows: DataFrame, path: str, block: str) -> DataFrame:
+    """Deal the blocks of ``rows`` out to all cores if ``path``, their source, is one small file."""
     spark = rows.sparkSession
     size, cores = SharedPath(spark, path).file_bytes(), spark.sparkContext.defaultParallelism
     if size is None or size > cores * SMALL_FILE_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, F.expr(block))
 
 
 def stream_parquet(

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.schema import MESSAGES
-from kerbflow.sources.tables import BATCH_BYTES, spread_if_small, stream_parquet, table_path
+from kerbflow.sources.tables import (
+    BATCH_BYTES,
+    MESSAGE_BLOCK,
+    spread_if_small,
+    stream_parquet,
+    table_path,
+)
 from kerbflow.workspace import SharedPath
 
 KAFKA_FORMAT = "kafka"
@@ -45,7 +51,7 @@ class FolderTopic:
             folder.make_marker("subscribed")
             since = F.timestamp_millis(F.lit(folder.modified_millis("subscribed")))
             messages = messages.where(F.col("_metadata.file_modification_time") >= since)
-        return spread_if_small(messages, self.path, "topic_offset")
+        return spread_if_small(messages, self.path, MESSAGE_BLOCK)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format("parquet").option("path", self.path)

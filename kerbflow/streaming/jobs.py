@@ -1,14 +1,13 @@
 """Starting streaming queries, and the handle through which a running job is followed."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.session import runs_on_one_machine
+from kerbflow.session import default_settings, runs_on_one_machine
 from kerbflow.sinks.tables import KeyedTable
 from kerbflow.workspace import SharedPath
 
@@ -120,26 +119,13 @@ def start_query(
     if runs_on_one_machine(spark):
         # State is never repartitioned, and Spark's default would open 200 stores on a few cores.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # Local files are cheap to open, and smaller splits let all cores share a small batch.
-        defaults["spark.sql.files.openCostInBytes"] = "256k"
+        # An isolated query compiles and warms up all generated code anew, on the same few cores.
+        defaults["spark.sql.artifact.isolation.enabled"] = "false"
     if SharedPath(spark, checkpoint).scheme() == "file":
         # On a mounted folder the default manager starts shell commands for every file it renames.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    with _unless_set(spark, defaults):
+    # A query copies the session's settings as it starts, so they are needed only that long.
+    with _starting, default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only that long."""
-    with _starting:
-        missing = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in missing:
-                spark.conf.unset(name)
