@@ -5,6 +5,8 @@ The *fine* grid rounds to 3 decimals with halves away from zero; the area monito
 on ties: at 2 decimals, -104.975 is -104.98 by the first rule and -104.97 by the second.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ def grid_steps(rounded: Column | str, decimals: int) -> Column:
     return F.rint(as_column(rounded) * _scale(decimals))
 
 
+def are_neighbours(here: Sequence[str], there: Sequence[str], decimals: int) -> Column:
+    """Whether one rounded location, given by its two columns, is among the eight around another."""
+    apart = (F.abs(grid_steps(a, decimals) - grid_steps(b, decimals)) for a, b in zip(here, there))
+    return F.greatest(*apart) == 1
+
+
 def decimal_text(value: Column | str) -> Column:
     """The shortest decimal with at least one decimal place: ``39.7``, ``-105.0``, ``0.0``.
 

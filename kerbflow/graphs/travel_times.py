@@ -13,12 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.grid import COARSE_DECIMALS, coarse_location, grid_steps
+from kerbflow.functions.grid import COARSE_DECIMALS, are_neighbours, coarse_location
 from kerbflow.functions.speeds import mean_speed, merged_summary, speed_summary
 from kerbflow.functions.times import HOUR
 from kerbflow.operators.filters import has_plausible_speed, has_position
 from kerbflow.operators.tracks import track_points, with_close_previous
-from kerbflow.schema import LOCATION
+from kerbflow.schema import LOCATION, PREVIOUS_LOCATION
 from kerbflow.workspace import checkpointed
 
 TILE_DEGREES = 1.0
@@ -34,18 +34,14 @@ def observed_links(readings: DataFrame, max_gap_seconds: int = 10) -> DataFrame:
     points = track_points(usable, [*LOCATION, "speed_kmh"])
     steps = checkpointed(
         with_close_previous(points, LOCATION, max_gap_seconds)
-        .groupBy("previous_latitude", "previous_longitude", *LOCATION)
+        .groupBy(*PREVIOUS_LOCATION, *LOCATION)
         .agg(*speed_summary())
     )
     pace = HOUR * LOCATION_KILOMETRES / F.greatest(mean_speed(), F.lit(SLOWEST_KMH))
     speeds = steps.groupBy(*LOCATION).agg(*merged_summary())
-    apart = [
-        F.abs(grid_steps(name, COARSE_DECIMALS) - grid_steps(f"previous_{name}", COARSE_DECIMALS))
-        for name in LOCATION
-    ]
     moves = (
-        steps.where(F.greatest(*apart) == 1)
-        .select("previous_latitude", "previous_longitude", *LOCATION)
+        steps.where(are_neighbours(PREVIOUS_LOCATION, LOCATION, COARSE_DECIMALS))
+        .select(*PREVIOUS_LOCATION, *LOCATION)
         .toDF(*LOCATION, "to_latitude", "to_longitude")
     )
     return moves.join(speeds.select(*LOCATION, pace.alias("seconds")), list(LOCATION))

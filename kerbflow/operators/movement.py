@@ -9,22 +9,28 @@ from kerbflow.functions.values import finite_or_null
 from kerbflow.operators.filters import has_position, is_on_the_globe
 from kerbflow.operators.runs import TRIP_GAP_SECONDS, RunRule, find_runs
 from kerbflow.operators.tracks import track_points, with_previous
-from kerbflow.schema import LOCATION
+from kerbflow.schema import LOCATION, PREVIOUS_LOCATION
 
 KMH_PER_METRE_PER_SECOND = 3.6
 
+# No vehicle is faster, so a step that would need more is a bad fix or another unit with the id.
+MAX_POSSIBLE_KMH = 300.0
 
-def impossible_moves(readings: DataFrame, max_kmh: float = 300.0) -> DataFrame:
+
+def measured_steps(steps: DataFrame) -> DataFrame:
+    """Add the ``metres``, ``seconds`` and ``implied_kmh`` from each point's previous one."""
+    lengths = {
+        "metres": great_circle_metres(*PREVIOUS_LOCATION, *LOCATION),
+        "seconds": seconds_between("previous_time", "event_time"),
+    }
+    speed = F.col("metres") / F.col("seconds") * KMH_PER_METRE_PER_SECOND
+    return steps.withColumns(lengths).withColumn("implied_kmh", speed)
+
+
+def impossible_moves(readings: DataFrame, max_kmh: float = MAX_POSSIBLE_KMH) -> DataFrame:
     """The points that a vehicle could reach from its previous one only above ``max_kmh``."""
     points = track_points(readings.where(is_on_the_globe()), LOCATION).drop("reading_id")
-    metres = great_circle_metres("previous_latitude", "previous_longitude", *LOCATION)
-    speed = F.col("metres") / seconds_between("previous_time", "event_time")
-    return (
-        with_previous(points, LOCATION)
-        .withColumn("metres", metres)
-        .withColumn("implied_kmh", speed * KMH_PER_METRE_PER_SECOND)
-        .where(F.col("implied_kmh") > max_kmh)
-    )
+    return measured_steps(with_previous(points, LOCATION)).where(F.col("implied_kmh") > max_kmh)
 
 
 def driving_summary(

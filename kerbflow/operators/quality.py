@@ -1,12 +1,14 @@
 """Reports on the state of the feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import MICROS, MINUTE, add_seconds, floor_time, micros_between
-from kerbflow.operators.filters import SPEED_CEILING_KMH
+from kerbflow.functions.times import HOUR, MICROS, MINUTE, add_seconds, floor_time, micros_between
+from kerbflow.operators.filters import SPEED_CEILING_KMH, has_speed, has_vehicle_and_time
 from kerbflow.operators.quantiles import exact_percentiles
-from kerbflow.schema import NUMBER_FIELDS, RECORD_FIELDS
+from kerbflow.schema import MESSAGE_TYPES, NUMBER_FIELDS, RECORD_FIELDS
 from kerbflow.sources.exports import HEADER_LINE, parse_lines
 from kerbflow.sources.messages import is_complete, parse_messages
 from kerbflow.workspace import checkpointed
@@ -35,6 +37,34 @@ def message_health(
     )
 
 
+def field_census(messages: DataFrame, seconds: int = HOUR) -> DataFrame:
+    """Per window, how many readable ``messages`` have each top-level name, even with a null.
+
+    A name's ``status`` is ``declared``, ``wrong_case`` if only its case keeps it from being read,
+    or ``unknown``. Nearly all messages have the same names, so lists are counted before their
+    names are.
+    """
+    text = F.col("payload").cast("string")
+    # The first way is faster, but gives up on the bare NaN that a message may hold.
+    names = F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>")))
+    name, declared = F.col("field_name"), list(MESSAGE_TYPES)
+    status = (
+        F.when(name.isin(declared), "declared")
+        .when(F.lower(name).isin(declared), "wrong_case")
+        .otherwise("unknown")
+    )
+    return (
+        parse_messages(messages, ["id"])
+        .where("readable")
+        .groupBy(floor_time("ingest_time", seconds).alias("window_start"), names.alias("names"))
+        .count()
+        .withColumn("field_name", F.explode(F.array_distinct("names")))
+        .groupBy("window_start", "field_name")
+        .agg(F.sum("count").alias("messages"))
+        .withColumn("status", status)
+    )
+
+
 def number_field_report(lines: DataFrame) -> DataFrame:
     """Per CSV file and numeric field, how many lines have a number, lack the field or spoil it.
 
@@ -91,3 +121,38 @@ def delay_profile(
     )
     profile = totals.join(percentiles, "window_start", "left")
     return profile.withColumn("window_end", add_seconds("window_start", seconds))
+
+
+def lateness_costs(
+    readings: DataFrame,
+    graces: Sequence[int] = (0, 2, 5, 10, 30, MINUTE, 5 * MINUTE, HOUR),
+    seconds: int = 10,
+) -> DataFrame:
+    """What a deadline on the vehicles' own windows would leave out, for each of these ``graces``.
+
+    ``late_readings`` reach the broker ``grace_seconds`` or more after their window's end, and
+    ``spoiled_windows`` are the windows of a vehicle that have any. All graces are counted side by
+    side in one pass.
+    """
+    start = floor_time("event_time", seconds)
+    overdue = micros_between(add_seconds(start, seconds), "ingest_time")
+    late_counts = [F.count_if(overdue >= grace * MICROS) for grace in graces]
+    windows = (
+        readings.where(has_vehicle_and_time() & has_speed())
+        .groupBy("vehicle_id", start)
+        .agg(F.count("*").alias("readings"), F.array(*late_counts).alias("late"))
+    )
+    per_grace = []
+    for at, grace in enumerate(graces):
+        late = F.col("late")[at]
+        per_grace.append(
+            F.struct(
+                F.lit(grace).alias("grace_seconds"),
+                F.sum("readings").alias("readings"),
+                F.sum(late).alias("late_readings"),
+                F.count("*").alias("windows"),
+                F.count_if(late > 0).alias("spoiled_windows"),
+            )
+        )
+    totals = windows.agg(F.array(*per_grace).alias("graces")).select(F.inline("graces"))
+    return totals.where(F.col("windows") > 0)

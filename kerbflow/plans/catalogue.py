@@ -16,10 +16,11 @@ from kerbflow.plans import (
     quality,
     speeds,
     tracks,
+    traffic,
 )
 
 _FEED = (ingest, quality, monitors)
-_ANALYSES = (speeds, locations, areas, late_data, tracks, network, learning)
+_ANALYSES = (speeds, locations, areas, late_data, tracks, traffic, network, learning)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

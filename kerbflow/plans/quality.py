@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.offsets import audit_offsets
-from kerbflow.operators.quality import delay_profile, number_field_report
+from kerbflow.operators.quality import (
+    delay_profile,
+    field_census,
+    lateness_costs,
+    number_field_report,
+)
 from kerbflow.operators.units import clock_offsets, shared_ids
 from kerbflow.plans import sql_terms as sql
 from kerbflow.sources.exports import rejected_lines
@@ -90,6 +95,24 @@ FROM {sql.PARSED_MESSAGES} GROUP BY ALL
 """
 
 
+def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the names that senders put into messages, to notice new and miswritten fields."""
+    return field_census(read_messages(spark, data_dir))
+
+
+_DECLARED_NAMES = ("timestamp", "id", "type", *sql.NUMBERS, "ts")
+
+FIELD_CENSUS_SQL = f"""
+SELECT *, count(*) AS messages,
+       CASE WHEN field_name IN {_DECLARED_NAMES} THEN 'declared'
+            WHEN lower(field_name) IN {_DECLARED_NAMES} THEN 'wrong_case'
+            ELSE 'unknown' END AS status
+FROM (SELECT {sql.start(3600)} AS window_start, unnest(list_distinct(json_keys(body))) AS field_name
+      FROM {sql.PARSED_MESSAGES})
+GROUP BY ALL
+"""
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each topic partition for missing offsets and messages out of time order."""
     return audit_offsets(read_messages(spark, data_dir))
@@ -136,6 +159,25 @@ FROM counted GROUP BY ALL
 """
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For waits from none to an hour, how many readings and windows a deadline would cost."""
+    return lateness_costs(read_readings(spark, data_dir))
+
+
+LATENESS_COSTS_SQL = f"""
+WITH windows AS (
+    SELECT grace_seconds, vehicle_id, {sql.end(10, "event_time")} AS window_end, count(*) AS total,
+           count(*) FILTER (
+               {sql.elapsed(sql.end(10, "event_time"), "ingest_time")} >= grace_seconds) AS late
+    FROM (SELECT *, unnest([0, 2, 5, 10, 30, 60, 300, 3600]) AS grace_seconds FROM vehicle_readings)
+    WHERE {sql.HAS_VEHICLE} AND event_time IS NOT NULL AND {sql.HAS_SPEED} GROUP BY ALL
+)
+SELECT grace_seconds, sum(total)::BIGINT AS readings, sum(late)::BIGINT AS late_readings,
+       count(*) AS windows, count(*) FILTER (late > 0) AS spoiled_windows
+FROM windows GROUP BY ALL
+"""
+
+
 def vehicle_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle and hour, whether its own clock can be trusted to place readings in windows."""
     return clock_offsets(read_readings(spark, data_dir))

@@ -56,6 +56,11 @@ def metres(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> str:
     return f"2 * 6371000 * asin(sqrt(least({haversine}, 1)))"
 
 
+def neighbours(north: str, east: str) -> str:
+    """Whether a coarse location is next to the row's own."""
+    return f"round(100 * greatest(abs({north} - latitude), abs({east} - longitude))) = 1"
+
+
 def speeds(condition: str = "true") -> str:
     return ", ".join(
         f"{function}(speed_kmh) FILTER ({condition}) AS {function}_speed"
@@ -99,6 +104,7 @@ FINE_LOCATION = f"{fine('latitude')} AS latitude, {fine('longitude')} AS longitu
 COARSE_LOCATION = f"{coarse('latitude')} AS latitude, {coarse('longitude')} AS longitude"
 FIRST_BAD_NUMBER = first_null({name: name for name in NUMBERS})
 ALONG_TRACK = "(PARTITION BY vehicle_id ORDER BY event_time)"
+SILENCE = elapsed(f"lag(event_time) OVER {ALONG_TRACK}", "event_time")
 MOST_FREQUENT = "freq DESC, window_start, latitude, longitude"
 
 # Each reading once for every 30-second window, started every 10 seconds, that holds it.

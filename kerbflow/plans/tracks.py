@@ -8,12 +8,10 @@ from kerbflow.plans import sql_terms as sql
 from kerbflow.plans.city import HUB
 from kerbflow.schema import LOCATION
 from kerbflow.sources.tables import read_readings, stream_readings
-from kerbflow.streaming.fleet import start_last_positions
+from kerbflow.streaming.fleet import start_last_positions, start_silence_alerts
 from kerbflow.streaming.runs import start_runs
 from kerbflow.workspace import new_folder
 
-_SILENCE = sql.elapsed(f"lag(event_time) OVER {sql.ALONG_TRACK}", "event_time")
-
 
 def _run_members_sql(usable: str, member: str, max_gap_seconds: int) -> str:
     """The points of all runs, numbered per vehicle in ``run``, with the time of the next point."""
@@ -22,7 +20,7 @@ def _run_members_sql(usable: str, member: str, max_gap_seconds: int) -> str:
         SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER {sql.ALONG_TRACK} AS run
         FROM (SELECT *, lead(event_time) OVER {sql.ALONG_TRACK} AS next_time,
                      lag({member}) OVER {sql.ALONG_TRACK}
-                     AND {_SILENCE} <= {max_gap_seconds} AS goes_on
+                     AND {sql.SILENCE} <= {max_gap_seconds} AS goes_on
               FROM {sql.track(usable)}))
     WHERE {member})"""
 
@@ -44,6 +42,30 @@ QUALIFY event_time = max(event_time) OVER (PARTITION BY vehicle_id)
 """
 
 
+def vehicle_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert whenever the broker has heard nothing from a vehicle for five minutes."""
+    # Stored files are in no order of time, so they form one batch, in which nothing is late.
+    readings = stream_readings(spark, data_dir, batch_bytes=None)
+    return start_silence_alerts(readings, new_folder(spark, "silences")).wait().read("alerts")
+
+
+SILENCE_ALERTS_SQL = f"""
+WITH heard AS (
+    SELECT vehicle_id, ingest_time, max(ingest_time) OVER () AS present,
+           {sql.elapsed("lag(ingest_time) OVER arrivals", "ingest_time")} > 300 AS anew
+    FROM vehicle_readings WHERE {sql.HAS_VEHICLE}
+    WINDOW arrivals AS (PARTITION BY vehicle_id ORDER BY ingest_time)
+), spells AS (
+    SELECT *, count(*) FILTER (anew) OVER (PARTITION BY vehicle_id ORDER BY ingest_time) AS spell
+    FROM heard
+)
+SELECT vehicle_id, min(ingest_time) AS heard_since, max(ingest_time) AS last_heard_at,
+       count(*) AS readings
+FROM spells GROUP BY vehicle_id, spell
+HAVING {sql.elapsed("max(ingest_time)", "date_trunc('millisecond', max(present))")} >= 360
+"""
+
+
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each vehicle's readings into trips at silences and give speed statistics per trip."""
     return _streamed_runs(spark, data_dir, runs.trips())
@@ -129,7 +151,7 @@ def vehicle_driving_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 DRIVING_SUMMARY_SQL = f"""
 WITH points AS {sql.track("true")}, steps AS (
     SELECT vehicle_id, event_time, odometer - lag(odometer) OVER {sql.ALONG_TRACK} AS step,
-           step BETWEEN 0 AND 70 * {_SILENCE} AS good
+           step BETWEEN 0 AND 70 * {sql.SILENCE} AS good
     FROM points WHERE isfinite(odometer)
 )
 SELECT vehicle_id, {sql.start(3600, "event_time")} AS window_start, count(*) AS readings,

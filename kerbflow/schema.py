@@ -24,6 +24,7 @@ MESSAGE_TYPES = {
 }
 
 LOCATION = ("latitude", "longitude")
+PREVIOUS_LOCATION = ("previous_latitude", "previous_longitude")
 MESSAGE_KEY = ("topic_partition", "topic_offset")
 
 NUMBERS = ", ".join(f"{name} double" for name in NUMBER_FIELDS)

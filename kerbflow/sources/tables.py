@@ -42,8 +42,11 @@ def read_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.BOXES).parquet(table_path(data_dir, "area_boxes"))
 
 
-def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, "vehicle_readings"), schema.READINGS)
+def stream_readings(
+    spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    path = table_path(data_dir, "vehicle_readings")
+    return stream_parquet(spark, path, schema.READINGS, batch_bytes)
 
 
 def stream_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

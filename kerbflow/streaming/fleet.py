@@ -1,17 +1,22 @@
-"""Live tables with one row per vehicle. Their state grows with the fleet, not with time."""
+"""The present state of every vehicle. What these jobs keep grows with the fleet, not with time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.speeds import SUMMARY, merged_summary
-from kerbflow.functions.times import Windows
+from kerbflow.functions.times import MINUTE, Windows
 from kerbflow.functions.values import finite_or_null
 from kerbflow.operators.filters import has_position, has_speed, has_vehicle, has_vehicle_and_time
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.operators.speeds import speed_statistics, with_end_and_mean
 from kerbflow.schema import LOCATION
 from kerbflow.sinks.tables import KeyedTable
-from kerbflow.streaming.jobs import StreamJob, start_batches, start_upserting
+from kerbflow.streaming.jobs import StreamJob, start_appending, start_batches, start_upserting
+
+# Without this, every reading of a shared id would be sent to the one task that has its session.
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def start_last_positions(
@@ -53,3 +58,32 @@ def start_latest_statistics(
     speeds = usable.select("vehicle_id", "ingest_time", "speed_kmh")
     query = start_batches(speeds, store, folder, interval)
     return StreamJob([query], {"statistics": lambda: with_end_and_mean(table.read(), windows)})
+
+
+def start_silence_alerts(
+    readings: DataFrame,
+    folder: str,
+    silence_seconds: int = 5 * MINUTE,
+    lateness_seconds: int = MINUTE,
+    interval: str | None = None,
+) -> StreamJob:
+    """Append a row to the table ``alerts`` whenever a vehicle has stopped reporting.
+
+    The alert is written once the broker's clock is ``silence_seconds`` and ``lateness_seconds``
+    past the vehicle's last reading, and the vehicle then leaves the state. A reading that is
+    itself that far behind the stream is passed over.
+    """
+    spell = F.session_window("ingest_time", f"{silence_seconds} seconds")
+    alerts = (
+        readings.where(has_vehicle())
+        .select("vehicle_id", "ingest_time")
+        .withWatermark("ingest_time", f"{lateness_seconds} seconds")
+        .groupBy("vehicle_id", spell)
+        .agg(
+            F.min("ingest_time").alias("heard_since"),
+            F.max("ingest_time").alias("last_heard_at"),
+            F.count("*").alias("readings"),
+        )
+        .drop("session_window")
+    )
+    return start_appending(alerts, folder, "alerts", interval, _MERGE_BEFORE_SHUFFLE)

@@ -78,11 +78,17 @@ def start_batches(
     return start_query(stream.sparkSession, writer, f"{folder}/checkpoint", interval, idle_batches)
 
 
-def start_appending(stream: DataFrame, folder: str, name: str, interval: str | None) -> StreamJob:
+def start_appending(
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    interval: str | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamJob:
     """Append ``stream`` exactly once to the plain Parquet table ``name`` in ``folder``."""
     spark, path = stream.sparkSession, f"{folder}/{name}"
     writer = stream.writeStream.format("parquet").option("path", path)
-    query = start_query(spark, writer, f"{path}_checkpoint", interval)
+    query = start_query(spark, writer, f"{path}_checkpoint", interval, settings)
     return StreamJob([query], {name: lambda: spark.read.schema(stream.schema).parquet(path)})
 
 

@@ -17,6 +17,7 @@ from kerbflow.plans import (
     quality,
     speeds,
     tracks,
+    traffic,
 )
 from kerbflow.plans.catalogue import QUERIES
 from kerbflow.schema import RECORD_FIELDS
@@ -33,8 +34,10 @@ STATEMENTS = {
     quality.feed_rejected_lines: quality.REJECTED_LINES_SQL,
     quality.csv_numeric_validation: quality.NUMBER_FIELD_REPORT_SQL,
     quality.feed_health: quality.MESSAGE_HEALTH_SQL,
+    quality.message_field_census: quality.FIELD_CENSUS_SQL,
     quality.topic_offset_audit: quality.OFFSET_AUDIT_SQL,
     quality.ingest_delay_profile: quality.DELAY_PROFILE_SQL,
+    quality.lateness_tradeoff: quality.LATENESS_COSTS_SQL,
     quality.vehicle_clock_offsets: quality.CLOCK_OFFSETS_SQL,
     quality.shared_vehicle_ids: quality.SHARED_IDS_SQL,
     monitors.area_monitor_job: monitors.AREA_MONITOR_TABLES_SQL,
@@ -73,6 +76,7 @@ STATEMENTS = {
     late_data.vehicle_stats_allowed_lateness: late_data.VEHICLE_STATISTICS_WITH_DEADLINE_SQL,
     late_data.vehicle_stats_incremental_merge: late_data.HOURLY_LOADED_STATISTICS_SQL,
     tracks.vehicle_last_position: tracks.LAST_POSITIONS_SQL,
+    tracks.vehicle_silence_alerts: tracks.SILENCE_ALERTS_SQL,
     tracks.vehicle_trips: tracks.TRIPS_SQL,
     tracks.area_visits: tracks.VISITS_SQL,
     tracks.speeding_episodes: tracks.SPEEDING_EPISODES_SQL,
@@ -80,6 +84,10 @@ STATEMENTS = {
     tracks.origin_destination_flows: tracks.TRIP_FLOWS_SQL,
     tracks.vehicle_driving_summary: tracks.DRIVING_SUMMARY_SQL,
     tracks.position_jumps: tracks.POSITION_JUMPS_SQL,
+    traffic.location_traffic_load: traffic.TRAFFIC_LOAD_SQL,
+    traffic.location_turning_movements: traffic.TURNING_MOVEMENTS_SQL,
+    traffic.area_occupancy: traffic.HUB_OCCUPANCY_SQL,
+    traffic.congestion_episodes: traffic.CONGESTION_EPISODES_SQL,
     learning.speed_anomalies: learning.SPEED_ANOMALIES_SQL,
 }
 
