@@ -2,14 +2,15 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.box import Box
+from kerbflow.commands import LOADS, STREAMS, Command, Tables
 from kerbflow.loads.landing import import_exports
 from kerbflow.plans.catalogue import QUERIES
-from kerbflow.schema import EXPORT_LINES
+from kerbflow.schema import BOXES, EXPORT_LINES, MESSAGES
 from kerbflow.session import build_session
 from kerbflow.sinks.listeners import CassandraCopy, print_batch
 from kerbflow.sources.tables import BATCH_BYTES, stream_parquet
@@ -23,6 +24,7 @@ from kerbflow.streaming.monitors import (
     start_vehicle_monitor,
     vehicle_results,
 )
+from kerbflow.streaming.progress import ProgressLog
 
 _MONITOR_RESULTS = {"area-monitor": area_results, "vehicle-monitor": vehicle_results}
 _REPEATED = {"action": "append", "default": []}
@@ -36,16 +38,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in QUERIES.items():
             print(f"{name:36}{query.__doc__.splitlines()[0]}")
         return
-    if args.command in _MONITOR_RESULTS:
-        try:
+    try:
+        if args.box is not None:
+            Box.of(args.box)
+        if args.command in _MONITOR_RESULTS:
             args.options = _monitor_options(args)
-            if args.box is not None:
-                Box.of(args.box)
-        except ValueError as error:
-            parser.error(str(error))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig()
     logging.getLogger("kerbflow").setLevel(logging.INFO)
-    args.run(spark or build_session(f"kerbflow {args.command}"), args)
+    spark, progress = spark or build_session(f"kerbflow {args.command}"), ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        args.run(spark, args)
+    finally:
+        spark.streams.removeListener(progress)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,9 +80,39 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    for name, rows in read_results(spark, _MONITOR_RESULTS[args.monitor](), args.folder).items():
+    tables = read_results(spark, _MONITOR_RESULTS[args.monitor](), args.folder)
+    for name, rows in tables.items():
         print(name)
         rows.orderBy(rows.window_start.desc()).show(args.rows, truncate=False)
+    _copy_out(tables, args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.job.reads == MESSAGES:
+        rows = _topic(args).subscribe(spark, args.folder)
+    else:
+        rows = stream_parquet(spark, args.input, args.job.reads, args.batch_bytes)
+    job = args.job.run(rows, folder=args.folder, interval=args.interval, **_area(spark, args))
+    _copy_out({name: read() for name, read in job.wait().results.items()}, args.output)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = spark.read.schema(args.job.reads).parquet(args.input)
+    _copy_out(args.job.run(rows, folder=args.folder, **_area(spark, args)), args.output)
+
+
+def _copy_out(tables: Tables, output: str | None) -> None:
+    if output:
+        for name, rows in tables.items():
+            rows.write.parquet(f"{output}/{name}")
+
+
+def _area(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, Box | DataFrame]:
+    if args.job.needs == "box":
+        return {"box": Box.of(args.box)}
+    if args.job.needs == "boxes":
+        return {"boxes": spark.read.schema(BOXES).parquet(args.boxes)}
+    return {}
 
 
 def _topic(args: argparse.Namespace) -> Topic:
@@ -102,6 +139,7 @@ def _monitor_options(args: argparse.Namespace) -> MonitorOptions:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbflow", description="Vehicle telemetry on Spark.")
+    parser.set_defaults(box=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
@@ -120,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     exports = feed.add_mutually_exclusive_group(required=True)
     exports.add_argument("--csv", help="a CSV file, a folder of them or a pattern")
     exports.add_argument("--lines", help="a table of lines, to which import-csv may go on adding")
+    _add_topic_arguments(feed)
     _add_stream_arguments(feed)
     feed.set_defaults(run=_feed)
 
@@ -135,26 +174,75 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("monitor", choices=_MONITOR_RESULTS)
     show.add_argument("--folder", required=True, help="the monitor's folder")
     show.add_argument("--rows", type=int, default=20)
+    _add_output_argument(show)
     show.set_defaults(run=_show)
+
+    _add_streams(commands.add_parser("stream", help="run or resume any other streaming job"))
+    _add_loads(commands.add_parser("load", help="run a batch job that maintains a table"))
     return parser
 
 
-def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
+def _add_streams(group: argparse.ArgumentParser) -> None:
+    jobs = group.add_subparsers(metavar="JOB", required=True)
+    for name, job in STREAMS.items():
+        command = jobs.add_parser(name, help=job.purpose)
+        if job.reads == MESSAGES:
+            _add_topic_arguments(command)
+        else:
+            command.add_argument("--input", required=True, help="a growing folder of readings")
+        _add_stream_arguments(command)
+        _add_job_arguments(command, job)
+        command.set_defaults(run=_stream, job=job)
+
+
+def _add_loads(group: argparse.ArgumentParser) -> None:
+    jobs = group.add_subparsers(metavar="JOB", required=True)
+    for name, job in LOADS.items():
+        command = jobs.add_parser(name, help=job.purpose)
+        command.add_argument("--input", required=True, help=f"Parquet with {job.reads}")
+        command.add_argument("--folder", required=True, help="for the job's tables; reuse it")
+        _add_job_arguments(command, job)
+        command.set_defaults(run=_load, job=job)
+
+
+def _add_job_arguments(command: argparse.ArgumentParser, job: Command) -> None:
+    if job.needs == "box":
+        _add_box_argument(command, required=True)
+    elif job.needs == "boxes":
+        command.add_argument("--boxes", required=True, help="the table of monitored boxes")
+    _add_output_argument(command)
+
+
+def _add_box_argument(command: argparse.ArgumentParser, required: bool) -> None:
+    bounds = ("LAT_MIN", "LAT_MAX", "LON_MIN", "LON_MAX")
+    command.add_argument("--box", nargs=4, required=required, metavar=bounds)
+
+
+def _add_output_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for plain Parquet copies of the tables")
+
+
+def _add_topic_arguments(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
-    add("--folder", required=True, help="for the job's tables and checkpoint; reuse it to resume")
     topic = command.add_mutually_exclusive_group(required=True)
     topic.add_argument("--topic-folder", help="a folder of messages that stands in for Kafka")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     add("--topic", default=DEFAULT_TOPIC_NAME, help="the Kafka topic (default: %(default)s)")
     add("--kafka-option", nargs=2, metavar=("NAME", "VALUE"), **_REPEATED, help="for the connector")
+
+
+def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
+    add("--folder", required=True, help="for the job's tables and checkpoint; reuse it to resume")
     add("--interval", help="keep running with this time between batches, such as '5 seconds'")
     add("--batch-bytes", type=int, default=BATCH_BYTES, help="the most to read from files at once")
 
 
 def _add_monitor_arguments(command: argparse.ArgumentParser, needs_box: bool) -> None:
-    add = command.add_argument
-    add("--box", nargs=4, required=needs_box, metavar=("LAT_MIN", "LAT_MAX", "LON_MIN", "LON_MAX"))
+    _add_box_argument(command, needs_box)
+    _add_topic_arguments(command)
     _add_stream_arguments(command)
+    add = command.add_argument
     add("--only-new", action="store_true", help="skip messages from before the first start")
     add("--wall-clock", action="store_true", help="use processing time, not the broker's")
     add("--lateness", type=int, metavar="SECONDS", help="close windows this long after their end")

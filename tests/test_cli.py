@@ -1,10 +1,17 @@
 """From a CSV file to printed results. The export here is made up for the test."""
 
+import inspect
+import shutil
+from pathlib import Path
+
 import pytest
 
 from kerbflow.cli import main
-from kerbflow.plans import locations
+from kerbflow.commands import LOADS, STREAMS
+from kerbflow.plans import areas, ingest, locations, tracks
 from kerbflow.plans.catalogue import QUERIES
+from kerbflow.plans.city import HUB_BOUNDS
+from kerbflow.sources.tables import table_path
 from kerbflow.streaming.monitors import area_results, read_results
 from tests.comparing import assert_same_rows, run_sql, tuples
 
@@ -74,3 +81,45 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_a_query_can_be_written_to_a_folder(spark, city_data, folder):
     main(["query", "location_frequency", "--data", city_data, "--output", folder], spark)
     assert_same_rows(spark.read.parquet(folder), run_sql(locations.LOCATION_COUNTS_SQL, city_data))
+
+
+def test_every_job_takes_what_the_command_line_gives_it():
+    for jobs, keywords in ((STREAMS, ["folder", "interval"]), (LOADS, ["folder"])):
+        for job in jobs.values():
+            given = [*keywords, job.needs] if job.needs else keywords
+            inspect.signature(job.run).bind("rows", **dict.fromkeys(given))
+
+
+def test_a_stream_of_readings_goes_on_where_it_was(spark, awkward_data, tmp_path, folder):
+    arrived = tmp_path / "readings"
+    arrived.mkdir()
+    words = ["stream", "visits", "--box", *map(str, HUB_BOUNDS), "--input", str(arrived)]
+    first, *others = Path(table_path(awkward_data, "vehicle_readings")).iterdir()
+    for run, files in enumerate([[first], others]):
+        for file in files:
+            shutil.copy(file, arrived)
+        main([*words, "--folder", folder, "--output", f"{tmp_path}/{run}"], spark)
+    visits = spark.read.parquet(f"{tmp_path}/1/runs")
+    assert_same_rows(visits, run_sql(tracks.VISITS_SQL, awkward_data))
+
+
+def test_a_stream_of_messages_takes_a_table_of_boxes(spark, awkward_data, tmp_path, folder):
+    words = ["stream", "box-statistics", "--boxes", table_path(awkward_data, "area_boxes")]
+    words += ["--topic-folder", table_path(awkward_data, "vehicle_messages")]
+    main([*words, "--folder", folder, "--output", f"{tmp_path}/copy"], spark)
+    statistics = spark.read.parquet(f"{tmp_path}/copy/statistics").drop("sum_speed")
+    assert_same_rows(statistics, run_sql(areas.STREAMED_BOX_STATISTICS_SQL, awkward_data))
+
+
+def test_two_loads_share_the_archive(spark, awkward_data, tmp_path, folder):
+    for job, table in [("readings", "vehicle_readings"), ("exports", "vehicle_csv_lines")]:
+        words = ["load", f"archive-{job}", "--input", table_path(awkward_data, table)]
+        main([*words, "--folder", folder, "--output", f"{tmp_path}/{job}"], spark)
+    archive = spark.read.parquet(f"{tmp_path}/exports/archive")
+    assert_same_rows(archive, run_sql(ingest.MERGED_ARCHIVE_SQL, awkward_data))
+
+
+def test_a_load_refuses_an_inverted_box(tmp_path):
+    words = ["load", "extract", "--box", "2", "1", "3", "4", "--input", str(tmp_path)]
+    with pytest.raises(SystemExit, match="2"):
+        main([*words, "--folder", str(tmp_path / "job")])

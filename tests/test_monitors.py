@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from kerbflow.functions.times import Windows
 from kerbflow.plans import ingest, monitors
@@ -22,6 +23,7 @@ from kerbflow.streaming.monitors import (
     start_results,
     start_vehicle_monitor,
 )
+from kerbflow.streaming.progress import ProgressLog
 from kerbflow.streaming.restart import rehearse_restart
 from kerbflow.streaming.results import BusiestLocations
 from tests.building import OUTSIDE_HUB, arrow_table, at, message, payload
@@ -112,7 +114,7 @@ def test_only_new_messages_includes_those_sent_while_stopped(spark, topic, folde
     assert windows() == [(at(10),)]
 
 
-def test_closed_windows_are_written_once_and_stay_closed(spark, topic, folder):
+def test_closed_windows_are_written_once_and_stay_closed(spark, topic, folder, caplog):
     written = []
 
     def note(table, rows, batch_id):
@@ -122,8 +124,12 @@ def test_closed_windows_are_written_once_and_stay_closed(spark, topic, folder):
     options = MonitorOptions(lateness_seconds=10, closed_windows_only=True, listeners=[note])
     for seconds in ([1, 19], [2, 20], [3, 100]):
         publish(topic, *(message(payload(), second) for second in seconds))
-        start_area_monitor(spark, topic, folder, HUB_BOUNDS, options).wait()
+        job = start_area_monitor(spark, topic, folder, HUB_BOUNDS, options).wait()
+        for progress in job.queries[0].recentProgress:
+            ProgressLog().onQueryProgress(QueryProgressEvent(progress))
     assert written == [(at(0), 2), (at(10), 1), (at(20), 1)]
+    (warning,) = (entry.message for entry in caplog.records if entry.levelname == "WARNING")
+    assert warning.endswith("2 groups too late")
 
 
 def test_a_restart_repeats_only_the_unrecorded_batch(spark, city_data, folder):
