@@ -25,6 +25,7 @@ from kerbflow.streaming.monitors import (
     vehicle_results,
 )
 from kerbflow.streaming.progress import ProgressLog
+from kerbflow.workspace import claim_folder
 
 _MONITOR_RESULTS = {"area-monitor": area_results, "vehicle-monitor": vehicle_results}
 _REPEATED = {"action": "append", "default": []}
@@ -88,11 +89,13 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    area = _area(spark, args)
+    claim_folder(spark, args.folder, f"{args.name}, box {area.get('box')}")
     if args.job.reads == MESSAGES:
         rows = _topic(args).subscribe(spark, args.folder)
     else:
         rows = stream_parquet(spark, args.input, args.job.reads, args.batch_bytes)
-    job = args.job.run(rows, folder=args.folder, interval=args.interval, **_area(spark, args))
+    job = args.job.run(rows, folder=args.folder, interval=args.interval, **area)
     _copy_out({name: read() for name, read in job.wait().results.items()}, args.output)
 
 
@@ -183,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_streams(group: argparse.ArgumentParser) -> None:
-    jobs = group.add_subparsers(metavar="JOB", required=True)
+    jobs = group.add_subparsers(dest="name", metavar="JOB", required=True)
     for name, job in STREAMS.items():
         command = jobs.add_parser(name, help=job.purpose)
         if job.reads == MESSAGES:

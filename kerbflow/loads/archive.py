@@ -43,7 +43,7 @@ class Archive:
         last_first = [F.desc("file_id"), F.desc("line_no")]
         latest = top_per_group(on_own_clock(sendable_lines(lines)), _KEY, last_first, 1)
         with cached(latest.select(*_KEY, *_VALUES)) as exported:
-            stored = self._table.lookup(exported).select(
+            stored = self._table.lookup(exported, _KEY).select(
                 *_KEY, F.struct(*_VALUES).alias("stored"), "action"
             )
             action = (

@@ -13,7 +13,7 @@ from kerbflow.schema import (
     SEND_TIME_FIELD,
     TYPED_RECORD,
 )
-from kerbflow.sinks.tables import AppendTable, BulkKeyedTable
+from kerbflow.sinks.tables import AppendTable, FileTable
 from kerbflow.sources.exports import HEADER_LINE, parse_lines, read_export_files
 from kerbflow.sources.messages import parse_messages
 from kerbflow.workspace import SharedPath
@@ -48,7 +48,7 @@ def load_exports(lines: DataFrame, path: str) -> DataFrame:
     not returned, so this holds even for a file that has lost all its records.
     """
     columns = f"file_id bigint, line_no bigint, {TYPED_RECORD}, complete boolean, skipped boolean"
-    table = BulkKeyedTable(lines.sparkSession, path, columns, ["file_id"])
+    table = FileTable(lines.sparkSession, path, columns)
     flags = {
         "complete": all_present("event_time", "vehicle_id", "vehicle_type", *NUMBER_FIELDS),
         "skipped": (F.col("line_no") == HEADER_LINE) | (F.trim("line_text") == ""),

@@ -72,6 +72,7 @@ def trip_flows(
     journeys = RunRule(
         usable=has_position(),
         values=LOCATION,
+        measures=["first", "last"],
         member=F.lit(True),
         max_gap_seconds=max_gap_seconds,
         report=[

@@ -9,6 +9,7 @@ only, which is what lets ``streaming.runs`` keep runs up to date.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +17,13 @@ from pyspark.sql import functions as F
 from kerbflow.box import Box
 from kerbflow.functions.grid import round_half_away
 from kerbflow.functions.times import MICROS, micros_between
-from kerbflow.operators.filters import SPEED_CEILING_KMH, STANDSTILL_KMH, has_position, has_speed
+from kerbflow.operators.filters import (
+    SPEED_CEILING_KMH,
+    STANDSTILL_KMH,
+    has_position,
+    has_speed,
+    has_vehicle_and_time,
+)
 from kerbflow.operators.tracks import slice_start, track_points
 from kerbflow.schema import LOCATION
 
@@ -27,18 +34,20 @@ TRIP_GAP_SECONDS = 60
 class RunRule:
     """What makes a run, and what to say about it.
 
-    ``usable`` readings form the track, which carries the numeric columns ``values``. Points for
-    which ``member`` holds form runs. ``report`` and ``reported`` choose the columns and rows of
-    the result from ``started_at``, ``ended_at``, ``readings``, ``next_at`` (the time of the point
-    after the run) and ``first_``, ``last_``, ``min_``, ``max_`` and ``sum_`` of each value.
+    ``usable`` readings form the track, and points for which ``member`` holds form runs. Of each
+    column in ``values`` a run gets the ``measures``, out of first, last, min, max and sum, named
+    like ``max_speed_kmh``. ``report`` and ``reported`` choose the columns and rows of the result
+    from those and ``started_at``, ``ended_at``, ``readings`` and ``next_at``, the time of the point
+    after the run.
     """
 
     usable: Column
-    values: Sequence[str]
     member: Column
     max_gap_seconds: int
     report: Sequence[Column | str]
     reported: Column | None = None
+    values: Sequence[str] = ()
+    measures: Sequence[str] = ()
 
 
 def trips(max_gap_seconds: int = TRIP_GAP_SECONDS) -> RunRule:
@@ -47,6 +56,7 @@ def trips(max_gap_seconds: int = TRIP_GAP_SECONDS) -> RunRule:
     return RunRule(
         usable=has_speed(),
         values=["speed_kmh"],
+        measures=["min", "max", "sum"],
         member=F.lit(True),
         max_gap_seconds=max_gap_seconds,
         report=[*times, F.col("min_speed_kmh").alias("min_speed"), *_speeds()],
@@ -58,7 +68,6 @@ def visits(box: Box, max_gap_seconds: int = 60) -> RunRule:
     seen_again = micros_between("ended_at", "next_at") <= max_gap_seconds * MICROS
     return RunRule(
         usable=has_position(),
-        values=LOCATION,
         member=box.holds(),
         max_gap_seconds=max_gap_seconds,
         report=[
@@ -75,6 +84,7 @@ def speeding(limit: float = SPEED_CEILING_KMH, max_gap_seconds: int = 10) -> Run
     return RunRule(
         usable=has_speed(),
         values=["speed_kmh"],
+        measures=["max", "sum"],
         member=F.col("speed_kmh") > limit,
         max_gap_seconds=max_gap_seconds,
         report=["started_at", "ended_at", *_speeds()],
@@ -86,7 +96,8 @@ def stops(min_seconds: int = 30, max_gap_seconds: int = 10) -> RunRule:
     where = [round_half_away(f"first_{name}").alias(name) for name in LOCATION]
     return RunRule(
         usable=has_position() & has_speed() & (F.col("speed_kmh") >= 0),
-        values=[*LOCATION, "speed_kmh"],
+        values=LOCATION,
+        measures=["first"],
         member=F.col("speed_kmh") < STANDSTILL_KMH,
         max_gap_seconds=max_gap_seconds,
         report=["started_at", "ended_at", "readings", *where],
@@ -96,13 +107,20 @@ def stops(min_seconds: int = 30, max_gap_seconds: int = 10) -> RunRule:
 
 def find_runs(readings: DataFrame, rule: RunRule) -> DataFrame:
     """One row per run in stored ``readings``: the ``vehicle_id`` and what the rule reports."""
-    points = sliced_points(readings.where(rule.usable), rule)
+    points = sliced_points(marked_readings(readings, rule), rule)
     return join_fragments(cut_fragments(points, rule), rule)
 
 
-def sliced_points(usable: DataFrame, rule: RunRule) -> DataFrame:
-    """The track points of the rule's usable readings, each with its ``slice_start``."""
-    return track_points(usable, rule.values).withColumn("slice_start", slice_start())
+def marked_readings(readings: DataFrame, rule: RunRule) -> DataFrame:
+    """The usable readings, reduced to the rule's values and whether each is a ``member``."""
+    usable = readings.where(has_vehicle_and_time() & rule.usable)
+    member = rule.member.alias("member")
+    return usable.select("vehicle_id", "event_time", "reading_id", member, *rule.values)
+
+
+def sliced_points(marked: DataFrame, rule: RunRule) -> DataFrame:
+    """The track points of ``marked_readings``, each with its ``slice_start``."""
+    return track_points(marked, ["member", *rule.values]).withColumn("slice_start", slice_start())
 
 
 def cut_fragments(points: DataFrame, rule: RunRule) -> DataFrame:
@@ -114,19 +132,11 @@ def cut_fragments(points: DataFrame, rule: RunRule) -> DataFrame:
     order = Window.partitionBy("vehicle_id", "slice_start").orderBy("event_time")
     goes_on = _goes_on("event_time", "event_time", order, rule)
     measures = [
-        measure
-        for name in rule.values
-        for measure in (
-            F.min_by(name, "event_time").alias(f"first_{name}"),
-            F.max_by(name, "event_time").alias(f"last_{name}"),
-            F.min(name).alias(f"min_{name}"),
-            F.max(name).alias(f"max_{name}"),
-            F.sum(name).alias(f"sum_{name}"),
-        )
+        _measure(kind, name, "event_time").alias(f"{kind}_{name}")
+        for kind, name in product(rule.measures, rule.values)
     ]
     fragments = (
-        points.withColumn("member", rule.member)
-        .withColumn("number", _run_number(goes_on, order))
+        points.withColumn("number", _run_number(goes_on, order))
         .groupBy("vehicle_id", "slice_start", "number", "member")
         .agg(
             F.min("event_time").alias("started_at"),
@@ -147,15 +157,8 @@ def join_fragments(fragments: DataFrame, rule: RunRule) -> DataFrame:
     order = Window.partitionBy("vehicle_id", "inside_slice").orderBy("started_at")
     goes_on = F.col("opens_slice") & _goes_on("ended_at", "started_at", order, rule)
     measures = [
-        measure
-        for name in rule.values
-        for measure in (
-            F.min_by(f"first_{name}", "started_at").alias(f"first_{name}"),
-            F.max_by(f"last_{name}", "started_at").alias(f"last_{name}"),
-            F.min(f"min_{name}").alias(f"min_{name}"),
-            F.max(f"max_{name}").alias(f"max_{name}"),
-            F.sum(f"sum_{name}").alias(f"sum_{name}"),
-        )
+        _measure(kind, f"{kind}_{name}", "started_at").alias(f"{kind}_{name}")
+        for kind, name in product(rule.measures, rule.values)
     ]
     next_at = F.coalesce("next_at", F.lead("started_at").over(order))
     runs = (
@@ -176,6 +179,13 @@ def join_fragments(fragments: DataFrame, rule: RunRule) -> DataFrame:
     return runs.select("vehicle_id", *rule.report)
 
 
+def _measure(kind: str, column: str, time: str) -> Column:
+    """An aggregate that works alike on points and on its own results for parts of a run."""
+    if kind in ("first", "last"):
+        return (F.min_by if kind == "first" else F.max_by)(column, time)
+    return {"min": F.min, "max": F.max, "sum": F.sum}[kind](column)
+
+
 def _goes_on(end: str, start: str, order: WindowSpec, rule: RunRule) -> Column:
     """Whether a row continues the stretch of the row before; null for the first row."""
     same_kind = F.lag("member").over(order) == F.col("member")

@@ -1,0 +1,103 @@
+"""The subfolders into which a table's batches are written, and which of them count.
+
+Every write goes to a new subfolder, a *segment*, that counts once Spark has marked it complete.
+Nothing is overwritten: a write that dies is never seen, and a batch that is written again
+supersedes its earlier attempt. A folder has one writer at a time.
+"""
+
+import re
+import time
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbflow.functions.times import HOUR
+from kerbflow.workspace import SharedPath
+
+# This many segments of one generation are rewritten as one of the next, so a stream's table has
+# a logarithmic number of segments and each row is rewritten a logarithmic number of times.
+SEGMENTS_PER_GENERATION = 16
+
+# Superseded segments stay this long for readers that are still scanning them.
+READER_GRACE_SECONDS = 6 * HOUR
+
+_SEGMENT_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)_generation_(\d+)_attempt_(\d+)")
+
+
+class Segment(NamedTuple):
+    first: int
+    last: int
+    generation: int
+    attempt: int
+
+    @property
+    def name(self) -> str:
+        return "batches_{}_to_{}_generation_{}_attempt_{}".format(*self)
+
+
+class BatchFolder:
+    """With ``last_only``, each batch supersedes all before it."""
+
+    def __init__(self, spark: SparkSession, path: str, last_only: bool = False):
+        self.path = path
+        self._last_only = last_only
+        self._files = SharedPath(spark, path)
+        self._written_here: set[Segment] = set()
+        self._superseded_at: dict[Segment, float] = {}
+
+    def segments(self, before: int | None = None) -> list[Segment]:
+        """The segments that count, or that counted before the given batch, oldest first."""
+        chosen: list[Segment] = []
+        for segment in sorted(self._listed(), key=lambda s: (-s.last, s.first, -s.attempt)):
+            bound = chosen[-1].first if chosen else before
+            if (bound is None or segment.last < bound) and self._is_complete(segment):
+                chosen.append(segment)
+                if self._last_only:
+                    break
+        return chosen[::-1]
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        segments = self.segments(before)
+        return segments[-1].last if segments else None
+
+    def path_of(self, segment: Segment) -> str:
+        return f"{self.path}/{segment.name}"
+
+    def add(self, rows: DataFrame, first: int, last: int, generation: int = 0) -> None:
+        """Write ``rows`` as the content of the batches from ``first`` to ``last``."""
+        attempts = [s.attempt for s in self._listed() if (s.first, s.last) == (first, last)]
+        segment = Segment(first, last, generation, max(attempts, default=0) + 1)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.path_of(segment))
+        self._written_here.add(segment)
+
+    def piled_up(self, before: int) -> list[Segment]:
+        """The segments that are due to be rewritten as one; mostly none."""
+        newest = self.segments(before)[-SEGMENTS_PER_GENERATION:]
+        alike = [segment for segment in newest if segment.generation == newest[-1].generation]
+        return alike if len(alike) == SEGMENTS_PER_GENERATION else []
+
+    def obsolete_paths(self) -> list[str]:
+        """The subfolders of superseded and failed writes, for clearing away while no job runs."""
+        return [self.path_of(segment) for segment in sorted(set(self._listed()) - self._needed())]
+
+    def remove_own_superseded(self) -> None:
+        """Remove superseded segments, but only those that this very object wrote."""
+        now = time.monotonic()
+        for segment in self._written_here - self._needed():
+            if now - self._superseded_at.setdefault(segment, now) >= READER_GRACE_SECONDS:
+                self._files.remove(segment.name)
+                self._written_here.remove(segment)
+                del self._superseded_at[segment]
+
+    def _needed(self) -> set[Segment]:
+        # The last batch may be written again, and then needs what the table held before it.
+        current = self.segments()
+        return {*current, *self.segments(before=current[-1].last)} if current else set()
+
+    def _listed(self) -> list[Segment]:
+        matches = (_SEGMENT_NAME.fullmatch(name) for name in self._files.children())
+        return [Segment(*map(int, match.groups())) for match in matches if match]
+
+    def _is_complete(self, segment: Segment) -> bool:
+        return segment in self._written_here or self._files.has(f"{segment.name}/_SUCCESS")

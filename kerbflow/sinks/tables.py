@@ -1,49 +1,25 @@
 """Parquet tables that are written batch by batch and tolerate a batch being written again.
 
-Plain Parquet has no update, so every write goes to a new subfolder, a *segment*, that counts once
-Spark has marked it complete. Nothing is overwritten: a write that dies is never seen, and a batch
-that is written again supersedes its earlier attempt. The kinds of table differ only in which
-rows of the segments are current. A table has one writer at a time.
+Plain Parquet has no update, so each batch goes to a segment of its own in a ``BatchFolder``. The
+kinds of table differ only in which rows of the segments are current.
 """
 
-import re
-import time
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kerbflow.functions.times import HOUR, MINUTE, floor_time
+from kerbflow.functions.times import MINUTE, floor_time
 from kerbflow.operators.joins import join_lookup, with_keys_of, without_keys_of
-from kerbflow.workspace import SharedPath, cached
-
-# This many segments of one generation are rewritten as one of the next, so a stream's table has
-# a logarithmic number of segments and each row is rewritten a logarithmic number of times.
-SEGMENTS_PER_GENERATION = 16
-
-# Superseded segments stay this long for readers that are still scanning them.
-READER_GRACE_SECONDS = 6 * HOUR
+from kerbflow.sinks.folders import BatchFolder, Segment
+from kerbflow.workspace import cached
 
 PERIOD_SECONDS = 10 * MINUTE
 MAX_LISTED_PERIODS = 5_000
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_SEGMENT_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)_generation_(\d+)_attempt_(\d+)")
-
-
-class Segment(NamedTuple):
-    first: int
-    last: int
-    generation: int
-    attempt: int
-
-    @property
-    def name(self) -> str:
-        return "batches_{}_to_{}_generation_{}_attempt_{}".format(*self)
-
 
 class AppendTable:
     """Holds the rows of all its batches.
@@ -52,6 +28,8 @@ class AppendTable:
     groups and pages of all other periods.
     """
 
+    _LAST_BATCH_ONLY = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -60,12 +38,9 @@ class AppendTable:
         time_column: str | None = None,
     ):
         self.spark = spark
-        self.path = path
+        self.folder = BatchFolder(spark, path, self._LAST_BATCH_ONLY)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.time_column = time_column
-        self._folder = SharedPath(spark, path)
-        self._written_here: set[Segment] = set()
-        self._superseded_at: dict[Segment, float] = {}
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows`` as the given batch, or as the one after the last.
@@ -76,77 +51,62 @@ class AppendTable:
         if batch_id is None:
             batch_id = 0 if last is None else last + 1
         elif last is not None and batch_id < last:
-            raise ValueError(f"{self.path} is at batch {last} and cannot go back to {batch_id}")
-        self._compact(before=batch_id)
-        self._write_segment(rows.withColumn("_batch", F.lit(batch_id)), batch_id, batch_id, 0)
-        self._remove_own_superseded()
+            raise ValueError(f"{self.folder.path} cannot go back from batch {last} to {batch_id}")
+        while small := self.folder.piled_up(before=batch_id):
+            merged = self._as_stored(self._current(small))
+            self.folder.add(merged, small[0].first, small[-1].last, small[0].generation + 1)
+        stamped = self._as_stored(rows.withColumn("_batch", F.lit(batch_id)))
+        self.folder.add(stamped, batch_id, batch_id)
+        self.folder.remove_own_superseded()
 
     def read(self, before: int | None = None) -> DataFrame:
         """What the table holds, or what it held before the given batch."""
-        return self._current(self.segments(before)).select(*self.schema.names)
+        return self._current(self.folder.segments(before)).select(*self.schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that a batch wrote; those that later batches replaced may be gone."""
-        holding = [s for s in self.segments() if s.first <= batch_id <= s.last]
+        holding = [s for s in self.folder.segments() if s.first <= batch_id <= s.last]
         return self._scan(holding).where(F.col("_batch") == batch_id).select(*self.schema.names)
 
     def last_batch(self, before: int | None = None) -> int | None:
-        segments = self.segments(before)
-        return segments[-1].last if segments else None
+        return self.folder.last_batch(before)
+
+    def lookup(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``key``; null equals null."""
+        segments = self.folder.segments(before)
+        versions = self._versions(rows, key, segments)
+        current = self._newest(versions) if len(segments) > 1 else versions
+        return current.select(*self.schema.names)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The ``rows`` whose ``key`` the table lacks. A key is never null and has one time."""
-        segments = self.segments(before)
+        segments = self.folder.segments(before)
         if not segments:
             return rows
         stored = self._scan(segments).where(self._same_periods(rows))
         return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
-    def segments(self, before: int | None = None) -> list[Segment]:
-        """The complete segments that no other supersedes, oldest first."""
-        chosen: list[Segment] = []
-        for segment in sorted(self._listed(), key=lambda s: (-s.last, s.first, -s.attempt)):
-            bound = chosen[-1].first if chosen else before
-            if (bound is None or segment.last < bound) and self._is_complete(segment):
-                chosen.append(segment)
-        return chosen[::-1]
-
-    def obsolete_folders(self) -> list[str]:
-        """The subfolders of superseded and failed writes, for clearing away while no job runs.
-
-        A running job removes those that it wrote itself, but never those of an earlier run.
-        """
-        obsolete = sorted(set(self._listed()) - self._needed())
-        return [f"{self.path}/{segment.name}" for segment in obsolete]
-
-    def _needed(self) -> set[Segment]:
-        # The last batch may be written again, and then needs what the table held before it.
-        return {*self.segments(), *self.segments(before=self.last_batch())}
-
     def _current(self, segments: list[Segment]) -> DataFrame:
-        return self._scan(segments)
+        versions = self._scan(segments)
+        return self._newest(versions) if len(segments) > 1 else versions
 
-    def _listed(self) -> list[Segment]:
-        matches = (_SEGMENT_NAME.fullmatch(name) for name in self._folder.children())
-        return [Segment(*map(int, match.groups())) for match in matches if match]
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """The rows that no later batch among ``versions`` replaces."""
+        return versions
 
-    def _is_complete(self, segment: Segment) -> bool:
-        return segment in self._written_here or self._folder.has(f"{segment.name}/_SUCCESS")
+    def _versions(self, rows: DataFrame, key: Sequence[str], segments: list[Segment]) -> DataFrame:
+        return with_keys_of(self._scan(segments).where(self._same_periods(rows)), rows, key)
 
     def _scan(self, segments: list[Segment]) -> DataFrame:
         hidden = [StructField("_batch", LongType()), StructField("_period", LongType())]
         reader = self.spark.read.schema(StructType([*self.schema.fields, *hidden]))
-        return reader.parquet(*(f"{self.path}/{segment.name}" for segment in segments))
+        return reader.parquet(*map(self.folder.path_of, segments))
 
-    def _write_segment(self, rows: DataFrame, first: int, last: int, generation: int) -> None:
-        attempts = [s.attempt for s in self._listed() if (s.first, s.last) == (first, last)]
-        segment = Segment(first, last, generation, max(attempts, default=0) + 1)
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         stored = rows.select(*self.schema.names, F.col("_batch").cast("bigint"))
-        if self.time_column:
-            stored = stored.withColumn("_period", self._period()).sortWithinPartitions("_period")
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{segment.name}")
-        self._written_here.add(segment)
+        if not self.time_column:
+            return stored
+        return stored.withColumn("_period", self._period()).sortWithinPartitions("_period")
 
     def _period(self) -> Column:
         start = F.unix_seconds(floor_time(self.time_column, PERIOD_SECONDS))
@@ -162,28 +122,12 @@ class AppendTable:
             return F.col("_period") >= listed[0].period
         return F.col("_period").isin([row.period for row in listed])
 
-    def _compact(self, before: int) -> None:
-        while True:
-            newest = self.segments(before)[-SEGMENTS_PER_GENERATION:]
-            generations = {segment.generation for segment in newest}
-            if len(newest) < SEGMENTS_PER_GENERATION or len(generations) > 1:
-                return
-            first, last = newest[0].first, newest[-1].last
-            self._write_segment(self._current(newest), first, last, generations.pop() + 1)
-
-    def _remove_own_superseded(self) -> None:
-        """Remove superseded segments, but only those that this very object wrote."""
-        now = time.monotonic()
-        for segment in self._written_here - self._needed():
-            if now - self._superseded_at.setdefault(segment, now) >= READER_GRACE_SECONDS:
-                self._folder.remove(segment.name)
-                self._written_here.remove(segment)
-                del self._superseded_at[segment]
-
 
 class SnapshotTable(AppendTable):
     """Holds the rows of its last batch only: every write replaces the whole table."""
 
+    _LAST_BATCH_ONLY = True
+
     def merge(self, rows: DataFrame, batch_id: int, combine: Combine) -> None:
         """Write what ``combine`` makes of ``rows`` and what the table held before this batch.
 
@@ -193,12 +137,6 @@ class SnapshotTable(AppendTable):
             rows = combine(self.read(before=batch_id).union(rows.select(*self.schema.names)))
         self.write(rows, batch_id)
 
-    def segments(self, before: int | None = None) -> list[Segment]:
-        for segment in sorted(self._listed(), reverse=True):
-            if (before is None or segment.last < before) and self._is_complete(segment):
-                return [segment]
-        return []
-
 
 class KeyedTable(AppendTable):
     """Holds, for each key, the rows of the last batch that had this key: every write upserts.
@@ -218,33 +156,24 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema, time_column)
         self.key = list(key)
 
-    def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows that have the keys of ``rows``."""
-        segments = self.segments(before)
-        versions = self._versions(rows, segments)
-        current = self._newest(versions) if len(segments) > 1 else versions
-        return current.select(*self.schema.names)
-
     def merge(self, rows: DataFrame, batch_id: int, combine: Combine) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
         ``rows`` must already be combined among themselves. They meet what the table held before
         this batch, so merging a batch again gives the same table.
         """
-        rows, segments = rows.select(*self.schema.names), self.segments(before=batch_id)
+        rows, segments = rows.select(*self.schema.names), self.folder.segments(before=batch_id)
         if not segments:
             self.write(rows, batch_id)
             return
         with cached(rows):
             # One shuffle by key serves both the choice of the stored version and ``combine``.
-            both = self._versions(rows, segments).unionByName(rows, allowMissingColumns=True)
+            versions = self._versions(rows, self.key, segments)
+            both = versions.unionByName(rows, allowMissingColumns=True)
             newest = F.max("_batch").over(Window.partitionBy(*self.key))
             current = both.withColumn("_newest", newest).where("_batch IS NULL OR _batch = _newest")
             self.write(combine(current.select(*self.schema.names)), batch_id)
 
-    def _versions(self, rows: DataFrame, segments: list[Segment]) -> DataFrame:
-        return with_keys_of(self._scan(segments).where(self._same_periods(rows)), rows, self.key)
-
     def _current(self, segments: list[Segment]) -> DataFrame:
         if len(segments) < 2:
             return self._scan(segments)
@@ -258,16 +187,12 @@ class KeyedTable(AppendTable):
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-class BulkKeyedTable(KeyedTable):
-    """A keyed table in which a key, a non-null number such as a file id, has any number of rows."""
-
-    def _current(self, segments: list[Segment]) -> DataFrame:
-        versions = self._scan(segments)
-        return self._newest(versions) if len(segments) > 1 else versions
+class FileTable(AppendTable):
+    """Holds, for each ``file_id``, the rows of the last batch that had it, however many they are."""
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-        return join_lookup(versions, newest, [*self.key, "_batch"])
+        newest = versions.groupBy("file_id").agg(F.max("_batch").alias("_batch"))
+        return join_lookup(versions, newest, ["file_id", "_batch"])
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -279,7 +204,8 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The content of the snapshot table at ``path``, for readers that do not know its columns."""
-    segments = SnapshotTable(spark, path, StructType()).segments()
+    folder = BatchFolder(spark, path, last_only=True)
+    segments = folder.segments()
     if not segments:
         raise FileNotFoundError(f"nothing has been written to {path}")
-    return spark.read.parquet(f"{path}/{segments[0].name}").drop("_batch")
+    return spark.read.parquet(folder.path_of(segments[0])).drop("_batch")

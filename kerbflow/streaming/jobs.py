@@ -24,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_LEAST_CLUSTER_PARTITIONS = 200
+
 _starting = threading.Lock()
 
 
@@ -122,9 +124,12 @@ def start_query(
 ) -> StreamingQuery:
     """Start ``writer``, or resume it from where ``checkpoint`` says it was."""
     defaults = {**_STATE_SETTINGS, **(settings or {})}
+    # State keeps the partitions of its first start, so they should fit the cores. A cluster may
+    # still be growing then, and gets no fewer than Spark's default.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_on_one_machine(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+    defaults["spark.sql.shuffle.partitions"] = str(partitions)
     if runs_on_one_machine(spark):
-        # State is never repartitioned, and Spark's default would open 200 stores on a few cores.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # An isolated query compiles and warms up all generated code anew, on the same few cores.
         defaults["spark.sql.artifact.isolation.enabled"] = "false"
     if SharedPath(spark, checkpoint).scheme() == "file":

@@ -24,7 +24,7 @@ from kerbflow.streaming.results import (
     groups_of,
     summarize_groups,
 )
-from kerbflow.workspace import cached
+from kerbflow.workspace import cached, claim_folder
 
 AREA_FIELDS = (*LOCATION, "speed_kmh")
 
@@ -110,9 +110,11 @@ def start_results(
     """Keep one table per result up to date from a stream of records that all have a speed.
 
     The stream position and the open windows of all results are saved together in ``folder``,
-    so after a restart the tables go on from the same message.
+    so after a restart the tables go on from the same message. A restart with other results or
+    another clock is refused.
     """
     tables = _open_tables(records.sparkSession, results, folder)
+    claim_folder(records.sparkSession, folder, f"{list(results)}, wall clock {options.wall_clock}")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed) if len(results) > 1 else nullcontext():

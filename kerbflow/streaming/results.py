@@ -182,15 +182,19 @@ def summarize_groups(
     if lateness_seconds is not None:
         longest = max(result.windows.seconds for result in results)
         members = members.withWatermark("window_end", f"{longest + lateness_seconds} seconds")
-    return members.groupBy("result", "window_end", *_GROUP_TYPES).agg(*speed_summary())
+    groups = members.groupBy("result", "window_end", *_GROUP_TYPES).agg(*speed_summary())
+    # A batch that still has all its grouping keys is not found in the cache when one plan uses it
+    # twice, and would update the state again. So the result's number gives way to its name.
+    names = F.lit([result.name for result in results])
+    return groups.withColumn("result", F.get(names, F.col("result")))
 
 
 def groups_of(groups: DataFrame, results: Sequence[Result]) -> list[tuple[Result, DataFrame]]:
     """Each result with its share of what ``summarize_groups`` gave."""
     shares = []
-    for number, result in enumerate(results):
+    for result in results:
         start = add_seconds("window_end", -result.windows.seconds)
-        own = groups.where(F.col("result") == number).withColumn("window_start", start)
+        own = groups.where(F.col("result") == result.name).withColumn("window_start", start)
         shares.append((result, own))
     return shares
 

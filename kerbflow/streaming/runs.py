@@ -1,10 +1,17 @@
 """Trips, visits, speeding episodes and stops over a stream in which no reading is too late."""
 
 from pyspark.sql import DataFrame
-
-from kerbflow.operators.filters import has_vehicle_and_time
-from kerbflow.operators.runs import RunRule, cut_fragments, join_fragments, sliced_points
-from kerbflow.sinks.tables import KeyedTable
+from pyspark.sql import functions as F
+
+from kerbflow.operators.ranking import top_per_group
+from kerbflow.operators.runs import (
+    RunRule,
+    cut_fragments,
+    join_fragments,
+    marked_readings,
+    sliced_points,
+)
+from kerbflow.sinks.tables import AppendTable, KeyedTable
 from kerbflow.streaming.jobs import StreamJob, start_batches
 
 _SLICE = ["vehicle_id", "slice_start"]
@@ -15,21 +22,31 @@ def start_runs(
 ) -> StreamJob:
     """Keep the result ``runs`` equal to ``find_runs`` over all readings so far.
 
-    A late or corrected reading can join, split or end runs of any age, so the points are kept in a
-    table instead of in executor state. A batch cuts only the slices that it touches into fragments
-    again; reading the result links the fragments.
+    A late or corrected reading can join, split or end runs of any age, so the points are appended
+    to a table instead of held in executor state. A batch cuts only the slices that it touches into
+    fragments again; reading the result links the fragments.
     """
     spark = readings.sparkSession
-    usable = readings.where(has_vehicle_and_time() & rule.usable).select(
-        "vehicle_id", "event_time", "reading_id", *rule.values
-    )
-    sliced = sliced_points(usable, rule)
-    points = KeyedTable(spark, f"{folder}/points", sliced.schema, _SLICE, "slice_start")
+    marked = marked_readings(readings, rule)
+    sliced = sliced_points(marked, rule)
+    points = AppendTable(spark, f"{folder}/points", sliced.schema, "slice_start")
     fragments = KeyedTable(spark, f"{folder}/fragments", cut_fragments(sliced, rule).schema, _SLICE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        points.merge(sliced_points(batch, rule), batch_id, lambda both: sliced_points(both, rule))
-        fragments.write(cut_fragments(points.read_batch(batch_id), rule), batch_id)
+        points.write(sliced_points(batch, rule), batch_id)
+        touched = points.read_batch(batch_id)
+        if points.last_batch(before=batch_id) is not None:
+            touched = _corrected(touched.union(points.lookup(touched, _SLICE, before=batch_id)))
+        fragments.write(cut_fragments(touched, rule), batch_id)
 
-    query = start_batches(usable, store, folder, interval)
+    query = start_batches(marked, store, folder, interval)
     return StreamJob([query], {"runs": lambda: join_fragments(fragments.read(), rule)})
+
+
+def _corrected(points: DataFrame) -> DataFrame:
+    """Of the points that several batches brought for one instant, the last delivery.
+
+    Each batch has one at most, so a slice is small, and its shuffle and sort serve the cutting too.
+    """
+    slices = points.repartition(*_SLICE)
+    return top_per_group(slices, [*_SLICE, "event_time"], [F.desc("reading_id")], 1).drop("place")

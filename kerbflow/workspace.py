@@ -2,6 +2,7 @@
 
 import atexit
 import functools
+import hashlib
 import logging
 import shutil
 import tempfile
@@ -95,6 +96,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def claim_folder(spark: SparkSession, folder: str, setup: str) -> None:
+    """Mark a job's ``folder`` with its ``setup``, or refuse it if it was marked with another.
+
+    Spark would resume a job with another box or other windows, and mix the old and new results.
+    """
+    files = SharedPath(spark, folder)
+    marker = f"_setup_{hashlib.sha256(setup.encode()).hexdigest()[:16]}"
+    if any(name.startswith("_setup_") and name != marker for name in files.children()):
+        raise ValueError(f"{folder} belongs to a job that was set up differently, not as {setup}")
+    files.make_marker(marker)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder in the shared folder that is removed when the block ends."""

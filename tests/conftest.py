@@ -1,4 +1,6 @@
+import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -70,3 +72,30 @@ def with_settings(spark):
                 spark.conf.set(name, value)
 
     return apply
+
+
+@pytest.fixture(scope="module")
+def started_cases(spark, request):
+    @functools.cache
+    def start(test, parameter, run, *arguments):
+        cases = (item for item in request.session.items if item.function is test)
+        values = dict.fromkeys(case.callspec.params[parameter] for case in cases)
+        return {value: pool.submit(run, spark, value, *arguments) for value in values}
+
+    pool = ThreadPoolExecutor(5)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(started_cases, request):
+    """``run(spark, value, *arguments)`` for this case's value of ``parameter``.
+
+    One small job leaves most cores idle, so the first case starts all selected cases of its test.
+    """
+
+    def result(parameter, run, *arguments):
+        futures = started_cases(request.function, parameter, run, *arguments)
+        return futures[request.node.callspec.params[parameter]].result()
+
+    return result

@@ -101,6 +101,8 @@ def test_a_stream_of_readings_goes_on_where_it_was(spark, awkward_data, tmp_path
         main([*words, "--folder", folder, "--output", f"{tmp_path}/{run}"], spark)
     visits = spark.read.parquet(f"{tmp_path}/1/runs")
     assert_same_rows(visits, run_sql(tracks.VISITS_SQL, awkward_data))
+    with pytest.raises(ValueError, match="set up differently"):
+        main(["stream", "stops", "--input", str(arrived), "--folder", folder], spark)
 
 
 def test_a_stream_of_messages_takes_a_table_of_boxes(spark, awkward_data, tmp_path, folder):

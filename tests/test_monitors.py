@@ -86,6 +86,14 @@ def test_a_vehicles_list_is_merged_across_batches(spark, topic, folder):
     ]
 
 
+def test_a_batch_that_is_merged_into_stored_lists_updates_the_state_once(spark, topic, folder):
+    for _ in range(2):
+        publish(topic, message(payload()))
+        job = start_vehicle_monitor(spark, topic, folder).wait()
+        (state,) = job.queries[0].lastProgress.stateOperators
+        assert state.numRowsUpdated == len(job.results)
+
+
 def test_the_vehicle_monitors_box_narrows_only_its_statistics(spark, topic, folder):
     speeds = [message(payload(speed_kmh=speed)) for speed in (-3, -1)]
     publish(topic, *speeds, message(payload(**OUTSIDE_HUB)))
@@ -102,6 +110,15 @@ def test_nothing_starts_on_bad_bounds(spark, topic, folder, start, bounds):
     assert not spark.streams.active and not os.path.exists(folder)
 
 
+def test_a_monitor_does_not_resume_with_another_box_or_clock(spark, topic, folder):
+    start_area_monitor(spark, topic, folder, HUB_BOUNDS).wait()
+    start_area_monitor(spark, topic, folder, [str(bound) for bound in HUB_BOUNDS]).wait()
+    for bounds, wall_clock in [((1, 2, 3, 4), False), (HUB_BOUNDS, True)]:
+        with pytest.raises(ValueError, match="set up differently"):
+            start_area_monitor(spark, topic, folder, bounds, MonitorOptions(wall_clock=wall_clock))
+    assert not spark.streams.active
+
+
 def test_only_new_messages_includes_those_sent_while_stopped(spark, topic, folder):
     def windows():
         job = start_area_monitor(spark, topic, folder, HUB_BOUNDS, MonitorOptions(only_new=True))

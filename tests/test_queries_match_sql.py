@@ -1,8 +1,6 @@
 """Each named query against the SQL beside it, on a city's traffic and on awkward rows."""
 
-import functools
 import json
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -92,27 +90,13 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def started_cases(spark, request):
-    """Run all selected cases of a test side by side, since one small query leaves cores idle."""
-
-    def run(query, data_dir):
-        return query(spark, data_dir).toArrow()
-
-    @functools.cache
-    def start(test, data_dir):
-        cases = (item for item in request.session.items if item.function is test)
-        queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
-        return {query: pool.submit(run, query, data_dir) for query in queries}
-
-    pool = ThreadPoolExecutor(4)
-    yield start
-    pool.shutdown(cancel_futures=True)
+def run_query(spark, query, data_dir):
+    return query(spark, data_dir).toArrow()
 
 
 @pytest.fixture
-def result_on(started_cases, request, query):
-    return lambda data_dir: started_cases(request.function, data_dir)[query].result()
+def result_on(side_by_side):
+    return lambda data_dir: side_by_side("query", run_query, data_dir)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)

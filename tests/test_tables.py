@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kerbflow.sinks import tables
-from kerbflow.sinks.tables import AppendTable, BulkKeyedTable, KeyedTable, SnapshotTable
+from kerbflow.sinks import folders, tables
+from kerbflow.sinks.tables import AppendTable, FileTable, KeyedTable, SnapshotTable
 from tests.building import at, frame
 from tests.comparing import tuples
 
@@ -51,7 +51,7 @@ def test_a_write_that_dies_is_never_seen(spark, folder, rows):
         table.write(dying)
     # What a killed process leaves behind: files without the mark of completion.
     unmarked = rows((9, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{folder}/{tables.Segment(1, 1, 0, 7).name}")
+    unmarked.parquet(f"{folder}/{folders.Segment(1, 1, 0, 7).name}")
     assert tuples(table.read()) == [(1, 1)]
     table.write(rows((2, 2)))
     assert tuples(table.read()) == [(2, 2)]
@@ -64,7 +64,7 @@ def test_upserts_replace_whole_groups_and_match_null_keys(spark, folder, rows):
     assert tuples(table.read()) == [(None, 1), (1, 12), (2, 20)]
     table.write(rows((1, 13), (1, 14)))
     assert tuples(table.read()) == [(None, 1), (1, 13), (1, 14), (2, 20)]
-    assert tuples(table.lookup(rows((None, 0), (2, 0), (3, 0)))) == [(None, 1), (2, 20)]
+    assert tuples(table.lookup(rows((None, 0), (2, 0), (3, 0)), ["key"])) == [(None, 1), (2, 20)]
 
 
 def test_merging_a_batch_again_changes_nothing(spark, folder, rows):
@@ -87,22 +87,23 @@ def test_lookups_by_period_miss_nothing(spark, folder, monkeypatch, listed_perio
     assert tuples(table.read()) == [(time, 2) for time in times]
 
 
-@pytest.mark.parametrize("kind", [AppendTable, KeyedTable, BulkKeyedTable])
+@pytest.mark.parametrize("kind", [AppendTable, KeyedTable, FileTable])
 def test_compaction_keeps_the_content_and_few_segments(spark, folder, rows, monkeypatch, kind):
-    monkeypatch.setattr(tables, "SEGMENTS_PER_GENERATION", 2)
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
-    table = kind(spark, folder, COLUMNS, *([] if kind is AppendTable else [["key"]]))
+    monkeypatch.setattr(folders, "SEGMENTS_PER_GENERATION", 2)
+    monkeypatch.setattr(folders, "READER_GRACE_SECONDS", 0)
+    key = [["file_id"]] if kind is KeyedTable else []
+    table = kind(spark, folder, "file_id bigint, value bigint", *key)
     written = [(number % 3, number) for number in range(9)]
     for pair in written:
-        table.write(rows(pair))
-    table.write(rows(written[-1]), 8)
+        table.write(rows(pair).toDF("file_id", "value"))
+    table.write(rows(written[-1]).toDF("file_id", "value"), 8)
     assert tuples(table.read()) == sorted(written if kind is AppendTable else dict(written).items())
-    assert [(segment.first, segment.last) for segment in table.segments()] == [(0, 7), (8, 8)]
+    assert [(each.first, each.last) for each in table.folder.segments()] == [(0, 7), (8, 8)]
     assert len(os.listdir(folder)) == 2
 
 
 def test_only_segments_of_this_run_are_ever_removed(spark, folder, rows, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    monkeypatch.setattr(folders, "READER_GRACE_SECONDS", 0)
     SnapshotTable(spark, folder, COLUMNS).write(rows((0, 0)))
     os.mkdir(f"{folder}/notes")
     found = set(os.listdir(folder))
@@ -111,7 +112,7 @@ def test_only_segments_of_this_run_are_ever_removed(spark, folder, rows, monkeyp
         table.write(rows((number, number)))
     assert found < set(os.listdir(folder)) and len(os.listdir(folder)) == len(found) + 2
     assert (tuples(table.read()), tuples(table.read(before=4))) == ([(4, 4)], [(3, 3)])
-    assert table.obsolete_folders() == [f"{folder}/{name}" for name in found - {"notes"}]
+    assert table.folder.obsolete_paths() == [f"{folder}/{name}" for name in found - {"notes"}]
 
 
 def test_readers_keep_their_snapshot(spark, folder, rows):
