@@ -18,9 +18,13 @@ from kerbflow.workspace import checkpointed
 
 HEADER_LINE = 1
 
-# Nearly every line is three unquoted texts and seven simple decimals. Such a line is split at its
-# commas and needs no further checks; the bound on the digits keeps its numbers finite.
-_PLAIN_LINE = r'\A[^",]*,[^",]*,[^",]*' + r",-?\d{1,20}+\.?+\d*" * len(NUMBER_FIELDS) + r"\z"
+# Nearly every line is three unquoted texts and then only digits, points, minus signs and commas.
+# Such a line is split at its commas, and a cast reads no field of it too leniently.
+_PLAIN_TEXTS = r'\A[^",]*,[^",]*,[^",]*'
+_PLAIN_LINE = _PLAIN_TEXTS + r",[-.,0123456789]*\z"
+
+# A line that is certain to be sent; the bound on the digits keeps its numbers finite.
+_SOUND_LINE = _PLAIN_TEXTS + r",-?\d{1,20}+(?:\.\d*)?" * len(NUMBER_FIELDS) + r"\z"
 
 # Spark's CSV reader gives null both for an empty field and for one that a short line lacks,
 # while an empty id is an id. So other lines are cut by pattern, which keeps the two apart.
@@ -60,12 +64,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     fields = F.when(line.rlike(_PLAIN_LINE), F.split(line, ",")).otherwise(_checked_fields(line))
-    cut = with_costly_columns(lines, {"fields": fields})
     added = {"field_count": F.least(F.size("fields"), F.lit(len(RECORD_FIELDS)))}
     for at, name in enumerate(RECORD_FIELDS.values()):
         kind = "double" if name in NUMBER_FIELDS else "string"
         added[name] = F.expr(f"try_cast(get(fields, {at}) AS {kind})")
-    typed = with_costly_columns(cut, added).drop("fields")
+    typed = with_costly_columns(lines.withColumn("fields", fields), added).drop("fields")
     return typed.withColumns({name: finite_or_null(name) for name in NUMBER_FIELDS})
 
 
@@ -87,7 +90,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_number")
     )
     bad_field = first_missing(*NUMBER_FIELDS)
-    doubtful = after_header(lines).where(~F.col("line_text").rlike(_PLAIN_LINE))
+    doubtful = after_header(lines).where(~F.col("line_text").rlike(_SOUND_LINE))
     rejected = parse_lines(doubtful).where(~all_present(*NUMBER_FIELDS))
     return rejected.select(*lines.columns, reason.alias("reason"), bad_field.alias("field_name"))
 

@@ -49,6 +49,14 @@ def test_header_sent_and_rejected_lines_add_up(spark, any_data):
     assert sum(part.count() for part in parts) == lines.count()
 
 
+def test_digits_and_signs_that_spell_no_finite_number_are_rejected(spark):
+    spoiled = ["", "-", ".", "1-2", "--1", "1.2.3", "9" * 400]
+    texts = [f"t,id,bus,1,2,{speed},4,5,6,7" for speed in [*spoiled, "-.5", "05.", "9" * 30]]
+    lines = frame(spark, export(1, *texts), EXPORT_LINES)
+    assert tuples(sendable_lines(lines), "speed_kmh") == [(-0.5,), (5.0,), (1e30,)]
+    assert tuples(rejected_lines(lines), "field_name") == [("speed_kmh",)] * len(spoiled)
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, with_settings):
     contents = {
         "large.csv": [f"large {number}" if number % 50 else "" for number in range(1, 3001)],
