@@ -45,8 +45,9 @@ def field_census(messages: DataFrame, seconds: int = HOUR) -> DataFrame:
     names are.
     """
     text = F.col("payload").cast("string")
+    members = F.from_json(text, "map<string,string>")
     # The first way is faster, but gives up on the bare NaN that a message may hold.
-    names = F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>")))
+    names = F.coalesce(F.json_object_keys(text), F.map_keys(members))
     name, declared = F.col("field_name"), list(MESSAGE_TYPES)
     status = (
         F.when(name.isin(declared), "declared")

@@ -1,4 +1,4 @@
-"""A session for the command line. The library itself works with any session it is given."""
+"""Sessions and their settings. The library works with any classic session that it is given."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

@@ -72,7 +72,10 @@ class AppendTable:
         return self.folder.last_batch(before)
 
     def lookup(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in ``key``; null equals null."""
+        """The stored rows that agree with one of ``rows`` in ``key``; null equals null.
+
+        If there is a time column, rows of one key must lie in the same period of it.
+        """
         segments = self.folder.segments(before)
         versions = self._versions(rows, key, segments)
         current = self._newest(versions) if len(segments) > 1 else versions
@@ -188,7 +191,7 @@ class KeyedTable(AppendTable):
 
 
 class FileTable(AppendTable):
-    """Holds, for each ``file_id``, the rows of the last batch that had it, however many they are."""
+    """Holds, for each ``file_id``, the rows of the last batch that had it, however many."""
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = versions.groupBy("file_id").agg(F.max("_batch").alias("_batch"))

@@ -36,7 +36,8 @@ def start_runs(
         points.write(sliced_points(batch, rule), batch_id)
         touched = points.read_batch(batch_id)
         if points.last_batch(before=batch_id) is not None:
-            touched = _corrected(touched.union(points.lookup(touched, _SLICE, before=batch_id)))
+            earlier = points.lookup(touched.select(*_SLICE).distinct(), _SLICE, before=batch_id)
+            touched = _corrected(touched.union(earlier))
         fragments.write(cut_fragments(touched, rule), batch_id)
 
     query = start_batches(marked, store, folder, interval)

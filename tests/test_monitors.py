@@ -94,6 +94,17 @@ def test_a_batch_that_is_merged_into_stored_lists_updates_the_state_once(spark,
         assert state.numRowsUpdated == len(job.results)
 
 
+def test_a_batch_whose_cache_is_lost_still_counts_once(spark, topic, folder, monkeypatch):
+    # As after the loss of an executor, every use of a cached batch computes it anew.
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows: rows)
+    for count in (2, 3):
+        publish(topic, *sightings(count, 1.0))
+        job = start_vehicle_monitor(spark, topic, folder).wait()
+    assert job.queries[0].lastProgress.stateOperators[0].numRowsUpdated > len(job.results)
+    assert tuples(job.read("statistics"), "count_speed") == [(5,)]
+    assert tuples(job.read("top_locations"), "latitude_longitude_count") == [("[(1.0 -104.97,5)]",)]
+
+
 def test_the_vehicle_monitors_box_narrows_only_its_statistics(spark, topic, folder):
     speeds = [message(payload(speed_kmh=speed)) for speed in (-3, -1)]
     publish(topic, *speeds, message(payload(**OUTSIDE_HUB)))

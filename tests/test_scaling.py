@@ -12,7 +12,8 @@ from kerbflow.plans import areas, learning, locations, quality, speeds, tracks
 from kerbflow.schema import RECORD_FIELDS
 from kerbflow.sources.exports import lines_to_messages
 from kerbflow.sources.messages import complete_records, parse_messages
-from kerbflow.sources.tables import read_export_lines, read_messages
+from kerbflow.sources.tables import read_export_lines, read_messages, stream_readings
+from kerbflow.streaming.fleet import start_silence_alerts
 from tests.comparing import assert_same_rows, run_sql
 
 # The JVM interprets longer methods instead of compiling them.
@@ -139,3 +140,11 @@ def test_one_vehicles_track_is_spread_over_all_tasks(spark, with_settings):
         loads = stepped.groupBy(F.spark_partition_id()).agg(F.count("previous_time")).collect()
     assert sum(load for _, load in loads) == 199_999
     assert max(load for _, load in loads) < 200_000 / 3
+
+
+def test_a_shared_ids_readings_become_sessions_before_their_shuffle(
+    spark, awkward_data, folder, capsys
+):
+    start_silence_alerts(stream_readings(spark, awkward_data), folder).wait().queries[0].explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(vehicle_id")[1]
+    assert "MergingSessions" in before_shuffle
