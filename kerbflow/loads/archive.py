@@ -32,8 +32,17 @@ class Archive:
         return self._table.read()
 
     def store_readings(self, readings: DataFrame) -> None:
-        """Upsert ``readings``; of those at one instant, the greatest ``reading_id`` counts."""
-        self._table.write(track_points(readings, _VALUES).withColumn("action", F.lit("kept")))
+        """Upsert ``readings``; of those at one instant, the greatest ``reading_id`` counts.
+
+        A row that an export has mentioned stays as it is, so no correction is undone.
+        """
+        points = track_points(readings, _VALUES).withColumn("action", F.lit("kept"))
+        if self._table.last_batch() is None:
+            self._table.write(points)
+            return
+        with cached(points):
+            exported = self._table.lookup(points, _KEY).where(F.col("action") != "kept")
+            self._table.write(points.join(exported, _KEY, "left_anti"))
 
     def merge_exports(self, lines: DataFrame) -> None:
         """Upsert the valid lines; of those at one instant, the last of the last file counts.

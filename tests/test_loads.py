@@ -75,6 +75,18 @@ def test_merging_the_same_exports_again_changes_nothing(spark, folder):
         ]
 
 
+def test_storing_readings_again_undoes_no_correction(spark, folder):
+    archive, first = Archive(spark, folder), [reading(0), reading(1)]
+    archive.store_readings(frame(spark, first))
+    archive.merge_exports(frame(spark, export(1, line(1, 5.0)), EXPORT_LINES))
+    archive.store_readings(frame(spark, [*first, reading(0, speed_kmh=7.0), reading(2)]))
+    assert tuples(archive.read(), "event_time", "speed_kmh", "action") == [
+        (at(0), 7.0, "kept"),
+        (at(1), 5.0, "updated"),
+        (at(2), 30.0, "kept"),
+    ]
+
+
 @pytest.mark.parametrize(
     "backfill",
     [lambda lines, folder: backfill_area_monitor(lines, HUB, folder), backfill_vehicle_monitor],
