@@ -31,6 +31,10 @@ class SharedPath:
     def scheme(self) -> str:
         return self._files.getUri().getScheme()
 
+    def uri(self) -> str:
+        """The path with its scheme and host, as readers other than Spark's need it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def file_bytes(self) -> int | None:
         """The size of the file at this path; None for a folder, a pattern or nothing."""
         if not self._files.isFile(self._path):
