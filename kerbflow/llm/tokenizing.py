@@ -67,9 +67,11 @@ class BytePairEncoder:
         data, byte_bounds = flat_bytes(texts)
         rules = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cut = np.zeros(len(data) + 1, bool)
-        cut[: len(rules)] = rules & _CUT_BEFORE
-        cut[1 : len(rules) + 1] |= rules >= _CUT_BETWEEN
         cut[byte_bounds] = True
+        # Bytes of two different texts prove nothing about either.
+        rules[cut[1:-1]] = 0
+        cut[:-2] |= rules & _CUT_BEFORE != 0
+        cut[1:-1] |= rules & _CUT_BETWEEN != 0
         cuts = np.flatnonzero(cut)
         pre_tokens = binary_column(data, cuts).view(pa.string())
         return pre_tokens.dictionary_encode(), np.searchsorted(cuts, byte_bounds)
