@@ -74,10 +74,11 @@ def cut_pieces(
     A piece has its ``start`` in the document, its ``length``, the ``doc_tokens`` and its ``ids``.
     A null or empty text is the end id alone. Null ids and repeated rows have pieces of their own.
     """
+    copies = encoder.broadcast(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            ids, bounds = encoder.encode(rows["text"], packing.end_id)
+            ids, bounds = copies.value.encode(rows["text"], packing.end_id)
             pieces = bounds_of(-(-np.diff(bounds) // packing.window))
             row, starts = owners(pieces), positions(pieces) * packing.window
             cuts = np.append(bounds[row] + starts, len(ids))

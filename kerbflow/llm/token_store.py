@@ -66,21 +66,23 @@ def write_tokens(
     SharedPath(spark, folder).make_folder("frames")
     uri, id_type = _arrow_uri(spark, folder), encoder.id_type(end_id)
 
-    def serialized(rows: pa.RecordBatch) -> list[bytes]:
-        ids, bounds = encoder.encode(rows["text"], end_id)
+    def serialized(rows: pa.RecordBatch, own: BytePairEncoder) -> list[bytes]:
+        ids, bounds = own.encode(rows["text"], end_id)
         ids = ids.astype(id_type)
         return [ids[first:end].tobytes() for first, end in pairwise(bounds)]
 
     bounds = compression.sample_rows, compression.sample_bytes
     sample = sample_texts(docs, texts_of(docs).select("doc_id"), *bounds, compression.seed)
-    samples = [ids for rows in text_slices(sample.to_batches()) for ids in serialized(rows)]
-    dictionary = _train_dictionary(samples, compression)
+    samples = (serialized(rows, encoder) for rows in text_slices(sample.to_batches()))
+    dictionary = _train_dictionary(list(chain.from_iterable(samples)), compression)
     digest = hashlib.sha256(dictionary).hexdigest()
     with _create(uri, f"dictionary-{digest}") as file:
         file.write(dictionary)
+    copies = encoder.broadcast(spark)
 
     def write_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = ((rows["doc_id"], serialized(rows)) for rows in text_slices(batches))
+        slices = text_slices(batches)
+        documents = ((rows["doc_id"], serialized(rows, copies.value)) for rows in slices)
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(compression.level, shared, write_checksum=True)
         if first := next(documents, None):

@@ -8,6 +8,7 @@ tell, the pre-tokens stay together and the library splits them, so the ids are a
 import functools
 import json
 import os
+import pickle
 import string
 from itertools import pairwise
 from pathlib import Path
@@ -15,11 +16,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbflow.llm.arrays import binary_column, bounds_of, flat_bytes, list_column
 
-# A task remembers the ids of pre-tokens until these take up about this much.
+# An encoder remembers the ids of pre-tokens until these take up about this much.
 MEMORY_BYTES = 8 * 2**20
 
 _PRE_TOKENS_PER_CALL = 2048
@@ -44,9 +48,13 @@ class BytePairEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         _require_byte_level(settings, path)
-        special = settings["added_tokens"]
-        self.largest_id = max([*settings["model"]["vocab"].values(), *(s["id"] for s in special)])
-        self._cuts = _cuts_by_byte_pair([token["content"].encode() for token in special])
+        special = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        # The vocabulary spells each byte as one character.
+        spelled = {number: token for token, number in settings["model"]["vocab"].items()} | special
+        self.largest_id = max(spelled)
+        self._bytes_of_id = np.zeros(self.largest_id + 1, np.int32)
+        self._bytes_of_id[list(spelled)] = [len(token) for token in spelled.values()]
+        self._cuts = _cuts_by_byte_pair(list(special.values()))
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -54,6 +62,10 @@ class BytePairEncoder:
         """The narrowest little-endian type for the vocabulary and ``more_ids``."""
         return np.dtype("<u2" if max((self.largest_id, *more_ids)) < 2**16 else "<u4")
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """A copy for each Python worker, which keeps what it has learned from task to task."""
+        return spark.sparkContext.broadcast(_WithItsCode(self))
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by ``end_id``, and their bounds."""
         pre_tokens, bounds = self.pre_tokenize(texts)
@@ -65,7 +77,7 @@ class BytePairEncoder:
     def pre_tokenize(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all ``texts``, and their bounds."""
         data, byte_bounds = flat_bytes(texts)
-        rules = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        rules = self._rules(data[:-1], data[1:])
         cut = np.zeros(len(data) + 1, bool)
         cut[byte_bounds] = True
         # Bytes of two different texts prove nothing about either.
@@ -78,13 +90,22 @@ class BytePairEncoder:
 
     def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids that the library gives each of ``pre_tokens``."""
-        ids, lengths = [], np.zeros(len(pre_tokens), np.int64)
-        for first in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
-            some = pre_tokens.slice(first, _PRE_TOKENS_PER_CALL).to_numpy(False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths[first : first + len(some)] = np.bincount(encoded.word_ids, None, len(some))
-        return list_column(np.array(ids, np.uint32), bounds_of(lengths))
+        data, bounds = flat_bytes(pre_tokens)
+        # The library is much faster on long strings, so what it will split again is sent joined.
+        first, second = (data[np.minimum(bounds[:-1] + at, bounds[1:] - 1)] for at in (0, 1))
+        begins = self._rules(first, second) & _CUT_BEFORE == 0
+        begins[::_PRE_TOKENS_PER_CALL] = True
+        ids = []
+        for at in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
+            some = bounds[at : at + _PRE_TOKENS_PER_CALL + 1]
+            cuts = some[np.append(begins[at : at + _PRE_TOKENS_PER_CALL], True)]
+            joined = binary_column(data, cuts).view(pa.string()).to_numpy(False).tolist()
+            ids += self._tokenizer.encode_batch_fast([joined], True, add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        return list_column(ids, np.searchsorted(bounds_of(self._bytes_of_id[ids]), bounds))
+
+    def _rules(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self._cuts[first.astype(np.uint16) << 8 | second]
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -103,6 +124,16 @@ class BytePairEncoder:
         return ids.take(place)
 
 
+class _WithItsCode:
+    """Unpickles as ``value`` even where its class cannot be imported."""
+
+    def __init__(self, value):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
 def _require_byte_level(settings: dict, path: str) -> None:
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -111,6 +142,7 @@ def _require_byte_level(settings: dict, path: str) -> None:
         not plain
         or splitter["add_prefix_space"]
         or settings["normalizer"]
+        or not set(ByteLevel.alphabet()).issubset(settings["model"]["vocab"])
         or any(token[option] for token in settings["added_tokens"] for option in reaching)
     ):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
