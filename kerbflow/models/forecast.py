@@ -28,9 +28,6 @@ RECENT_SECONDS = 10 * MINUTE
 # A location's usual speed starts from the overall one, which weighs as much as this many minutes.
 PRIOR_MINUTES = 3
 
-# With fewer pairs of successive minutes to learn from, the forecast repeats the last mean.
-MIN_TRAINING_PAIRS = 100
-
 
 @dataclass(frozen=True)
 class SpeedForecast:
@@ -47,11 +44,14 @@ class SpeedForecast:
 
 
 def forecast_speeds(readings: DataFrame, cut: datetime) -> SpeedForecast:
-    """Train on the minutes that end by ``cut``. A forecast sees nothing after its own one."""
+    """Train on the minutes that end by ``cut``. A forecast sees nothing after its own one.
+
+    Without any pair of successive minutes there is no model, and the last mean is repeated.
+    """
     minutes = checkpointed(_with_history(_minutes(readings)))
     trains = (add_seconds("window_start", 2 * MINUTE) <= cut) & F.col("next_mean_speed").isNotNull()
     pairs, overall_speed = minutes.where(trains).agg(F.count("*"), F.avg("mean_speed")).first()
-    if pairs < MIN_TRAINING_PAIRS:
+    if not pairs:
         model, predicted = None, minutes.withColumn("prediction", F.col("mean_speed"))
     else:
         features = _features(overall_speed)

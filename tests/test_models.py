@@ -129,6 +129,15 @@ def test_the_forecast_beats_repeating_the_last_mean(spark, request, data, ratio)
     assert result.error < ratio * result.naive_error
 
 
+@pytest.mark.parametrize("pairs", [1, 20])
+def test_a_forecast_is_learned_from_however_few_pairs(spark, pairs):
+    minutes = range(-pairs - 1, 10)
+    swinging = [reading(60 * minute, speed_kmh=20.0 + 40 * (minute % 2)) for minute in minutes]
+    result = forecast_speeds(frame(spark, swinging), TRAINING_CUT)
+    assert result.model is not None and result.error < result.naive_error == 40
+    assert pairs == 1 or result.error < 5
+
+
 def test_a_forecast_knows_nothing_of_later_minutes(spark, city_data):
     def early_forecasts(readings):
         minutes = forecast_speeds(readings, TRAINING_CUT).minutes
