@@ -1,5 +1,6 @@
 """Vehicle records to and from UTF-8 JSON messages."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,10 @@ from kerbflow.schema import (
 
 # ``from_json`` stops after the first value and would accept ``{...} junk``. So the payload is put
 # into a list in front of a marker, which comes out second only after exactly one clean value.
-_FRAME_START = '{"kerbflow_frame":['
-_FRAME_END = ',{"kerbflow_marker":true}]}'
+# Both have a name that is drawn anew in each process, so no payload can forge or clash with it.
+_SECRET = f"k{secrets.token_hex(8)}"
+_FRAME_START = f'{{"{_SECRET}":['
+_FRAME_END = f',{{"{_SECRET}":true}}]}}'
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "refused"}
 
 
@@ -98,13 +101,13 @@ def encode_record(send_time: Column) -> Column:
 def _parse(framed: Column, types: dict[str, str]) -> Column:
     """The list in the frame, and the whole text in ``refused`` if it did not fit the types."""
     members = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    layout = f"kerbflow_frame array<struct<{members}, kerbflow_marker boolean>>, refused string"
+    layout = f"{_SECRET} array<struct<{members}, {_SECRET} boolean>>, refused string"
     return F.from_json(framed, layout, _JSON_OPTIONS)
 
 
 def _object(attempt: str) -> Column:
-    frame = f"{attempt}.kerbflow_frame"
-    clean = f"{attempt}.refused IS NULL AND size({frame}) = 2 AND get({frame}, 1).kerbflow_marker"
+    frame = f"{attempt}.{_SECRET}"
+    clean = f"{attempt}.refused IS NULL AND size({frame}) = 2 AND get({frame}, 1).{_SECRET}"
     return F.expr(f"CASE WHEN is_utf8 AND {clean} THEN get({frame}, 0) END")
 
 

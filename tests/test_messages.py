@@ -34,6 +34,12 @@ def test_only_one_whole_json_object_is_readable(spark):
     assert column(parsed, "vehicle_id") == [None] * len(unreadable) + [None, "veh1", None]
 
 
+def test_no_payload_can_forge_or_spoil_the_parsers_end_marker(spark):
+    forged = payload() + b',{"kerbflow_marker":true}]} junk'
+    clashing = payload(kerbflow_marker="x", kerbflow_frame=1, refused=[])
+    assert column(parse_messages(topic(spark, [forged, clashing])), "readable") == [False, True]
+
+
 def test_a_bad_number_spoils_only_its_own_field(spark):
     bad = [None, math.nan, -math.inf, "Infinity", "1e999", "", "55 km/h", True, [1], {"a": 1}]
     parsed = parse_messages(topic(spark, [payload(speed_kmh=v) for v in [7, " 7e0 ", *bad]]))
