@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.box import Box
 from kerbflow.commands import LOADS, STREAMS, Command, Tables
-from kerbflow.loads.landing import import_exports
+from kerbflow.loads.imports import import_exports
 from kerbflow.plans.catalogue import QUERIES
 from kerbflow.schema import BOXES, EXPORT_LINES, MESSAGES
 from kerbflow.session import build_session
 from kerbflow.sinks.listeners import CassandraCopy, print_batch
 from kerbflow.sources.tables import BATCH_BYTES, stream_parquet
 from kerbflow.sources.topics import DEFAULT_TOPIC_NAME, FolderTopic, KafkaTopic, Topic
-from kerbflow.streaming.feed import start_feed
+from kerbflow.streaming.feed import start_feed, start_file_feed
 from kerbflow.streaming.monitors import (
     MonitorOptions,
     area_results,
@@ -69,11 +69,11 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    path = args.lines or f"{args.folder}/lines"
+    job = _topic(args), args.folder, args.interval
     if args.csv:
-        import_exports(spark, args.csv, path)
-    lines = stream_parquet(spark, path, EXPORT_LINES, args.batch_bytes)
-    start_feed(lines, _topic(args), args.folder, args.interval).wait()
+        start_file_feed(spark, args.csv, *job, args.batch_bytes).wait()
+    else:
+        start_feed(stream_parquet(spark, args.lines, EXPORT_LINES, args.batch_bytes), *job).wait()
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,13 +129,16 @@ def _monitor_options(args: argparse.Namespace) -> MonitorOptions:
     if args.cassandra_keyspace:
         columns = {result: chosen for result, *chosen in args.cassandra_columns}
         tables = dict(args.cassandra_table)
-        listeners.append(CassandraCopy(args.cassandra_keyspace, tables, columns))
+        server = args.cassandra_host, args.cassandra_port
+        listeners.append(CassandraCopy(args.cassandra_keyspace, tables, columns, *server))
     return MonitorOptions(
         interval=args.interval,
         only_new=args.only_new,
         wall_clock=args.wall_clock,
         lateness_seconds=args.lateness,
         closed_windows_only=args.closed_windows_only,
+        final=args.final,
+        serve_to=args.serve_to,
         listeners=listeners,
     )
 
@@ -159,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     feed = commands.add_parser("feed", help="publish CSV exports as JSON messages")
     exports = feed.add_mutually_exclusive_group(required=True)
-    exports.add_argument("--csv", help="a CSV file, a folder of them or a pattern")
+    exports.add_argument("--csv", help="a CSV file, folder or pattern; watched with --interval")
     exports.add_argument("--lines", help="a table of lines, to which import-csv may go on adding")
     _add_topic_arguments(feed)
     _add_stream_arguments(feed)
@@ -250,8 +253,12 @@ def _add_monitor_arguments(command: argparse.ArgumentParser, needs_box: bool) ->
     add("--wall-clock", action="store_true", help="use processing time, not the broker's")
     add("--lateness", type=int, metavar="SECONDS", help="close windows this long after their end")
     add("--closed-windows-only", action="store_true", help="write a window once, when it closes")
+    add("--final", action="store_true", help="no more input will come: close the last windows")
+    add("--serve-to", metavar="FOLDER", help="also keep the tables there as plain Parquet")
     add("--print", action="store_true", help="show each batch's results")
     add("--cassandra-keyspace", metavar="KEYSPACE", help="also copy the results to Cassandra")
+    add("--cassandra-host", help="instead of the session's spark.cassandra.connection.host")
+    add("--cassandra-port", type=int, help="instead of the connector's default")
     add("--cassandra-table", nargs=2, metavar=("RESULT", "TABLE"), **_REPEATED, help="rename it")
     add(
         "--cassandra-columns",

@@ -20,15 +20,12 @@ from kerbflow.schema import EXPORT_LINES, MESSAGES, READINGS
 from kerbflow.streaming.boxes import start_box_statistics
 from kerbflow.streaming.deduplication import start_deduplication
 from kerbflow.streaming.feed import start_health_table, start_quarantine, start_record_table
-from kerbflow.streaming.fleet import (
-    start_last_positions,
-    start_latest_statistics,
-    start_silence_alerts,
-)
+from kerbflow.streaming.fleet import start_last_positions, start_latest_statistics
 from kerbflow.streaming.frequent import start_frequent_locations
 from kerbflow.streaming.jobs import StreamJob
 from kerbflow.streaming.lateness import start_area_deadline, start_vehicle_deadline
 from kerbflow.streaming.runs import start_runs
+from kerbflow.streaming.silences import start_silence_alerts
 
 Tables = dict[str, DataFrame]
 
@@ -116,7 +113,7 @@ LOADS = {
     "messages": Command("land new messages as typed rows", MESSAGES, _land_messages),
     "exports": Command("load CSV files, replacing earlier loads", EXPORT_LINES, _load_exports),
     "extract": Command("cut out the readings inside a box", READINGS, _extract, "box"),
-    "hourly-statistics": Command("merge the hours not yet loaded", READINGS, _hourly_statistics),
+    "hourly-statistics": Command("merge what is not yet loaded", READINGS, _hourly_statistics),
     "archive-readings": Command("upsert readings into the archive", READINGS, _archive_readings),
     "archive-exports": Command("correct the archive from exports", EXPORT_LINES, _archive_exports),
     "area-backfill": Command(

@@ -4,7 +4,7 @@ Summaries of parts merge into the summary of the whole, so they can be stored an
 across windows, batches and loads without going back to the readings.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 SUMMARY = "min_speed double, max_speed double, sum_speed double, count_speed bigint"
@@ -20,14 +20,11 @@ def speed_summary(speed: Column | str = "speed_kmh") -> list[Column]:
     ]
 
 
-def merged_summary() -> list[Column]:
-    """Aggregates that merge rows of summaries."""
-    return [
-        F.min("min_speed").alias("min_speed"),
-        F.max("max_speed").alias("max_speed"),
-        F.sum("sum_speed").alias("sum_speed"),
-        F.sum("count_speed").alias("count_speed"),
-    ]
+def merged_summary(over: WindowSpec | None = None) -> list[Column]:
+    """Aggregates that merge rows of summaries: those of a group, or those ``over`` a window."""
+    merges = {"min_speed": F.min, "max_speed": F.max, "sum_speed": F.sum, "count_speed": F.sum}
+    merged = {name: merge(name) for name, merge in merges.items()}
+    return [(value.over(over) if over else value).alias(name) for name, value in merged.items()]
 
 
 def mean_speed() -> Column:

@@ -28,6 +28,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return micros_between(earlier, later) / MICROS
 
 
+def time_then_id(time: str, number: str) -> Column:
+    """One number that sorts like the pair. Unlike a struct, it keeps an aggregation hashed."""
+    return F.expr(f"unix_micros({time}) * {2**64}BD + {number}")
+
+
 @dataclass(frozen=True)
 class Windows:
     """Windows of ``seconds`` that start every ``slide`` seconds; back to back without a slide.

@@ -7,15 +7,14 @@ backfill cannot drift from what the monitors would have written.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbflow.box import Box
 from kerbflow.operators.filters import within_ceiling
-from kerbflow.sinks.tables import SnapshotTable, replace_table
+from kerbflow.sinks.plain import replace_table
 from kerbflow.sources.exports import lines_to_messages, on_own_clock
 from kerbflow.sources.messages import parse_messages
 from kerbflow.streaming.monitors import AREA_FIELDS, area_results, vehicle_results
-from kerbflow.streaming.results import Result, groups_of, summarize_groups
+from kerbflow.streaming.results import Result, memberships, summarize_groups
 from kerbflow.workspace import cached
 
 
@@ -40,10 +39,6 @@ def _through_messages(lines: DataFrame, fields: Sequence[str], folder: str) -> D
 def _replace_results(
     records: DataFrame, results: Sequence[Result], folder: str
 ) -> dict[str, DataFrame]:
-    written = {}
-    with cached(summarize_groups(records, results, F.col("event_time"))) as groups:
-        for result, own in groups_of(groups, results):
-            table = SnapshotTable(records.sparkSession, f"{folder}/{result.name}", result.schema)
-            table.write(result.rows(own))
-            written[result.name] = table.read()
-    return written
+    with cached(summarize_groups(memberships(records, results, "event_time"))) as groups:
+        tables = {result.name: result.rows(result.share_of(groups)) for result in results}
+        return {name: replace_table(rows, f"{folder}/{name}") for name, rows in tables.items()}

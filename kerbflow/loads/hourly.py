@@ -1,17 +1,19 @@
 """Per-vehicle speed statistics on the vehicles' own clocks, maintained by hourly loads."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.speeds import SUMMARY, merged_summary
 from kerbflow.functions.times import HOUR, TEN_SECONDS, floor_time
 from kerbflow.operators.filters import has_speed, has_vehicle_and_time
 from kerbflow.operators.speeds import speed_statistics, with_end_and_mean
-from kerbflow.sinks.tables import KeyedTable
+from kerbflow.sinks.tables import AppendTable, KeyedTable
 
 _KEY = ["vehicle_id", "window_start"]
-_COLUMNS = (
-    f"vehicle_id string, window_start timestamp, {SUMMARY}, loads bigint, last_load timestamp"
+_COLUMNS = f"vehicle_id string, window_start timestamp, {SUMMARY}, hours array<timestamp>"
+_LOADED = (
+    "reading_id bigint, ingest_time timestamp, "
+    "vehicle_id string, event_time timestamp, speed_kmh double"
 )
 
 
@@ -19,39 +21,40 @@ class HourlyStatistics:
     """A load is all readings of one hour of ``ingest_time``.
 
     It reads only its own hour and the stored windows that it adds to, however old those are. The
-    start of its hour, in epoch seconds, is its batch id in the table.
+    table ``loaded`` records the readings that ``statistics`` has counted.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _COLUMNS, _KEY, "window_start")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._loaded = AppendTable(spark, f"{folder}/loaded", _LOADED, "ingest_time")
+        self._table = KeyedTable(spark, f"{folder}/statistics", _COLUMNS, _KEY, "window_start")
 
     def read(self) -> DataFrame:
-        return with_end_and_mean(self._table.read(), TEN_SECONDS)
+        origin = {"loads": F.size("hours").cast("bigint"), "last_load": F.array_max("hours")}
+        return with_end_and_mean(self._table.read(), TEN_SECONDS).withColumns(origin).drop("hours")
 
     def catch_up(self, readings: DataFrame) -> None:
-        """Apply the loads in ``readings`` in time order, from the last applied one on.
+        """Merge what is new in ``readings``. Hours may come in any order, in parts or again.
 
-        Hours before that one count as done. It is itself applied anew, in place of its earlier
-        version, since its hour may not have been over then.
+        A row that is stored several times counts as often as the delivery with most of it has it.
         """
-        last = self._table.last_batch()
-        pending = readings if last is None else readings.where(_arrived_since(last))
-        hours = pending.select(F.unix_seconds(floor_time("ingest_time", HOUR))).distinct()
-        for (hour,) in sorted(hours.collect()):
-            self._apply(readings.where(_arrived_since(hour) & ~_arrived_since(hour + HOUR)), hour)
-
-    def _apply(self, load: DataFrame, hour: int) -> None:
-        usable = load.where(has_vehicle_and_time() & has_speed())
-        summaries = speed_statistics(usable, ["vehicle_id"], TEN_SECONDS, "event_time")
-        origin = {"loads": F.lit(1).cast("bigint"), "last_load": F.timestamp_seconds(F.lit(hour))}
-        self._table.merge(summaries.withColumns(origin), hour, _combined)
-
-
-def _arrived_since(epoch_seconds: int) -> Column:
-    return F.col("ingest_time") >= F.timestamp_seconds(F.lit(epoch_seconds))
+        self._count_loaded()
+        usable = readings.where(has_vehicle_and_time() & has_speed())
+        new = usable.select(*self._loaded.schema.names)
+        if self._loaded.batches():
+            new = new.exceptAll(self._loaded.lookup(new, ["reading_id"]))
+        self._loaded.write(new)
+        self._count_loaded()
+
+    def _count_loaded(self) -> None:
+        """Merge the last recorded delivery, unless that is done. A crash may have prevented it."""
+        last = self._loaded.last_batch()
+        if last == self._table.last_batch():
+            return
+        rows = self._loaded.read_batches(last).withColumn("load", floor_time("ingest_time", HOUR))
+        parts = speed_statistics(rows, ["vehicle_id", "load"], TEN_SECONDS, "event_time")
+        self._table.merge(_combined(parts.withColumn("hours", F.array("load"))), last, _combined)
 
 
 def _combined(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_KEY).agg(
-        *merged_summary(), F.sum("loads").alias("loads"), F.max("last_load").alias("last_load")
-    )
+    hours = F.array_distinct(F.flatten(F.collect_list("hours"))).alias("hours")
+    return parts.groupBy(*_KEY).agg(*merged_summary(), hours)

@@ -14,7 +14,8 @@ from kerbflow.operators.locations import location_counts, most_frequent_first, o
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.operators.speeds import vehicle_speed_statistics
 from kerbflow.schema import LOCATION
-from kerbflow.sinks.tables import replace_table
+from kerbflow.session import ROOM_FOR_SKETCHES, default_settings
+from kerbflow.sinks.plain import replace_table
 
 SKETCH_SECONDS = 10 * MINUTE
 
@@ -59,16 +60,14 @@ def store_vehicle_sketches(readings: DataFrame, path: str) -> DataFrame:
 
     Ids are hashed first, because the sketch would pass over an empty one.
     """
-    cell = ["window_start", *LOCATION]
+    sketch = F.hll_sketch_agg(F.xxhash64("vehicle_id"), SKETCH_BITS)
     sketches = (
         on_coarse_grid(readings)
-        .withColumn("window_start", floor_time("ingest_time", SKETCH_SECONDS))
-        .groupBy(*cell, F.xxhash64("vehicle_id").alias("vehicle"))
-        .agg(F.count("*").alias("freq"))
-        .groupBy(*cell)
-        .agg(F.sum("freq").alias("freq"), F.hll_sketch_agg("vehicle", SKETCH_BITS).alias("sketch"))
+        .groupBy(floor_time("ingest_time", SKETCH_SECONDS).alias("window_start"), *LOCATION)
+        .agg(F.count("*").alias("freq"), sketch.alias("sketch"))
     )
-    return replace_table(sketches, path)
+    with default_settings(readings.sparkSession, ROOM_FOR_SKETCHES):
+        return replace_table(sketches, path)
 
 
 def estimate_vehicles(

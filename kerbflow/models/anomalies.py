@@ -9,7 +9,7 @@ from kerbflow.functions.grid import coarse_location
 from kerbflow.operators.filters import has_plausible_speed, has_position, has_speed
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.schema import LOCATION
-from kerbflow.sinks.tables import replace_table
+from kerbflow.sinks.plain import replace_table
 
 
 def learn_baselines(

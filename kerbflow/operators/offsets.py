@@ -35,31 +35,27 @@ def with_earlier_messages(messages: DataFrame) -> DataFrame:
     return join_lookup(blocked, carried, _BLOCK).withColumns(preceding).drop("block")
 
 
-def closing_offsets(messages: DataFrame, seconds: int, grace_seconds: int) -> DataFrame:
-    """The ``closing_offset`` of every ``topic_partition`` and ``window_start`` that has messages.
-
-    It is the partition's first offset that was stamped ``grace_seconds`` or more after the end of
-    the window, and null while there is none. Only a row per partition and window is shuffled.
-    """
-    own_window = floor_time("ingest_time", seconds)
+def own_and_closed_window(seconds: int, grace_seconds: int) -> list[Column]:
+    """The start of a message's window, and of the last window that its ``ingest_time`` closes."""
     last_closed = floor_time(add_seconds("ingest_time", -seconds - grace_seconds), seconds)
-    firsts = messages.groupBy(
-        "topic_partition", own_window.alias("own_window"), last_closed.alias("last_closed")
-    ).agg(F.min("topic_offset").alias("first_offset"))
-    # A message closes one window and all before it; its own is only listed, without an offset.
-    both = "stack(2, own_window, NULL, last_closed, first_offset) AS (window_start, first_offset)"
-    this_and_later = Window.partitionBy("topic_partition").orderBy(F.desc("window_start"))
-    return (
-        firsts.selectExpr("topic_partition", both)
-        .withColumn("closing_offset", F.min("first_offset").over(this_and_later))
-        .drop("first_offset")
-        .distinct()
-    )
+    return [floor_time("ingest_time", seconds).alias("window_start"), last_closed.alias("closes")]
 
 
-def partition_progress(messages: DataFrame) -> DataFrame:
-    """The greatest ``topic_offset`` and ``ingest_time`` of each partition."""
-    return messages.groupBy("topic_partition").agg(*_greatest())
+def closing_offsets(firsts: DataFrame, **offsets: Column) -> DataFrame:
+    """For each ``topic_partition`` and ``window_start``, the least ``offsets`` that close it.
+
+    ``firsts`` has a row for the first message of each value of ``own_and_closed_window``. A
+    message closes one window and all before it. An offset is null while nothing has closed it.
+    """
+    closing = firsts.select(
+        "topic_partition",
+        F.col("closes").alias("window_start"),
+        *(offset.alias(name) for name, offset in offsets.items()),
+    )
+    listed = closing.unionByName(firsts.select("topic_partition", "window_start"), True)
+    this_and_later = Window.partitionBy("topic_partition").orderBy(F.desc("window_start"))
+    least = {name: F.min(name).over(this_and_later) for name in offsets}
+    return listed.withColumns(least).distinct()
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class RunRule:
     column in ``values`` a run gets the ``measures``, out of first, last, min, max and sum, named
     like ``max_speed_kmh``. ``report`` and ``reported`` choose the columns and rows of the result
     from those and ``started_at``, ``ended_at``, ``readings`` and ``next_at``, the time of the point
-    after the run.
+    after the run if that comes within the gap.
     """
 
     usable: Column
@@ -65,7 +65,6 @@ def trips(max_gap_seconds: int = TRIP_GAP_SECONDS) -> RunRule:
 
 def visits(box: Box, max_gap_seconds: int = 60) -> RunRule:
     """Stays inside ``box``. ``left_at`` is null if the vehicle fell silent instead of leaving."""
-    seen_again = micros_between("ended_at", "next_at") <= max_gap_seconds * MICROS
     return RunRule(
         usable=has_position(),
         member=box.holds(),
@@ -73,7 +72,7 @@ def visits(box: Box, max_gap_seconds: int = 60) -> RunRule:
         report=[
             F.col("started_at").alias("entered_at"),
             F.col("ended_at").alias("last_inside_at"),
-            F.when(seen_again, F.col("next_at")).alias("left_at"),
+            F.col("next_at").alias("left_at"),
             "readings",
         ],
     )
@@ -108,7 +107,7 @@ def stops(min_seconds: int = 30, max_gap_seconds: int = 10) -> RunRule:
 def find_runs(readings: DataFrame, rule: RunRule) -> DataFrame:
     """One row per run in stored ``readings``: the ``vehicle_id`` and what the rule reports."""
     points = sliced_points(marked_readings(readings, rule), rule)
-    return join_fragments(cut_fragments(points, rule), rule)
+    return report_runs(join_fragments(cut_fragments(points, rule), rule), rule)
 
 
 def marked_readings(readings: DataFrame, rule: RunRule) -> DataFrame:
@@ -174,6 +173,13 @@ def join_fragments(fragments: DataFrame, rule: RunRule) -> DataFrame:
             *measures,
         )
     )
+    seen_again = micros_between("ended_at", "next_at") <= rule.max_gap_seconds * MICROS
+    runs = runs.withColumn("next_at", F.when(seen_again, F.col("next_at")))
+    return runs.drop("inside_slice", "number")
+
+
+def report_runs(runs: DataFrame, rule: RunRule) -> DataFrame:
+    """The rows and columns of linked ``runs`` that the rule asks for."""
     if rule.reported is not None:
         runs = runs.where(rule.reported)
     return runs.select("vehicle_id", *rule.report)

@@ -22,6 +22,12 @@ def slice_start(time: Column | str = "event_time") -> Column:
     return floor_time(time, SLICE_SECONDS)
 
 
+def slices_between(first: Column | str, last: Column | str) -> Column:
+    """A row for each ``slice_start`` from the slice of one instant to that of another."""
+    step = F.expr(f"INTERVAL {SLICE_SECONDS} SECONDS")
+    return F.explode(F.sequence(slice_start(first), slice_start(last), step)).alias("slice_start")
+
+
 def track_points(readings: DataFrame, values: Sequence[str]) -> DataFrame:
     """One row per vehicle and ``event_time``, with the ``values`` of the greatest ``reading_id``.
 

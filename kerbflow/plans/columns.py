@@ -1,4 +1,9 @@
-"""Column lists that several queries return."""
+"""The columns that several queries return."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WINDOW = ("window_start", "window_end")
 AREA_SPEEDS = ("mean_speed", "min_speed", "max_speed", "count_speed")
@@ -9,3 +14,21 @@ AREA_STATISTICS = (*WINDOW, *AREA_SPEEDS)
 VEHICLE_STATISTICS = ("vehicle_id", *WINDOW, *VEHICLE_SPEEDS)
 TOP_LOCATIONS = ("place", *WINDOW, *LOCATION_COUNT)
 VEHICLE_TOP_LOCATIONS = ("vehicle_id", *WINDOW, "latitude_longitude_count")
+
+
+def stacked(label: str, **tables: DataFrame) -> DataFrame:
+    """Two tables as one, told apart by their name in the column ``label``."""
+    first, second = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return first.unionByName(second, allowMissingColumns=True)
+
+
+def area_tables(read: Callable[[str], DataFrame]) -> DataFrame:
+    statistics = read("statistics").withColumn("place", F.lit(0))
+    both = stacked("result_table", statistics=statistics, top_locations=read("top_locations"))
+    return both.select("result_table", *WINDOW, "place", *AREA_SPEEDS, *LOCATION_COUNT)
+
+
+def vehicle_tables(read: Callable[[str], DataFrame]) -> DataFrame:
+    tables = {name: read(name) for name in ("statistics", "top_locations")}
+    both = stacked("result_table", **tables)
+    return both.select("result_table", *VEHICLE_STATISTICS, "latitude_longitude_count")

@@ -9,10 +9,9 @@ from kerbflow.operators.locations import on_fine_grid
 from kerbflow.plans import columns
 from kerbflow.plans import sql_terms as sql
 from kerbflow.plans.city import HUB
-from kerbflow.schema import LOCATION
 from kerbflow.sources.tables import read_readings, stream_readings
 from kerbflow.sources.topics import stored_topic
-from kerbflow.streaming.history import play_periods, start_leader_history, start_revision_log
+from kerbflow.streaming.history import start_leader_history, start_revision_log
 from kerbflow.streaming.lateness import start_area_deadline, start_vehicle_deadline
 from kerbflow.workspace import new_folder
 
@@ -25,11 +24,7 @@ def area_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub's statistics as a change log: a window appears again when late readings alter it."""
     folder = new_folder(spark, "revisions")
     usable = all_present("event_time") & within_ceiling() & HUB.holds()
-    inside = read_readings(spark, data_dir).where(usable)
-    job = play_periods(
-        inside.select("ingest_time", "event_time", "speed_kmh"),
-        lambda stream: start_revision_log(stream, folder),
-    )
+    job = start_revision_log(stream_readings(spark, data_dir).where(usable), folder).wait()
     return job.read("revisions").select(
         *columns.WINDOW, "revision", "batch_start", *columns.AREA_SPEEDS, "is_current"
     )
@@ -55,9 +50,8 @@ FROM revisions
 def top_locations_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running top five locations after every half hour, to show how the leaders changed."""
     folder = new_folder(spark, "leader-history")
-    rounded = on_fine_grid(read_readings(spark, data_dir)).select("ingest_time", *LOCATION)
-    job = play_periods(rounded, lambda stream: start_leader_history(stream, folder))
-    return job.read("history")
+    job = start_leader_history(on_fine_grid(stream_readings(spark, data_dir)), folder)
+    return job.wait().read("history")
 
 
 LEADER_HISTORY_SQL = f"""
@@ -74,8 +68,7 @@ WITH counts AS (
 def area_stats_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub's statistics with windows that close 10 seconds after their end."""
     folder = new_folder(spark, "area-deadline")
-    # Stored files are in no order of offsets, so they form one batch, within which any will do.
-    messages = stored_topic(data_dir, batch_bytes=None).subscribe(spark, folder)
+    messages = stored_topic(data_dir).subscribe(spark, folder)
     statistics = start_area_deadline(messages, HUB, folder).wait().read("statistics")
     return statistics.select(*columns.AREA_STATISTICS, "late_count")
 

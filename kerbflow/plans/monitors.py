@@ -1,20 +1,23 @@
 """The area monitor and the vehicle monitor: live, restarted, backfilled and on the wall clock."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbflow.functions.speeds import mean_speed, merged_summary
 from kerbflow.loads.backfill import backfill_area_monitor, backfill_vehicle_monitor
 from kerbflow.plans import columns
 from kerbflow.plans import sql_terms as sql
 from kerbflow.plans.city import HUB, HUB_BOUNDS
+from kerbflow.sinks.listeners import Listener
 from kerbflow.sources.messages import complete_records
-from kerbflow.sources.replay import replayed
-from kerbflow.sources.tables import read_export_lines
+from kerbflow.sources.tables import read_export_lines, stream_export_lines
 from kerbflow.sources.topics import FolderTopic, stored_topic
 from kerbflow.streaming.deployment import start_deployment
+from kerbflow.streaming.jobs import start_together
 from kerbflow.streaming.monitors import (
     MonitorOptions,
     area_records,
@@ -22,14 +25,13 @@ from kerbflow.streaming.monitors import (
     start_results,
     start_vehicle_monitor,
 )
-from kerbflow.streaming.restart import rehearse_restart
 from kerbflow.streaming.results import (
     BusiestLocations,
     Result,
     SpeedStatistics,
     VehicleTopLocations,
 )
-from kerbflow.workspace import new_folder
+from kerbflow.workspace import SharedPath, new_folder
 
 _AREA_RECORDS = f"(FROM {sql.PARSED_MESSAGES} WHERE {sql.HAS_POSITION} AND {sql.WITHIN_CEILING})"
 _VEHICLE_RECORDS = f"(FROM {sql.PARSED_MESSAGES} WHERE {sql.COMPLETE})"
@@ -80,18 +82,7 @@ def area_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the area monitor over the whole topic and return both its tables."""
     folder = new_folder(spark, "area-monitor")
     job = start_area_monitor(spark, stored_topic(data_dir), folder, HUB_BOUNDS)
-    return _area_tables(job.wait().read)
-
-
-def area_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the area monitor mid-stream and resume it; its tables end as if it had run through."""
-    folder = new_folder(spark, "area-monitor")
-    job = rehearse_restart(
-        spark,
-        stored_topic(data_dir),
-        lambda topic, options: start_area_monitor(spark, topic, folder, HUB_BOUNDS, options),
-    )
-    return _area_tables(job.read)
+    return columns.area_tables(job.wait().read)
 
 
 AREA_MONITOR_TABLES_SQL = _area_tables_sql(_AREA_RECORDS)
@@ -118,18 +109,7 @@ TOP_LOCATIONS_SQL = _top_locations_sql(_AREA_RECORDS)
 def vehicle_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the vehicle monitor over the whole topic and return both its tables."""
     job = start_vehicle_monitor(spark, stored_topic(data_dir), new_folder(spark, "vehicle-monitor"))
-    return _vehicle_tables(job.wait().read)
-
-
-def vehicle_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the vehicle monitor with windows open and resume it; none is lost, split or doubled."""
-    folder = new_folder(spark, "vehicle-monitor")
-    job = rehearse_restart(
-        spark,
-        stored_topic(data_dir),
-        lambda topic, options: start_vehicle_monitor(spark, topic, folder, options=options),
-    )
-    return _vehicle_tables(job.read)
+    return columns.vehicle_tables(job.wait().read)
 
 
 VEHICLE_MONITOR_TABLES_SQL = _vehicle_tables_sql(_VEHICLE_RECORDS)
@@ -145,19 +125,11 @@ VEHICLE_STATISTICS_SQL = _vehicle_statistics_sql(_VEHICLE_RECORDS)
 
 
 def vehicle_speed_stats_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each vehicle's 10-second statistics once, when the topic is a minute past them."""
-    options = MonitorOptions(lateness_seconds=60, closed_windows_only=True)
-    folder = new_folder(spark, "closed-windows")
-    # Stored files are in no order of time, so they form one batch, in which nothing is late.
-    records = complete_records(stored_topic(data_dir, batch_bytes=None).subscribe(spark, folder))
-    job = start_results(records, [SpeedStatistics(per_vehicle=True)], folder, options)
-    return job.wait().read("statistics").select(*columns.VEHICLE_STATISTICS)
-
-
-CLOSED_VEHICLE_STATISTICS_SQL = f"""
-FROM ({VEHICLE_STATISTICS_SQL})
-WHERE epoch(window_end) + 60 <= (SELECT epoch(max(ingest_time)) FROM {_VEHICLE_RECORDS})
-"""
+    """Write each vehicle's 10-second statistics once, when they close or the input ends."""
+    options = MonitorOptions(lateness_seconds=60, closed_windows_only=True, final=True)
+    result = SpeedStatistics(per_vehicle=True)
+    table = _run_alone(spark, data_dir, complete_records, result, options)
+    return table.select(*columns.VEHICLE_STATISTICS)
 
 
 def vehicle_top_locations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,13 +161,83 @@ def vehicle_top_locations_wall_clock(spark: SparkSession, data_dir: str) -> Data
     """Write each vehicle's three most frequent locations in 30-second wall-clock windows."""
     options = MonitorOptions(wall_clock=True)
     table = _run_alone(spark, data_dir, complete_records, VehicleTopLocations(), options)
-    return table.select(*columns.VEHICLE_TOP_LOCATIONS)
+    return table.select(*columns.VEHICLE_TOP_LOCATIONS, "records")
+
+
+def vehicle_monitor_fire_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each wall-clock window once, when it closes, and total all rows ever appended."""
+    folder = new_folder(spark, "vehicle-monitor")
+    options = MonitorOptions(wall_clock=True, closed_windows_only=True)
+    job = start_vehicle_monitor(spark, stored_topic(data_dir), folder, options=options).wait()
+
+    def totals(name: str, *sums: Column) -> DataFrame:
+        appended = _plain_read(spark, folder, name, job.read(name).schema)
+        windows = appended.groupBy("vehicle_id", "window_start")
+        windows = windows.agg(*sums, F.count("*").alias("writes"))
+        writes = F.max("writes").alias(f"most_{name}"), F.sum("writes").alias(name)
+        return windows.groupBy("vehicle_id").agg(*sums, *writes)
+
+    speeds = totals("statistics", *merged_summary()).withColumn("mean_speed", mean_speed())
+    places = totals("top_locations", F.sum("records").alias("records"))
+    return speeds.join(places, "vehicle_id", "full").select(
+        "vehicle_id",
+        *columns.VEHICLE_SPEEDS,
+        F.col("records").alias("located_records"),
+        F.greatest("most_statistics", "most_top_locations").alias("most_writes"),
+        F.col("statistics").alias("speed_windows"),
+        F.col("top_locations").alias("location_windows"),
+    )
+
+
+def monitor_tables_serving(
+    spark: SparkSession, data_dir: str, stores: Mapping[str, Listener] | None = None
+) -> DataFrame:
+    """Serve both monitors' tables as plain Parquet, and count what any reader finds there.
+
+    ``stores`` may name an external copy, such as a ``CassandraCopy``, for ``area`` and ``vehicle``.
+    """
+    folder, topic = new_folder(spark, "served-monitors"), stored_topic(data_dir)
+
+    def monitor(name: str, start: Callable, *bounds) -> Callable:
+        listeners = [stores[name]] if stores and name in stores else []
+        options = MonitorOptions(serve_to=f"{folder}/served/{name}", listeners=listeners)
+        return partial(start, spark, topic, f"{folder}/{name}", *bounds, options=options)
+
+    def found(table: str, records: str) -> DataFrame:
+        layout = "window_start timestamp, count_speed bigint, freq bigint"
+        rows = _plain_read(spark, f"{folder}/served/{table}", "current", layout)
+        name = F.lit(table.replace("/", "_")).alias("result_table")
+        counts = F.count("*").alias("stored_rows"), F.sum(F.expr(records)).alias("records")
+        return rows.groupBy(name, "window_start").agg(*counts)
+
+    area = monitor("area", start_area_monitor, HUB_BOUNDS)
+    start_together(area, monitor("vehicle", start_vehicle_monitor)).wait()
+    counted = {
+        "area/statistics": "count_speed",
+        "area/top_locations": "freq",
+        "vehicle/statistics": "count_speed",
+        "vehicle/top_locations": "bigint(NULL)",
+    }
+    return reduce(DataFrame.union, map(found, counted, counted.values()))
+
+
+SERVED_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS result_table, window_start, count(*) AS stored_rows,
+               sum({records})::BIGINT AS records FROM ({table}) GROUP BY ALL"""
+    for name, records, table in [
+        ("area_statistics", "count_speed", AREA_STATISTICS_SQL),
+        ("area_top_locations", "freq", TOP_LOCATIONS_SQL),
+        ("vehicle_statistics", "count_speed", VEHICLE_STATISTICS_SQL),
+        ("vehicle_top_locations", "NULL::BIGINT", VEHICLE_TOP_LOCATIONS_SQL),
+    ]
+)
 
 
 def feed_to_area_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the area monitor's tables from the CSV exports, on the records' own times."""
     folder = new_folder(spark, "area-backfill")
-    return _area_tables(backfill_area_monitor(read_export_lines(spark, data_dir), HUB, folder).get)
+    tables = backfill_area_monitor(read_export_lines(spark, data_dir), HUB, folder)
+    return columns.area_tables(tables.get)
 
 
 BACKFILLED_AREA_TABLES_SQL = _area_tables_sql(
@@ -206,7 +248,8 @@ BACKFILLED_AREA_TABLES_SQL = _area_tables_sql(
 def feed_to_vehicle_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the vehicle monitor's tables from the CSV exports, on the records' own times."""
     folder = new_folder(spark, "vehicle-backfill")
-    return _vehicle_tables(backfill_vehicle_monitor(read_export_lines(spark, data_dir), folder).get)
+    tables = backfill_vehicle_monitor(read_export_lines(spark, data_dir), folder)
+    return columns.vehicle_tables(tables.get)
 
 
 BACKFILLED_VEHICLE_TABLES_SQL = _vehicle_tables_sql(sql.DATED_EXPORTS, "event_time")
@@ -215,18 +258,15 @@ BACKFILLED_VEHICLE_TABLES_SQL = _vehicle_tables_sql(sql.DATED_EXPORTS, "event_ti
 def live_feed_with_both_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed and both monitors side by side while exports arrive; return the four tables.
 
-    The export files are handed to the running feed in two deliveries. Windows are on the time at
-    which a message was published, so they differ from run to run.
+    Windows are on the time at which a message was published, so they differ from run to run.
     """
     folder = new_folder(spark, "deployment")
     topic = FolderTopic(f"{folder}/topic")
-    second_delivery = F.xxhash64("file_id") < 0
-    with replayed(read_export_lines(spark, data_dir), second_delivery) as exports:
-        with start_deployment(exports.stream, topic, folder, HUB_BOUNDS) as job:
-            exports.play(job.catch_up)
-    area = _area_tables(lambda name: job.read(f"area_{name}"))
-    vehicle = _vehicle_tables(lambda name: job.read(f"vehicle_{name}"))
-    return _stacked("monitor", area=area, vehicle=vehicle)
+    with start_deployment(stream_export_lines(spark, data_dir), topic, folder, HUB_BOUNDS) as job:
+        job.catch_up()
+    area = columns.area_tables(lambda name: job.read(f"area_{name}"))
+    vehicle = columns.vehicle_tables(lambda name: job.read(f"vehicle_{name}"))
+    return columns.stacked("monitor", area=area, vehicle=vehicle)
 
 
 def _run_alone(
@@ -242,21 +282,7 @@ def _run_alone(
     return start_results(records(messages), [result], folder, options).wait().read(result.name)
 
 
-def _stacked(label: str, **tables: DataFrame) -> DataFrame:
-    """Two tables as one, told apart by their name in the column ``label``."""
-    first, second = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return first.unionByName(second, allowMissingColumns=True)
-
-
-def _area_tables(read: Callable[[str], DataFrame]) -> DataFrame:
-    statistics = read("statistics").withColumn("place", F.lit(0))
-    both = _stacked("result_table", statistics=statistics, top_locations=read("top_locations"))
-    return both.select(
-        "result_table", *columns.WINDOW, "place", *columns.AREA_SPEEDS, *columns.LOCATION_COUNT
-    )
-
-
-def _vehicle_tables(read: Callable[[str], DataFrame]) -> DataFrame:
-    tables = {name: read(name) for name in ("statistics", "top_locations")}
-    both = _stacked("result_table", **tables)
-    return both.select("result_table", *columns.VEHICLE_STATISTICS, "latitude_longitude_count")
+def _plain_read(spark: SparkSession, folder: str, name: str, layout: StructType | str) -> DataFrame:
+    """All rows in a subfolder, as any Parquet reader finds them; none if it was never written."""
+    written = [f"{folder}/{name}"] if SharedPath(spark, folder).has(name) else []
+    return spark.read.schema(layout).parquet(*written)

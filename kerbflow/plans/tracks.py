@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators import runs
 from kerbflow.operators.movement import driving_summary, impossible_moves, trip_flows
+from kerbflow.operators.spacing import nearest_vehicles
+from kerbflow.operators.trips import thinned_trips, travel_times_between_boxes
 from kerbflow.plans import sql_terms as sql
-from kerbflow.plans.city import HUB
+from kerbflow.plans.city import HUB, LONGITUDE_SCALE
 from kerbflow.schema import LOCATION
-from kerbflow.sources.tables import read_readings, stream_readings
-from kerbflow.streaming.fleet import start_last_positions, start_silence_alerts
+from kerbflow.sources.tables import read_boxes, read_readings, stream_readings
+from kerbflow.streaming.fleet import start_last_positions
 from kerbflow.streaming.runs import start_runs
+from kerbflow.streaming.silences import start_silence_alerts
 from kerbflow.workspace import new_folder
 
 
@@ -44,9 +47,8 @@ QUALIFY event_time = max(event_time) OVER (PARTITION BY vehicle_id)
 
 def vehicle_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever the broker has heard nothing from a vehicle for five minutes."""
-    # Stored files are in no order of time, so they form one batch, in which nothing is late.
-    readings = stream_readings(spark, data_dir, batch_bytes=None)
-    return start_silence_alerts(readings, new_folder(spark, "silences")).wait().read("alerts")
+    job = start_silence_alerts(stream_readings(spark, data_dir), new_folder(spark, "silences"))
+    return job.wait().read("alerts")
 
 
 SILENCE_ALERTS_SQL = f"""
@@ -62,7 +64,7 @@ WITH heard AS (
 SELECT vehicle_id, min(ingest_time) AS heard_since, max(ingest_time) AS last_heard_at,
        count(*) AS readings
 FROM spells GROUP BY vehicle_id, spell
-HAVING {sql.elapsed("max(ingest_time)", "date_trunc('millisecond', max(present))")} >= 360
+HAVING {sql.elapsed("max(ingest_time)", "max(present)")} >= 360
 """
 
 
@@ -185,3 +187,38 @@ FROM steps WHERE implied_kmh > 300
 def _streamed_runs(spark: SparkSession, data_dir: str, rule: runs.RunRule) -> DataFrame:
     job = start_runs(stream_readings(spark, data_dir), rule, new_folder(spark, "runs"))
     return job.wait().read("runs")
+
+
+def area_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long trips take from one monitored box to another, and how reliably."""
+    return travel_times_between_boxes(read_readings(spark, data_dir), read_boxes(spark, data_dir))
+
+
+BOX_TRAVEL_TIMES_SQL = f"""
+WITH arrivals AS (
+    SELECT vehicle_id, run, box_id, min(event_time) AS reached
+    FROM {_run_members_sql(sql.HAS_POSITION, "true", 60)}, area_boxes
+    WHERE isfinite(lat_min) AND isfinite(lat_max) AND isfinite(lon_min) AND isfinite(lon_max)
+      AND latitude > lat_min AND latitude < lat_max AND longitude > lon_min AND longitude < lon_max
+    GROUP BY ALL
+), routes AS (
+    SELECT {sql.start(3600, "a.reached")} AS window_start,
+           a.box_id AS from_box_id, b.box_id AS to_box_id,
+           list_sort(list({sql.elapsed("a.reached", "b.reached")})) AS times
+    FROM arrivals a JOIN arrivals b USING (vehicle_id, run) WHERE a.reached < b.reached GROUP BY ALL
+)
+SELECT * EXCLUDE (times), len(times) AS trips, list_avg(times) AS mean_seconds,
+       times[(trips + 1) // 2] AS median_seconds, times[(95 * trips + 99) // 100] AS p95_seconds
+FROM routes
+"""
+
+
+def trip_tracks_simplified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin every trip to the few readings that redraw its route and timing within ten metres."""
+    thinned = thinned_trips(read_readings(spark, data_dir), LONGITUDE_SCALE)
+    return thinned.select("vehicle_id", "event_time", "trip_start", "trip_readings", *LOCATION)
+
+
+def vehicle_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every reading, the nearest other vehicle at that instant, to show queues."""
+    return nearest_vehicles(read_readings(spark, data_dir))

@@ -17,6 +17,10 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# A task that holds this many sketches sorts the rest of its rows. Spark's default of 128 is less
+# than the boxes or locations of one hour; 4,096 full sketches take about 100 MB.
+ROOM_FOR_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the master that ``spark-submit`` or ``settings`` name."""

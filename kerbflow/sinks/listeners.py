@@ -24,13 +24,19 @@ class CassandraCopy:
     Cassandra's inserts are upserts, so a batch may be copied twice. To fit tables that exist
     already, ``tables`` renames a table and ``columns`` lists what to write to it, as SQL
     expressions such as ``window_start AS start``. Both go by the monitor's name for the table.
+    Without ``host`` and ``port``, the session's settings for the connector apply.
     """
 
     keyspace: str
     tables: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    host: str | None = None
+    port: int | None = None
 
     def __call__(self, table: str, rows: DataFrame, batch_id: int) -> None:
         chosen = rows.selectExpr(*self.columns.get(table) or ["*"])
         writer = chosen.write.format(CASSANDRA_FORMAT).mode("append")
+        for name, value in {"host": self.host, "port": self.port}.items():
+            if value is not None:
+                writer.option(f"spark.cassandra.connection.{name}", value)
         writer.options(keyspace=self.keyspace, table=self.tables.get(table, table)).save()

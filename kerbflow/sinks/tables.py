@@ -1,22 +1,21 @@
-"""Parquet tables that are written batch by batch and tolerate a batch being written again.
+"""Parquet tables with one partition, ``batch_id=N``, for each batch that was written.
 
-Plain Parquet has no update, so each batch goes to a segment of its own in a ``BatchFolder``. The
-kinds of table differ only in which rows of the segments are current.
+Any Parquet reader opens them. The kinds of table differ only in which batches' rows are current.
+A table has one writer at a time, and a batch that is complete is never written again.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kerbflow.functions.times import MINUTE, floor_time
-from kerbflow.operators.joins import join_lookup, with_keys_of, without_keys_of
-from kerbflow.sinks.folders import BatchFolder, Segment
-from kerbflow.workspace import cached
+from kerbflow.functions.times import HOUR
+from kerbflow.operators.joins import join_lookup, with_keys_of
+from kerbflow.workspace import SharedPath, cached
 
-PERIOD_SECONDS = 10 * MINUTE
-MAX_LISTED_PERIODS = 5_000
+HOURS_PER_YEAR = 366 * 24
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -24,12 +23,10 @@ Combine = Callable[[DataFrame], DataFrame]
 class AppendTable:
     """Holds the rows of all its batches.
 
-    With ``time_column``, files are sorted by period of that column, and lookups skip the row
-    groups and pages of all other periods.
+    With ``time_column``, each batch is partitioned by the hour of that column, and lookups read
+    only the hours that they ask about.
     """
 
-    _LAST_BATCH_ONLY = False
-
     def __init__(
         self,
         spark: SparkSession,
@@ -37,106 +34,106 @@ class AppendTable:
         schema: StructType | str,
         time_column: str | None = None,
     ):
-        self.spark = spark
-        self.folder = BatchFolder(spark, path, self._LAST_BATCH_ONLY)
+        self.spark, self.path, self.time_column = spark, path, time_column
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.time_column = time_column
+        self._files = SharedPath(spark, path)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store ``rows`` as the given batch, or as the one after the last.
-
-        Only the last batch can be written again, since later ones may build on earlier ones.
-        """
+        """Store ``rows`` as the given batch, or as the one after the last."""
         last = self.last_batch()
         if batch_id is None:
             batch_id = 0 if last is None else last + 1
-        elif last is not None and batch_id < last:
-            raise ValueError(f"{self.folder.path} cannot go back from batch {last} to {batch_id}")
-        while small := self.folder.piled_up(before=batch_id):
-            merged = self._as_stored(self._current(small))
-            self.folder.add(merged, small[0].first, small[-1].last, small[0].generation + 1)
-        stamped = self._as_stored(rows.withColumn("_batch", F.lit(batch_id)))
-        self.folder.add(stamped, batch_id, batch_id)
-        self.folder.remove_own_superseded()
+        if last is not None and batch_id < last:
+            raise ValueError(f"{self.path} cannot go back from batch {last} to {batch_id}")
+        if batch_id == last:
+            # A streaming aggregation saves its state only when its batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        name = f"batch_id={batch_id}"
+        if self._files.has(name):
+            self._files.move(name, f"_unfinished-{uuid.uuid4().hex}")
+        rows = rows.select(*self.schema.names)
+        writer = rows.write
+        if self.time_column:
+            writer = rows.select("*", self._hour()).write.partitionBy("hour")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{name}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """What the table holds, or what it held before the given batch."""
-        return self._current(self.folder.segments(before)).select(*self.schema.names)
+        batches = self.batches(before)
+        return self._current(self._scan(batches), batches)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that a batch wrote; those that later batches replaced may be gone."""
-        holding = [s for s in self.folder.segments() if s.first <= batch_id <= s.last]
-        return self._scan(holding).where(F.col("_batch") == batch_id).select(*self.schema.names)
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        """The rows that the given complete batches wrote."""
+        return self._scan(batch_ids).select(*self.schema.names)
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The ids of the complete batches, in order. Only the last one can be unfinished."""
+        names = (name.partition("=") for name in self._files.children())
+        found = sorted(int(number) for column, _, number in names if column == "batch_id")
+        if found and not self._files.has(f"batch_id={found[-1]}/_SUCCESS"):
+            found.pop()
+        return [batch_id for batch_id in found if before is None or batch_id < before]
 
     def last_batch(self, before: int | None = None) -> int | None:
-        return self.folder.last_batch(before)
+        return max(self.batches(before), default=None)
 
     def lookup(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in ``key``; null equals null.
 
-        If there is a time column, rows of one key must lie in the same period of it.
+        If there is a time column, rows of one key must lie in the same hour of it.
         """
-        segments = self.folder.segments(before)
-        versions = self._versions(rows, key, segments)
-        current = self._newest(versions) if len(segments) > 1 else versions
-        return current.select(*self.schema.names)
+        batches = self.batches(before)
+        return self._current(with_keys_of(self._hours_of(rows, batches), rows, key), batches)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The ``rows`` whose ``key`` the table lacks. A key is never null and has one time."""
-        segments = self.folder.segments(before)
-        if not segments:
-            return rows
-        stored = self._scan(segments).where(self._same_periods(rows))
-        return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+        stored = self._hours_of(rows, self.batches(before))
+        return rows.join(stored.select(*key), list(key), "left_anti")
 
-    def _current(self, segments: list[Segment]) -> DataFrame:
-        versions = self._scan(segments)
-        return self._newest(versions) if len(segments) > 1 else versions
+    def _current(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
+        current = self._newest(versions) if len(batches) > 1 else versions
+        return current.select(*self.schema.names)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         """The rows that no later batch among ``versions`` replaces."""
         return versions
 
-    def _versions(self, rows: DataFrame, key: Sequence[str], segments: list[Segment]) -> DataFrame:
-        return with_keys_of(self._scan(segments).where(self._same_periods(rows)), rows, key)
-
-    def _scan(self, segments: list[Segment]) -> DataFrame:
-        hidden = [StructField("_batch", LongType()), StructField("_period", LongType())]
-        reader = self.spark.read.schema(StructType([*self.schema.fields, *hidden]))
-        return reader.parquet(*map(self.folder.path_of, segments))
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        stored = rows.select(*self.schema.names, F.col("_batch").cast("bigint"))
-        if not self.time_column:
-            return stored
-        return stored.withColumn("_period", self._period()).sortWithinPartitions("_period")
-
-    def _period(self) -> Column:
-        start = F.unix_seconds(floor_time(self.time_column, PERIOD_SECONDS))
-        return F.coalesce(start, F.lit(0))
-
-    def _same_periods(self, rows: DataFrame) -> Column:
-        """A filter that keeps at least the stored rows from the same periods as ``rows``."""
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
+        partitions = [StructField(name, LongType()) for name in ("batch_id", "hour")]
+        reader = self.spark.read.schema(StructType([*self.schema.fields, *partitions]))
+        if not batches:
+            return reader.parquet().limit(0)
+        paths = (f"{self.path}/batch_id={batch_id}" for batch_id in batches)
+        return reader.option("basePath", self.path).parquet(*paths)
+
+    def _hour(self) -> Column:
+        """Hours are counted round a year, so that no clock can make their number grow."""
+        hours = F.floor(F.unix_seconds(self.time_column) / HOUR)
+        return F.pmod(F.zeroifnull(hours), F.lit(HOURS_PER_YEAR)).alias("hour")
+
+    def _hours_of(self, rows: DataFrame, batches: Sequence[int]) -> DataFrame:
+        """The stored rows from the same hours as ``rows``."""
         if not self.time_column:
-            return F.lit(True)
-        periods = rows.select(self._period().alias("period")).distinct()
-        listed = periods.orderBy("period").limit(MAX_LISTED_PERIODS).collect()
-        if len(listed) == MAX_LISTED_PERIODS:
-            return F.col("_period") >= listed[0].period
-        return F.col("_period").isin([row.period for row in listed])
+            return self._scan(batches)
+        # Spark prunes partitions by a join only if its other side is filtered and broadcast.
+        hours = rows.groupBy(self._hour()).count().where("count > 0")
+        return self._scan(batches).join(F.broadcast(hours), "hour", "left_semi")
 
 
 class SnapshotTable(AppendTable):
     """Holds the rows of its last batch only: every write replaces the whole table."""
 
-    _LAST_BATCH_ONLY = True
+    def batches(self, before: int | None = None) -> list[int]:
+        return super().batches(before)[-1:]
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Combine) -> None:
         """Write what ``combine`` makes of ``rows`` and what the table held before this batch.
 
         ``rows`` must already be combined among themselves.
         """
-        if self.last_batch(before=batch_id) is not None:
+        if self.batches(before=batch_id):
             rows = combine(self.read(before=batch_id).union(rows.select(*self.schema.names)))
         self.write(rows, batch_id)
 
@@ -145,7 +142,7 @@ class KeyedTable(AppendTable):
     """Holds, for each key, the rows of the last batch that had this key: every write upserts.
 
     A key has one row or a small group of rows. Null equals null in a key. If there is a time
-    column, rows of one key must lie in the same period of it.
+    column, rows of one key must lie in the same hour of it.
     """
 
     def __init__(
@@ -162,53 +159,24 @@ class KeyedTable(AppendTable):
     def merge(self, rows: DataFrame, batch_id: int, combine: Combine) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
-        ``rows`` must already be combined among themselves. They meet what the table held before
-        this batch, so merging a batch again gives the same table.
+        ``rows`` must already be combined among themselves. The stored ones are marked ``stored``.
         """
-        rows, segments = rows.select(*self.schema.names), self.folder.segments(before=batch_id)
-        if not segments:
+        rows = rows.select(*self.schema.names, F.lit(False).alias("stored"))
+        if not self.batches(before=batch_id):
             self.write(rows, batch_id)
             return
         with cached(rows):
-            # One shuffle by key serves both the choice of the stored version and ``combine``.
-            versions = self._versions(rows, self.key, segments)
-            both = versions.unionByName(rows, allowMissingColumns=True)
-            newest = F.max("_batch").over(Window.partitionBy(*self.key))
-            current = both.withColumn("_newest", newest).where("_batch IS NULL OR _batch = _newest")
-            self.write(combine(current.select(*self.schema.names)), batch_id)
-
-    def _current(self, segments: list[Segment]) -> DataFrame:
-        if len(segments) < 2:
-            return self._scan(segments)
-        # The oldest segment is as a rule by far the largest, and is only filtered, not sorted.
-        oldest, changes = self._scan(segments[:1]), self._scan(segments[1:])
-        untouched = without_keys_of(oldest, changes, self.key)
-        return untouched.unionByName(self._newest(changes) if len(segments) > 2 else changes)
+            earlier = self.lookup(rows, self.key, batch_id).withColumn("stored", F.lit(True))
+            self.write(combine(earlier.union(rows)), batch_id)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1)
 
 
 class FileTable(AppendTable):
     """Holds, for each ``file_id``, the rows of the last batch that had it, however many."""
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy("file_id").agg(F.max("_batch").alias("_batch"))
-        return join_lookup(versions, newest, ["file_id", "_batch"])
-
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the snapshot table at ``path`` and return that content."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema)
-    table.write(rows)
-    return table.read()
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The content of the snapshot table at ``path``, for readers that do not know its columns."""
-    folder = BatchFolder(spark, path, last_only=True)
-    segments = folder.segments()
-    if not segments:
-        raise FileNotFoundError(f"nothing has been written to {path}")
-    return spark.read.parquet(folder.path_of(segments[0])).drop("_batch")
+        newest = versions.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+        return join_lookup(versions, newest, ["file_id", "batch_id"])

@@ -20,11 +20,7 @@ HEADER_LINE = 1
 
 # Nearly every line is three unquoted texts and then only digits, points, minus signs and commas.
 # Such a line is split at its commas, and a cast reads no field of it too leniently.
-_PLAIN_TEXTS = r'\A[^",]*,[^",]*,[^",]*'
-_PLAIN_LINE = _PLAIN_TEXTS + r",[-.,0123456789]*\z"
-
-# A line that is certain to be sent; the bound on the digits keeps its numbers finite.
-_SOUND_LINE = _PLAIN_TEXTS + r",-?\d{1,20}+(?:\.\d*)?" * len(NUMBER_FIELDS) + r"\z"
+_PLAIN_LINE = r'\A[^",]*,[^",]*,[^",]*,[-.,0123456789]*\z'
 
 # Spark's CSV reader gives null both for an empty field and for one that a short line lacks,
 # while an empty id is an id. So other lines are cut by pattern, which keeps the two apart.
@@ -33,8 +29,8 @@ _FIELD_AFTER_COMMA = rf',((?:"{_IN_QUOTES}"?)?[^,]*+)'
 _QUOTED_AND_REST = rf'"({_IN_QUOTES})"?([^,]*+)'
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of the CSV files at ``path``, giving rows of ``schema.EXPORT_LINES``.
+def read_export_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Number the lines of the CSV files at ``paths``, giving rows of ``schema.EXPORT_LINES``.
 
     ``file_id`` is a hash of the file's path. Large files stay split among tasks: counting the
     lines of each split tells every split the number of its first line.
@@ -42,7 +38,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_id", "split_start"]
     # Saved, because a second scan may be split differently once executors have come or gone.
     lines = checkpointed(
-        spark.read.text(path).select(
+        spark.read.text(list(paths)).select(
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
@@ -82,32 +78,50 @@ def sendable_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(after_header(lines)).where(all_present(*NUMBER_FIELDS))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither header nor sendable, with the reason and the first bad field."""
+def route_lines(lines: DataFrame) -> DataFrame:
+    """Each line but the headers with its message's ``payload``, or else the ``reason`` against it.
+
+    Only a rejected line keeps its text, with its first bad number in ``field_name``.
+    """
+    now, sendable = F.current_timestamp(), all_present(*NUMBER_FIELDS)
     reason = (
         F.when(F.trim("line_text") == "", "blank")
         .when(F.col("field_count") < len(RECORD_FIELDS), "too_few_fields")
         .otherwise("bad_number")
     )
-    bad_field = first_missing(*NUMBER_FIELDS)
-    doubtful = after_header(lines).where(~F.col("line_text").rlike(_SOUND_LINE))
-    rejected = parse_lines(doubtful).where(~all_present(*NUMBER_FIELDS))
-    return rejected.select(*lines.columns, reason.alias("reason"), bad_field.alias("field_name"))
+    return parse_lines(after_header(lines)).select(
+        "file_id",
+        "line_no",
+        now.alias("ingest_time"),
+        F.when(sendable, encode_record(now)).alias("payload"),
+        F.when(~sendable, F.col("line_text")).alias("line_text"),
+        F.when(~sendable, reason).alias("reason"),
+        first_missing(*NUMBER_FIELDS).alias("field_name"),
+    )
 
 
-def lines_to_messages(lines: DataFrame) -> DataFrame:
-    """One message per sendable line, stamped with the present time.
+def messages_among(routed: DataFrame) -> DataFrame:
+    """The messages of ``route_lines``, stamped with the present time.
 
     The file and line become the message's partition and offset, which identifies it in a folder
     topic. Kafka assigns its own.
     """
-    now = F.current_timestamp()
-    return sendable_lines(lines).select(
-        F.col("file_id").alias("topic_partition"),
-        F.col("line_no").alias("topic_offset"),
-        now.alias("ingest_time"),
-        encode_record(now).alias("payload"),
-    )
+    envelope = F.col("file_id").alias("topic_partition"), F.col("line_no").alias("topic_offset")
+    return routed.where("field_name IS NULL").select(*envelope, "ingest_time", "payload")
+
+
+def rejects_among(routed: DataFrame) -> DataFrame:
+    return routed.where("field_name IS NOT NULL").drop("ingest_time", "payload")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither header nor sendable, with the reason and the first bad field."""
+    return rejects_among(route_lines(lines))
+
+
+def lines_to_messages(lines: DataFrame) -> DataFrame:
+    """One message per sendable line."""
+    return messages_among(route_lines(lines))
 
 
 def on_own_clock(records: DataFrame) -> DataFrame:

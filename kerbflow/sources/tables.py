@@ -3,7 +3,6 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import schema
@@ -12,13 +11,6 @@ from kerbflow.workspace import SharedPath
 # A backlog is taken in batches of at most this size, so that a restart repeats only one of them.
 BATCH_BYTES = 512 * 2**30
 
-# A single file of up to this size per core has too few row groups to keep the cores parsing.
-SMALL_FILE_BYTES_PER_CORE = 2**20
-
-# Such a file is spread in blocks of neighbouring rows, which tasks can still aggregate well.
-MESSAGE_BLOCK = "unix_seconds(ingest_time) DIV 30"
-LINE_BLOCK = "hash(file_id, line_no DIV 128)"
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -29,60 +21,37 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, "vehicle_messages")
-    return spread_if_small(spark.read.schema(schema.MESSAGES).parquet(path), path, MESSAGE_BLOCK)
+    return spark.read.schema(schema.MESSAGES).parquet(table_path(data_dir, "vehicle_messages"))
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, "vehicle_csv_lines")
-    return spread_if_small(spark.read.schema(schema.EXPORT_LINES).parquet(path), path, LINE_BLOCK)
+    return spark.read.schema(schema.EXPORT_LINES).parquet(table_path(data_dir, "vehicle_csv_lines"))
 
 
 def read_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.BOXES).parquet(table_path(data_dir, "area_boxes"))
 
 
-def stream_readings(
-    spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES
-) -> DataFrame:
-    path = table_path(data_dir, "vehicle_readings")
-    return stream_parquet(spark, path, schema.READINGS, batch_bytes)
+def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, "vehicle_readings"), schema.READINGS)
 
 
 def stream_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, "vehicle_csv_lines")
-    return spread_if_small(stream_parquet(spark, path, schema.EXPORT_LINES), path, LINE_BLOCK)
-
-
-def spread_if_small(rows: DataFrame, path: str, block: str) -> DataFrame:
-    """Deal the blocks of ``rows`` out to all cores if ``path``, their source, is one small file."""
-    spark = rows.sparkSession
-    size, cores = SharedPath(spark, path).file_bytes(), spark.sparkContext.defaultParallelism
-    if size is None or size > cores * SMALL_FILE_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, F.expr(block))
+    return stream_parquet(spark, table_path(data_dir, "vehicle_csv_lines"), schema.EXPORT_LINES)
 
 
 def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    columns: StructType | str,
-    batch_bytes: int | None = BATCH_BYTES,
-    batch_files: int | None = None,
+    spark: SparkSession, path: str, columns: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder and the files that are added to it later.
+    """Stream a Parquet file, or a folder and the files that are added below it later.
 
-    A batch has at most ``batch_files``, if that is given. Else it has at least one file and
-    otherwise at most ``batch_bytes``; with ``None`` it has all files that are there.
+    A batch has at least one file, and otherwise at most ``batch_bytes``, or ``BATCH_BYTES``.
     """
-    if SharedPath(spark, path).file_bytes() is not None:
+    if SharedPath(spark, path).is_file():
         # The file source takes folders and patterns only: give it a pattern with one match.
         folder, slash, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(columns)
-    if batch_files is not None:
-        reader = reader.option("maxFilesPerTrigger", batch_files)
-    elif batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(columns).option("recursiveFileLookup", True)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
     # By default, files a week older than the newest one seen would be passed over in silence.
     return reader.option("maxFileAge", "36500d").parquet(path)

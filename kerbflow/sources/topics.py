@@ -3,22 +3,16 @@
 Both kinds deliver and accept rows of ``schema.MESSAGES``.
 """
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.schema import MESSAGES
-from kerbflow.sources.tables import (
-    BATCH_BYTES,
-    MESSAGE_BLOCK,
-    spread_if_small,
-    stream_parquet,
-    table_path,
-)
+from kerbflow.sources.tables import stream_parquet, table_path
 from kerbflow.workspace import SharedPath
 
 KAFKA_FORMAT = "kafka"
@@ -26,13 +20,21 @@ KAFKA_FORMAT = "kafka"
 # The topic that the feed and the monitors use unless they are given another.
 DEFAULT_TOPIC_NAME = "vehicles_topic"
 
+# A backlog in Kafka is taken in batches of this many messages for each core, about ten seconds of
+# parsing, and a busy partition is read in this many parts for each core.
+OFFSETS_PER_CORE = 500_000
+TASKS_PER_CORE = 2
+
+# Called with a batch of messages and a name that is the same whenever that batch is sent again.
+Publisher = Callable[[DataFrame, str], None]
+
 
 class Topic(Protocol):
     def subscribe(self, spark: SparkSession, job_folder: str, only_new: bool = False) -> DataFrame:
         """Stream all messages, or only those published since the job was first started."""
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages to the topic."""
+    def publisher(self, spark: SparkSession) -> Publisher:
+        """Make the topic ready for subscribers, and give the function that sends to it."""
 
 
 @dataclass(frozen=True)
@@ -40,33 +42,41 @@ class FolderTopic:
     """Messages in Parquet files, batched as by ``stream_parquet``. Publishing is exactly-once."""
 
     path: str
-    batch_bytes: int | None = BATCH_BYTES
-    batch_files: int | None = None
+    batch_bytes: int | None = None
 
     def subscribe(self, spark: SparkSession, job_folder: str, only_new: bool = False) -> DataFrame:
-        messages = stream_parquet(spark, self.path, MESSAGES, self.batch_bytes, self.batch_files)
+        messages = stream_parquet(spark, self.path, MESSAGES, self.batch_bytes)
         if only_new:
             # The marker dates the first start, so a restart does not skip what came in between.
             folder = SharedPath(spark, job_folder)
             folder.make_marker("subscribed")
             since = F.timestamp_millis(F.lit(folder.modified_millis("subscribed")))
             messages = messages.where(F.col("_metadata.file_modification_time") >= since)
-        return spread_if_small(messages, self.path, MESSAGE_BLOCK)
+        return messages
+
+    def publisher(self, spark: SparkSession) -> Publisher:
+        folder = SharedPath(spark, self.path)
+        folder.make_folder("_sending")
+
+        def publish(messages: DataFrame, name: str) -> None:
+            if not folder.has(name):
+                staged = f"_sending/{uuid.uuid4().hex}"
+                messages.write.parquet(f"{self.path}/{staged}")
+                folder.move(staged, name)
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.path)
+        return publish
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
-        return spark.read.schema(MESSAGES).parquet(self.path)
+        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs the ``spark-sql-kafka-0-10`` package. Publishing is at-least-once.
 
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger``, or ``minPartitions``
-    to read one busy partition with many tasks.
+    ``options`` go to the connector. Unless they say otherwise, ``maxOffsetsPerTrigger`` bounds a
+    batch and ``minPartitions`` spreads a busy partition over all cores.
     """
 
     servers: str
@@ -74,11 +84,14 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, job_folder: str, only_new: bool = False) -> DataFrame:
+        cores = spark.sparkContext.defaultParallelism
         records = (
             spark.readStream.format(KAFKA_FORMAT)
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", self.name)
             .option("startingOffsets", "latest" if only_new else "earliest")
+            .option("maxOffsetsPerTrigger", OFFSETS_PER_CORE * cores)
+            .option("minPartitions", TASKS_PER_CORE * cores)
             .options(**self.options)
             .load()
         )
@@ -89,16 +102,15 @@ class KafkaTopic:
             F.col("value").alias("payload"),
         )
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return (
-            messages.select(F.col("payload").alias("value"))
-            .writeStream.format(KAFKA_FORMAT)
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("topic", self.name)
-            .options(**self.options)
-        )
+    def publisher(self, spark: SparkSession) -> Publisher:
+        def publish(messages: DataFrame, name: str) -> None:
+            writer = messages.select(F.col("payload").alias("value")).write.format(KAFKA_FORMAT)
+            writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
+            writer.options(**self.options).mode("append").save()
+
+        return publish
 
 
-def stored_topic(data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> FolderTopic:
+def stored_topic(data_dir: str, batch_bytes: int | None = None) -> FolderTopic:
     """The messages table of a data folder, as a topic to subscribe to."""
     return FolderTopic(table_path(data_dir, "vehicle_messages"), batch_bytes)

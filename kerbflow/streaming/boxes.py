@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerbflow.functions.times import Windows
 from kerbflow.operators.areas import box_speed_statistics
+from kerbflow.sinks.tables import AppendTable
 from kerbflow.streaming.jobs import StreamJob, start_upserting
 from kerbflow.streaming.monitors import area_records
 
@@ -18,6 +19,16 @@ def start_box_statistics(
     """Keep the table ``statistics`` with the speeds per box and window of a message stream.
 
     ``boxes`` is a stored table. One that is added to it counts from the job's next start on.
+    A restart is refused if a box has got other bounds, since its windows would mix two areas.
     """
+    _note_bounds(boxes.select("box_id", "lat_min", "lat_max", "lon_min", "lon_max"), folder)
     statistics = box_speed_statistics(area_records(messages), boxes, Windows(seconds))
     return start_upserting(statistics, ["box_id", "window_start"], folder, "statistics", interval)
+
+
+def _note_bounds(bounds: DataFrame, folder: str) -> None:
+    known = AppendTable(bounds.sparkSession, f"{folder}/boxes", bounds.schema)
+    unknown = bounds.subtract(known.read())
+    if changed := unknown.join(known.read(), "box_id", "left_semi").first():
+        raise ValueError(f"{folder} was set up differently: box {changed.box_id} had other bounds")
+    known.write(unknown)

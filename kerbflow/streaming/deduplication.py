@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.times import time_then_id
 from kerbflow.schema import NUMBER_FIELDS, READINGS
 from kerbflow.sinks.tables import AppendTable, KeyedTable
 from kerbflow.streaming.jobs import StreamJob, start_batches
+from kerbflow.workspace import cached
 
 RECORD = ("event_time", "vehicle_id", "vehicle_type", *NUMBER_FIELDS)
 
@@ -26,19 +28,18 @@ def start_deduplication(
     records = KeyedTable(spark, f"{folder}/records", columns, RECORD, "event_time")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = seen.unseen(batch.distinct(), ["reading_id"], before=batch_id)
-        counted = _first_deliveries(new.withColumn("deliveries", F.lit(1)))
-        records.merge(counted, batch_id, _first_deliveries)
-        seen.write(batch, batch_id)
+        with cached(batch.distinct()) as deliveries:
+            new = seen.unseen(deliveries, ["reading_id"], before=batch_id)
+            counted = _first_deliveries(new.withColumn("deliveries", F.lit(1)))
+            records.merge(counted, batch_id, _first_deliveries)
+            seen.write(new, batch_id)
 
     return StreamJob([start_batches(readings, store, folder, interval)], {"records": records.read})
 
 
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    # Time and id as one number, not a struct, which keeps the aggregation hashed instead of sorted.
-    arrival = F.expr(f"unix_micros(ingest_time) * {2**64}BD + reading_id")
     return (
-        deliveries.withColumn("arrival", arrival)
+        deliveries.withColumn("arrival", time_then_id("ingest_time", "reading_id"))
         .groupBy(*RECORD)
         .agg(
             F.min_by("reading_id", "arrival").alias("reading_id"),

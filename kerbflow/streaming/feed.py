@@ -1,34 +1,59 @@
 """The feed, which publishes CSV exports to the topic, and the jobs that sort its messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.loads.imports import import_exports
 from kerbflow.operators.quality import message_health
-from kerbflow.sources.exports import lines_to_messages, rejected_lines
+from kerbflow.schema import EXPORT_LINES
+from kerbflow.sinks.tables import AppendTable
+from kerbflow.sources.exports import messages_among, rejects_among, route_lines
 from kerbflow.sources.messages import complete_records, rejected_messages
+from kerbflow.sources.tables import stream_parquet
 from kerbflow.sources.topics import Topic
-from kerbflow.streaming.jobs import (
-    StreamJob,
-    start_appending,
-    start_query,
-    start_together,
-    start_upserting,
-)
+from kerbflow.streaming.jobs import StreamJob, start_appending, start_batches, start_upserting
+from kerbflow.streaming.passes import Passes
+from kerbflow.workspace import SharedPath, cached
 
 
 def start_feed(
     lines: DataFrame, topic: Topic, folder: str, interval: str | None = None
 ) -> StreamJob:
     """Publish a stream of export lines; bad ones go to the table ``rejected_lines`` instead."""
+    spark = lines.sparkSession
+    publish, rejected = topic.publisher(spark), _rejected_lines(spark, folder)
 
-    def publishing() -> StreamJob:
-        writer = topic.publisher(lines_to_messages(lines))
-        query = start_query(lines.sparkSession, writer, f"{folder}/checkpoint", interval)
-        return StreamJob([query], {})
+    def store(routed: DataFrame, batch_id: int) -> None:
+        feed = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(routed):
+            publish(messages_among(routed), f"{feed}-{batch_id}")
+            rejected.write(rejects_among(routed), batch_id)
 
-    def setting_aside() -> StreamJob:
-        return start_appending(rejected_lines(lines), folder, "rejected_lines", interval)
+    query = start_batches(route_lines(lines), store, folder, interval)
+    return StreamJob([query], {"rejected_lines": rejected.read})
 
-    return start_together(publishing, setting_aside)
+
+def start_file_feed(
+    spark: SparkSession,
+    files: str,
+    topic: Topic,
+    folder: str,
+    interval: str | None = None,
+    batch_bytes: int | None = None,
+) -> StreamJob:
+    """Publish the CSV ``files``, and at every ``interval`` what is new, grown or replaced there.
+
+    The lines are first noted in the table ``lines`` in ``folder``, as ``import_exports`` says.
+    """
+    SharedPath(spark, folder).make_folder("lines")
+    lines = stream_parquet(spark, f"{folder}/lines", EXPORT_LINES, batch_bytes)
+
+    def start_pass() -> StreamingQuery:
+        import_exports(spark, files, f"{folder}/lines")
+        return start_feed(lines, topic, folder).queries[0]
+
+    results = {"rejected_lines": _rejected_lines(spark, folder).read}
+    return StreamJob([Passes(start_pass, interval)], results)
 
 
 def start_record_table(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -44,3 +69,8 @@ def start_quarantine(messages: DataFrame, folder: str, interval: str | None = No
 def start_health_table(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep the table ``health`` with the counts of ``message_health`` per minute."""
     return start_upserting(message_health(messages), ["window_start"], folder, "health", interval)
+
+
+def _rejected_lines(spark: SparkSession, folder: str) -> AppendTable:
+    columns = f"{EXPORT_LINES}, reason string, field_name string"
+    return AppendTable(spark, f"{folder}/rejected_lines", columns)

@@ -4,34 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.speeds import SUMMARY, merged_summary
-from kerbflow.functions.times import MINUTE, Windows
+from kerbflow.functions.times import Windows, time_then_id
 from kerbflow.functions.values import finite_or_null
 from kerbflow.operators.filters import has_position, has_speed, has_vehicle, has_vehicle_and_time
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.operators.speeds import speed_statistics, with_end_and_mean
 from kerbflow.schema import LOCATION
 from kerbflow.sinks.tables import KeyedTable
-from kerbflow.streaming.jobs import StreamJob, start_appending, start_batches, start_upserting
-
-# Without this, every reading of a shared id would be sent to the one task that has its session.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+from kerbflow.streaming.jobs import StreamJob, start_batches
 
 
 def start_last_positions(
     readings: DataFrame, folder: str, interval: str | None = None
 ) -> StreamJob:
     """Keep the table ``positions`` with each vehicle's newest reading by its own clock."""
-    speed = finite_or_null("speed_kmh").alias("speed_kmh")
-    reading = F.struct("event_time", "reading_id", "vehicle_type", *LOCATION, speed)
-    newest = (
-        readings.where(has_vehicle_and_time() & has_position())
-        .groupBy("vehicle_id")
-        .agg(F.max(reading).alias("newest"))
-        .select("vehicle_id", "newest.*")
-    )
-    return start_upserting(newest, ["vehicle_id"], folder, "positions", interval)
+    values = ("event_time", "reading_id", *LOCATION, "speed_kmh")
+    usable = readings.where(has_vehicle_and_time() & has_position())
+    usable = usable.withColumn("speed_kmh", finite_or_null("speed_kmh"))
+    usable = usable.select("vehicle_id", "vehicle_type", *values)
+    table = KeyedTable(readings.sparkSession, f"{folder}/positions", usable.schema, ["vehicle_id"])
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["vehicle_id"], [F.desc("event_time"), F.desc("reading_id")], 1)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # With the one text among the keys, readings are reduced in a hash table and not sorted.
+        dated = batch.withColumn("order", time_then_id("event_time", "reading_id"))
+        last = (F.max_by(name, "order").alias(name) for name in values)
+        per_type = dated.groupBy("vehicle_id", "vehicle_type").agg(*last)
+        table.merge(newest(per_type), batch_id, newest)
+
+    return StreamJob([start_batches(usable, store, folder, interval)], {"positions": table.read})
 
 
 def start_latest_statistics(
@@ -58,32 +61,3 @@ def start_latest_statistics(
     speeds = usable.select("vehicle_id", "ingest_time", "speed_kmh")
     query = start_batches(speeds, store, folder, interval)
     return StreamJob([query], {"statistics": lambda: with_end_and_mean(table.read(), windows)})
-
-
-def start_silence_alerts(
-    readings: DataFrame,
-    folder: str,
-    silence_seconds: int = 5 * MINUTE,
-    lateness_seconds: int = MINUTE,
-    interval: str | None = None,
-) -> StreamJob:
-    """Append a row to the table ``alerts`` whenever a vehicle has stopped reporting.
-
-    The alert is written once the broker's clock is ``silence_seconds`` and ``lateness_seconds``
-    past the vehicle's last reading, and the vehicle then leaves the state. A reading that is
-    itself that far behind the stream is passed over.
-    """
-    spell = F.session_window("ingest_time", f"{silence_seconds} seconds")
-    alerts = (
-        readings.where(has_vehicle())
-        .select("vehicle_id", "ingest_time")
-        .withWatermark("ingest_time", f"{lateness_seconds} seconds")
-        .groupBy("vehicle_id", spell)
-        .agg(
-            F.min("ingest_time").alias("heard_since"),
-            F.max("ingest_time").alias("last_heard_at"),
-            F.count("*").alias("readings"),
-        )
-        .drop("session_window")
-    )
-    return start_appending(alerts, folder, "alerts", interval, _MERGE_BEFORE_SHUFFLE)

@@ -1,64 +1,63 @@
-"""Jobs that keep every state of a result, for streams whose batches are periods of ``ingest_time``.
+"""Jobs that keep the state of a result after every period of ``ingest_time``.
 
-``play_periods`` makes such a stream from stored readings.
+The stream is read once into summaries per period, and each period's rows follow from those. In
+order of time a period's rows are only appended; input in any other order gives the same tables.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.speeds import SUMMARY, speed_summary
+from kerbflow.functions.speeds import SUMMARY, merged_summary
 from kerbflow.functions.times import MINUTE, TEN_SECONDS, Windows, floor_time
-from kerbflow.operators.locations import busiest, location_counts
-from kerbflow.operators.speeds import with_end_and_mean
-from kerbflow.schema import WINDOW
-from kerbflow.sinks.tables import AppendTable
-from kerbflow.sources.replay import replayed
-from kerbflow.streaming.jobs import AS_ROWS_ARRIVE, StreamJob, start_batches
+from kerbflow.operators.locations import location_counts, most_frequent_first
+from kerbflow.operators.ranking import top_per_group
+from kerbflow.operators.speeds import speed_statistics, with_end_and_mean
+from kerbflow.schema import LOCATION, WINDOW
+from kerbflow.sinks.tables import KeyedTable
+from kerbflow.streaming.jobs import StreamJob, start_batches
 
 PERIOD_SECONDS = 30 * MINUTE
 
-
-def play_periods(
-    readings: DataFrame, start: Callable[[DataFrame], StreamJob], seconds: int = PERIOD_SECONDS
-) -> StreamJob:
-    """Run the job that ``start`` begins with one batch per period, in time order, and stop it.
-
-    The stream that it is given has the start of the period in ``batch_start``.
-    """
-    batch_start = floor_time("ingest_time", seconds)
-    with replayed(readings, F.unix_seconds(batch_start)) as replay:
-        with start(replay.stream.withColumn("batch_start", batch_start)) as job:
-            replay.play(job.catch_up)
-    return job
+_GROUP = ["window_start", *LOCATION]
+_COUNT = "window_start timestamp, latitude double, longitude double, freq bigint"
 
 
 def start_revision_log(
     readings: DataFrame,
     folder: str,
     windows: Windows = TEN_SECONDS,
-    interval: str | None = AS_ROWS_ARRIVE,
+    period_seconds: int = PERIOD_SECONDS,
+    interval: str | None = None,
 ) -> StreamJob:
-    """Log the speed statistics of a window of ``event_time`` whenever a batch changes them.
+    """Log the speed statistics of a window of ``event_time`` for each period that changes them.
 
-    The result ``revisions`` is the whole log, numbered per window; ``current`` has the newest
-    revision of each window.
+    The result ``revisions`` is the whole log, numbered per window, with the period's start in
+    ``batch_start``; ``current`` has the newest revision of each window.
     """
-    columns = f"{WINDOW}, batch_start timestamp, mean_speed double, {SUMMARY}"
-    log = AppendTable(readings.sparkSession, f"{folder}/revisions", columns)
-    totals = readings.groupBy(windows.newest_start("event_time").alias("window_start")).agg(
-        *speed_summary(), F.max("batch_start").alias("batch_start")
-    )
+    spark, key = readings.sparkSession, ["window_start", "batch_start"]
+    columns = f"window_start timestamp, batch_start timestamp, {SUMMARY}"
+    arrivals = KeyedTable(spark, f"{folder}/arrivals", columns, key, "window_start")
+    columns = f"{WINDOW}, revision int, batch_start timestamp, mean_speed double, {SUMMARY}"
+    log = KeyedTable(spark, f"{folder}/revisions", columns, key)
+    so_far = Window.partitionBy("window_start").orderBy("batch_start")
 
-    def revisions() -> DataFrame:
-        order = Window.partitionBy("window_start").orderBy("count_speed")
-        is_last = F.lead("count_speed").over(order).isNull()
-        return log.read().withColumns(
-            {"revision": F.row_number().over(order), "is_current": is_last}
+    def store(batch: DataFrame, batch_id: int) -> None:
+        summaries = speed_statistics(batch, ["batch_start"], windows, "event_time")
+        arrivals.merge(summaries, batch_id, lambda both: both.groupBy(*key).agg(*merged_summary()))
+        changed = arrivals.read_batches(batch_id).groupBy("window_start")
+        changed = changed.agg(F.min("batch_start").alias("first_changed"))
+        totals = arrivals.lookup(changed, ["window_start"]).select(
+            *key, F.row_number().over(so_far).alias("revision"), *merged_summary(so_far)
         )
+        revised = totals.join(changed, "window_start").where("batch_start >= first_changed")
+        log.write(with_end_and_mean(revised, windows), batch_id)
+
+    def revisions() -> DataFrame:
+        return log.read().withColumn("is_current", F.lead("revision").over(so_far).isNull())
 
-    query = start_batches(with_end_and_mean(totals, windows), log.write, folder, interval)
+    period = floor_time("ingest_time", period_seconds).alias("batch_start")
+    speeds = readings.select(period, "event_time", "speed_kmh")
+    query = start_batches(speeds, store, folder, interval)
     views = {"revisions": revisions, "current": lambda: revisions().where("is_current")}
     return StreamJob([query], views)
 
@@ -66,28 +65,58 @@ def start_revision_log(
 def start_leader_history(
     rounded: DataFrame,
     folder: str,
-    windows: Windows = TEN_SECONDS,
+    seconds: int = 10,
     places: int = 5,
-    interval: str | None = AS_ROWS_ARRIVE,
+    period_seconds: int = PERIOD_SECONDS,
+    interval: str | None = None,
 ) -> StreamJob:
-    """Append the running top list of window and location to the table ``history`` per batch.
+    """Keep in the table ``history`` the top list of window and location after each period."""
+    if period_seconds % seconds:
+        raise ValueError(f"a period of {period_seconds} s is no multiple of {seconds} s")
+    spark, windows = rounded.sparkSession, Windows(seconds)
+    counts = KeyedTable(spark, f"{folder}/counts", _COUNT, _GROUP, "window_start")
+    columns = f"batch_start timestamp, {_COUNT}"
+    leaders = KeyedTable(spark, f"{folder}/period_leaders", columns, ["batch_start"])
+    columns = f"batch_start timestamp, place int, {WINDOW}, {_COUNT.partition(', ')[2]}"
+    history = KeyedTable(spark, f"{folder}/history", columns, ["batch_start", "place"])
+
+    def added(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_GROUP).agg(F.sum("freq").alias("freq"))
+
+    def leading(groups: DataFrame) -> DataFrame:
+        dated = groups.withColumn("batch_start", floor_time("window_start", period_seconds))
+        return top_per_group(dated, ["batch_start"], most_frequent_first("window_start"), places)
+
+    def leading_again(both: DataFrame) -> DataFrame:
+        """Counts only grow, so a period's leaders are among its old ones and its changed groups."""
+        return leading(both.groupBy(*_GROUP).agg(F.max("freq").alias("freq")))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts.merge(location_counts(batch, windows=windows), batch_id, added)
+        leaders.merge(leading(counts.read_batches(batch_id)), batch_id, leading_again)
+        lists = _running_leaders(leaders.read(), places).withColumn("window_end", windows.end())
+        changes = lists.select(*history.schema.names).subtract(history.read(before=batch_id))
+        history.write(changes, batch_id)
+
+    query = start_batches(rounded.select("ingest_time", *LOCATION), store, folder, interval)
+    return StreamJob([query], {"history": history.read})
 
-    The period must be a multiple of the window. Then a batch has all rows of its windows, and the
-    previous top list is the only state that is needed.
+
+def _running_leaders(leaders: DataFrame, places: int) -> DataFrame:
+    """The best groups up to each period, from the few ``leaders`` of each period alone.
+
+    A group takes a place if it beats the holder, and the loser goes on to try the next place.
     """
-    columns = (
-        f"batch_start timestamp, place int, {WINDOW}, "
-        "latitude double, longitude double, freq bigint"
+    order = Window.orderBy("batch_start", *_GROUP)
+    entry = F.struct((-F.col("freq")).alias("lack"), *_GROUP)
+    rows, names = leaders.withColumn("trying", entry), [f"place_{n}" for n in range(places)]
+    for name in names:
+        holder = F.min("trying").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        loser = F.when(F.isnotnull("holder"), F.greatest("holder", "trying"))
+        contest = {name: F.least("holder", "trying"), "trying": loser}
+        rows = rows.withColumn("holder", holder).withColumns(contest)
+    holders = F.array_compact(F.array(*map(F.min, names)))
+    lists = rows.groupBy("batch_start").agg(holders.alias("top"))
+    return lists.select("batch_start", F.posexplode("top")).selectExpr(
+        "batch_start", "pos + 1 AS place", "-col.lack AS freq", *(f"col.{name}" for name in _GROUP)
     )
-    history = AppendTable(rounded.sparkSession, f"{folder}/history", columns)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        leaders = busiest(location_counts(batch, ["batch_start"], windows), places)
-        previous = history.last_batch(before=batch_id)
-        if previous is not None:
-            both = leaders.unionByName(history.read_batch(previous))
-            newest = F.max("batch_start").over(Window.partitionBy())
-            leaders = busiest(both.withColumn("batch_start", newest), places)
-        history.write(leaders, batch_id)
-
-    return StreamJob([start_batches(rounded, store, folder, interval)], {"history": history.read})

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.session import default_settings, runs_on_one_machine
 from kerbflow.sinks.tables import KeyedTable
+from kerbflow.streaming.passes import Passes
 from kerbflow.workspace import SharedPath
 
 # Jobs take an ``interval`` between batches, such as "5 seconds" or this one. Without an interval
@@ -33,7 +34,7 @@ _starting = threading.Lock()
 class StreamJob:
     """A job's queries and the results they maintain. A ``with`` block stops it at its end."""
 
-    queries: Sequence[StreamingQuery]
+    queries: Sequence[StreamingQuery | Passes]
     results: Mapping[str, Callable[[], DataFrame]]
 
     def read(self, result: str) -> DataFrame:
@@ -68,29 +69,20 @@ def start_batches(
     store: Callable[[DataFrame, int], None],
     folder: str,
     interval: str | None = None,
-    mode: str = "update",
 ) -> StreamingQuery:
     """Hand each batch of ``stream`` to ``store``, which must tolerate seeing the last one again.
 
     Filters and projections belong in ``stream``: from within ``store`` they do not reach the scan.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
-    # A batch without input has something to write only when it emits windows that have closed.
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
-    return start_query(stream.sparkSession, writer, f"{folder}/checkpoint", interval, idle_batches)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
+    return start_query(stream.sparkSession, writer, f"{folder}/checkpoint", interval)
 
 
-def start_appending(
-    stream: DataFrame,
-    folder: str,
-    name: str,
-    interval: str | None,
-    settings: Mapping[str, str] | None = None,
-) -> StreamJob:
+def start_appending(stream: DataFrame, folder: str, name: str, interval: str | None) -> StreamJob:
     """Append ``stream`` exactly once to the plain Parquet table ``name`` in ``folder``."""
     spark, path = stream.sparkSession, f"{folder}/{name}"
     writer = stream.writeStream.format("parquet").option("path", path)
-    query = start_query(spark, writer, f"{path}_checkpoint", interval, settings)
+    query = start_query(spark, writer, f"{path}_checkpoint", interval)
     return StreamJob([query], {name: lambda: spark.read.schema(stream.schema).parquet(path)})
 
 
@@ -116,14 +108,10 @@ def start_together(*starters: Callable[[], StreamJob]) -> StreamJob:
 
 
 def start_query(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    interval: str | None,
-    settings: Mapping[str, str] | None = None,
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Start ``writer``, or resume it from where ``checkpoint`` says it was."""
-    defaults = {**_STATE_SETTINGS, **(settings or {})}
+    defaults = dict(_STATE_SETTINGS)
     # State keeps the partitions of its first start, so they should fit the cores. A cluster may
     # still be growing then, and gets no fewer than Spark's default.
     cores = spark.sparkContext.defaultParallelism

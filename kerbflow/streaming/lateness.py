@@ -4,8 +4,6 @@ Spark's own watermark advances between batches, so what it drops depends on how
 Here lateness follows from the rows alone, and a replay gives the same tables as the live run.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +12,18 @@ from kerbflow.functions.speeds import SUMMARY, merged_summary, speed_summary
 from kerbflow.functions.times import Windows, add_seconds, floor_time
 from kerbflow.operators.filters import has_speed, has_vehicle_and_time, within_ceiling
 from kerbflow.operators.joins import join_lookup
-from kerbflow.operators.offsets import closing_offsets, partition_progress
+from kerbflow.operators.offsets import closing_offsets, own_and_closed_window
 from kerbflow.operators.speeds import with_end_and_mean
 from kerbflow.schema import ENVELOPE, MESSAGE_KEY
-from kerbflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from kerbflow.sinks.tables import AppendTable, KeyedTable
 from kerbflow.sources.messages import parse_messages
-from kerbflow.streaming.jobs import StreamJob, start_appending, start_batches, start_together
+from kerbflow.streaming.jobs import StreamJob, start_batches
 from kerbflow.streaming.monitors import AREA_FIELDS
 from kerbflow.workspace import cached
 
 _TOTALS = f"window_start timestamp, {SUMMARY}, late_count bigint"
+_USED = f"{ENVELOPE}, latitude double, longitude double, speed_kmh double"
+_FIRSTS = "topic_partition bigint, window_start timestamp, closes timestamp, topic_offset bigint"
 
 
 def start_area_deadline(
@@ -37,35 +37,44 @@ def start_area_deadline(
     """Keep the tables ``statistics`` and ``late`` for the messages inside ``box``.
 
     A message is late if any earlier message of its partition was stamped ``grace_seconds`` or
-    more after the end of its window. Like a topic, the stream must bring each partition's offsets
-    in rising order from batch to batch; within a batch any order will do.
+    more after the end of its window. Offsets may come in any order: the job keeps the messages
+    inside the box and the first offset of each partition and window, and judges a window again
+    when it gets new messages or an earlier offset turns out to have closed it.
     """
     spark = messages.sparkSession
-    used = within_ceiling() & box.holds()
-    values = [F.when(used, F.col(name)).alias(name) for name in AREA_FIELDS]
-    parsed = parse_messages(messages, AREA_FIELDS).select(*MESSAGE_KEY, "ingest_time", *values)
+    is_used = within_ceiling() & box.holds()
+    values = [F.when(is_used, F.col(name)).alias(name) for name in AREA_FIELDS]
+    parsed = parse_messages(messages, AREA_FIELDS).select(
+        *MESSAGE_KEY, "ingest_time", *values, *own_and_closed_window(seconds, grace_seconds)
+    )
     key = ["window_start"]
-    statistics = KeyedTable(spark, f"{folder}/statistics", _TOTALS, key, "window_start")
-    late = AppendTable(spark, f"{folder}/late", parsed.schema)
-    progress = SnapshotTable(spark, f"{folder}/progress", ENVELOPE)
-    is_late = F.coalesce(F.col("topic_offset") > F.col("closing_offset"), F.lit(False))
+    firsts = AppendTable(spark, f"{folder}/first_offsets", _FIRSTS)
+    used = AppendTable(spark, f"{folder}/used", f"{_USED}, window_start timestamp", "window_start")
+    statistics = KeyedTable(spark, f"{folder}/statistics", _TOTALS, key)
+    late = AppendTable(spark, f"{folder}/late", _USED)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # One row per partition stands for all its messages in earlier batches.
-        consumed = progress.read(before=batch_id)
-        with cached(batch):
-            if progress.last_batch(before=batch_id) is not None:
-                _require_rising_offsets(batch, consumed)
-            so_far = batch.unionByName(consumed, allowMissingColumns=True)
-            inside = batch.where(F.col("speed_kmh").isNotNull())
-            judged = join_lookup(
-                inside.withColumn("window_start", floor_time("ingest_time", seconds)),
-                closing_offsets(so_far, seconds, grace_seconds),
-                ["topic_partition", "window_start"],
-            )
-            late.write(judged.where(is_late), batch_id)
-            _add_to(statistics, judged, is_late, batch_id)
-            progress.merge(partition_progress(batch), batch_id, partition_progress)
+        # Used messages stay apart; all others of a partition and window become one row.
+        place = ["topic_partition", "window_start", "closes"]
+        own = F.when(F.col("speed_kmh").isNotNull(), F.col("topic_offset")).alias("own")
+        least = [F.min(name).alias(name) for name in ("topic_offset", "ingest_time", *AREA_FIELDS)]
+        with cached(batch.groupBy(*place, own).agg(*least)) as reduced:
+            firsts.write(reduced.groupBy(*place).agg(least[0]), batch_id)
+            used.write(reduced.where("own IS NOT NULL"), batch_id)
+        judge(batch_id)
+
+    def judge(batch_id: int) -> None:
+        known = _new_and_earlier(firsts.read_batches(batch_id), firsts.read(before=batch_id))
+        offset, arrived = F.col("topic_offset"), used.read_batches(batch_id)
+        closers = closing_offsets(known, now=offset, before=F.when(~F.col("new"), offset))
+        moved = closers.where("NOT now <=> before")
+        with cached(moved.select(*key).union(arrived.select(*key)).distinct()) as windows:
+            members = _new_and_earlier(arrived, used.lookup(windows, key, before=batch_id))
+            judged = join_lookup(members, closers, ["topic_partition", "window_start"])
+            is_late = F.expr("(topic_offset > now) IS TRUE")
+            was_late = F.expr("(NOT new AND topic_offset > before) IS TRUE")
+            late.write(judged.where(is_late & ~was_late), batch_id)
+            statistics.write(judged.groupBy(*key).agg(*_totals(is_late)), batch_id)
 
     results = {
         "statistics": lambda: with_end_and_mean(statistics.read(), Windows(seconds)),
@@ -85,45 +94,34 @@ def start_vehicle_deadline(
 
     A reading is late if it reached the broker ``grace_seconds`` or more after its window's end.
     """
-    key = ["vehicle_id", "window_start"]
+    spark, key = readings.sparkSession, ["vehicle_id", "window_start"]
     columns = f"vehicle_id string, {_TOTALS}"
-    table = KeyedTable(readings.sparkSession, f"{folder}/statistics", columns, key, "window_start")
-    usable = readings.where(has_vehicle_and_time() & has_speed())
-    start = floor_time("event_time", seconds)
+    statistics = KeyedTable(spark, f"{folder}/statistics", columns, key, "window_start")
+    late = AppendTable(spark, f"{folder}/late", readings.schema)
+    start = floor_time("event_time", seconds).alias("window_start")
     is_late = F.col("ingest_time") >= add_seconds(start, seconds + grace_seconds)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _add_to(table, batch, F.col("late"), batch_id)
+    def merged(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(*merged_summary(), F.sum("late_count").alias("late_count"))
 
-    def counting() -> StreamJob:
-        marked = usable.withColumns({"window_start": start, "late": is_late})
-        query = start_batches(marked.select(*key, "speed_kmh", "late"), store, folder, interval)
-        return StreamJob(
-            [query], {"statistics": lambda: with_end_and_mean(table.read(), Windows(seconds))}
-        )
-
-    def setting_aside() -> StreamJob:
-        return start_appending(usable.where(is_late), folder, "late", interval)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            late.write(batch.where(is_late), batch_id)
+            totals = batch.groupBy("vehicle_id", start).agg(*_totals(is_late))
+            statistics.merge(totals, batch_id, merged)
 
-    return start_together(counting, setting_aside)
+    results = {
+        "statistics": lambda: with_end_and_mean(statistics.read(), Windows(seconds)),
+        "late": late.read,
+    }
+    usable = readings.where(has_vehicle_and_time() & has_speed())
+    return StreamJob([start_batches(usable, store, folder, interval)], results)
 
 
-def _add_to(table: KeyedTable, rows: DataFrame, is_late: Column, batch_id: int) -> None:
+def _totals(is_late: Column) -> list[Column]:
     in_time = speed_summary(F.when(~is_late, F.col("speed_kmh")))
-    totals = rows.groupBy(*table.key).agg(*in_time, F.count_if(is_late).alias("late_count"))
-    table.merge(totals, batch_id, lambda parts: _merged(parts, table.key))
-
-
-def _merged(parts: DataFrame, key: Sequence[str]) -> DataFrame:
-    return parts.groupBy(*key).agg(*merged_summary(), F.sum("late_count").alias("late_count"))
+    return [*in_time, F.count_if(is_late).alias("late_count")]
 
 
-def _require_rising_offsets(batch: DataFrame, consumed: DataFrame) -> None:
-    firsts = batch.groupBy("topic_partition").agg(F.min("topic_offset").alias("first_offset"))
-    both = firsts.join(consumed, "topic_partition")
-    behind = both.where(F.col("first_offset") <= F.col("topic_offset")).first()
-    if behind is not None:
-        raise ValueError(
-            f"partition {behind.topic_partition} delivered offset {behind.first_offset} "
-            f"after offset {behind.topic_offset}"
-        )
+def _new_and_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    return new.withColumn("new", F.lit(True)).union(earlier.withColumn("new", F.lit(False)))

@@ -1,33 +1,45 @@
 """The two monitors: each reads the topic once and keeps two tables up to date."""
 
-from collections.abc import Sequence
-from contextlib import nullcontext
+import math
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.box import Bounds, Box
+from kerbflow.functions.times import MICROS
 from kerbflow.operators.filters import SPEED_CEILING_KMH, has_position, within_ceiling
 from kerbflow.schema import LOCATION
 from kerbflow.sinks.listeners import Listener
-from kerbflow.sinks.tables import AppendTable
+from kerbflow.sinks.plain import PlainTable
+from kerbflow.sinks.tables import AppendTable, KeyedTable
 from kerbflow.sources.messages import complete_records, parse_messages
 from kerbflow.sources.topics import Topic
+from kerbflow.streaming.closings import NEVER, Closings
 from kerbflow.streaming.jobs import StreamJob, start_batches
+from kerbflow.streaming.passes import Passes
 from kerbflow.streaming.results import (
+    GROUP_COLUMNS,
+    GROUP_KEY,
     MERGE_COLUMNS,
     BusiestLocations,
     Result,
     SpeedStatistics,
     VehicleTopLocations,
-    groups_of,
+    memberships,
+    merge_groups,
     summarize_groups,
 )
-from kerbflow.workspace import cached, claim_folder
+from kerbflow.workspace import cached, checkpointed, claim_folder
 
 AREA_FIELDS = (*LOCATION, "speed_kmh")
 
+# The time at which a task meets a row. ``current_timestamp`` is the same for a whole batch.
+_PROCESSING_TIME = "timestamp_millis(bigint(reflect('java.lang.System', 'currentTimeMillis')))"
+
 
 @dataclass(frozen=True)
 class MonitorOptions:
@@ -36,9 +48,13 @@ class MonitorOptions:
     interval: the time between batches; without it, work off what has arrived and end.
     only_new: skip the messages that were in the topic before the monitor's first start.
     wall_clock: put a record into the window in which it is processed, not of its ``ingest_time``.
-    lateness_seconds: close windows this long after their end, which bounds the state; later
-        records are dropped. Without it no record is too late.
-    closed_windows_only: write each window once, when it closes, not whenever it changes.
+    lateness_seconds: whenever the monitor has caught up, close the windows that ended this long
+        before the newest record. Records for them go to the table ``late`` from then on. Without
+        it no record is too late.
+    closed_windows_only: write each window once, when it closes, not whenever it changes. On the
+        wall clock that is when its time is up, or when a run without an interval ends.
+    final: no more input will come, so the last windows are closed too.
+    serve_to: a folder in which each table is also kept as a ``PlainTable``.
     listeners: further destinations for each batch's rows.
     """
 
@@ -47,22 +63,26 @@ class MonitorOptions:
     wall_clock: bool = False
     lateness_seconds: int | None = None
     closed_windows_only: bool = False
+    final: bool = False
+    serve_to: str | None = None
     listeners: Sequence[Listener] = ()
 
     def __post_init__(self):
-        if self.wall_clock and self.lateness_seconds is None:
-            # On the wall clock nothing is late, so past windows need not be kept.
-            object.__setattr__(self, "lateness_seconds", 0)
         if self.lateness_seconds is None:
-            if self.closed_windows_only:
+            if self.closed_windows_only and not self.wall_clock:
                 raise ValueError("windows close only with a lateness or on the wall clock")
+        elif self.wall_clock:
+            raise ValueError("on the wall clock nothing is late, so it takes no lateness")
         elif self.lateness_seconds < 0:
             raise ValueError(f"the lateness cannot be negative: {self.lateness_seconds}")
+        if self.final and self.interval:
+            raise ValueError("a final run ends with its input, so it takes no interval")
 
 
 def area_records(messages: DataFrame, ceiling: float = SPEED_CEILING_KMH) -> DataFrame:
     """What the area monitor counts: messages with a position and a speed within the ceiling."""
-    return parse_messages(messages, AREA_FIELDS).where(has_position() & within_ceiling(ceiling))
+    records = parse_messages(messages, AREA_FIELDS).drop("payload", "readable", "missing_field")
+    return records.where(has_position() & within_ceiling(ceiling))
 
 
 def area_results(box: Box | None = None) -> list[Result]:
@@ -109,27 +129,23 @@ def start_results(
 ) -> StreamJob:
     """Keep one table per result up to date from a stream of records that all have a speed.
 
-    The stream position and the open windows of all results are saved together in ``folder``,
-    so after a restart the tables go on from the same message. A restart with other results or
-    another clock is refused.
+    Executors hold no state: each batch is merged into stored totals, so memory does not grow with
+    time and the tables do not depend on how the input is cut. Beside the tables, the job's results
+    are ``late`` and, with ``open_`` before a table's name, the windows that have not closed.
+
+    After a restart in the same ``folder`` the tables go on from the same message. A restart with
+    other results, another clock, lateness or output mode is refused.
     """
     tables = _open_tables(records.sparkSession, results, folder)
-    claim_folder(records.sparkSession, folder, f"{list(results)}, wall clock {options.wall_clock}")
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed) if len(results) > 1 else nullcontext():
-            for result, groups in groups_of(changed, results):
-                result.store(tables[result.name], groups, batch_id)
-        for listener in options.listeners:
-            for name, table in tables.items():
-                listener(name, table.read_batch(batch_id).drop(*MERGE_COLUMNS), batch_id)
+    setup = (options.wall_clock, options.lateness_seconds, options.closed_windows_only)
+    setup = "{}, wall clock {}, lateness {}, closed windows only {}".format(list(results), *setup)
+    claim_folder(records.sparkSession, folder, setup)
 
-    clock = F.current_timestamp() if options.wall_clock else F.col("ingest_time")
-    timed = records.withColumn("clock_time", clock)
-    groups = summarize_groups(timed, results, F.col("clock_time"), options.lateness_seconds)
-    mode = "append" if options.closed_windows_only else "update"
-    query = start_batches(groups, store, folder, options.interval, mode)
-    return StreamJob([query], {name: table.read for name, table in tables.items()})
+    monitor = _Monitor(records, tables, folder, options)
+    start = partial(start_batches, records, monitor.store, folder)
+    if options.lateness_seconds is None and not options.closed_windows_only:
+        return StreamJob([start(options.interval)], monitor.readers())
+    return StreamJob([Passes(start, options.interval, monitor.caught_up)], monitor.readers())
 
 
 def read_results(
@@ -137,13 +153,98 @@ def read_results(
 ) -> dict[str, DataFrame]:
     """What the tables of the monitor in ``folder`` hold, whether or not it is running."""
     tables = _open_tables(spark, results, folder)
-    return {name: table.read().drop(*MERGE_COLUMNS) for name, table in tables.items()}
+    return {result.name: table.read().drop(*MERGE_COLUMNS) for result, table in tables.items()}
+
+
+class _Monitor:
+    def __init__(
+        self,
+        records: DataFrame,
+        tables: dict[Result, AppendTable],
+        folder: str,
+        options: MonitorOptions,
+    ):
+        spark = records.sparkSession
+        self._tables, self._options = tables, options
+        self._groups = KeyedTable(spark, f"{folder}/groups", GROUP_COLUMNS, GROUP_KEY, "window_end")
+        members = memberships(records, list(tables), "ingest_time")
+        self._late = AppendTable(spark, f"{folder}/late", members.schema)
+        served = tables if options.serve_to else ()
+        self._served = {r: PlainTable(spark, f"{options.serve_to}/{r.name}") for r in served}
+        self._closings = Closings(spark, f"{folder}/closings", self._write_closed)
+
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        tables = {result.name: table.read for result, table in self._tables.items()}
+        still_open = {f"open_{r.name}": partial(self._open_rows, r) for r in self._tables}
+        return {**tables, **still_open, "late": self._late.read}
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        results, closed = list(self._tables), _instant(self._closings.until)
+        if self._options.wall_clock:
+            # Saved, since a task that is run again would put its rows into other windows.
+            now = F.greatest(F.expr(_PROCESSING_TIME), closed)
+            stamped = checkpointed(batch.withColumn("processed_at", now))
+            self._count(memberships(stamped, results, "processed_at"), batch_id)
+        elif self._closings.until == NEVER:
+            self._count(memberships(batch, results, "ingest_time"), batch_id)
+        else:
+            with cached(batch):
+                members = memberships(batch, results, "ingest_time")
+                self._late.write(members.where(F.col("window_end") <= closed), batch_id)
+                self._count(members.where(F.col("window_end") > closed), batch_id)
+
+    def caught_up(self) -> None:
+        options = self._options
+        ends = (F.max(F.unix_micros(name)) for name in ("newest", "window_end"))
+        if options.wall_clock and options.interval:
+            self._close(int(time.time() * MICROS))
+            return
+        newest, last_end = self._groups_after(self._closings.until).agg(*ends).first()
+        if newest is not None:
+            is_over = options.final or options.wall_clock
+            self._close(last_end if is_over else newest - options.lateness_seconds * MICROS)
+
+    def _count(self, members: DataFrame, batch_id: int) -> None:
+        self._groups.merge(summarize_groups(members), batch_id, merge_groups)
+        if not self._options.closed_windows_only:
+            self._write(self._groups.read_batches(batch_id), batch_id)
+        elif self._options.wall_clock:
+            self._close(int(time.time() * MICROS))
+
+    def _close(self, instant: int) -> None:
+        step = math.gcd(*(result.windows.slide for result in self._tables)) * MICROS
+        self._closings.close(instant // step * step)
+
+    def _write_closed(self, number: int, since: int, until: int) -> None:
+        closed = self._groups_after(since).where(F.col("window_end") <= _instant(until))
+        if self._options.closed_windows_only and not closed.isEmpty():
+            self._write(closed, number)
+
+    def _write(self, changed: DataFrame, batch_id: int) -> None:
+        for result, table in self._tables.items():
+            result.store(table, result.share_of(changed), batch_id)
+        for result, copy in self._served.items():
+            result.serve(self._tables[result], batch_id, copy)
+        for listener in self._options.listeners:
+            for result, table in self._tables.items():
+                listener(result.name, table.read_batches(batch_id).drop(*MERGE_COLUMNS), batch_id)
+
+    def _open_rows(self, result: Result) -> DataFrame:
+        return result.rows(result.share_of(self._groups_after(self._closings.until)))
+
+    def _groups_after(self, instant: int) -> DataFrame:
+        """The groups whose windows end later, as if each had got all its records at once."""
+        later = self._groups.read().where(F.col("window_end") > _instant(instant))
+        return later.withColumn("added", F.col("count_speed"))
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def _open_tables(
     spark: SparkSession, results: Sequence[Result], folder: str
-) -> dict[str, AppendTable]:
-    tables = {each.name: each.open_table(spark, f"{folder}/{each.name}") for each in results}
-    if len(tables) < len(results):
+) -> dict[Result, AppendTable]:
+    if len({result.name for result in results}) < len(results):
         raise ValueError("every result needs a name of its own")
-    return tables
+    return {result: result.open_table(spark, f"{folder}/{result.name}") for result in results}

@@ -1,4 +1,4 @@
-"""A line in the log for every batch, so that a backlog, growing state and lost rows show."""
+"""A line in the log for every batch, so that a backlog and growing state show."""
 
 import logging
 
@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 class ProgressLog(StreamingQueryListener):
-    """Add it to ``spark.streams``. A batch that dropped anything as too late is a warning."""
+    """Add it to ``spark.streams``."""
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         log.info("query %s started", event.id)
@@ -21,17 +21,13 @@ class ProgressLog(StreamingQueryListener):
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
         state_bytes = sum(state.memoryUsedBytes for state in batch.stateOperators)
-        # Spark counts what it drops after aggregating, so this is groups rather than messages.
-        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        log.log(
-            logging.WARNING if dropped else logging.INFO,
-            "query %s, batch %d: %d rows in %d ms, %d MB of state in memory, %d groups too late",
+        log.info(
+            "query %s, batch %d: %d rows in %d ms, %d MB of state in memory",
             batch.id,
             batch.batchId,
             batch.numInputRows,
             batch.batchDuration,
             state_bytes // 2**20,
-            dropped,
         )
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:

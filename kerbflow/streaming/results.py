@@ -2,22 +2,31 @@
 
 Every result is made from speed summaries of groups of records; results differ in what a group
 is and in how changed groups enter the table. So a record is read and parsed once, becomes one row
-per result and window, and a single aggregation with a single state serves them all.
+per result and window, and a single aggregation with a single table of totals serves them all.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbflow.box import Box
 from kerbflow.functions.grid import COARSE_DECIMALS, FINE_DECIMALS, coarse_location, fine_location
-from kerbflow.functions.speeds import SUMMARY, mean_speed, speed_summary
-from kerbflow.functions.times import TEN_SECONDS, THIRTY_SECONDS, Windows, add_seconds
+from kerbflow.functions.speeds import SUMMARY, mean_speed, merged_summary, speed_summary
+from kerbflow.functions.times import (
+    MINUTE,
+    TEN_SECONDS,
+    THIRTY_SECONDS,
+    Windows,
+    add_seconds,
+    floor_time,
+)
 from kerbflow.operators.locations import busiest, listed_leaders
 from kerbflow.schema import LOCATION, WINDOW
+from kerbflow.sinks.plain import PlainTable
 from kerbflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 
 # Stored so that rows can be merged; people and other databases are not shown them.
@@ -26,6 +35,17 @@ MERGE_COLUMNS = ("sum_speed", "leaders")
 # What a result may group by beside the window. Those it does not use are null in its rows.
 _GROUP_TYPES = {"vehicle_id": "string", "latitude": "double", "longitude": "double"}
 
+GROUP_KEY = ("result", "window_end", *_GROUP_TYPES)
+
+# ``newest`` is the time of a group's newest record, and ``added`` counts those of its last change.
+GROUP_COLUMNS = (
+    "result string, window_end timestamp, vehicle_id string, latitude double, longitude double, "
+    f"{SUMMARY}, newest timestamp, added bigint"
+)
+
+# A served table is partitioned by ``period``, the epoch second at which such a span begins.
+SERVED_PERIOD_SECONDS = 10 * MINUTE
+
 _LEADER = "place int, latitude double, longitude double, freq bigint"
 
 
@@ -47,8 +67,8 @@ class Result(ABC):
         """A record's group within a window."""
 
     @abstractmethod
-    def rows(self, groups: DataFrame) -> DataFrame:
-        """The table's rows if there were only these groups."""
+    def values(self, groups: DataFrame) -> DataFrame:
+        """The table's rows if there were only these groups, possibly with further columns."""
 
     @abstractmethod
     def open_table(self, spark: SparkSession, path: str) -> AppendTable:
@@ -58,6 +78,24 @@ class Result(ABC):
     def store(self, table: AppendTable, changed: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with the new totals of the groups that a batch changed."""
 
+    def rows(self, groups: DataFrame) -> DataFrame:
+        return self.values(groups).select(*StructType.fromDDL(self.schema).names)
+
+    def share_of(self, groups: DataFrame) -> DataFrame:
+        """This result's part of the groups of several."""
+        start = add_seconds("window_end", -self.windows.seconds)
+        return groups.where(F.col("result") == self.name).withColumn("window_start", start)
+
+    def serve(self, table: AppendTable, batch_id: int, copy: PlainTable) -> None:
+        """Renew the periods of ``copy`` in which a batch of ``table`` has changed something."""
+        period = floor_time("window_start", SERVED_PERIOD_SECONDS)
+        periods = table.read_batches(batch_id).select(F.unix_seconds(period).alias("first"))
+        seconds = F.explode(F.sequence("first", F.col("first") + SERVED_PERIOD_SECONDS - 1))
+        starts = periods.distinct().select(seconds.alias("second"))
+        starts = starts.select(F.timestamp_seconds("second").alias("window_start"))
+        current = table.lookup(starts, ["window_start"]).drop(*MERGE_COLUMNS)
+        copy.replace_partitions(current.withColumn("period", F.unix_seconds(period)), "period")
+
 
 @dataclass(frozen=True)
 class SpeedStatistics(Result):
@@ -75,11 +113,11 @@ class SpeedStatistics(Result):
     def group(self) -> dict[str, Column]:
         return {"vehicle_id": F.col("vehicle_id")} if self.per_vehicle else {}
 
-    def rows(self, groups: DataFrame) -> DataFrame:
+    def values(self, groups: DataFrame) -> DataFrame:
         return groups.withColumn("mean_speed", mean_speed())
 
     def open_table(self, spark: SparkSession, path: str) -> KeyedTable:
-        return KeyedTable(spark, path, self.schema, [*self.group(), "window_start"])
+        return KeyedTable(spark, path, self.schema, [*self.group(), "window_start"], "window_start")
 
     def store(self, table: KeyedTable, changed: DataFrame, batch_id: int) -> None:
         table.write(self.rows(changed), batch_id)
@@ -105,7 +143,7 @@ class BusiestLocations(Result):
     def group(self) -> dict[str, Column]:
         return fine_location(self.decimals)
 
-    def rows(self, groups: DataFrame) -> DataFrame:
+    def values(self, groups: DataFrame) -> DataFrame:
         return busiest(_counts(groups), self.places)
 
     def open_table(self, spark: SparkSession, path: str) -> SnapshotTable:
@@ -114,8 +152,12 @@ class BusiestLocations(Result):
     def store(self, table: SnapshotTable, changed: DataFrame, batch_id: int) -> None:
         table.merge(self.rows(changed), batch_id, self._ranked_again)
 
+    def serve(self, table: SnapshotTable, batch_id: int, copy: PlainTable) -> None:
+        copy.replace(table.read())
+
     def _ranked_again(self, leaders: DataFrame) -> DataFrame:
-        return busiest(_newest_counts(leaders), self.places)
+        groups = leaders.groupBy("window_start", "window_end", *LOCATION)
+        return busiest(groups.agg(_newest_count()), self.places)
 
 
 @dataclass(frozen=True)
@@ -123,6 +165,7 @@ class VehicleTopLocations(Result):
     """Each vehicle's most frequent coarse locations per window, as an array and as text.
 
     As with ``BusiestLocations``, the stored leaders and the changed groups decide the new list.
+    ``records`` counts all of the window, also those at locations that are not listed.
     """
 
     name: str = "top_locations"
@@ -133,12 +176,12 @@ class VehicleTopLocations(Result):
     @property
     def schema(self) -> str:
         lists = f"latitude_longitude_count string, leaders array<struct<{_LEADER}>>"
-        return f"vehicle_id string, {WINDOW}, {lists}"
+        return f"vehicle_id string, {WINDOW}, {lists}, records bigint"
 
     def group(self) -> dict[str, Column]:
         return {"vehicle_id": F.col("vehicle_id"), **coarse_location(self.decimals)}
 
-    def rows(self, groups: DataFrame) -> DataFrame:
+    def values(self, groups: DataFrame) -> DataFrame:
         return self._listed(_counts(groups))
 
     def open_table(self, spark: SparkSession, path: str) -> KeyedTable:
@@ -148,25 +191,21 @@ class VehicleTopLocations(Result):
         table.merge(self.rows(changed), batch_id, self._listed_again)
 
     def _listed(self, counts: DataFrame) -> DataFrame:
-        return listed_leaders(counts, ["vehicle_id", "window_start", "window_end"], self.places)
+        key = ["vehicle_id", "window_start", "window_end"]
+        counted = counts.withColumn("records", F.sum("added").over(Window.partitionBy(*key)))
+        return listed_leaders(counted, [*key, "records"], self.places)
 
     def _listed_again(self, lists: DataFrame) -> DataFrame:
-        return self._listed(_newest_counts(lists.select("*", F.inline("leaders")), "vehicle_id"))
-
+        leaders = lists.select("*", F.inline("leaders"))
+        once_per_list = F.sum(F.when(F.col("place") == 1, F.col("records"))).alias("added")
+        groups = leaders.groupBy("vehicle_id", "window_start", "window_end", *LOCATION)
+        return self._listed(groups.agg(_newest_count(), once_per_list))
 
-def summarize_groups(
-    records: DataFrame,
-    results: Sequence[Result],
-    time: Column,
-    lateness_seconds: int | None = None,
-) -> DataFrame:
-    """The speed summary of every group of every result; ``groups_of`` takes them apart again.
 
-    With ``lateness_seconds``, a stream closes each window, and frees its state, no sooner than
-    that long after its end and no more than the longest window later.
-    """
-    memberships = []
-    for number, result in enumerate(results):
+def memberships(records: DataFrame, results: Sequence[Result], time: str) -> DataFrame:
+    """A row for each group of each result that a record counts in, with the whole ``record``."""
+    listed = []
+    for result in results:
         group = result.group()
         columns = [
             group.get(name, F.lit(None).cast(kind)).alias(name)
@@ -175,35 +214,28 @@ def summarize_groups(
         counted = F.lit(True) if result.box is None else result.box.holds()
         for start in result.windows.starts(time):
             end = result.windows.end(start).alias("window_end")
-            membership = F.struct(F.lit(number).alias("result"), end, *columns)
-            memberships.append(F.when(counted, membership))
-    members = records.select("speed_kmh", F.inline(F.array(*memberships)))
-    members = members.where(F.col("window_end").isNotNull())
-    if lateness_seconds is not None:
-        longest = max(result.windows.seconds for result in results)
-        members = members.withWatermark("window_end", f"{longest + lateness_seconds} seconds")
-    groups = members.groupBy("result", "window_end", *_GROUP_TYPES).agg(*speed_summary())
-    # A batch that still has all its grouping keys is not found in the cache when one plan uses it
-    # twice, and would update the state again. So the result's number gives way to its name.
-    names = F.lit([result.name for result in results])
-    return groups.withColumn("result", F.get(names, F.col("result")))
-
-
-def groups_of(groups: DataFrame, results: Sequence[Result]) -> list[tuple[Result, DataFrame]]:
-    """Each result with its share of what ``summarize_groups`` gave."""
-    shares = []
-    for result in results:
-        start = add_seconds("window_end", -result.windows.seconds)
-        own = groups.where(F.col("result") == result.name).withColumn("window_start", start)
-        shares.append((result, own))
-    return shares
+            membership = F.struct(F.lit(result.name).alias("result"), end, *columns)
+            listed.append(F.when(counted, membership))
+    own = "speed_kmh", F.col(time).alias("time"), F.struct("*").alias("record")
+    return records.select(*own, F.inline(F.array(*listed))).where("window_end IS NOT NULL")
+
+
+def summarize_groups(members: DataFrame) -> DataFrame:
+    """The speed summary of every group of ``memberships``; each result takes its ``share_of``."""
+    latest = F.max("time").alias("newest"), F.count("*").alias("added")
+    return members.groupBy(*GROUP_KEY).agg(*speed_summary(), *latest)
+
+
+def merge_groups(parts: DataFrame) -> DataFrame:
+    """The totals of ``stored`` and new summaries."""
+    added = F.sum(F.when(~F.col("stored"), F.col("added"))).alias("added")
+    return parts.groupBy(*GROUP_KEY).agg(*merged_summary(), F.max("newest").alias("newest"), added)
 
 
 def _counts(groups: DataFrame) -> DataFrame:
     return groups.withColumnRenamed("count_speed", "freq")
 
 
-def _newest_counts(counts: DataFrame, *by: str) -> DataFrame:
+def _newest_count() -> Column:
     """Of a group's old and new count, the new one is the greater."""
-    groups = counts.groupBy(*by, "window_start", "window_end", *LOCATION)
-    return groups.agg(F.max("freq").alias("freq"))
+    return F.max("freq").alias("freq")

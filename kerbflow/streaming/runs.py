@@ -1,47 +1,87 @@
 """Trips, visits, speeding episodes and stops over a stream in which no reading is too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.times import add_seconds
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.operators.runs import (
     RunRule,
     cut_fragments,
     join_fragments,
     marked_readings,
+    report_runs,
     sliced_points,
 )
+from kerbflow.operators.tracks import SLICE_SECONDS, slices_between
 from kerbflow.sinks.tables import AppendTable, KeyedTable
 from kerbflow.streaming.jobs import StreamJob, start_batches
+from kerbflow.workspace import cached
 
 _SLICE = ["vehicle_id", "slice_start"]
+_RUN = ["vehicle_id", "started_at"]
 
 
 def start_runs(
     readings: DataFrame, rule: RunRule, folder: str, interval: str | None = None
 ) -> StreamJob:
-    """Keep the result ``runs`` equal to ``find_runs`` over all readings so far.
+    """Keep the table ``runs`` equal to ``find_runs`` over all readings so far.
 
     A late or corrected reading can join, split or end runs of any age, so the points are appended
     to a table instead of held in executor state. A batch cuts only the slices that it touches into
-    fragments again; reading the result links the fragments.
+    fragments again, and links only the runs that come within a gap of them. A run that no longer
+    exists is stored as ``withdrawn``.
     """
     spark = readings.sparkSession
     marked = marked_readings(readings, rule)
     sliced = sliced_points(marked, rule)
+    cut = cut_fragments(sliced, rule)
+    linked = join_fragments(cut, rule).withColumn("withdrawn", F.lit(False))
     points = AppendTable(spark, f"{folder}/points", sliced.schema, "slice_start")
-    fragments = KeyedTable(spark, f"{folder}/fragments", cut_fragments(sliced, rule).schema, _SLICE)
+    fragments = KeyedTable(spark, f"{folder}/fragments", cut.schema, _SLICE, "slice_start")
+    runs = KeyedTable(spark, f"{folder}/runs", linked.schema, _RUN)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         points.write(sliced_points(batch, rule), batch_id)
-        touched = points.read_batch(batch_id)
-        if points.last_batch(before=batch_id) is not None:
-            earlier = points.lookup(touched.select(*_SLICE).distinct(), _SLICE, before=batch_id)
-            touched = _corrected(touched.union(earlier))
-        fragments.write(cut_fragments(touched, rule), batch_id)
+        new = points.read_batches(batch_id)
+        earlier = points.lookup(new.select(*_SLICE).distinct(), _SLICE, before=batch_id)
+        fragments.write(cut_fragments(_corrected(new.union(earlier)), rule), batch_id)
+        recut = fragments.read_batches(batch_id)
+        if not runs.batches(before=batch_id):
+            runs.write(join_fragments(recut, rule).withColumn("withdrawn", F.lit(False)), batch_id)
+            return
+        touched = recut.where("opens_slice").select(*_SLICE)
+        stored = runs.lookup(touched, ["vehicle_id"], before=batch_id).where("NOT withdrawn")
+        with cached(_reaching(stored, touched, rule)) as outdated:
+            runs.write(_linked_again(outdated, touched, fragments, rule), batch_id)
 
     query = start_batches(marked, store, folder, interval)
-    return StreamJob([query], {"runs": lambda: join_fragments(fragments.read(), rule)})
+    results = {"runs": lambda: report_runs(runs.read().where("NOT withdrawn"), rule)}
+    return StreamJob([query], results)
+
+
+def _linked_again(
+    outdated: DataFrame, touched: DataFrame, fragments: KeyedTable, rule: RunRule
+) -> DataFrame:
+    """The runs that now reach the ``touched`` slices, and the ``outdated`` ones that are gone."""
+    start = F.col("slice_start")
+    ends = {"started_at": start, "ended_at": add_seconds(start, SLICE_SECONDS)}
+    spans = outdated.unionByName(touched.withColumns(ends), allowMissingColumns=True)
+    needed = spans.select("vehicle_id", _slices_in_reach(rule))
+    linked = _reaching(join_fragments(fragments.lookup(needed, _SLICE), rule), touched, rule)
+    both = linked.withColumn("withdrawn", F.lit(False))
+    both = both.unionByName(outdated.withColumn("withdrawn", F.lit(True)))
+    return top_per_group(both, _RUN, ["withdrawn"], 1)
+
+
+def _reaching(runs: DataFrame, slices: DataFrame, rule: RunRule) -> DataFrame:
+    spread = runs.select("*", _slices_in_reach(rule))
+    return spread.join(slices, _SLICE, "left_semi").drop("slice_start").distinct()
+
+
+def _slices_in_reach(rule: RunRule) -> Column:
+    gap = rule.max_gap_seconds
+    return slices_between(add_seconds("started_at", -gap), add_seconds("ended_at", gap))
 
 
 def _corrected(points: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow import schema
-from kerbflow.sources.replay import replayed
+from kerbflow.sources.tables import stream_parquet
+from kerbflow.workspace import new_folder
 
 MIDNIGHT = datetime(2025, 3, 5, tzinfo=timezone.utc)
 INSIDE_HUB = {"latitude": 39.752, "longitude": -104.97}
@@ -92,8 +93,14 @@ def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
 
 def run_in_batches(rows: DataFrame, batch, start):
     """Run the job that ``start`` begins on a stream of ``rows``, one batch per ``batch`` value."""
-    with replayed(rows, batch) as replay, start(replay.stream) as job:
-        replay.play(job.catch_up)
+    folder = Path(new_folder(rows.sparkSession, "batches"))
+    rows.withColumn("delivery", batch).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    waiting = {int(path.name.partition("=")[2]): path for path in folder.glob("waiting/*=*")}
+    (folder / "arrived").mkdir()
+    with start(stream_parquet(rows.sparkSession, f"{folder}/arrived", rows.schema)) as job:
+        for number in sorted(waiting):
+            waiting[number].rename(folder / "arrived" / str(number))
+            job.catch_up()
     return job
 
 

@@ -11,7 +11,8 @@ from kerbflow.commands import LOADS, STREAMS
 from kerbflow.plans import areas, ingest, locations, tracks
 from kerbflow.plans.catalogue import QUERIES
 from kerbflow.plans.city import HUB_BOUNDS
-from kerbflow.sources.tables import table_path
+from kerbflow.sources.tables import read_boxes, table_path
+from kerbflow.sources.topics import FolderTopic
 from kerbflow.streaming.monitors import area_results, read_results
 from tests.comparing import assert_same_rows, run_sql, tuples
 
@@ -51,7 +52,7 @@ def test_the_feed_sends_only_the_new_end_of_a_file_that_has_grown(spark, tmp_pat
     for text in (EXPORT, EXPORT + EXPORT.splitlines()[1]):
         export.write_text(text)
         main(["feed", "--csv", str(export), "--topic-folder", topic, "--folder", folder], spark)
-    assert tuples(spark.read.parquet(topic), "topic_offset") == [(2,), (4,), (5,)]
+    assert tuples(FolderTopic(topic).read(spark), "topic_offset") == [(2,), (4,), (5,)]
 
 
 @pytest.mark.parametrize(
@@ -112,6 +113,12 @@ def test_a_stream_of_messages_takes_a_table_of_boxes(spark, awkward_data, tmp_pa
     statistics = spark.read.parquet(f"{tmp_path}/copy/statistics").drop("sum_speed")
     assert_same_rows(statistics, run_sql(areas.STREAMED_BOX_STATISTICS_SQL, awkward_data))
 
+    main([*words, "--folder", folder], spark)
+    boxes = read_boxes(spark, awkward_data)
+    boxes.withColumn("lat_max", boxes.lat_max + 1).write.parquet(f"{tmp_path}/moved")
+    with pytest.raises(ValueError, match="had other bounds"):
+        main([*words, "--folder", folder, "--boxes", f"{tmp_path}/moved"], spark)
+
 
 def test_two_loads_share_the_archive(spark, awkward_data, tmp_path, folder):
     for job, table in [("readings", "vehicle_readings"), ("exports", "vehicle_csv_lines")]:

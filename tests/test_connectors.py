@@ -47,9 +47,6 @@ def noted(spark, tmp_path, monkeypatch):
                 note(self.options, row=row.asDict())
             return datasource.WriterCommitMessage()
 
-    class StreamWriter(datasource.DataSourceStreamWriter):
-        __init__, write = Writer.__init__, Writer.write
-
     class StandIn(datasource.DataSource):
         def schema(self):
             return "partition int, offset bigint, timestamp timestamp, value binary"
@@ -61,9 +58,6 @@ def noted(spark, tmp_path, monkeypatch):
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
-        def streamWriter(self, schema, overwrite):
-            return StreamWriter(self.options)
-
     spark.dataSource.register(StandIn)
     monkeypatch.setattr(topics, "KAFKA_FORMAT", StandIn.name())
     monkeypatch.setattr(listeners, "CASSANDRA_FORMAT", StandIn.name())
@@ -89,22 +83,31 @@ def test_a_monitor_windows_kafka_records_by_their_broker_time(spark, noted, fold
     main(["vehicle-monitor", *topic, "--folder", folder], spark)
     statistics = read_results(spark, vehicle_results(), folder)["statistics"]
     assert tuples(statistics, "vehicle_id", "window_start", "mean_speed") == [("veh1", at(0), 12.5)]
+    cores = spark.sparkContext.defaultParallelism
     assert noted("reading")[0] == {
         "kafka.bootstrap.servers": "b:1",
         "subscribe": topics.DEFAULT_TOPIC_NAME,
         "startingoffsets": "latest",
         "minpartitions": "64",
+        "maxoffsetspertrigger": str(topics.OFFSETS_PER_CORE * cores),
         "reading": True,
     }
 
 
+def test_a_busy_partition_is_spread_over_all_cores_by_default(spark, noted, folder):
+    main(["stream", "records", "--kafka", "b:1", "--folder", folder], spark)
+    assert int(noted("reading")[0]["minpartitions"]) >= spark.sparkContext.defaultParallelism
+
+
 def test_results_are_fitted_to_existing_cassandra_tables(spark, noted, tmp_path, folder):
     data = write_tables(tmp_path / "data", vehicle_messages=[message(payload())])
     words = ["vehicle-monitor", "--topic-folder", table_path(data, "vehicle_messages")]
     words += ["--cassandra-keyspace", "traffic", "--cassandra-table", "statistics", "speeds"]
     words += ["--cassandra-columns", "statistics", "vehicle_id AS id", "count_speed AS count"]
     words += ["--cassandra-columns", "top_locations", "latitude_longitude_count"]
-    main([*words, "--folder", folder], spark)
+    main([*words, "--cassandra-host", "db", "--cassandra-port", "9043", "--folder", folder], spark)
+    server = {"spark.cassandra.connection.host": "db", "spark.cassandra.connection.port": "9043"}
+    assert all(server.items() <= each.items() for each in noted("row"))
     assert {(each["keyspace"], each["table"]): each["row"] for each in noted("row")} == {
         ("traffic", "speeds"): {"id": "veh1", "count": 1},
         ("traffic", "top_locations"): {"latitude_longitude_count": "[(39.75 -104.97,1)]"},

@@ -99,13 +99,17 @@ def test_a_second_backfill_leaves_both_tables_unchanged(spark, awkward_data, fol
         assert_same_rows(rows, first[name])
 
 
-def test_hourly_loads_need_no_earlier_input_and_can_be_repeated(spark, folder):
+def test_hourly_loads_come_in_any_order_in_parts_and_again(spark, folder):
     def catch_up(*arrivals):
         statistics = HourlyStatistics(spark, folder)
-        statistics.catch_up(frame(spark, [reading(5, ingest_time=at(s)) for s in arrivals]))
+        delivery = [reading(5, reading_id=second, ingest_time=at(second)) for second in arrivals]
+        statistics.catch_up(frame(spark, delivery))
         return tuples(statistics.read(), "count_speed", "loads", "last_load")
 
     assert catch_up(10, 3600) == [(2, 2, at(3600))]
     assert catch_up(10, 3600) == catch_up(10) == [(2, 2, at(3600))]
     assert catch_up(3600, 7199) == [(3, 2, at(3600))]
     assert catch_up(7200) == [(4, 3, at(7200))]
+    # A second delivery for the last hour, an hour before all others, and a row stored twice.
+    assert catch_up(7201) == [(5, 3, at(7200))]
+    assert catch_up(-1, 10, 10) == [(7, 4, at(7200))]

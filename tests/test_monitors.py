@@ -1,31 +1,34 @@
 import math
 import os
+import queue
+import re
 import time
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from kerbflow.functions.times import Windows
 from kerbflow.plans import ingest, monitors
 from kerbflow.plans.city import HUB_BOUNDS
 from kerbflow.schema import MESSAGES
+from kerbflow.sources.messages import complete_records
 from kerbflow.sources.tables import read_messages
 from kerbflow.sources.topics import FolderTopic, stored_topic
 from kerbflow.streaming.jobs import AS_ROWS_ARRIVE, start_together
 from kerbflow.streaming.monitors import (
     MonitorOptions,
     area_records,
+    read_results,
     start_area_monitor,
     start_results,
     start_vehicle_monitor,
+    vehicle_results,
 )
-from kerbflow.streaming.progress import ProgressLog
-from kerbflow.streaming.restart import rehearse_restart
-from kerbflow.streaming.results import BusiestLocations
+from kerbflow.streaming.results import BusiestLocations, SpeedStatistics
 from tests.building import OUTSIDE_HUB, arrow_table, at, message, payload
 from tests.comparing import records, run_sql, tuples
 
@@ -84,14 +87,19 @@ def test_a_vehicles_list_is_merged_across_batches(spark, topic, folder):
         (at(30), "[(0.0 -104.97,4), (9.0 -104.97,3), (10.0 -104.97,3)]"),
         (at(60), "[(9.0 -104.97,1)]"),
     ]
+    stored = read_results(spark, vehicle_results(), folder)["top_locations"]
+    assert tuples(stored, "window_end", "records") == [(at(30), 12), (at(60), 1)]
 
 
-def test_a_batch_that_is_merged_into_stored_lists_updates_the_state_once(spark, topic, folder):
-    for _ in range(2):
-        publish(topic, message(payload()))
-        job = start_vehicle_monitor(spark, topic, folder).wait()
-        (state,) = job.queries[0].lastProgress.stateOperators
-        assert state.numRowsUpdated == len(job.results)
+def test_nothing_that_a_batch_holds_or_writes_grows_as_time_goes_on(spark, topic, folder):
+    for hour in range(20):
+        publish(topic, message(payload(), 3600 * hour), message(payload(), 0))
+    records = complete_records(FolderTopic(topic.path, batch_bytes=1).subscribe(spark, folder))
+    job = start_results(records, [SpeedStatistics(per_vehicle=True)], folder).wait()
+    progress = job.queries[0].recentProgress
+    assert [(batch.numInputRows, batch.stateOperators) for batch in progress] == [(2, [])] * 20
+    assert spark.read.parquet(f"{folder}/groups").count() == 2 * 20 - 1
+    assert tuples(job.read("statistics"), "count_speed") == [(1,)] * 19 + [(21,)]
 
 
 def test_a_batch_whose_cache_is_lost_still_counts_once(spark, topic, folder, monkeypatch):
@@ -100,7 +108,6 @@ def test_a_batch_whose_cache_is_lost_still_counts_once(spark, topic, folder, mon
     for count in (2, 3):
         publish(topic, *sightings(count, 1.0))
         job = start_vehicle_monitor(spark, topic, folder).wait()
-    assert job.queries[0].lastProgress.stateOperators[0].numRowsUpdated > len(job.results)
     assert tuples(job.read("statistics"), "count_speed") == [(5,)]
     assert tuples(job.read("top_locations"), "latitude_longitude_count") == [("[(1.0 -104.97,5)]",)]
 
@@ -130,6 +137,15 @@ def test_a_monitor_does_not_resume_with_another_box_or_clock(spark, topic, folde
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(
+    "changed", [{}, {"lateness_seconds": 5}, {"lateness_seconds": 10, "closed_windows_only": True}]
+)
+def test_a_monitor_does_not_resume_with_another_lateness_or_mode(spark, topic, folder, changed):
+    start_vehicle_monitor(spark, topic, folder, options=MonitorOptions(lateness_seconds=10)).wait()
+    with pytest.raises(ValueError, match="set up differently"):
+        start_vehicle_monitor(spark, topic, folder, options=MonitorOptions(**changed))
+
+
 def test_only_new_messages_includes_those_sent_while_stopped(spark, topic, folder):
     def windows():
         job = start_area_monitor(spark, topic, folder, HUB_BOUNDS, MonitorOptions(only_new=True))
@@ -142,7 +158,7 @@ def test_only_new_messages_includes_those_sent_while_stopped(spark, topic, folde
     assert windows() == [(at(10),)]
 
 
-def test_closed_windows_are_written_once_and_stay_closed(spark, topic, folder, caplog):
+def test_closed_windows_are_written_once_and_stay_closed(spark, topic, folder):
     written = []
 
     def note(table, rows, batch_id):
@@ -153,30 +169,88 @@ def test_closed_windows_are_written_once_and_stay_closed(spark, topic, folder, c
     for seconds in ([1, 19], [2, 20], [3, 100]):
         publish(topic, *(message(payload(), second) for second in seconds))
         job = start_area_monitor(spark, topic, folder, HUB_BOUNDS, options).wait()
-        for progress in job.queries[0].recentProgress:
-            ProgressLog().onQueryProgress(QueryProgressEvent(progress))
+    # Written, open and late rows add up to the input.
     assert written == [(at(0), 2), (at(10), 1), (at(20), 1)]
-    (warning,) = (entry.message for entry in caplog.records if entry.levelname == "WARNING")
-    assert warning.endswith("2 groups too late")
+    assert tuples(job.read("open_statistics"), "window_start", "count_speed") == [(at(100), 1)]
+    late = job.read("late").where("result = 'statistics'")
+    assert tuples(late, "record.ingest_time") == [(at(3),)]
+    start_area_monitor(spark, topic, folder, HUB_BOUNDS, replace(options, final=True)).wait()
+    assert written[3:] == [(at(100), 1)]
+
+
+def test_a_closing_that_fails_is_made_up_for_at_the_next_start(spark, topic, folder):
+    copied = []
 
+    def copy(table, rows, batch_id):
+        copied.append(table)
+        if len(copied) == 1:
+            raise OSError("no room")
 
-def test_a_restart_repeats_only_the_unrecorded_batch(spark, city_data, folder):
+    publish(topic, message(payload(), 0), message(payload(), 100))
+    options = MonitorOptions(lateness_seconds=0, closed_windows_only=True, listeners=[copy])
+    with pytest.raises(OSError, match="no room"):
+        start_vehicle_monitor(spark, topic, folder, options=options).wait()
+    start_vehicle_monitor(spark, topic, folder, options=options).wait()
+    assert copied == ["statistics", "statistics", "top_locations"]
+    assert pq.read_table(f"{folder}/statistics").num_rows == 1
+
+
+def test_a_restart_repeats_only_the_unrecorded_batch(spark, awkward_data, folder):
     written = []
 
     def note(table, rows, batch_id):
         if table == "statistics":
             written.append((batch_id, tuples(rows, "window_start", "count_speed")))
+        if len(written) == 2:
+            raise OSError("lost")
 
-    def start(topic, options):
-        noting = MonitorOptions(options.interval, listeners=[note, *options.listeners])
-        return start_area_monitor(spark, topic, folder, HUB_BOUNDS, noting)
+    def run():
+        topic, options = stored_topic(awkward_data, batch_bytes=1), MonitorOptions(listeners=[note])
+        return start_area_monitor(spark, topic, folder, HUB_BOUNDS, options).wait()
 
-    messages = read_messages(spark, city_data)
-    resumed = rehearse_restart(spark, stored_topic(city_data), start).queries[0]
+    with pytest.raises(StreamingQueryException, match="lost"):
+        run()
+    read_again = sum(progress.numInputRows for progress in run().queries[0].recentProgress)
     assert [batch_id for batch_id, _ in written] == [0, 1, 1, 2]
     assert written[1] == written[2]
-    read_again = sum(progress.numInputRows for progress in resumed.recentProgress)
-    assert read_again == pytest.approx(messages.count() * 2 / 3, rel=0.05)
+    assert read_again == pytest.approx(read_messages(spark, awkward_data).count() * 2 / 3, rel=0.05)
+
+
+def test_served_tables_show_any_reader_each_current_row_once(spark, topic, folder, tmp_path):
+    def served(name, column):
+        return sorted(pq.read_table(tmp_path / "served" / name / "current")[column].to_pylist())
+
+    options = MonitorOptions(serve_to=str(tmp_path / "served"))
+    for seconds, counts in [([1, 11, 4000], [1, 1, 1]), ([2, 9000], [1, 1, 1, 2])]:
+        publish(topic, *(message(payload(), second) for second in seconds))
+        start_area_monitor(spark, topic, folder, HUB_BOUNDS, options).wait()
+        assert served("statistics", "count_speed") == served("top_locations", "freq") == counts
+
+
+def test_wall_clock_windows_fire_once_also_on_an_idle_topic(spark, topic, folder):
+    fired = queue.Queue()
+    listeners = [lambda table, rows, batch_id: fired.put((time.time(), records(rows)))]
+    options = MonitorOptions("1 second", wall_clock=True, closed_windows_only=True)
+    stream = complete_records(topic.subscribe(spark, folder))
+    results = [SpeedStatistics(per_vehicle=True, windows=Windows(4))]
+    with start_results(stream, results, folder, replace(options, listeners=listeners)):
+        for speed in (10, 20):
+            publish(topic, message(payload(speed_kmh=speed)))
+            when, (row,) = fired.get(timeout=120)
+            assert row["max_speed"] == speed and row["window_end"].timestamp() <= when
+    publish(topic, message(payload(speed_kmh=30)))
+    start_results(stream, results, folder, replace(options, interval=None)).wait()
+    appended = tuples(spark.read.parquet(f"{folder}/statistics"), "window_start", "max_speed")
+    assert list(dict(appended).values()) == [10, 20, 30] and len(appended) == 3
+
+
+def test_one_slow_batch_fills_several_wall_clock_windows(spark, topic, folder):
+    publish(topic, *sightings(3, 1.0))
+    pause = F.expr("reflect('java.lang.Thread', 'sleep', 1000L) IS NOT NULL")
+    slow = complete_records(topic.subscribe(spark, folder)).where(pause)
+    result, options = SpeedStatistics(windows=Windows(1)), MonitorOptions(wall_clock=True)
+    job = start_results(slow, [result], folder, options).wait()
+    assert tuples(job.read("statistics"), "count_speed") == [(1,)] * 3
 
 
 def test_one_failing_query_ends_the_whole_job(spark, topic, folder):
@@ -206,14 +280,20 @@ def test_wall_clock_lists_lie_in_the_present(spark, awkward_data):
     for row in records(run_sql(ingest.COMPLETE_RECORDS_SQL, awkward_data)):
         cell = tuple(math.floor(row[name] * 100 + 0.5) / 100 for name in ("latitude", "longitude"))
         cells[row["vehicle_id"]][cell] += 1
-    # The stored topic is one batch, which Spark stamps with a single time.
-    assert sorted(row["vehicle_id"] for row in lists) == sorted(cells)
+    counted = Counter()
     for row in lists:
         start, end = row["window_start"].timestamp(), row["window_end"].timestamp()
         assert end - start == 30 and begin < end and start <= time.time()
-        ranked = sorted(cells[row["vehicle_id"]].items(), key=lambda item: (-item[1], item[0]))
-        entries = (f"({north} {east},{count})" for (north, east), count in ranked[:3])
-        assert row["latitude_longitude_count"] == f"[{', '.join(entries)}]"
+        own, text = cells[row["vehicle_id"]], row["latitude_longitude_count"]
+        counted[row["vehicle_id"]] += row["records"]
+        if row["records"] == own.total():
+            ranked = sorted(own.items(), key=lambda item: (-item[1], item[0]))
+            entries = (f"({north} {east},{count})" for (north, east), count in ranked[:3])
+            assert text == f"[{', '.join(entries)}]"
+        # Where the run crossed the border of a window, each side has a part of the records.
+        for north, east, count in re.findall(r"\((\S+) (\S+),(\d+)\)", text):
+            assert int(count) <= own[float(north), float(east)]
+    assert counted == {vehicle: own.total() for vehicle, own in cells.items()}
 
 
 def test_the_live_deployment_counts_every_published_line(spark, any_data):

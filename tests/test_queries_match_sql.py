@@ -39,14 +39,13 @@ STATEMENTS = {
     quality.vehicle_clock_offsets: quality.CLOCK_OFFSETS_SQL,
     quality.shared_vehicle_ids: quality.SHARED_IDS_SQL,
     monitors.area_monitor_job: monitors.AREA_MONITOR_TABLES_SQL,
-    monitors.area_monitor_restart: monitors.AREA_MONITOR_TABLES_SQL,
     monitors.area_speed_stats_stream: monitors.AREA_STATISTICS_SQL,
     monitors.top_locations_stream: monitors.TOP_LOCATIONS_SQL,
     monitors.vehicle_monitor_job: monitors.VEHICLE_MONITOR_TABLES_SQL,
-    monitors.vehicle_monitor_restart: monitors.VEHICLE_MONITOR_TABLES_SQL,
     monitors.vehicle_speed_stats_stream: monitors.VEHICLE_STATISTICS_SQL,
-    monitors.vehicle_speed_stats_closed_windows: monitors.CLOSED_VEHICLE_STATISTICS_SQL,
+    monitors.vehicle_speed_stats_closed_windows: monitors.VEHICLE_STATISTICS_SQL,
     monitors.vehicle_top_locations_stream: monitors.VEHICLE_TOP_LOCATIONS_SQL,
+    monitors.monitor_tables_serving: monitors.SERVED_ROWS_SQL,
     monitors.feed_to_area_results: monitors.BACKFILLED_AREA_TABLES_SQL,
     monitors.feed_to_vehicle_results: monitors.BACKFILLED_VEHICLE_TABLES_SQL,
     speeds.vehicle_speed_stats_in_box: speeds.VEHICLE_STATISTICS_IN_HUB_SQL,
@@ -82,6 +81,7 @@ STATEMENTS = {
     tracks.origin_destination_flows: tracks.TRIP_FLOWS_SQL,
     tracks.vehicle_driving_summary: tracks.DRIVING_SUMMARY_SQL,
     tracks.position_jumps: tracks.POSITION_JUMPS_SQL,
+    tracks.area_travel_times: tracks.BOX_TRAVEL_TIMES_SQL,
     traffic.location_traffic_load: traffic.TRAFFIC_LOAD_SQL,
     traffic.location_turning_movements: traffic.TURNING_MOVEMENTS_SQL,
     traffic.area_occupancy: traffic.HUB_OCCUPANCY_SQL,
@@ -121,6 +121,15 @@ def test_wall_clock_windows_account_for_every_message(spark, any_data):
     assert all(1 <= row["written_windows"] <= row["count_speed"] for row in records(totals))
 
 
+def test_windows_that_fire_once_account_for_every_message(spark, awkward_data):
+    totals = monitors.vehicle_monitor_fire_once(spark, awkward_data).toArrow()
+    expected = run_sql(monitors.VEHICLE_TOTALS_SQL, awkward_data)
+    assert_same_rows(totals.select(expected.column_names), expected)
+    for row in records(totals):
+        assert (row["located_records"], row["most_writes"]) == (row["count_speed"], 1)
+        assert 1 <= row["location_windows"] <= row["speed_windows"] <= row["count_speed"]
+
+
 @pytest.fixture(scope="module")
 def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

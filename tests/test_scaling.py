@@ -12,9 +12,19 @@ from kerbflow.plans import areas, learning, locations, quality, speeds, tracks
 from kerbflow.schema import RECORD_FIELDS
 from kerbflow.sources.exports import lines_to_messages
 from kerbflow.sources.messages import complete_records, parse_messages
-from kerbflow.sources.tables import read_export_lines, read_messages, stream_readings
-from kerbflow.streaming.fleet import start_silence_alerts
-from tests.comparing import assert_same_rows, run_sql
+from kerbflow.sources.tables import (
+    read_export_lines,
+    read_messages,
+    read_readings,
+    stream_export_lines,
+    stream_readings,
+)
+from kerbflow.sources.topics import FolderTopic
+from kerbflow.streaming.feed import start_feed
+from kerbflow.streaming.lateness import start_vehicle_deadline
+from kerbflow.streaming.silences import start_silence_alerts
+from tests.building import reading, write_tables
+from tests.comparing import assert_same_rows, run_sql, tuples
 
 # The JVM interprets longer methods instead of compiling them.
 JIT_LIMIT_BYTES = 8000
@@ -142,9 +152,18 @@ def test_one_vehicles_track_is_spread_over_all_tasks(spark, with_settings):
     assert max(load for _, load in loads) < 200_000 / 3
 
 
-def test_a_shared_ids_readings_become_sessions_before_their_shuffle(
-    spark, awkward_data, folder, capsys
-):
-    start_silence_alerts(stream_readings(spark, awkward_data), folder).wait().queries[0].explain()
-    before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(vehicle_id")[1]
-    assert "MergingSessions" in before_shuffle
+def test_a_shared_ids_readings_are_reduced_before_they_are_ordered(spark, tmp_path, folder):
+    data = write_tables(tmp_path, 3, vehicle_readings=[reading(n / 10) for n in range(6000)])
+    start_silence_alerts(stream_readings(spark, data), folder).wait()
+    assert tuples(spark.read.parquet(f"{folder}/heard"), "readings") == [(3000,), (3000,)]
+
+
+def test_the_feed_and_the_vehicle_deadline_read_their_input_once(spark, awkward_data, folder):
+    lines, readings = stream_export_lines(spark, awkward_data), stream_readings(spark, awkward_data)
+    jobs = {
+        read_export_lines: start_feed(lines, FolderTopic(f"{folder}/topic"), f"{folder}/feed"),
+        read_readings: start_vehicle_deadline(readings, f"{folder}/deadline"),
+    }
+    for read, job in jobs.items():
+        (query,) = job.wait().queries
+        assert 0 < query.lastProgress.numInputRows <= read(spark, awkward_data).count()

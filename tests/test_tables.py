@@ -1,10 +1,11 @@
-import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kerbflow.sinks import folders, tables
+from kerbflow.sinks.plain import PlainTable, replace_table
 from kerbflow.sinks.tables import AppendTable, FileTable, KeyedTable, SnapshotTable
 from tests.building import at, frame
 from tests.comparing import tuples
@@ -33,7 +34,7 @@ def test_writing_a_batch_again_adds_no_rows(spark, folder, rows):
     table.write(rows((2, 2)), 1)
     AppendTable(spark, folder, COLUMNS).write(rows((2, 2)), 1)
     assert tuples(table.read()) == [(1, 1), (1, 1), (2, 2)]
-    assert tuples(table.read(before=1)) == tuples(table.read_batch(0)) == [(1, 1), (1, 1)]
+    assert tuples(table.read(before=1)) == tuples(table.read_batches(0)) == [(1, 1), (1, 1)]
 
 
 def test_a_table_refuses_to_go_back(spark, folder, rows):
@@ -51,7 +52,7 @@ def test_a_write_that_dies_is_never_seen(spark, folder, rows):
         table.write(dying)
     # What a killed process leaves behind: files without the mark of completion.
     unmarked = rows((9, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{folder}/{folders.Segment(1, 1, 0, 7).name}")
+    unmarked.mode("append").parquet(f"{folder}/batch_id=1")
     assert tuples(table.read()) == [(1, 1)]
     table.write(rows((2, 2)))
     assert tuples(table.read()) == [(2, 2)]
@@ -75,44 +76,32 @@ def test_merging_a_batch_again_changes_nothing(spark, folder, rows):
         assert tuples(table.read()) == [(1, 1), (2, 6), (3, 5)]
 
 
-@pytest.mark.parametrize("listed_periods", [2, 100])
-def test_lookups_by_period_miss_nothing(spark, folder, monkeypatch, listed_periods):
-    monkeypatch.setattr(tables, "MAX_LISTED_PERIODS", listed_periods)
+def test_lookups_by_hour_miss_nothing_and_open_no_other_hour(spark, folder):
     columns = "key timestamp, value bigint"
-    times = [None, at(-2e9), at(0), at(599), at(600), at(1e6)]
+    times = [None, at(-2e9), at(0), at(3599), at(3600), at(366 * 86400)]
     table = KeyedTable(spark, folder, columns, ["key"], "key")
     ones = frame(spark, [{"key": time, "value": 1} for time in times], columns)
     for batch_id in range(2):
         table.merge(ones, batch_id, summed)
     assert tuples(table.read()) == [(time, 2) for time in times]
+    # The damage is made up for the test: reading these files would be an error.
+    for file in Path(folder).glob("*/hour=0/*.parquet"):
+        file.write_bytes(b"damaged")
+    asked = frame(spark, [{"key": at(3600)}], columns)
+    assert tuples(table.lookup(asked, ["key"])) == [(at(3600), 2)]
 
 
 @pytest.mark.parametrize("kind", [AppendTable, KeyedTable, FileTable])
-def test_compaction_keeps_the_content_and_few_segments(spark, folder, rows, monkeypatch, kind):
-    monkeypatch.setattr(folders, "SEGMENTS_PER_GENERATION", 2)
-    monkeypatch.setattr(folders, "READER_GRACE_SECONDS", 0)
+def test_a_table_is_ordinary_parquet_partitioned_by_batch(spark, folder, rows, kind):
     key = [["file_id"]] if kind is KeyedTable else []
     table = kind(spark, folder, "file_id bigint, value bigint", *key)
-    written = [(number % 3, number) for number in range(9)]
+    written = [(number % 3, number) for number in range(5)]
     for pair in written:
         table.write(rows(pair).toDF("file_id", "value"))
-    table.write(rows(written[-1]).toDF("file_id", "value"), 8)
+    table.write(rows(written[-1]).toDF("file_id", "value"), 4)
     assert tuples(table.read()) == sorted(written if kind is AppendTable else dict(written).items())
-    assert [(each.first, each.last) for each in table.folder.segments()] == [(0, 7), (8, 8)]
-    assert len(os.listdir(folder)) == 2
-
-
-def test_only_segments_of_this_run_are_ever_removed(spark, folder, rows, monkeypatch):
-    monkeypatch.setattr(folders, "READER_GRACE_SECONDS", 0)
-    SnapshotTable(spark, folder, COLUMNS).write(rows((0, 0)))
-    os.mkdir(f"{folder}/notes")
-    found = set(os.listdir(folder))
-    table = SnapshotTable(spark, folder, COLUMNS)
-    for number in range(1, 5):
-        table.write(rows((number, number)))
-    assert found < set(os.listdir(folder)) and len(os.listdir(folder)) == len(found) + 2
-    assert (tuples(table.read()), tuples(table.read(before=4))) == ([(4, 4)], [(3, 3)])
-    assert table.folder.obsolete_paths() == [f"{folder}/{name}" for name in found - {"notes"}]
+    assert tuples(spark.read.parquet(folder), "file_id", "batch_id") == sorted(written)
+    assert pq.read_table(folder).num_rows == len(written)
 
 
 def test_readers_keep_their_snapshot(spark, folder, rows):
@@ -124,9 +113,18 @@ def test_readers_keep_their_snapshot(spark, folder, rows):
     assert tuples(earlier) == [(1, 1)]
 
 
-def test_a_snapshot_can_be_read_without_knowing_its_columns(spark, folder, rows):
-    with pytest.raises(FileNotFoundError):
-        tables.read_snapshot(spark, folder)
-    for number in (1, 2):
-        tables.replace_table(rows((number, number)), folder)
-    assert tuples(tables.read_snapshot(spark, folder)) == [(2, 2)]
+def test_a_replaced_table_shows_any_reader_one_copy(spark, folder, rows):
+    for number in (1, 2, 3):
+        replace_table(rows((number, number)), folder)
+    assert tuples(spark.read.parquet(f"{folder}/current")) == [(3, 3)]
+    assert pq.read_table(folder).to_pylist() == [{"key": 3, "value": 3}]
+
+
+def test_only_what_this_run_wrote_is_ever_removed(spark, folder, rows):
+    PlainTable(spark, folder).replace_partitions(rows((1, 0), (2, 0)), "key")
+    table = PlainTable(spark, folder)
+    for value in (1, 2, 3):
+        table.replace_partitions(rows((2, value)), "key")
+    assert tuples(spark.read.parquet(f"{folder}/current"), "key", "value") == [(1, 0), (2, 3)]
+    (kept,) = Path(folder, "_replaced").iterdir()
+    assert pq.read_table(kept).to_pylist() == [{"value": 0}]
