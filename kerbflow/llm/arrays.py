@@ -40,6 +40,32 @@ def list_column(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
 
+def varint_column(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each sequence of natural numbers as bytes, seven bits to a byte, so small ones take one."""
+    widths = np.ones(len(flat), np.uint8)
+    for bits in range(7, int(flat.max(initial=0)).bit_length(), 7):
+        widths += flat >= 1 << bits
+    starts = bounds_of(widths)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(flat):
+        data[places] = flat & 127
+        more = np.flatnonzero(flat > 127)
+        flat, places = flat[more] >> 7, places[more] + 1
+        data[places - 1] |= 128
+    return binary_column(data, starts[bounds])
+
+
+def flat_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All numbers of a ``varint_column``."""
+    data, _ = flat_bytes(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
+    places = np.flatnonzero(data < 128)
+    flat, unfinished = data[places].astype(np.int64), np.arange(len(places))
+    while len(more := np.flatnonzero(data[places - 1] > 127)):
+        unfinished, places = unfinished[more], places[more] - 1
+        flat[unfinished] = flat[unfinished] << 7 | data[places] & 127
+    return flat
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import bounds_of, owners, positions
+from kerbflow.llm.arrays import bounds_of, flat_varints, owners, positions, varint_column
 from kerbflow.llm.corpus import IDENTITY, texts_of
 from kerbflow.llm.ngrams import (
     Block,
@@ -18,7 +18,7 @@ from kerbflow.llm.ngrams import (
     store_blocks,
 )
 
-_BLOCK = {"doc_id": "long", "row_hash": "long", "n_words": "long", "words": "int", "hashes": "long"}
+_BLOCK = {**dict.fromkeys((*IDENTITY, "n_words", "hashes"), "long"), "words": "binary"}
 
 
 def score_documents(
@@ -66,25 +66,29 @@ def _count_words(blocks: DataFrame) -> int:
 
 def _pack_words(rows: pa.RecordBatch) -> dict:
     hashes, words, bounds = split_words(rows["text"])
+    words = varint_column(words, [0, len(words)])
     identity = {name: rows[name] for name in IDENTITY}
     return {**identity, "n_words": np.diff(bounds), "words": words, "hashes": hashes}
 
 
+def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    hashes = block["hashes"].to_numpy()[flat_varints(block["words"])]
+    return hashes, bounds_of(block["n_words"].to_numpy())
+
+
 def _ngrams(block: Block, n: int) -> np.ndarray:
-    words = block["hashes"].to_numpy()[block["words"].to_numpy()]
-    return ngram_hashes(words, bounds_of(block["n_words"].to_numpy()), n)
+    return ngram_hashes(*_words(block), n)
 
 
 def _score_block(
     block: Block, counts: list[np.ndarray], model_words: int, backoff: float, leave_out: bool
 ) -> pa.Table:
-    lengths = block["n_words"].to_numpy()
-    bounds = bounds_of(lengths)
-    document, context_words = owners(bounds), positions(bounds)
+    words, bounds = _words(block)
+    lengths, document, context_words = np.diff(bounds), owners(bounds), positions(bounds)
 
     def counts_by_last_word(n: int) -> np.ndarray:
         ends, found = context_words >= n - 1, np.zeros(len(document), np.int64)
-        _, entry = np.unique(_ngrams(block, n), return_inverse=True)
+        _, entry = np.unique(ngram_hashes(words, bounds, n), return_inverse=True)
         found[ends] = counts[n - 1][entry]
         if leave_out:
             own = document[ends] * len(entry) + entry

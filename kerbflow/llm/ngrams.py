@@ -15,7 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import bounds_of, list_column, positions, run_bounds, scrambled, text_slices
+from kerbflow.llm.arrays import (
+    bounds_of,
+    flat_varints,
+    list_column,
+    positions,
+    run_bounds,
+    scrambled,
+    text_slices,
+    varint_column,
+)
 from kerbflow.llm.tables import stored
 
 # There are as many parts as it takes to keep each at about this many n-grams.
@@ -80,20 +89,19 @@ def count_ngrams(
                     "block": np.full(len(bounds) - 1, block["block"]),
                     "part": hashes[bounds[:-1]] // part_width,
                     "hashes": list_column(hashes, bounds),
-                    "counts": list_column(counts * block.get("weight", 1), bounds),
+                    "counts": varint_column(counts * block.get("weight", 1), bounds),
                 }
             )
 
     def answer(part: pa.Table) -> pa.Table:
-        hashes, counts = (pc.list_flatten(part[name]).to_numpy() for name in ("hashes", "counts"))
-        _, entry = np.unique(hashes, return_inverse=True)
-        count_table = np.bincount(entry, counts).astype(np.int64)
+        _, entry = np.unique(pc.list_flatten(part["hashes"]).to_numpy(), return_inverse=True)
+        count_table = np.bincount(entry, flat_varints(part["counts"])).astype(np.int64)
         bounds = bounds_of(pc.list_value_length(part["hashes"]).to_numpy())
-        joined = list_column(count_table[entry], bounds)
+        joined = varint_column(count_table[entry], bounds)
         return part.select(["block", "part"]).append_column("counts", joined)
 
-    sent = blocks.mapInArrow(send, "block long, part long, hashes array<long>, counts array<long>")
-    answered = "block long, part long, counts array<long>"
+    sent = blocks.mapInArrow(send, "block long, part long, hashes array<long>, counts binary")
+    answered = "block long, part long, counts binary"
     return stored(sent.groupBy("part").applyInArrow(answer, answered))
 
 
@@ -114,7 +122,7 @@ def join_counts(
 
     def join(block: pa.Table, told: pa.Table) -> pa.Table:
         shares = (told.filter(pc.equal(told["table"], number)) for number in range(tables))
-        flat = [pc.list_flatten(share.sort_by("part")["counts"]).to_numpy() for share in shares]
+        flat = [flat_varints(share.sort_by("part")["counts"]) for share in shares]
         return finish(_block(block, 0), flat)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
