@@ -2,8 +2,8 @@
 
 The overlap of two sets is counted in each fragment of the shingle order separately, and summed per
 pair. Pairs come from the *list* of sets that have one shingle in their prefixes. No list is cut
-short, and none is expanded into all its pairs: its members are first tried against one pivot, and
-then only against members that they are not yet connected with and that bounds cannot rule out.
+short, and to find components none is expanded into all its pairs: members are first tried against
+one pivot, and then only against those that they are not yet connected with and no bound rules out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,38 +30,77 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     with each other. A null id links like any other, but names a component only if all its ids are
     null. There is one result row per input row.
     """
+    rows, sets, index = _distinct_sets(docs, similarity)
+    sets = stored(with_root(sets, _connect(index, similarity), "set_id", "root"))
+    firsts = stored(sets.groupBy("root").agg(F.min("leader").alias("leader")))
+    return _with_leaders(rows, sets.drop("leader").join(firsts, "root")).select(
+        *IDENTITY,
+        "n_shingles",
+        F.col("leader.doc_id").alias("component_id"),
+        (F.col("leader.row") == F.col("row")).alias("kept"),
+    )
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: each row's membership of a class of equal sets, and all links of classes.
+
+    A member has the ``class_id``, which is its class's least ``doc_id``, and ``n_links`` to other
+    rows, its copies included. A link has ``class_a``, ``class_b`` and their ``jaccard``. Odd rows
+    are treated as by ``near_duplicate_components``. Use that where groups suffice: the links
+    within a group of near copies grow with the square of its size.
+    """
+    rows, sets, index = _distinct_sets(docs, similarity)
+    candidates = _pairs_across_components(index.withColumn("root", F.col("set_id")), similarity)
+    links = _links_among(stored(candidates), index, similarity)
+    for side in "ab":
+        classes = sets.select("set_id", "leader.doc_id", "copies")
+        links = links.join(classes.toDF(side, f"class_{side}", f"copies_{side}"), side)
+    links = stored(links.withColumn("jaccard", F.expr("overlap / (sizes - overlap)")))
+
+    partners = links.selectExpr("stack(2, a, copies_b, b, copies_a) AS (set_id, partners)")
+    partners = partners.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+    members = _with_leaders(rows, sets.join(partners, "set_id", "left")).select(
+        *IDENTITY,
+        "n_shingles",
+        F.col("leader.doc_id").alias("class_id"),
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
+    )
+    return members, links.select("class_a", "class_b", "jaccard")
+
+
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """All rows, the distinct sets among those that may link, and the index of these sets."""
     texts = texts_of(docs)
     rows = summarise_sets(texts, similarity)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-    open_rows = rows.where("may_link")
-    # The row that stands for its set: that with the least id, null last.
-    leader = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY, "row")
-    sets = open_rows.groupBy(*_DIGEST).agg(F.min(leader).alias("leader"))
+    sets = rows.where("may_link").groupBy(*_DIGEST)
+    sets = sets.agg(F.min(_as_leader()).alias("leader"), F.count("*").alias("copies"))
     sets = stored(sets.withColumn("set_id", F.col("leader.row")))
 
     wanted = as_lookup(sets.select("set_id", "leader.*").select("set_id", row_key()))
     leading_texts = texts.select(row_key(), "text").join(wanted, "row_key")
     leading_texts = leading_texts.select("set_id", "text").dropDuplicates(["set_id"])
-    roots = _connect(index_sets(leading_texts, similarity), similarity)
+    return rows, sets, stored(index_sets(leading_texts, similarity))
 
-    sets = stored(with_root(sets, roots, "set_id", "root"))
-    firsts = stored(sets.groupBy("root").agg(F.min("leader").alias("first")))
-    linked = open_rows.join(sets.join(firsts, "root").select(*_DIGEST, "first"), _DIGEST)
-    alone = rows.where("NOT may_link").withColumn("first", leader)
-    return linked.unionByName(alone).select(
-        *IDENTITY,
-        "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        (F.col("first.row") == F.col("row")).alias("kept"),
-    )
+
+def _as_leader() -> Column:
+    """Of several rows, the least in this order stands for all: by id, null last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY, "row")
+
+
+def _with_leaders(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    alone = rows.where("NOT may_link").withColumn("leader", _as_leader())
+    return rows.where("may_link").join(sets, _DIGEST).unionByName(alone, allowMissingColumns=True)
 
 
 def _connect(index: DataFrame, similarity: Similarity) -> DataFrame:
     tried = stored(_pairs_with_pivots(index, similarity))
     roots = merge_components(_links_among(tried, index, similarity))
-    untried = _pairs_across_components(index, roots, similarity)
-    untried = stored(untried.join(tried, ["a", "b"], "left_anti"))
-    return merge_components(_links_among(untried, index, similarity), roots)
+    sets = stored(with_root(index.drop("segments"), roots, "set_id", "root"))
+    untried = _pairs_across_components(sets, similarity).join(tried, ["a", "b"], "left_anti")
+    return merge_components(_links_among(stored(untried), index, similarity), roots)
 
 
 def _links_among(pairs: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
@@ -87,14 +126,11 @@ def _pairs_with_pivots(index: DataFrame, similarity: Similarity) -> DataFrame:
     return _distinct_pairs(met.where("x.set_id != y.set_id").where(_rests_suffice(similarity)))
 
 
-def _pairs_across_components(
-    index: DataFrame, roots: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs of a list that may link and lie in different components.
 
     One of such a pair is outside the list's largest component, so only these *strays* ask.
     """
-    sets = stored(with_root(index.drop("segments"), roots, "set_id", "root"))
     members = sets.select("set_id", "n_shingles", "signature", "root", F.inline("prefix"))
     lists = members.groupBy("shingle", "root").count().groupBy("shingle")
     lists = lists.agg(

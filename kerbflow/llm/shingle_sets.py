@@ -24,7 +24,6 @@ from kerbflow.llm.ngrams import (
     split_words,
     store_blocks,
 )
-from kerbflow.llm.tables import stored
 
 # A set's signature has so many longs. Each shingle flips one bit of it.
 SIGNATURE_LONGS = 8
@@ -128,7 +127,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 def _with_holders(blocks: DataFrame, finish, schema: str) -> DataFrame:
     total = blocks.agg(F.sum(F.size("hashes"))).first()[0] or 0
     counts = count_ngrams(blocks, lambda block: block["hashes"].to_numpy(), total)
-    return stored(join_counts(blocks, [counts], finish, schema))
+    return join_counts(blocks, [counts], finish, schema)
 
 
 def _holders(block: Block, counts: list[np.ndarray]) -> np.ndarray:
