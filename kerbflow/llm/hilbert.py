@@ -62,14 +62,14 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write ids, texts and metadata to a new ``folder``, one Parquet file per shard, by slot.
+    """Write ids, texts and metadata to a new ``folder``: Parquet partitioned by shard, by slot.
 
     Parquet's own minima and maxima then let a reader skip files and row groups.
     """
     texts = texts_of(docs).select(row_key(), "text").dropDuplicates(["row_key"])
     rows = assignment.withColumn("row_key", row_key()).join(texts, "row_key")
     rows = rows.select("doc_id", "text", "metadata", "shard", "slot")
-    shards = rows.repartition("shard").sortWithinPartitions("shard", "slot")
+    shards = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     shards.write.partitionBy("shard").parquet(folder)
 
 
