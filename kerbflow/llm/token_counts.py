@@ -74,7 +74,9 @@ def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
     return short.where(F.col("power").isin(fitting)).select("pre_token", "pieces").toArrow()
 
 
-def _join_common(rows: pa.RecordBatch, encoder: BytePairEncoder, common: pa.Table) -> pa.RecordBatch:
+def _join_common(
+    rows: pa.RecordBatch, encoder: BytePairEncoder, common: pa.Table
+) -> pa.RecordBatch:
     """Sum the tokens of the ``common`` pre-tokens of each row, and list its other pre-tokens."""
     pre_tokens, bounds = encoder.pre_tokenize(rows["text"])
     distinct, each_row = pre_tokens.dictionary, np.arange(len(rows) + 1)

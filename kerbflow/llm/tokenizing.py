@@ -95,12 +95,12 @@ class BytePairEncoder:
         first, second = (data[np.minimum(bounds[:-1] + at, bounds[1:] - 1)] for at in (0, 1))
         begins = self._rules(first, second) & _CUT_BEFORE == 0
         begins[::_PRE_TOKENS_PER_CALL] = True
-        ids = []
+        ids, encode = [], self._tokenizer.encode_batch_fast
         for at in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
             some = bounds[at : at + _PRE_TOKENS_PER_CALL + 1]
             cuts = some[np.append(begins[at : at + _PRE_TOKENS_PER_CALL], True)]
             joined = binary_column(data, cuts).view(pa.string()).to_numpy(False).tolist()
-            ids += self._tokenizer.encode_batch_fast([joined], True, add_special_tokens=False)[0].ids
+            ids += encode([joined], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(ids, np.uint32)
         return list_column(ids, np.searchsorted(bounds_of(self._bytes_of_id[ids]), bounds))
 
