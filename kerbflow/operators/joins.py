@@ -34,14 +34,6 @@ def join_lookup(
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``; null equals null."""
-    return _join_keys(rows, others, key, "left_semi")
-
-
-def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``others``; null equals null."""
-    return _join_keys(rows, others, key, "left_anti")
-
-
-def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
+    equal = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key]
+    return rows.join(keys, equal, "left_semi")

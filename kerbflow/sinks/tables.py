@@ -46,8 +46,6 @@ class AppendTable:
         if last is not None and batch_id < last:
             raise ValueError(f"{self.path} cannot go back from batch {last} to {batch_id}")
         if batch_id == last:
-            # A streaming aggregation saves its state only when its batch is computed.
-            rows.write.format("noop").mode("append").save()
             return
         name = f"batch_id={batch_id}"
         if self._files.has(name):

@@ -1,11 +1,15 @@
 """All monitored boxes in one running job, instead of one area monitor per box."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from kerbflow.functions.speeds import SUMMARY, merged_summary
 from kerbflow.functions.times import Windows
 from kerbflow.operators.areas import box_speed_statistics
-from kerbflow.sinks.tables import AppendTable
-from kerbflow.streaming.jobs import StreamJob, start_upserting
+from kerbflow.operators.speeds import with_end_and_mean
+from kerbflow.sinks.tables import AppendTable, KeyedTable
+from kerbflow.streaming.jobs import StreamJob, start_merging
 from kerbflow.streaming.monitors import area_records
 
 
@@ -22,8 +26,13 @@ def start_box_statistics(
     A restart is refused if a box has got other bounds, since its windows would mix two areas.
     """
     _note_bounds(boxes.select("box_id", "lat_min", "lat_max", "lon_min", "lon_max"), folder)
-    statistics = box_speed_statistics(area_records(messages), boxes, Windows(seconds))
-    return start_upserting(statistics, ["box_id", "window_start"], folder, "statistics", interval)
+    windows, key = Windows(seconds), ["box_id", "window_start"]
+    columns = f"box_id bigint, window_start timestamp, {SUMMARY}"
+    table = KeyedTable(messages.sparkSession, f"{folder}/statistics", columns, key, "window_start")
+    summarize = partial(box_speed_statistics, boxes=boxes, windows=windows)
+    records = area_records(messages)
+    query = start_merging(records, summarize, table, merged_summary(), folder, interval)
+    return StreamJob([query], {"statistics": lambda: with_end_and_mean(table.read(), windows)})
 
 
 def _note_bounds(bounds: DataFrame, folder: str) -> None:

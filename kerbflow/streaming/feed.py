@@ -1,17 +1,18 @@
 """The feed, which publishes CSV exports to the topic, and the jobs that sort its messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.loads.imports import import_exports
 from kerbflow.operators.quality import message_health
 from kerbflow.schema import EXPORT_LINES
-from kerbflow.sinks.tables import AppendTable
+from kerbflow.sinks.tables import AppendTable, KeyedTable
 from kerbflow.sources.exports import messages_among, rejects_among, route_lines
 from kerbflow.sources.messages import complete_records, rejected_messages
 from kerbflow.sources.tables import stream_parquet
 from kerbflow.sources.topics import Topic
-from kerbflow.streaming.jobs import StreamJob, start_appending, start_batches, start_upserting
+from kerbflow.streaming.jobs import StreamJob, start_appending, start_batches, start_merging
 from kerbflow.streaming.passes import Passes
 from kerbflow.workspace import SharedPath, cached
 
@@ -68,7 +69,11 @@ def start_quarantine(messages: DataFrame, folder: str, interval: str | None = No
 
 def start_health_table(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep the table ``health`` with the counts of ``message_health`` per minute."""
-    return start_upserting(message_health(messages), ["window_start"], folder, "health", interval)
+    columns, time = message_health(messages).schema, "window_start"
+    table = KeyedTable(messages.sparkSession, f"{folder}/health", columns, [time], time)
+    sums = [F.sum(name).alias(name) for name in columns.names if name != time]
+    query = start_merging(messages, message_health, table, sums, folder, interval)
+    return StreamJob([query], {"health": table.read})
 
 
 def _rejected_lines(spark: SparkSession, folder: str) -> AppendTable:

@@ -4,7 +4,7 @@ import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.session import default_settings, runs_on_one_machine
@@ -16,16 +16,9 @@ from kerbflow.workspace import SharedPath
 # a job works off what has arrived and ends.
 AS_ROWS_ARRIVE = "0 seconds"
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# State lives in RocksDB on disk rather than on the heap, and each batch saves only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_LEAST_CLUSTER_PARTITIONS = 200
+_RENAMING_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 _starting = threading.Lock()
 
@@ -74,7 +67,7 @@ def start_batches(
 
     Filters and projections belong in ``stream``: from within ``store`` they do not reach the scan.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(store)
+    writer = stream.writeStream.foreachBatch(store)
     return start_query(stream.sparkSession, writer, f"{folder}/checkpoint", interval)
 
 
@@ -86,12 +79,23 @@ def start_appending(stream: DataFrame, folder: str, name: str, interval: str | N
     return StreamJob([query], {name: lambda: spark.read.schema(stream.schema).parquet(path)})
 
 
-def start_upserting(
-    aggregated: DataFrame, key: Sequence[str], folder: str, name: str, interval: str | None
-) -> StreamJob:
-    """Upsert a streaming aggregation's changed groups into the table ``name`` in ``folder``."""
-    table = KeyedTable(aggregated.sparkSession, f"{folder}/{name}", aggregated.schema, key)
-    return StreamJob([start_batches(aggregated, table.write, folder, interval)], {name: table.read})
+def start_merging(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    merges: Sequence[Column],
+    folder: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Add each batch's summaries to those in ``table``, with the aggregates ``merges``.
+
+    Unlike a streaming aggregation, this holds no state in executors however late a row may come.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.merge(summarize(batch), batch_id, lambda both: both.groupBy(*table.key).agg(*merges))
+
+    return start_batches(stream, store, folder, interval)
 
 
 def start_together(*starters: Callable[[], StreamJob]) -> StreamJob:
@@ -111,19 +115,14 @@ def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Start ``writer``, or resume it from where ``checkpoint`` says it was."""
-    defaults = dict(_STATE_SETTINGS)
-    # State keeps the partitions of its first start, so they should fit the cores. A cluster may
-    # still be growing then, and gets no fewer than Spark's default.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if runs_on_one_machine(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
-    defaults["spark.sql.shuffle.partitions"] = str(partitions)
+    defaults = {}
     if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # An isolated query compiles and warms up all generated code anew, on the same few cores.
         defaults["spark.sql.artifact.isolation.enabled"] = "false"
     if SharedPath(spark, checkpoint).scheme() == "file":
         # On a mounted folder the default manager starts shell commands for every file it renames.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINTS
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     # A query copies the session's settings as it starts, so they are needed only that long.
     with _starting, default_settings(spark, defaults):

@@ -1,4 +1,4 @@
-"""A line in the log for every batch, so that a backlog and growing state show."""
+"""A line in the log for every batch, so that a backlog shows."""
 
 import logging
 
@@ -20,15 +20,8 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
-        state_bytes = sum(state.memoryUsedBytes for state in batch.stateOperators)
-        log.info(
-            "query %s, batch %d: %d rows in %d ms, %d MB of state in memory",
-            batch.id,
-            batch.batchId,
-            batch.numInputRows,
-            batch.batchDuration,
-            state_bytes // 2**20,
-        )
+        figures = batch.id, batch.batchId, batch.numInputRows, batch.batchDuration
+        log.info("query %s, batch %d: %d rows in %d ms", *figures)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         log.info("query %s %s", event.id, "failed" if event.exception else "ended")
