@@ -130,8 +130,8 @@ def _with_quotas(histogram: DataFrame, seed: int) -> DataFrame:
         source = source.append_column("epochs", pa.array(np.full(len(source), epochs)))
         return source.append_column("quota", pa.array(quotas))
 
-    planned = f"{histogram.schema.toDDL()}, epochs long, quota long".replace(" NOT NULL", "")
-    return histogram.groupBy("source_key").applyInArrow(plan, planned)
+    given = "source_key long, size long, count long, source_size long, target double"
+    return histogram.groupBy("source_key").applyInArrow(plan, f"{given}, epochs long, quota long")
 
 
 def _in_proportion(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.corpus import IDENTITY, WORD, group_key, texts_of
+from kerbflow.llm.corpus import WORD, group_key, texts_of
 from kerbflow.llm.outliers import RobustScatter, chi_square_quantile
 from kerbflow.llm.tables import stored
 

@@ -19,7 +19,7 @@ from kerbflow.llm.fuse_filter import FuseFilter
 DIGESTS_PER_BUCKET = 2**20
 
 _TEXTS = "digest binary, keep_id long, text string"
-_FILTERS = "bucket int, buckets int, seed int, segment_length int, fingerprints binary"
+_FILTERS = "bucket long, buckets long, seed long, segment_length long, fingerprints binary"
 
 
 class Snapshot:
@@ -39,12 +39,10 @@ class Snapshot:
         with _table_name(spark) as name:
             writer.bucketBy(buckets, "digest").saveAsTable(name, path=f"{folder}/texts")
 
-        def build(key: tuple, digests: pa.Table) -> pa.Table:
-            built = FuseFilter.of(digests["key"].to_numpy())
-            numbers = (key[0].as_py(), buckets, built.seed, built.segment_length)
-            columns = [pa.array([number], pa.int32()) for number in numbers]
-            names = [field.split()[0] for field in _FILTERS.split(", ")]
-            return pa.table([*columns, [built.fingerprints.tobytes()]], names)
+        def build(digests: pa.Table) -> pa.Table:
+            fuse = FuseFilter.of(digests["key"].to_numpy())
+            row = vars(fuse) | {"bucket": digests["bucket"][0].as_py(), "buckets": buckets}
+            return pa.Table.from_pylist([row | {"fingerprints": fuse.fingerprints.tobytes()}])
 
         written = spark.read.schema(_TEXTS).parquet(f"{folder}/texts")
         keys = written.select(_bucket(buckets), _key()).groupBy("bucket")
@@ -97,7 +95,8 @@ def _buckets_for(spark: SparkSession, digests: int) -> int:
 
 
 def _bucket(buckets: int) -> Column:
-    return F.pmod(F.hash("digest"), F.lit(buckets)).alias("bucket")
+    """The bucket that Spark's writer puts a digest in."""
+    return F.pmod(F.hash("digest"), F.lit(buckets)).cast("long").alias("bucket")
 
 
 def _key() -> Column:

@@ -82,8 +82,8 @@ class BytePairEncoder:
         cut[byte_bounds] = True
         # Bytes of two different texts prove nothing about either.
         rules[cut[1:-1]] = 0
-        cut[:-2] |= rules & _CUT_BEFORE != 0
-        cut[1:-1] |= rules & _CUT_BETWEEN != 0
+        cut[:-2] |= (rules & _CUT_BEFORE) != 0
+        cut[1:-1] |= (rules & _CUT_BETWEEN) != 0
         cuts = np.flatnonzero(cut)
         pre_tokens = binary_column(data, cuts).view(pa.string())
         return pre_tokens.dictionary_encode(), np.searchsorted(cuts, byte_bounds)
@@ -93,7 +93,7 @@ class BytePairEncoder:
         data, bounds = flat_bytes(pre_tokens)
         # The library is much faster on long strings, so what it will split again is sent joined.
         first, second = (data[np.minimum(bounds[:-1] + at, bounds[1:] - 1)] for at in (0, 1))
-        begins = self._rules(first, second) & _CUT_BEFORE == 0
+        begins = (self._rules(first, second) & _CUT_BEFORE) == 0
         begins[::_PRE_TOKENS_PER_CALL] = True
         ids, encode = [], self._tokenizer.encode_batch_fast
         for at in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
