@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm.fuse_filter import FuseFilter
+from kerbflow.llm.tables import WHILE_STORING
+from kerbflow.session import default_settings
 
 # A bucket, and so a task that builds or asks a filter, has about this many digests at most.
 DIGESTS_PER_BUCKET = 2**20
@@ -35,8 +37,8 @@ class Snapshot:
         """Seal about ``count`` ``texts`` (``digest``, ``keep_id``, ``text``) in a new folder."""
         spark = texts.sparkSession
         buckets = _buckets_for(spark, count)
-        writer = texts.repartition(buckets, "digest").write.format("parquet")
-        with _table_name(spark) as name:
+        with _table_name(spark) as name, default_settings(spark, WHILE_STORING):
+            writer = texts.repartition(buckets, "digest").write.format("parquet")
             writer.bucketBy(buckets, "digest").saveAsTable(name, path=f"{folder}/texts")
 
         def build(digests: pa.Table) -> pa.Table:

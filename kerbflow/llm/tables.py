@@ -9,9 +9,14 @@ from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.session import default_settings
 from kerbflow.workspace import checkpointed
 
-_WHILE_STORING = {
-    # Nothing is ever computed again from the shuffles behind a checkpoint.
+WHILE_STORING = {
+    # Nothing is ever computed again from the shuffles behind a stored table.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # This rule would end a join with an empty side early and leave the other side's tasks running,
+    # which then wait in vain for their freed shuffles.
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    ),
     # A join's hot key is split even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Batches of long texts are held outside the heap, once by the JVM and once by Python.
@@ -21,7 +26,7 @@ _WHILE_STORING = {
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and free the shuffles that led to them."""
-    with default_settings(rows.sparkSession, _WHILE_STORING):
+    with default_settings(rows.sparkSession, WHILE_STORING):
         return checkpointed(rows.select("*"))
 
 

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm import arrays
 from kerbflow.llm.corpus import sample_texts, take_rows, texts_of
-from kerbflow.llm.tables import with_running_sums
+from kerbflow.llm.tables import stored, with_running_sums
 from tests.comparing import records, tuples
 from tests.llm.corpora import document, frame, numbered, prose
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def test_no_task_outlives_the_shuffles_that_storing_frees(spark):
+    slow = spark.range(4).repartition(2).where("reflect('java.lang.Thread', 'sleep', 1000L) != ''")
+    stored(slow.join(spark.range(4).where("id < 0").hint("merge"), "id"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not spark.sparkContext.statusTracker().getActiveStageIds()
+
+
 def test_running_sums_go_on_through_a_group_that_spans_several_tasks(spark, with_settings):
     rows = spark.range(300).withColumn("group", F.expr("if(id % 10 < 8, 1, id % 3)"))
     with with_settings(UNCOALESCED):
