@@ -15,6 +15,8 @@ _SETTINGS = {
     # generated code anew for each streaming query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of a job has more generated classes than the 100 that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # A task that holds this many sketches sorts the rest of its rows. Spark's default of 128 is less
