@@ -43,10 +43,10 @@ def pack_sequences(
 
     ``ids`` has the ``n_tokens`` ids and then ``pad_id`` up to the window, as little-endian
     integers of the encoder's ``id_type``. Odd rows are treated as ``cut_pieces`` says. Planning
-    sees only lengths: texts are encoded again afterwards, which is cheaper than sorting their ids.
+    sorts only lengths, and the ids are joined to their places afterwards.
     """
     id_type = encoder.id_type(packing.end_id, pad_id)
-    pieces = cut_pieces(docs, encoder, packing, id_type)
+    pieces = stored(cut_pieces(docs, encoder, packing, id_type))
     key = F.struct(*IDENTITY, "start")
     places = place_pieces(pieces.drop("ids"), packing).withColumn("piece", key)
     contents = pieces.select(key.alias("piece"), "ids").dropDuplicates(["piece"])
