@@ -79,7 +79,8 @@ def summarise_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "digest_low": sums(scrambled(hashes), bounds),
             "digest_high": sums(scrambled(~hashes), bounds),
             "lengths": sums(early, bounds),
-            "hashes": hashes[early],
+            # Spread over the whole range again, which is what the counting divides into parts.
+            "hashes": scrambled(hashes[early]),
         }
 
     def judge(block: Block, counts: list[np.ndarray]) -> pa.Table:
