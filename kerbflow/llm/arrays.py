@@ -17,9 +17,6 @@ SLICE_BYTES = 3 * 2**20
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` into runs of whole rows with about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
-        # A worker serves many tasks, and its allocators would keep the peak of each kind of work.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
         _, bounds = flat_bytes(batch["text"])
         for first, end in pairwise(run_bounds(bounds[:-1] // SLICE_BYTES)):
             yield batch.slice(first, end - first)
