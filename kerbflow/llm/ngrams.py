@@ -4,15 +4,20 @@ A *block* is a row that holds a few megabytes of documents as arrays. To count n
 explodes its own, counts them, and sends each distinct one to the *part* of the hash range that it
 falls in. A part adds up its count table and joins it to what it was sent. An n-gram travels once
 per block, however often it occurs, and as 8 bytes in an array instead of as a row.
+
+An n-gram that every block holds would still make its part grow with the corpus. So blocks are dealt
+into *sections* of bounded size, each with parts of its own. These add up their counts among
+themselves just as blocks do, and an n-gram then travels once per section.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import (
@@ -29,9 +34,14 @@ from kerbflow.llm.tables import stored
 
 # There are as many parts as it takes to keep each at about this many n-grams.
 NGRAMS_PER_PART = 2**20
+# The same for sections. One holds about 100 GB of prose, in some 35,000 blocks.
+NGRAMS_PER_SECTION = 2**34
 
 Block = Mapping[str, pa.Array]
 
+_SENT = "block long, part long, hashes array<long>, counts binary"
+_ANSWERED = "block long, part long, counts binary"
+
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct words, all words as indices into those, and the texts' bounds.
@@ -77,32 +87,16 @@ def count_ngrams(
     ``expected`` is about the number of hashes in all blocks. A block with a ``weight`` of 0 is
     told the counts without adding to them. The result is meant for ``join_counts``.
     """
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    part_width = 2**64 // max(4 * cores, expected // NGRAMS_PER_PART)
+    sections = max(1, math.ceil(expected / NGRAMS_PER_SECTION))
+    part_width = _part_width(blocks.sparkSession, expected // sections)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_block(batch, at) for batch in batches for at in range(len(batch))):
             hashes, counts = np.unique(explode(block), return_counts=True)
-            bounds = run_bounds(hashes // part_width)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(bounds) - 1, block["block"]),
-                    "part": hashes[bounds[:-1]] // part_width,
-                    "hashes": list_column(hashes, bounds),
-                    "counts": varint_column(counts * block.get("weight", 1), bounds),
-                }
-            )
-
-    def answer(part: pa.Table) -> pa.Table:
-        _, entry = np.unique(pc.list_flatten(part["hashes"]).to_numpy(), return_inverse=True)
-        count_table = np.bincount(entry, flat_varints(part["counts"])).astype(np.int64)
-        bounds = bounds_of(pc.list_value_length(part["hashes"]).to_numpy())
-        joined = varint_column(count_table[entry], bounds)
-        return part.select(["block", "part"]).append_column("counts", joined)
+            yield _by_part(block["block"], hashes, counts * block.get("weight", 1), part_width)
 
-    sent = blocks.mapInArrow(send, "block long, part long, hashes array<long>, counts binary")
-    answered = "block long, part long, counts binary"
-    return stored(sent.groupBy("part").applyInArrow(answer, answered))
+    sent = blocks.mapInArrow(send, _SENT)
+    return _answer(sent) if sections == 1 else _answer_by_section(sent, sections, expected)
 
 
 def join_counts(
@@ -122,12 +116,71 @@ def join_counts(
 
     def join(block: pa.Table, told: pa.Table) -> pa.Table:
         shares = (told.filter(pc.equal(told["table"], number)) for number in range(tables))
-        flat = [flat_varints(share.sort_by("part")["counts"]) for share in shares]
-        return finish(_block(block, 0), flat)
+        return finish(_block(block, 0), [_in_hash_order(share) for share in shares])
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
 
 
+def _answer(sent: DataFrame) -> DataFrame:
+    """Tell each sender the sums of all counts that were sent for its hashes."""
+
+    def answer(part: pa.Table) -> pa.Table:
+        _, counts, entries = _count_table(part)
+        return _with_counts(part, counts[entries])
+
+    return stored(sent.groupBy("part").applyInArrow(answer, _ANSWERED))
+
+
+def _answer_by_section(sent: DataFrame, sections: int, expected: int) -> DataFrame:
+    """As ``_answer``, but a task hears from the blocks of one section only."""
+    part_width = _part_width(sent.sparkSession, expected)
+    section_part = F.col("part") * sections + F.pmod(F.xxhash64("block"), F.lit(sections))
+    parts = stored(sent.withColumn("section_part", section_part)).groupBy("section_part")
+
+    def pass_on(part: pa.Table) -> pa.Table:
+        hashes, counts, _ = _count_table(part)
+        return pa.table(_by_part(part["section_part"][0].as_py(), hashes, counts, part_width))
+
+    def pass_back(part: pa.Table, told: pa.Table) -> pa.Table:
+        _, _, entries = _count_table(part)
+        return _with_counts(part, _in_hash_order(told)[entries])
+
+    totals = _answer(parts.applyInArrow(pass_on, _SENT))
+    return stored(parts.cogroup(totals.groupBy("block")).applyInArrow(pass_back, _ANSWERED))
+
+
+def _part_width(spark: SparkSession, ngrams: int) -> int:
+    return 2**64 // max(4 * spark.sparkContext.defaultParallelism, ngrams // NGRAMS_PER_PART)
+
+
+def _by_part(sender: int, hashes: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+    """Ascending ``hashes`` with their ``counts``, as a row for each part that they fall in."""
+    bounds = run_bounds(hashes // width)
+    return pa.record_batch(
+        {
+            "block": np.full(len(bounds) - 1, sender),
+            "part": hashes[bounds[:-1]] // width,
+            "hashes": list_column(hashes, bounds),
+            "counts": varint_column(counts, bounds),
+        }
+    )
+
+
+def _count_table(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A part's distinct hashes, their summed counts, and the entry of each hash it was sent."""
+    hashes, entries = np.unique(pc.list_flatten(part["hashes"]).to_numpy(), return_inverse=True)
+    return hashes, np.bincount(entries, flat_varints(part["counts"])).astype(np.int64), entries
+
+
+def _with_counts(part: pa.Table, counts: np.ndarray) -> pa.Table:
+    bounds = bounds_of(pc.list_value_length(part["hashes"]).to_numpy())
+    return part.select(["block", "part"]).append_column("counts", varint_column(counts, bounds))
+
+
+def _in_hash_order(answers: pa.Table) -> np.ndarray:
+    return flat_varints(answers.sort_by("part")["counts"])
+
+
 def _block(rows: pa.Table | pa.RecordBatch, at: int) -> Block:
     cells = {name: rows[name][at] for name in rows.column_names}
     return {k: v.values if isinstance(v, pa.ListScalar) else v.as_py() for k, v in cells.items()}

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from kerbflow.llm import arrays
+from kerbflow.llm import arrays, ngrams
 from kerbflow.llm.backoff import score_documents
 from tests.comparing import assert_same_rows, records
 from tests.llm.corpora import ODD_ROWS, frame, lower_words, numbered
@@ -65,3 +65,11 @@ def test_scores_over_many_blocks_equal_the_recursion(spark, monkeypatch, order):
 def test_odd_rows(spark, odd_rows, model):
     scores = score_documents(frame(spark, odd_rows), None if model is None else frame(spark, model))
     assert_same_rows(scores.drop("row_hash"), by_recursion(odd_rows, 3, model))
+
+
+@pytest.mark.parametrize("model", [None, ODD_ROWS[:8]], ids=["itself", "other"])
+def test_sections_change_no_score(spark, monkeypatch, model):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 200)
+    monkeypatch.setattr(ngrams, "NGRAMS_PER_SECTION", 15_000)
+    scores = score_documents(frame(spark, ODD_ROWS), None if model is None else frame(spark, model))
+    assert_same_rows(scores.drop("row_hash"), by_recursion(ODD_ROWS, 3, model))
