@@ -17,9 +17,17 @@ SLICE_BYTES = 3 * 2**20
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` into runs of whole rows with about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
+        release_memory()
         _, bounds = flat_bytes(batch["text"])
         for first, end in pairwise(run_bounds(bounds[:-1] // SLICE_BYTES)):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """A worker serves many tasks, and its allocators would keep their peak even while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

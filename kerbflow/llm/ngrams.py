@@ -25,6 +25,7 @@ from kerbflow.llm.arrays import (
     flat_varints,
     list_column,
     positions,
+    release_memory,
     run_bounds,
     scrambled,
     text_slices,
@@ -94,6 +95,7 @@ def count_ngrams(
         for block in (_block(batch, at) for batch in batches for at in range(len(batch))):
             hashes, counts = np.unique(explode(block), return_counts=True)
             yield _by_part(block["block"], hashes, counts * block.get("weight", 1), part_width)
+        release_memory()
 
     sent = blocks.mapInArrow(send, _SENT)
     return _answer(sent) if sections == 1 else _answer_by_section(sent, sections, expected)
@@ -116,7 +118,9 @@ def join_counts(
 
     def join(block: pa.Table, told: pa.Table) -> pa.Table:
         shares = (told.filter(pc.equal(told["table"], number)) for number in range(tables))
-        return finish(_block(block, 0), [_in_hash_order(share) for share in shares])
+        rows = finish(_block(block, 0), [_in_hash_order(share) for share in shares])
+        release_memory()
+        return rows
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
 

@@ -77,9 +77,6 @@ def cut_pieces(
     copies = encoder.broadcast(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The encoder needs the room that this worker's allocators keep from earlier tasks.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
         for rows in text_slices(batches):
             ids, bounds = copies.value.encode(rows["text"], packing.end_id)
             pieces = bounds_of(-(-np.diff(bounds) // packing.window))
