@@ -1,6 +1,7 @@
 """CSV files into a table of lines, so that no line is lost and none is taken twice."""
 
 import re
+import time
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +13,27 @@ from kerbflow.sinks.tables import AppendTable, KeyedTable
 from kerbflow.sources.exports import HEADER_LINE, read_export_files
 
 # What is known of a file: how the folder lists it, how often it was replaced, and its content.
-_FILE = "path string, modified timestamp, bytes bigint, version int, lines bigint, digest bigint"
+# If ``waiting``, it has one more line, which was left for later.
+_FILE = """path string, modified timestamp, bytes bigint, version int, lines bigint, digest bigint,
+    waiting boolean"""
 
+# The bytes that the reader drops: of each line's end, and of a file's byte order mark, if any.
+_LINE_END_BYTES = (1, 2)
+_MARK_BYTES = (0, 3)
 
-def import_exports(spark: SparkSession, files: str, path: str) -> None:
+
+def import_exports(spark: SparkSession, files: str, path: str, settle_seconds: int = 0) -> None:
     """Add what is new in the CSV ``files`` to the Parquet table of lines at ``path``.
 
     Only files whose size or time has changed are read. One that still begins with all its earlier
     lines has grown, and adds its new end after a repeat of its header. Any other has been
-    replaced, and is added in full under a new ``file_id``. Files should grow by whole lines.
+    replaced, and is added in full under a new ``file_id``.
+
+    A last line without a line end may be half written. It waits until it gets one, or until its
+    file has not changed for ``settle_seconds``. So does that of a file with mixed line ends.
     """
+    since = F.timestamp_seconds(F.lit(int(time.time()) - settle_seconds))
+    unsettled = (F.col("modified") > since) & F.lit(settle_seconds > 0)
     lines = AppendTable(spark, path, f"{EXPORT_LINES}, file struct<{_FILE}>")
     known = KeyedTable(spark, f"{path}_files", _FILE, ["path"])
 
@@ -36,17 +48,18 @@ def import_exports(spark: SparkSession, files: str, path: str) -> None:
     listed = listed.selectExpr(
         "_metadata.file_path AS path", "modificationTime AS modified", "length AS bytes"
     )
+    up_to_date = known.read().where(unsettled | ~F.col("waiting").eqNullSafe(True))
     # One row per file, which Spark's own listing has just held as well.
-    changed = listed.join(known.read(), listed.columns, "left_anti").toArrow()
+    changed = listed.join(up_to_date, listed.columns, "left_anti").toArrow()
     if len(changed):
         patterns = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(p)) for p in changed[0].to_pylist()]
         earlier = known.read().drop("modified", "bytes")
         states = spark.createDataFrame(changed).join(earlier, "path", "left")
-        lines.write(_new_lines(read_export_files(spark, *patterns), states))
+        lines.write(_new_lines(read_export_files(spark, *patterns), states, unsettled))
         note_files()
 
 
-def _new_lines(found: DataFrame, states: DataFrame) -> DataFrame:
+def _new_lines(found: DataFrame, states: DataFrame, unsettled: Column) -> DataFrame:
     states = states.withColumn("file_id", F.xxhash64("path"))
     was_there = F.col("line_no") <= F.col("lines")
     contents = join_lookup(found, states.select("file_id", "lines"), ["file_id"]).groupBy("file_id")
@@ -54,19 +67,37 @@ def _new_lines(found: DataFrame, states: DataFrame) -> DataFrame:
         F.count("*").alias("lines_now"),
         _digest(F.lit(True)).alias("digest_now"),
         _digest(was_there).alias("digest_of_start"),
+        F.max_by(_line_hash(), "line_no").alias("last_hash"),
+        F.sum(F.octet_length("line_text")).alias("text_bytes"),
     )
     grown = F.col("digest_of_start") == F.col("digest")
     version = F.when(grown, F.col("version")).otherwise(F.zeroifnull("version") + 1)
-    now = F.col("lines_now").alias("lines"), F.col("digest_now").alias("digest")
+    taken = F.when(grown, F.col("lines")).otherwise(0)
+    ends_in_new_record = F.col("lines_now") > F.greatest(taken, F.lit(HEADER_LINE))
+    waiting = unsettled & ends_in_new_record & ~_all_lines_ended()
+    now = (
+        (F.col("lines_now") - waiting.cast("long")).alias("lines"),
+        F.col("digest_now").bitwiseXOR(F.col("last_hash") * waiting.cast("long")).alias("digest"),
+        waiting.alias("waiting"),
+    )
     judged = states.join(contents, "file_id").select(
         "file_id",
-        F.when(grown, F.col("lines")).otherwise(0).alias("lines"),
+        taken.alias("lines"),
         F.struct("path", "modified", "bytes", version.alias("version"), *now).alias("file"),
     )
-    new = join_lookup(found, judged, ["file_id"])
+    new = join_lookup(found, judged, ["file_id"]).where("line_no <= file.lines")
     new = new.where(~was_there | (F.col("line_no") == HEADER_LINE))
     return new.withColumn("file_id", F.xxhash64("file.path", "file.version"))
 
 
+def _all_lines_ended() -> Column:
+    dropped = [F.col("lines_now") * end + mark for end in _LINE_END_BYTES for mark in _MARK_BYTES]
+    return (F.col("bytes") - F.col("text_bytes")).isin(dropped)
+
+
 def _digest(counted: Column) -> Column:
-    return F.bit_xor(F.when(counted, F.xxhash64("line_no", "line_text")))
+    return F.bit_xor(F.when(counted, _line_hash()))
+
+
+def _line_hash() -> Column:
+    return F.xxhash64("line_no", "line_text")

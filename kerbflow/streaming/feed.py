@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.functions.times import MINUTE
 from kerbflow.loads.imports import import_exports
 from kerbflow.operators.quality import message_health
 from kerbflow.schema import EXPORT_LINES
@@ -41,16 +42,18 @@ def start_file_feed(
     folder: str,
     interval: str | None = None,
     batch_bytes: int | None = None,
+    settle_seconds: int = 5 * MINUTE,
 ) -> StreamJob:
     """Publish the CSV ``files``, and at every ``interval`` what is new, grown or replaced there.
 
     The lines are first noted in the table ``lines`` in ``folder``, as ``import_exports`` says.
+    A run without an ``interval`` does not come back to a file, so it lets no line wait.
     """
     SharedPath(spark, folder).make_folder("lines")
     lines = stream_parquet(spark, f"{folder}/lines", EXPORT_LINES, batch_bytes)
 
     def start_pass() -> StreamingQuery:
-        import_exports(spark, files, f"{folder}/lines")
+        import_exports(spark, files, f"{folder}/lines", settle_seconds if interval else 0)
         return start_feed(lines, topic, folder).queries[0]
 
     results = {"rejected_lines": _rejected_lines(spark, folder).read}

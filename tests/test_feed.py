@@ -54,6 +54,29 @@ def test_a_running_feed_notices_new_grown_and_replaced_files(spark, exports, top
     assert tuples(again.read("rejected_lines"), "line_no", "field_name") == [(3, "speed_kmh")]
 
 
+@pytest.mark.parametrize(("mark", "end"), [("", "\n"), ("\ufeff", "\r\n")], ids=["lf", "crlf"])
+def test_a_half_written_line_waits_for_its_end(spark, exports, topic, folder, mark, end):
+    lines = [f"{mark}header", "t,veh1,bus,1,2,1,4,5,6,75", "t,veh1,bus,1,2,2,4,5,6,75", ""]
+    whole = end.join(lines).encode()
+    (exports / "daily.csv").write_bytes(whole[: -len(end) - 1])
+    with start_file_feed(spark, str(exports), topic, folder, "1 hour") as feed:
+        feed.catch_up()
+        assert speeds_in(spark, topic) == [1]
+        (exports / "daily.csv").write_bytes(whole)
+        feed.catch_up()
+    assert tuples(parse_messages(topic.read(spark)), "speed_kmh", "pos") == [(1, 75), (2, 75)]
+
+
+def test_a_last_line_without_an_end_is_taken_once_its_file_has_settled(spark, exports, folder):
+    daily = exports / "daily.csv"
+    daily.write_text("header\nfirst\nlast")
+    os.utime(daily, (daily.stat().st_mtime - 100,) * 2)
+    for settle_seconds, taken in [(3600, ["first"]), (50, ["first", "last"])]:
+        import_exports(spark, str(exports), folder, settle_seconds)
+        lines = spark.read.parquet(folder).where("line_no > 1")
+        assert [text for (text,) in tuples(lines, "line_text")] == taken
+
+
 def refuse(*arguments):
     raise OSError("no room")
 
