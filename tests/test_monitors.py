@@ -210,10 +210,16 @@ def test_a_restart_repeats_only_the_unrecorded_batch(spark, awkward_data, folder
 
     with pytest.raises(StreamingQueryException, match="lost"):
         run()
-    read_again = sum(progress.numInputRows for progress in run().queries[0].recentProgress)
+    resumed = run()
     assert [batch_id for batch_id, _ in written] == [0, 1, 1, 2]
     assert written[1] == written[2]
-    assert read_again == pytest.approx(read_messages(spark, awkward_data).count() * 2 / 3, rel=0.05)
+    # The totals of the repeated batch were stored before the failure, so it reads no message again.
+    read = [(each.batchId, each.numInputRows) for each in resumed.queries[0].recentProgress]
+    assert read == [(1, 0), (2, read_messages(spark, awkward_data).count() // 3)]
+    whole = start_area_monitor(spark, stored_topic(awkward_data), f"{folder}-2", HUB_BOUNDS).wait()
+    for name, count in [("statistics", "count_speed"), ("top_locations", "freq")]:
+        expected = tuples(whole.read(name), "window_start", count)
+        assert expected and tuples(resumed.read(name), "window_start", count) == expected
 
 
 def test_served_tables_show_any_reader_each_current_row_once(spark, topic, folder, tmp_path):
