@@ -109,4 +109,5 @@ def test_crowds_poles_and_the_date_line_are_exact(spark, monkeypatch):
         places += [(rng.gauss(39.75, spread), rng.gauss(-104.97, spread)) for _ in range(150)]
     places += [(90.0, 10.0), (90.0, -170.0), (89.9999, 5.0), (10.0, 179.9999), (10.0, -179.9999)]
     rows = [reading(vehicle_id=str(n), latitude=a, longitude=b) for n, (a, b) in enumerate(places)]
-    assert_nearest(records(spacing.nearest_vehicles(frame(spark, rows))), rows)
+    with_a_fix = [row for row in rows if (row["latitude"], row["longitude"]) != (0, 0)]
+    assert_nearest(records(spacing.nearest_vehicles(frame(spark, rows))), with_a_fix)
