@@ -1,30 +1,40 @@
-"""Each vehicle's nearest neighbour at the same instant, by an equi-join on cells in space.
+"""Each vehicle's nearest neighbour at the same instant, searched within cells in space.
 
-Cells are cubes around the globe's surface, so poles and the date line are no special case. Where a
-cell is crowded, its vehicles first look within a smaller radius. Those that find nobody there are
-far apart and therefore few, so no cell is ever expanded into all its pairs.
+Cells are cubes around the globe's surface, so poles and the date line are no special case. A point
+*asks* for its neighbour in its own cell and is lent to the other cells within its reach, so one
+shuffle brings all neighbours together and no pair of vehicles is ever shuffled.
+
+Where a cell is too crowded for one task, its vehicles first look within a smaller radius, in
+smaller cells. Those that find nobody there are far apart and therefore few, so they can be sent to
+every part of the crowd.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import EARTH_RADIUS_METRES
-from kerbflow.operators.filters import is_on_the_globe
+from kerbflow.functions.neighbours import AXES, SPOT_METRES, nearest_in_cells
+from kerbflow.operators.filters import has_vehicle_and_time, is_on_the_globe
 from kerbflow.operators.joins import join_lookup
 from kerbflow.operators.tracks import track_points
 from kerbflow.schema import LOCATION
 from kerbflow.workspace import checkpointed
 
-# A cell with more searching vehicles than this is crowded.
-CROWD = 256
-CELL_RADII = 4
+# A cell with more points than this is crowded, and no task searches it in one piece.
+CROWD = 100_000
+
+# With an edge of this many radii, lending adds about a fifth to the points.
+CELL_RADII = 32
 
-# Vehicles within one cube of this edge are at the same spot.
-SPOT_METRES = 1e-4
+# A crowd divides its radius by this, which leaves under 30,000 of a cell without a neighbour.
+NARROWING = 4
 
-_AXES = ("x", "y", "z")
-_SPOT = ["event_time", *(f"spot_{axis}" for axis in _AXES)]
-_CELL = ["event_time", *(f"cell_{axis}" for axis in _AXES)]
+_KEY = ["vehicle_id", "event_time"]
+_POINT = [*_KEY, *LOCATION]
+_CELL = ["event_time", "cell"]
+_SPOT = [f"spot_{axis}" for axis in AXES]
 
 
 def nearest_vehicles(readings: DataFrame, max_metres: float = 100.0) -> DataFrame:
@@ -33,52 +43,91 @@ def nearest_vehicles(readings: DataFrame, max_metres: float = 100.0) -> DataFram
     The position (0, 0), which units report without a fix, is left out.
     """
     fixed = is_on_the_globe() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
-    points = track_points(readings.where(fixed), LOCATION).withColumns(_in_space())
-    points = checkpointed(points.withColumns(_cubes("spot", SPOT_METRES)))
-    spots = points.groupBy(*_SPOT).agg(
-        *(F.min(axis).alias(axis) for axis in _AXES),
-        F.min("vehicle_id").alias("first_id"),
-        F.max("vehicle_id").alias("last_id"),
-    )
-    spots = checkpointed(spots)
-    found = _nearest(spots.where("first_id = last_id"), spots, max_metres)
-    together = spots.where("first_id != last_id").select(*_SPOT, "first_id", "last_id")
-    neighbours = found.unionByName(together.withColumn("metres", F.lit(0.0)), True)
-    other = F.coalesce(F.nullif("first_id", "vehicle_id"), "last_id").alias("nearest_vehicle_id")
-    joined = points.join(neighbours, _SPOT, "left")
-    return joined.select("vehicle_id", "event_time", *LOCATION, other, "metres")
-
-
-def _nearest(asking: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
-    """For the ``asking`` spots with another within ``radius``, its ``first_id`` and ``metres``."""
-    placed = asking.withColumns(_cubes("cell", CELL_RADII * radius))
-    crowds = checkpointed(placed.groupBy(*_CELL).count().where(F.col("count") > CROWD))
-    if crowds.isEmpty():
-        return _search(asking, spots, radius)
-    crowded = checkpointed(join_lookup(placed, crowds, _CELL, "left_semi"))
-    close = checkpointed(_nearest(crowded, spots, radius / CELL_RADII))
-    return close.unionByName(_search(asking.join(close, _SPOT, "left_anti"), spots, radius))
+    usable = readings.where(fixed & has_vehicle_and_time())
+    globe = {"cell": F.lit(0), "asks": F.lit(True)}
+    # A cell has no more points than readings, and those can be counted without being shuffled.
+    crowds = _crowds(usable.withColumns(globe), max_metres)
+    return _nearest(track_points(usable, LOCATION).withColumns(globe), crowds, max_metres)
 
 
-def _search(asking: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
-    edge = CELL_RADII * radius
-    for axis in _AXES:
+def _nearest(points: DataFrame, crowds: DataFrame, radius: float) -> DataFrame:
+    """A row for each point that asks, with its nearest vehicle if that is within ``radius``."""
+    placed = _in_cells(points, radius)
+    if crowds.isEmpty():
+        return _search(placed, radius)
+    calm = join_lookup(placed, crowds, _CELL, "left_anti")
+    piled, crowded = _without_piles(join_lookup(placed, crowds.where("asked"), _CELL))
+    narrow = radius / NARROWING
+    close = checkpointed(_nearest(crowded, _crowds(crowded, narrow), narrow))
+    far = _search_in_parts(crowded, close.where("metres IS NULL"), radius)
+    settled = close.where("metres IS NOT NULL").unionByName(piled)
+    return _search(calm, radius).unionByName(settled).unionByName(far)
+
+
+def _crowds(points: DataFrame, radius: float) -> DataFrame:
+    """The crowded cells, the ``parts`` that each needs, and whether anybody has ``asked`` there."""
+    parts = F.ceil(F.count("*") / CROWD).alias("parts")
+    cells = _in_cells(points, radius).groupBy(*_CELL).agg(parts, F.max("asks").alias("asked"))
+    return checkpointed(cells.where("parts > 1"))
+
+
+def _in_cells(points: DataFrame, radius: float) -> DataFrame:
+    """Divide each ``cell`` into smaller ones, which also get the points within ``radius``."""
+    edge, asks = CELL_RADII * radius, F.col("asks")
+    points = points.withColumns(_in_space())
+    for axis in AXES:
         reach = (F.floor((F.col(axis) + offset) / edge) for offset in (-radius, radius))
-        asking = asking.withColumn(f"cell_{axis}", F.explode(F.sequence(*reach)))
-    others = spots.withColumns(_cubes("cell", edge))
-    met = asking.join(others.select(*_CELL, F.struct(*_AXES, "first_id").alias("other")), _CELL)
-    chord = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"other.{axis}"), 2) for axis in _AXES))
-    metres = 2 * EARTH_RADIUS_METRES * F.asin(chord / (2 * EARTH_RADIUS_METRES))
-    met = met.withColumn("metres", metres).where("first_id != other.first_id")
-    best = F.min(F.struct("metres", "other.first_id")).alias("best")
-    return met.where(F.col("metres") <= radius).groupBy(*_SPOT).agg(best).select(*_SPOT, "best.*")
+        points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(*reach)))
+        asks &= F.col(f"cell_{axis}") == F.floor(F.col(axis) / edge)
+    cell = F.xxhash64("cell", *(f"cell_{axis}" for axis in AXES))
+    return points.select(*_POINT, cell.alias("cell"), asks.alias("asks"))
+
+
+def _without_piles(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of all but the first and last vehicle at each spot, and the points that remain.
+
+    No cell is small enough to part vehicles at one spot, and two of them can stand for all.
+    """
+    cubes = (F.floor(axis / SPOT_METRES) for axis in _in_space().values())
+    points, key = checkpointed(points).withColumns(dict(zip(_SPOT, cubes))), [*_CELL, *_SPOT]
+    ends = F.min("vehicle_id").alias("first_id"), F.max("vehicle_id").alias("last_id")
+    piles = checkpointed(points.groupBy(*key).agg(*ends).where("first_id != last_id"))
+    inner = F.expr("CASE WHEN first_id < vehicle_id AND vehicle_id < last_id THEN first_id END")
+    points = points.join(piles, key, "left").withColumn("nearest_vehicle_id", inner)
+    part = F.pmod(F.xxhash64(*_SPOT), "parts").alias("part")
+    points = points.select(*_POINT, "nearest_vehicle_id", "cell", "asks", part, "parts")
+    points = checkpointed(points)
+    piled = points.where("asks AND nearest_vehicle_id IS NOT NULL")
+    piled = piled.select(*_POINT, "nearest_vehicle_id", F.lit(0.0).alias("metres"))
+    return piled, points.where("nearest_vehicle_id IS NULL")
+
+
+def _search_in_parts(crowded: DataFrame, lonely: DataFrame, radius: float) -> DataFrame:
+    """Let the ``lonely`` points ask in every ``part`` of their cell, and keep the best answer."""
+    points = crowded.join(lonely.select(*_KEY, F.lit(True).alias("lonely")), _KEY, "left")
+    points = points.withColumn("asks", F.expr("asks AND lonely IS NOT NULL"))
+    visited = F.expr("if(asks, sequence(0, parts - 1), array(part))")
+    points = points.withColumn("part", F.explode(visited))
+    found = _search(points.withColumn("cell", F.xxhash64("cell", "part")), radius)
+    best = F.min(F.when(F.col("metres").isNotNull(), F.struct("metres", "nearest_vehicle_id")))
+    location = (F.first(name).alias(name) for name in LOCATION)
+    return found.groupBy(*_KEY).agg(*location, best.alias("best")).select(*_POINT, "best.*")
+
+
+def _search(placed: DataFrame, radius: float) -> DataFrame:
+    """A row for each point that asks, with the nearest vehicle of its cell within ``radius``."""
+    cells = placed.select(*_POINT, "cell", "asks").repartition(*_CELL)
+    # Working the coordinates out again costs less than shuffling them.
+    cells = cells.sortWithinPartitions(*_CELL, "vehicle_id").withColumns(_in_space())
+    answer = F.nullif("vehicle_id", "vehicle_id").alias("other"), F.expr("double(NULL) AS chord")
+    columns = placed.select(*_POINT, *answer).schema
+    found = cells.mapInArrow(partial(nearest_in_cells, kept=_POINT, radius=radius), columns)
+    metres = 2 * EARTH_RADIUS_METRES * F.asin(F.col("chord") / (2 * EARTH_RADIUS_METRES))
+    other = F.when(metres <= radius, F.col("other")).alias("nearest_vehicle_id")
+    return found.select(*_POINT, other, F.when(metres <= radius, metres).alias("metres"))
 
 
 def _in_space() -> dict[str, Column]:
     north, east = (F.radians(name) for name in LOCATION)
     directions = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
-    return {axis: EARTH_RADIUS_METRES * direction for axis, direction in zip(_AXES, directions)}
-
-
-def _cubes(name: str, edge: float) -> dict[str, Column]:
-    return {f"{name}_{axis}": F.floor(F.col(axis) / edge) for axis in _AXES}
+    return {axis: EARTH_RADIUS_METRES * direction for axis, direction in zip(AXES, directions)}

@@ -1,12 +1,14 @@
 """What has to hold in the physical plans for the jobs to work on far more data."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.operators import joins
 from kerbflow.operators.joins import join_lookup
+from kerbflow.operators.spacing import nearest_vehicles
 from kerbflow.operators.tracks import track_points, with_previous
 from kerbflow.plans import areas, learning, locations, quality, speeds, tracks
 from kerbflow.schema import RECORD_FIELDS
@@ -23,6 +25,7 @@ from kerbflow.sources.topics import FolderTopic
 from kerbflow.streaming.feed import start_feed
 from kerbflow.streaming.lateness import start_vehicle_deadline
 from kerbflow.streaming.silences import start_silence_alerts
+from kerbflow.workspace import shared_folder
 from tests.building import reading, write_tables
 from tests.comparing import assert_same_rows, run_sql, tuples
 
@@ -152,6 +155,22 @@ def test_one_vehicles_track_is_spread_over_all_tasks(spark, with_settings):
     assert max(load for _, load in loads) < 200_000 / 3
 
 
+def test_spacing_shuffles_dense_traffic_twice_and_stores_none_of_it(spark, final_plan):
+    readings = spark.range(20_000).selectExpr(
+        "id AS reading_id",
+        "string(id DIV 10) AS vehicle_id",
+        "timestamp_seconds(id % 10) AS event_time",
+        "39.75d + pmod(hash(id, 1), 3000) / 1e6 AS latitude",
+        "-104.97d + pmod(hash(id, 2), 3000) / 1e6 AS longitude",
+    )
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("*/rdd-*/part-*"))
+    plan = final_plan(spaced := nearest_vehicles(readings))
+    assert sum(path.stat().st_size for path in set(shared.glob("*/rdd-*/part-*")) - earlier) < 1000
+    assert plan.count("Exchange ") == 2 and "Join" not in plan
+    assert spaced.where("metres <= 100").count() == 20_000
+
+
 def test_a_shared_ids_readings_are_reduced_before_they_are_ordered(spark, tmp_path, folder):
     data = write_tables(tmp_path, 3, vehicle_readings=[reading(n / 10) for n in range(6000)])
     start_silence_alerts(stream_readings(spark, data), folder).wait()

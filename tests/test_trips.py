@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pytest
 
+from kerbflow.functions import neighbours
 from kerbflow.operators import spacing
 from kerbflow.operators.trips import travel_times_between_boxes
 from kerbflow.plans import sql_terms as sql
@@ -111,3 +112,42 @@ def test_crowds_poles_and_the_date_line_are_exact(spark, monkeypatch):
     rows = [reading(vehicle_id=str(n), latitude=a, longitude=b) for n, (a, b) in enumerate(places)]
     with_a_fix = [row for row in rows if (row["latitude"], row["longitude"]) != (0, 0)]
     assert_nearest(records(spacing.nearest_vehicles(frame(spark, rows))), with_a_fix)
+
+
+def jam(latitude: float, longitude: float, second: int) -> list[dict]:
+    """Made-up vehicles: a pile at one spot, a crowd on a grid full of ties, and stragglers."""
+    rng = random.Random(second)
+    places = [
+        [round(rng.gauss(centre, spread), 4) for centre in (latitude, longitude)]
+        for spread in [0] * 70 + [6e-4] * 130 + [3e-3] * 40
+    ]
+    return [
+        reading(second, vehicle_id=str(number or ""), latitude=north, longitude=east)
+        for number, (north, east) in enumerate(places)
+    ]
+
+
+def test_cells_may_span_batches(spark, monkeypatch, with_settings):
+    monkeypatch.setattr(neighbours, "BATCH_ROWS", 20)
+    # The equator is a border of cells at every radius.
+    rows = [row for second in range(6) for row in jam(0.0, 30.0, second)]
+    with with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_nearest(records(spacing.nearest_vehicles(frame(spark, rows * 2))), rows)
+    assert spacing.nearest_vehicles(frame(spark, [])).isEmpty()
+
+
+def test_a_crowd_is_searched_in_parts_with_the_same_result(spark, monkeypatch):
+    rows = jam(0.0, 30.0, 0) + jam(39.75, -104.97, 1) + jam(39.75, -104.97, 2)[::4]
+    whole = records(spacing.nearest_vehicles(frame(spark, rows)))
+    search, sizes = spacing._search, []
+
+    def counting_search(placed, radius):
+        sizes.extend(cell[-1] for cell in placed.groupBy("event_time", "cell").count().collect())
+        return search(placed, radius)
+
+    monkeypatch.setattr(spacing, "CROWD", 150)
+    monkeypatch.setattr(spacing, "_search", counting_search)
+    in_parts = records(spacing.nearest_vehicles(frame(spark, rows)))
+    assert_nearest(in_parts, rows)
+    assert {tuple(row.items()) for row in in_parts} == {tuple(row.items()) for row in whole}
+    assert max(sizes) < 200
